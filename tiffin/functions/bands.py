@@ -16,21 +16,20 @@ class Band(NamedTuple):
     minimum: Decimal
 
 
-def band_terms(score: Column, bands: Sequence[Band]) -> tuple[Column, Column]:
-    """The share and the minimum for a score. A null score is under no bound, so it takes the last band."""
-    *bounded, top = bands
-    bounds = [band.below for band in bounded]
-    if top.below is not None or None in bounds or bounds != sorted(set(bounds)):
+def band_index(score: Column, bands: Sequence[Band]) -> Column:
+    """The position of a score's band. A null score is under no bound, so it takes the last band."""
+    *bounds, top = (band.below for band in bands)
+    if top is not None or None in bounds or bounds != sorted(set(bounds)):
         raise ValueError("Bands need rising bounds, and only the last is unbounded.")
-    share, minimum = F.lit(top.share), F.lit(top.minimum)
-    for band in reversed(bounded):
-        applies = score < F.lit(band.below)
-        share = F.when(applies, band.share).otherwise(share)
-        minimum = F.when(applies, band.minimum).otherwise(minimum)
-    return share, minimum
+    under = (F.when(score < F.lit(bound), index) for index, bound in enumerate(bounds))
+    return F.coalesce(*under, F.lit(len(bounds)))
+
+
+def band_share(score: Column, bands: Sequence[Band]) -> Column:
+    return F.get(F.lit([band.share for band in bands]), band_index(score, bands))
 
 
 def banded_pay(score: Column, amount: Column, bands: Sequence[Band]) -> Column:
     """The band's share of `amount`, unrounded, but at least its minimum, which a null amount also earns."""
-    share, minimum = band_terms(score, bands)
-    return F.greatest(share * amount, minimum)
+    minimum = F.get(F.lit([band.minimum for band in bands]), band_index(score, bands))
+    return F.greatest(band_share(score, bands) * amount, minimum)

@@ -4,7 +4,7 @@
 that a daylight-saving change skips. These helpers never leave wall-clock time.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +32,12 @@ def seconds_between(start: str, end: str) -> Column:
     return (F.col(end) - F.col(start)).cast("decimal(20,6)")
 
 
+def time_slot(time: str, length: timedelta) -> Column:
+    """The number of the slot that holds a time, with all time cut into slots of the given length."""
+    since_epoch = (F.col(time) - literal(datetime(1970, 1, 1))).cast("decimal(20,6)")
+    return F.floor(since_epoch / F.lit(length).cast("decimal(14,6)")).cast("bigint")
+
+
 def calendar_parts(time: str) -> dict[str, Column]:
     clock = (F.lpad(part(time).cast("string"), 2, "0") for part in (F.hour, F.minute, F.second))
     return {

@@ -1,13 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Iterable, Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.times import literal
+from tiffin.functions.times import time_slot
 from tiffin.operators.running import last_before, with_running
 
 
@@ -55,11 +55,7 @@ def join_within(
     Rows only meet in neighbouring time slots, so the work follows the number of matches and not the
     square of a key's rows.
     """
-
-    def slot(time: str):
-        since_epoch = (F.col(time) - literal(datetime(1970, 1, 1))).cast("bigint")
-        return F.floor(since_epoch / (int(reach.total_seconds()) + 1))
-
-    neighbours = F.explode(F.sequence(slot(left_time) - 1, slot(left_time) + 1))
-    pairs = left.withColumn("_slot", neighbours).join(right.withColumn("_slot", slot(right_time)), [*on, "_slot"])
+    own_slot = time_slot(left_time, reach)
+    probes = left.withColumn("_slot", F.explode(F.sequence(own_slot - 1, own_slot + 1)))
+    pairs = probes.join(right.withColumn("_slot", time_slot(right_time, reach)), [*on, "_slot"])
     return pairs.where(F.abs(F.col(left_time) - F.col(right_time)) <= F.lit(reach)).drop("_slot")

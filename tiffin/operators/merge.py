@@ -119,13 +119,14 @@ def append_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> Counter:
     return batch.counts
 
 
+def keep_newest(table: Table, rows: DataFrame, order: Sequence[str]) -> None:
+    """Upsert into a table without ids, such that each key keeps its greatest row by `order`, stored or new."""
+    candidates = stack([rows, narrow_to(table.read(), rows, table.key)])
+    table.upsert(latest_per_key(candidates, table.key, order))
+
+
 def replace_groups(table: Table, rows: DataFrame, groups: DataFrame) -> None:
     """Make `rows` the only rows of the given groups, in one write. Other groups are left alone."""
-    if table.is_blank():
-        table.upsert(rows)
-        return
     former = narrow_to(table.read(), groups, groups.columns).select(*table.key)
     candidates = stack([rows.withColumn("_kept", F.lit(True)), former.withColumn("_kept", F.lit(False))])
-    with Scratch(table.spark) as scratch:
-        decided = scratch.keep(latest_per_key(candidates, table.key, ["_kept"]))
-        table.upsert(decided.where("_kept"), delete=decided.where("NOT _kept"))
+    table.upsert(latest_per_key(candidates, table.key, ["_kept"]), delete_if="NOT _kept")

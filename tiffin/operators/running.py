@@ -66,6 +66,14 @@ def with_running(
     return ranged.join(carried, [*key, _RANGE], "left").select(*rows.columns, *results)
 
 
+def with_place(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], place: str, descending: bool = False
+) -> DataFrame:
+    """Number all rows of each key from 1."""
+    counted = with_running(rows, key, order, descending=descending, **{place: total_before(F.lit(1))})
+    return counted.withColumn(place, F.col(place) + 1)
+
+
 def _carried_into_ranges(
     ranged: DataFrame, key: Sequence[str], order: Sequence[str], descending: bool, folds: dict[str, Fold]
 ) -> DataFrame:

@@ -6,13 +6,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import stack
+from tiffin.operators.history import is_open
+from tiffin.operators.joins import lookup, stack
 from tiffin.operators.merge import last_id
 from tiffin.plans import DEFAULT_CUTOVER
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Sources
 from tiffin.warehouse import detail, jobs, layout, staging
 from tiffin.warehouse.layout import TableSpec
+from tiffin.warehouse.star import StoredStar
 from tiffin.warehouse.store import Cursor, Warehouse
 
 
@@ -21,6 +23,11 @@ def dm_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return _loaded(spark, source_dir, layout.USERS)
 
 
+def users_after_catch_up(spark: SparkSession, source_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
+    """The user dimension after a backfill and a run that resumed from its cursors."""
+    return _loaded(spark, source_dir, layout.USERS, cutover)
+
+
 def dm_restaurants(spark: SparkSession, source_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
     """The restaurant dimension after a backfill and a catch-up; a rename in between opens a second row."""
     return _loaded(spark, source_dir, layout.RESTAURANTS, cutover)
@@ -43,12 +50,32 @@ def dm_products(spark: SparkSession, source_dir: str, cutover: datetime = DEFAUL
     )
 
 
+def current_products(spark: SparkSession, source_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
+    """The open row of each product after a backfill and a catch-up, to which new sales would be linked."""
+    return dm_products(spark, source_dir, cutover).where(is_open()).drop("active_to")
+
+
+def product_restaurant_links(spark: SparkSession, source_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
+    """Each product row with the restaurant row that was open when it was loaded."""
+    warehouse = _load(spark, source_dir, layout.PRODUCTS, cutover)
+    linked = lookup(warehouse.read(layout.PRODUCTS), StoredStar(warehouse).restaurants, ["restaurant_id"])
+    return linked.select("product_id", "active_from", "restaurant_key", "restaurant_name", "name_since")
+
+
 def dm_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order dimension, with the business keys behind its surrogate references."""
     orders = _loaded(spark, source_dir, layout.ORDERS)
     return orders.select("id", "order_key", "order_status", "user_key", "restaurant_key", "order_ts")
 
 
+def order_lookup_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each acceptable order with the dimensions in which it found no surrogate; none if it was loaded."""
+    warehouse = _load(spark, source_dir, layout.ORDERS)
+    loaded = warehouse.read(layout.ORDERS).selectExpr("order_key", "'' AS missing")
+    waiting = detail.waiting_table(warehouse, layout.ORDERS).read()
+    return loaded.unionByName(waiting.select("order_key", F.array_join("missing", ",").alias("missing")))
+
+
 def dm_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """The loaded deliveries, with the business keys behind their surrogate references."""
     deliveries = _loaded(spark, source_dir, layout.DELIVERIES)
@@ -57,9 +84,7 @@ def dm_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fct_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact, with the business keys behind its surrogate references."""
-    warehouse = Warehouse(spark)
-    jobs.load_tables(warehouse, Sources.parquet(spark, source_dir), layout.SALES)
-    return detail.stored_sales(warehouse)
+    return detail.stored_sales(_load(spark, source_dir, layout.SALES))
 
 
 def load_detail_layer(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
@@ -80,6 +105,15 @@ class StopsBeforeCursor(Warehouse):
         raise Stopped(spec.name)
 
 
+def restart_delivery_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staged deliveries after their extract was stopped between rows and cursor, and then restarted."""
+    warehouse, sources = Warehouse(spark), Sources.parquet(spark, source_dir)
+    with suppress(Stopped):
+        staging.stage_feed(StopsBeforeCursor(spark, warehouse.location), sources, feeds.DELIVERY_FEED)
+    staging.stage_feed(warehouse, sources, feeds.DELIVERY_FEED)
+    return warehouse.read(layout.STG_DELIVERIES).selectExpr("id", "object_id", "_feed_offset AS feed_offset", "object_ts")
+
+
 def restart_sales_load(spark: SparkSession, source_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
     """The sales fact after its second batch was stopped between rows and cursor, and then restarted."""
     warehouse, sources = Warehouse(spark), Sources.parquet(spark, source_dir)
@@ -116,9 +150,14 @@ def late_dimension_retry(spark: SparkSession, source_dir: str, cutover: datetime
     )
 
 
-def _loaded(spark: SparkSession, source_dir: str, spec: TableSpec, cutover: datetime | None = None) -> DataFrame:
+def _load(spark: SparkSession, source_dir: str, spec: TableSpec, cutover: datetime | None = None) -> Warehouse:
     warehouse, sources = Warehouse(spark), Sources.parquet(spark, source_dir)
     if cutover:
         jobs.load_tables(warehouse, sources.as_of(cutover), spec)
     jobs.load_tables(warehouse, sources, spec)
+    return warehouse
+
+
+def _loaded(spark: SparkSession, source_dir: str, spec: TableSpec, cutover: datetime | None = None) -> DataFrame:
+    warehouse = _load(spark, source_dir, spec, cutover)
     return detail.with_business_keys(warehouse, warehouse.read(spec), detail.LOADS[spec].references)

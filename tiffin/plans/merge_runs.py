@@ -21,7 +21,6 @@ from tiffin.sources import feeds
 from tiffin.sources.feeds import Feed, Sources
 from tiffin.tables import Table
 from tiffin.warehouse import records
-from tiffin.warehouse.detail import PRODUCT_PRECEDENCE
 from tiffin.workspace import cut_lineage, new_folder
 
 
@@ -60,6 +59,17 @@ def surrogate_keys(spark: SparkSession, source_dir: str, cutover: datetime = DEF
     return table.read()
 
 
+def closing_log(spark: SparkSession, source_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
+    """An append-only log of order closings, fed twice with everything known; a closing is logged once."""
+    sources = Sources.parquet(spark, source_dir)
+    schema = "id bigint, order_key string, status string, ts timestamp_ntz, batch_no int"
+    table = Table(spark, new_folder(spark, "closings"), schema)
+    for batch_no, visible in enumerate((sources.as_of(cutover), sources), start=1):
+        closings = records.closing_entries(records.latest_versions(visible.read(feeds.ORDER_DOCS))).dropna()
+        append_unseen(table, closings.drop("status_pos").withColumn("batch_no", F.lit(batch_no)), ["order_key", "status", "ts"])
+    return table.read()
+
+
 def scd2_on_change(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """The full name history of every restaurant, backfilled from all its document versions."""
     versions = records.versions_by_time(Sources.parquet(spark, source_dir).read(feeds.RESTAURANT_DOCS))
@@ -75,7 +85,7 @@ def scd2_always(spark: SparkSession, source_dir: str, location: str | None = Non
     entries = valid_rows(records.product_records(versions)).withColumnRenamed("product_key", "product_id")
     attributes = f"product_name string, product_price {MONEY}, restaurant_key string"
     table = _history_table(spark, location, "product_id", attributes)
-    history.merge_every_version(table, entries, ["product_id"], "active_from", PRODUCT_PRECEDENCE)
+    history.merge_every_version(table, entries, ["product_id"], "active_from", records.PRODUCT_PRECEDENCE)
     return table.read().drop("id")
 
 

@@ -95,6 +95,14 @@ def refresh_marts(
     )
 
 
+def refreshed_settlements(spark: SparkSession, source_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
+    """The stored settlement report after the one as of `cutover` was replaced, holding back bad rows."""
+    warehouse, sources = Warehouse(spark), Sources.parquet(spark, source_dir)
+    for visible in (sources.as_of(cutover), sources):
+        marts.refresh_reports(warehouse, SourceStar(visible), specs=[SETTLEMENT_REPORT])
+    return warehouse.read(SETTLEMENT_REPORT)
+
+
 def full_refresh_rollback(spark: SparkSession, source_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
     """The stored settlement report after a strict refresh: the new one only if every row was publishable."""
     warehouse, sources = Warehouse(spark), Sources.parquet(spark, source_dir)

@@ -1,7 +1 @@
-SELECT *, lead(active_from, 1, TIMESTAMP '2099-12-31') OVER (PARTITION BY product_id ORDER BY active_from) AS active_to
-FROM (
-    SELECT product_key AS product_id, product_name, product_price, restaurant_key, active_from
-    FROM latest_entries_by_run e
-    WHERE is_valid AND EXISTS (FROM restaurants_by_run r WHERE r.restaurant_key = e.restaurant_key AND r.run <= e.run)
-    QUALIFY row_number() OVER (PARTITION BY product_key, active_from ORDER BY restaurant_key DESC, menu_pos DESC) = 1
-)
+SELECT * EXCLUDE (run) FROM product_rows

@@ -5,11 +5,7 @@ WITH loadable AS (
       AND EXISTS (FROM timestamps_by_run d WHERE d.order_ts = o.order_ts AND d.run <= o.run)
 ),
 -- The newest version that could load, in the first run that could load it.
-stored AS (SELECT * FROM loadable QUALIFY row_number() OVER (PARTITION BY order_key ORDER BY update_ts DESC, run) = 1),
-listed AS (
-    SELECT product_key FROM latest_entries_by_run e
-    WHERE is_valid AND EXISTS (FROM restaurants_by_run r WHERE r.restaurant_key = e.restaurant_key AND r.run <= e.run)
-)
+stored AS (SELECT * FROM loadable QUALIFY row_number() OVER (PARTITION BY order_key ORDER BY update_ts DESC, run) = 1)
 SELECT r.restaurant_key AS restaurant_id, r.active_from, r.restaurant_name, order_ts::DATE AS settlement_date,
        count(DISTINCT o.order_key)::INTEGER AS orders_count,
        sum(total_sum)::DECIMAL(14, 2) AS orders_total_sum,
@@ -18,5 +14,5 @@ SELECT r.restaurant_key AS restaurant_id, r.active_from, r.restaurant_name, orde
 FROM stored o
 ASOF JOIN restaurant_rows r ON r.restaurant_key = o.restaurant_key AND o.run >= r.run
 JOIN valid_items i ON i.order_key = o.order_key
-WHERE order_status = 'CLOSED' AND product_key IN (FROM listed)
+WHERE order_status = 'CLOSED' AND product_key IN (SELECT product_id FROM product_rows)
 GROUP BY ALL

@@ -14,9 +14,9 @@ from tiffin.operators.payloads import parse_payloads, read_fields
 from tiffin.plans import DEFAULT_CUTOVER
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Feed, Sources
-from tiffin.warehouse import jobs, layout, staging
+from tiffin.warehouse import detail, jobs, layout, staging
 from tiffin.warehouse.staging import REJECTED, SKIPPED
-from tiffin.warehouse.store import LoadReport, Warehouse
+from tiffin.warehouse.store import Cursor, LoadReport, Warehouse
 
 
 def init_layers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,6 +102,26 @@ def stg_deliveries(spark: SparkSession, source_dir: str, cutover: datetime = DEF
     return staged.selectExpr("object_id", "_feed_offset AS feed_offset", "object_ts", "object_value", "updated_at")
 
 
+def landed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staged rows of all three document collections."""
+    warehouse = Warehouse(spark)
+    reports = staging.stage(warehouse, Sources.parquet(spark, source_dir), feeds.ORDER_SYSTEM)
+    return stack(
+        warehouse.read(report.table).select(F.lit(feed.name).alias("source_table"), "object_id", "object_value", "update_ts")
+        for feed, report in zip(feeds.ORDER_SYSTEM, reports)
+    )
+
+
+def staged_order_delta(spark: SparkSession, source_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
+    """The staged orders that are new, after the catch-up, to a reader who had read the backfill."""
+    warehouse, sources = Warehouse(spark), Sources.parquet(spark, source_dir)
+    table = warehouse.table(layout.STG_ORDERS)
+    backfill = staging.stage_feed(warehouse, sources.as_of(cutover), feeds.ORDER_DOCS)
+    cursor = Cursor("update_ts", backfill.after, table.last_write())
+    staging.stage_feed(warehouse, sources, feeds.ORDER_DOCS)
+    return detail.unread_rows(table, cursor).select("object_id", "object_value", "update_ts")
+
+
 def upsert_audit_stamp(
     spark: SparkSession,
     source_dir: str,

@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 from tiffin.functions.times import literal
 from tiffin.operators import payloads
 from tiffin.operators.quality import VIOLATIONS, OnViolation, Quarantine, check_json, enforce, is_valid
+from tiffin.session import configure
 from tiffin.sources.feeds import CursorValue, Feed, Reader
 from tiffin.workspace import cut_lineage
 
@@ -38,7 +39,7 @@ def document_reader(
     """
 
     def read(after: CursorValue) -> DataFrame:
-        lines = spark.read.text(path).toDF("line").where(F.trim("line") != "")
+        lines = configure(spark).read.text(path).toDF("line").where(F.trim("line") != "")
         parsed = check_json(payloads.parse_payloads(lines, "line"))
         typed = payloads.compute_once(parsed, {"_fields": payloads.payload_as(f"struct<{feed.schema()}>")})
         unread = typed.where(~is_valid() | (F.col("_fields")[feed.cursor] > literal(after)))

@@ -50,6 +50,10 @@ class Table:
         """The number of the newest write; the first is 1."""
         return max((folder.number for folder in self._folders()), default=0)
 
+    def last_clear(self) -> int:
+        """The number of the write that created or last emptied the table, 0 if there was none."""
+        return max((folder.number for folder in self._folders() if folder.kind == _EMPTY), default=0)
+
     def is_blank(self) -> bool:
         """Whether nothing has been written since the table was created or cleared. Runs no Spark job."""
         return not self._live_folders()
@@ -82,15 +86,14 @@ class Table:
             raise ValueError(f"{self.path} has a key; use upsert.")
         self._write(self._declared(rows), _CHANGES)
 
-    def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
-        """Store `rows` over those with the same key, and drop the keys in `delete`. No key may repeat."""
+    def upsert(self, rows: DataFrame, delete_if: str = "false") -> None:
+        """Store `rows` over those with the same key, which may not repeat.
+
+        A row for which the SQL condition `delete_if` holds removes its key instead.
+        """
         if not self.key:
             raise ValueError(f"{self.path} has no key; use append.")
-        changes = self._declared(rows)
-        if delete is not None:
-            deletions = delete.select(*self.key, F.lit(True).alias(_DELETED))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
-        self._write(changes, _CHANGES)
+        self._write(self._declared(rows, f"CASE WHEN {delete_if} THEN true END AS {_DELETED}"), _CHANGES)
 
     def compact(self, min_writes: int = 16, min_share: float = 0.1) -> bool:
         """Fold the upserts of a keyed table into one folder, so that reads have less to merge.
@@ -110,7 +113,7 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer open, for the storage's retention policy to expire."""
         folders = self._folders()
-        return [folder.path for folder in folders[: _start_of_contents(folders)]]
+        return [folder.path for folder in folders[: _start_of_contents(folders)] if folder.kind != _EMPTY]
 
     def _folders(self) -> list[_Folder]:
         folders = []
@@ -141,10 +144,9 @@ class Table:
             rows = rows.join(changes, same_key, "left_anti").unionByName(newest)
         return rows.where(F.isnull(_DELETED))
 
-    def _declared(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            *(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema)
-        )
+    def _declared(self, rows: DataFrame, *extra: str) -> DataFrame:
+        casts = (f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema)
+        return rows.selectExpr(*casts, *extra)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         number = self.last_write() + 1

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.times import calendar_parts, literal
 from tiffin.operators import history
 from tiffin.operators.joins import lookup, narrow_to, stack
-from tiffin.operators.merge import OUTCOME, Batch, match, settle
+from tiffin.operators.merge import INSERTED, OUTCOME, UPDATED, Batch, match, settle
 from tiffin.operators.payloads import compute_once
 from tiffin.operators.quality import VIOLATIONS, Field, OnViolation, is_valid, require_valid
 from tiffin.session import run_together
@@ -31,9 +31,6 @@ from tiffin.workspace import Scratch
 
 WAITING, _READY = "waiting", "ready"
 
-# Of two menu entries for one product and moment, the greater by these columns counts.
-PRODUCT_PRECEDENCE = ("restaurant_key", "menu_pos")
-
 
 @dataclass(frozen=True)
 class Reference:
@@ -135,7 +132,8 @@ def _merge_restaurants(warehouse: Warehouse, versions: DataFrame) -> Counter:
 def _merge_products(warehouse: Warehouse, versions: DataFrame) -> Counter:
     table = warehouse.table(layout.PRODUCTS)
     stored = with_business_keys(warehouse, table.read(), [RESTAURANT])
-    return history.merge_every_version(table, versions, ["product_id"], "active_from", PRODUCT_PRECEDENCE, stored)
+    precedence = records.PRODUCT_PRECEDENCE
+    return history.merge_every_version(table, versions, ["product_id"], "active_from", precedence, stored)
 
 
 LOADS = {
@@ -322,7 +320,7 @@ def load_table(
         partial(apply_rows, warehouse, spec, rows, on_violation),
         lambda: rows.agg(F.greatest(F.max(cursor.column), literal(cursor.value))).first()[0],
     )
-    if last_write != cursor.write:
+    if last_write != cursor.write or counts[INSERTED] or counts[UPDATED]:
         warehouse.save_cursor(spec, Cursor(cursor.column, reached, last_write))
     return LoadReport(spec, cursor.value, reached, counts)
 

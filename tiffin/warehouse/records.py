@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.json_values import INTEGER, LONG_INTEGER, NUMBER, TEXT, TIME, list_of, read_object
 from tiffin.functions.money import MONEY, line_total, sum_or_zero, total
-from tiffin.functions.times import cut_to_second, literal
+from tiffin.functions.times import cut_to_second, literal, seconds_between
 from tiffin.operators.payloads import PROBLEM, compute_once, parse_payloads, read_fields
-from tiffin.operators.quality import VIOLATIONS, Field, check_rules, conform, is_valid
+from tiffin.operators.quality import VIOLATIONS, Field, check_rules, conform, is_valid, valid_rows
 from tiffin.operators.ranking import latest_per_key
 from tiffin.warehouse import layout
 
@@ -24,6 +24,9 @@ PAYMENT_EVENT = "bonus_transaction"
 # Deliveries count if their order time is from the first of these moments until before the second.
 DELIVERY_WINDOW = (datetime(2020, 1, 1), datetime(2050, 1, 1))
 
+# Of two menu entries for one product and moment, the greater by these columns counts.
+PRODUCT_PRECEDENCE = ("restaurant_key", "menu_pos")
+
 _ITEM_FIELDS = {
     "product_id": TEXT,
     "quantity": INTEGER,
@@ -131,6 +134,12 @@ def product_records(restaurants: DataFrame) -> DataFrame:
     return check_rules(conform(menu_entries(restaurants), PRODUCT), layout.PRODUCTS.rules)
 
 
+def product_versions(restaurant_versions: DataFrame) -> DataFrame:
+    """One valid menu entry per product and moment, from every version of every menu."""
+    entries = valid_rows(product_records(versions_by_time(restaurant_versions)))
+    return latest_per_key(entries, ["product_key", "active_from"], PRODUCT_PRECEDENCE)
+
+
 def closing_entries(orders: DataFrame) -> DataFrame:
     """One row per status entry that closed or cancelled an order, with its time cut to the second."""
     entries = orders.select(F.col("_id").alias("order_key"), F.posexplode("statuses").alias("status_pos", "entry"))
@@ -195,6 +204,12 @@ def latest_deliveries(feed: DataFrame, *names: str) -> DataFrame:
     return latest_per_key(accepted_deliveries(feed, *names), ["delivery_id"], ["feed_offset"])
 
 
+def trips(feed: DataFrame, *names: str) -> DataFrame:
+    """The latest deliveries with a plausible arrival time, and the `seconds` they took."""
+    arrived = latest_deliveries(feed, "delivery_ts", *names).where("delivery_ts >= order_ts")
+    return arrived.withColumn("seconds", seconds_between("order_ts", "delivery_ts").cast("double"))
+
+
 # The payload fields that `delivery_records` needs besides the key and the order time.
 DELIVERY_DETAILS = ("order_id", "courier_id", "tip_sum", "rate")
 
@@ -252,6 +267,15 @@ def valid_sum(amount: str) -> Column:
     return sum_or_zero(F.when(is_valid(), F.col(amount)))
 
 
+def payment_totals(outbox: DataFrame) -> DataFrame:
+    """One row per payment, with the number of its `valid_items` and the sums of their amounts."""
+    items = checked_items(outbox).where(F.isnull(PROBLEM))
+    return items.groupBy("event_id", "event_ts", "order_key", "account_id").agg(
+        F.count_if(is_valid()).alias("valid_items"),
+        *(valid_sum(amount).alias(amount) for amount in ("total_sum", "bonus_payment", "bonus_grant")),
+    )
+
+
 def _read_payments(outbox: DataFrame, item_fields) -> DataFrame:
     fields = {"order_id": TEXT, "user_id": LONG_INTEGER}
     if item_fields:

@@ -14,7 +14,7 @@ Both kinds offer the same frames, to be joined on the `*_id` columns:
 An item is a sale only if its order is among `orders`, so always reach `items` through an order.
 """
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +23,10 @@ from tiffin.operators.history import is_open
 from tiffin.operators.joins import lookup
 from tiffin.operators.quality import valid_rows
 from tiffin.operators.ranking import latest_per_key
+from tiffin.session import run_together
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Feed, Sources
 from tiffin.warehouse import layout, records
-from tiffin.warehouse.detail import PRODUCT_PRECEDENCE
 from tiffin.warehouse.layout import TableSpec
 from tiffin.warehouse.store import Warehouse
 from tiffin.workspace import cut_lineage
@@ -43,9 +43,10 @@ class Star:
     items: DataFrame
 
     def pin(self, *frames: str) -> None:
-        """Compute the named frames now, in this order, for a job that will use them many times."""
-        for name in frames:
-            setattr(self, name, cut_lineage(getattr(self, name)))
+        """Compute the named frames now, for a job that will use them several times."""
+        lazy = [getattr(self, name) for name in frames]
+        computed = run_together(lazy[0].sparkSession, *(partial(cut_lineage, rows) for rows in lazy))
+        vars(self).update(zip(frames, computed))
 
     @cached_property
     def order_totals(self) -> DataFrame:
@@ -157,7 +158,7 @@ class SourceStar(Star):
     def products(self) -> DataFrame:
         """Only the open version of each product, to which one run links all sales."""
         listed = _known(self.accepted(layout.PRODUCTS), self.restaurants, "restaurant_key")
-        newest = latest_per_key(listed, ["product_key"], ["active_from", *PRODUCT_PRECEDENCE])
+        newest = latest_per_key(listed, ["product_key"], ["active_from", *records.PRODUCT_PRECEDENCE])
         columns = ("product_key AS product_id", "product_key", "product_name", "product_price", "true AS is_current")
         return newest.selectExpr(*columns)
 

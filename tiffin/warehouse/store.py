@@ -64,6 +64,11 @@ class Warehouse:
     def quarantine(self, spec: TableSpec) -> Quarantine:
         return Quarantine(self.spark, self.path(spec, "_rejected"))
 
+    def stream_checkpoint(self, name: str) -> str:
+        """Where a stream keeps its progress. A reset moves it, so that the stream starts over too."""
+        last_reset = self.table(layout.CURSORS[layout.STAGING]).last_clear()
+        return f"{self.location}/checkpoints/{max(last_reset, 1)}/{name}"
+
     def set_up(self) -> None:
         """Create the tables that do not exist yet. Stored rows are kept."""
         run_together(self.spark, *(self.table(spec).create for spec in layout.ALL_TABLES))

@@ -128,8 +128,9 @@ restaurants_by_run AS (
     FROM latest_restaurants_by_run WHERE name IS NOT NULL
 ),
 closing_entries_by_run AS (
-    SELECT run, _id AS order_key, entry.status AS status, date_trunc('second', entry.dttm) AS ts
-    FROM (SELECT run, _id, unnest(statuses) AS entry FROM latest_orders_by_run)
+    SELECT run, _id AS order_key, (place - 1)::INTEGER AS status_pos, entry.status AS status,
+           date_trunc('second', entry.dttm) AS ts
+    FROM (SELECT run, _id, unnest(statuses) AS entry, generate_subscripts(statuses, 1) AS place FROM latest_orders_by_run)
     WHERE entry.status IN ('CLOSED', 'CANCELLED')
 ),
 timestamps_by_run AS (
@@ -253,7 +254,7 @@ price_history AS (
     )
 ),
 
--- The restaurant dimension of one warehouse that went through both runs
+-- The versioned dimensions of one warehouse that went through both runs
 restaurant_rows AS (
     SELECT *, lead(active_from, 1, TIMESTAMP '2099-12-31') OVER (PARTITION BY restaurant_key ORDER BY run) AS active_to
     FROM (
@@ -261,6 +262,17 @@ restaurant_rows AS (
         QUALIFY restaurant_name IS DISTINCT FROM lag(restaurant_name) OVER (PARTITION BY restaurant_key ORDER BY run)
     )
 ),
+product_rows AS (
+    SELECT *, lead(active_from, 1, TIMESTAMP '2099-12-31') OVER (PARTITION BY product_id ORDER BY active_from) AS active_to
+    FROM (
+        SELECT run, product_key AS product_id, product_name, product_price, restaurant_key, active_from
+        FROM latest_entries_by_run e
+        WHERE is_valid AND EXISTS (FROM restaurant_rows r WHERE r.restaurant_key = e.restaurant_key AND r.run <= e.run)
+        QUALIFY row_number() OVER (
+            PARTITION BY product_key, active_from ORDER BY restaurant_key DESC, menu_pos DESC, run
+        ) = 1
+    )
+),
 
 -- One load of all rows
 latest_orders AS (SELECT * EXCLUDE (run) FROM latest_orders_by_run WHERE run = 2),

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +21,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def unused_path(folder: str, purpose: str) -> str:
+    """A path in `folder` that nothing else uses. Those with the same purpose sort by age."""
+    return f"{folder}/{purpose}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder."""
+    return unused_path(shared_folder(spark), purpose)
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -51,7 +57,7 @@ class Scratch:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and read them back, so that every reader sees the same rows and their true size."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = unused_path(self._folder, "rows")
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
