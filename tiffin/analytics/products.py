@@ -9,7 +9,7 @@ from tiffin.operators.history import OPEN_END
 from tiffin.operators.joins import join_as_of, lookup
 from tiffin.operators.pairs import frequent_pairs
 from tiffin.operators.ranking import top_per_group
-from tiffin.operators.running import last_before, with_running
+from tiffin.operators.running import with_neighbour
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Sources
 from tiffin.warehouse import records
@@ -62,7 +62,7 @@ def menu_change_log(restaurant_versions: DataFrame) -> DataFrame:
     entries = F.transform("menu", lambda entry: F.struct(entry["_id"].alias("key"), money(entry["price"]).alias("price")))
     menus = records.versions_by_time(restaurant_versions).where(F.isnotnull("menu"))
     menus = menus.select(F.col("_id").alias("restaurant_key"), F.col("update_ts").alias("changed_at"), entries.alias("new"))
-    paired = with_running(menus, ["restaurant_key"], ["changed_at"], old=last_before(F.col("new")))
+    paired = with_neighbour(menus, ["restaurant_key"], "changed_at", F.col("new"), "old")
     listed = paired.where("old != new").select(
         "restaurant_key", "changed_at", F.size("old").alias("old_size"), F.posexplode(F.concat("old", "new"))
     )

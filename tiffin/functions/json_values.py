@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 # JSON's own number notation, and a wall-clock time with up to six fraction digits.
 _INTEGER = r"\A-?(?:0|[1-9][0-9]*)\z"
-_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]{1,4})?\z"
+_PLAIN_NUMBER = r"\A-?(?:0|[1-9][0-9]{0,11})(?:\.[0-9]+)?\z"
+_EXPONENT_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?[eE][+-]?[0-9]{1,4}\z"
 _TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?\z"
 
 
@@ -25,7 +26,9 @@ class Kind(NamedTuple):
 
 
 def _number(text: Column) -> Column:
-    return F.when(text.rlike(_NUMBER), text.try_cast("decimal(37,25)"))
+    """A number below 10^12 in size. It stays text, and so stays exact, until it is rounded by a cast."""
+    small_with_exponent = text.rlike(_EXPONENT_NUMBER) & text.try_cast("decimal(37,25)").isNotNull()
+    return F.when(text.rlike(_PLAIN_NUMBER) | small_with_exponent, text)
 
 
 def _integer(spark_type: str, value: Column) -> Column:

@@ -23,14 +23,16 @@ def sum_or_zero(amount: Column | str) -> Column:
 
 
 def line_total(quantity: Column, price: Column) -> Column:
-    """`quantity` times the unrounded `price`, then rounded.
+    """`quantity` times the unrounded `price`, which is given as text, then rounded.
 
-    The plain product needs more than Spark's 38 digits and would be rounded twice, so the whole part and
-    the fraction of the price are multiplied separately.
+    With fractions of a cent the product needs more than Spark's 38 digits and would be rounded twice, so
+    the whole part and the fraction of such a price are multiplied separately.
     """
-    whole = price.cast("bigint").cast("decimal(12,0)")
-    fraction = (price - whole).cast("decimal(26,25)")
-    return total(whole * quantity + F.round(fraction * quantity, 2))
+    exact = price.cast("decimal(37,25)")
+    whole = exact.cast("bigint").cast("decimal(12,0)")
+    fraction = (exact - whole).cast("decimal(26,25)")
+    in_parts = total(whole * quantity + F.round(fraction * quantity, 2))
+    return F.when(price.rlike(r"\.[0-9]{3}|[eE]"), in_parts).otherwise(total(money(price) * quantity))
 
 
 def exact_mean(value: Column | str) -> Column:

@@ -34,8 +34,7 @@ def seconds_between(start: str, end: str) -> Column:
 
 def time_slot(time: str, length: timedelta) -> Column:
     """The number of the slot that holds a time, with all time cut into slots of the given length."""
-    since_epoch = (F.col(time) - literal(datetime(1970, 1, 1))).cast("decimal(20,6)")
-    return F.floor(since_epoch / F.lit(length).cast("decimal(14,6)")).cast("bigint")
+    return F.call_function("div", F.col(time) - literal(datetime.min), F.lit(length))
 
 
 def calendar_parts(time: str) -> dict[str, Column]:

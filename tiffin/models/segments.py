@@ -40,7 +40,7 @@ def segment_customers(customers: DataFrame, folder: str, segments: int = 4, rest
     """
     logarithms = {f"log_{name}": F.log1p(name) for name in MEASURES}
     points = cut_lineage(customers.withColumns(logarithms))
-    if points.isEmpty():
+    if len(points.select(*MEASURES).distinct().take(2)) < 2:
         return write_table(customers.withColumn("segment", F.lit(0)), f"{folder}/assignments")
 
     assembler = VectorAssembler(inputCols=list(logarithms), outputCol="measures")

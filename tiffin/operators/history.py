@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.times import literal
 from tiffin.operators.joins import lookup, narrow_to, stack
 from tiffin.operators.merge import INSERTED, OUTCOME, UNCHANGED, UPDATED, settle
-from tiffin.operators.running import last_before, with_running
+from tiffin.operators.running import with_neighbour
 from tiffin.tables import Table
 from tiffin.workspace import Scratch
 
@@ -24,16 +24,14 @@ def is_open() -> Column:
 
 def close_versions(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add `active_to`: each version ends where the next one of its key starts."""
-    following = with_running(
-        versions, key, ["active_from"], descending=True, active_to=last_before(F.col("active_from"))
-    )
+    following = with_neighbour(versions, key, "active_from", F.col("active_from"), "active_to", following=True)
     return following.withColumn("active_to", F.coalesce("active_to", literal(OPEN_END)))
 
 
 def drop_unchanged(versions: DataFrame, key: Sequence[str], tracked: Sequence[str]) -> DataFrame:
     """Keep each key's first version, and those whose tracked columns differ from the version before."""
     values = F.struct(*tracked)
-    compared = with_running(versions, key, ["active_from"], _previous=last_before(values))
+    compared = with_neighbour(versions, key, "active_from", values, "_previous")
     return compared.where(~values.eqNullSafe(F.col("_previous"))).drop("_previous")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.joins import narrow_to, stack
 from tiffin.operators.ranking import latest_per_key
+from tiffin.session import run_together
 from tiffin.tables import Table
 from tiffin.workspace import Scratch
 
@@ -80,11 +81,13 @@ def settle(matched: DataFrame, table: Table | None, key: Sequence[str], scratch:
     """
     is_new = F.col(OUTCOME) == INSERTED
     positions = {"_task": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
-    kept = scratch.keep(matched.sortWithinPartitions(~is_new, *key).withColumns(positions))
+    kept, first_id = run_together(
+        scratch.spark,
+        lambda: scratch.keep(matched.sortWithinPartitions(~is_new, *key).withColumns(positions)),
+        lambda: last_id(table) + 1 if table else 1,
+    )
     tallies = sorted(kept.groupBy("_task", OUTCOME).agg(F.count("*"), F.min("_slot")).collect())
 
-    inserts = any(tally[OUTCOME] == INSERTED for tally in tallies)
-    first_id = last_id(table) + 1 if table and inserts else 1
     counts, shifts = Counter(), [0] * (tallies[-1]["_task"] + 1 if tallies else 0)
     for task, outcome, size, first_slot in tallies:
         if outcome == INSERTED:

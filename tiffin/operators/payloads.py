@@ -16,13 +16,14 @@ UNFINISHED = "_unfinished"
 
 
 def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns such that they are evaluated once per row.
+    """Add or replace costly columns such that they are evaluated once per row.
 
     Catalyst copies a projected expression into every filter that mentions it, but not the output of a
     generator.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline_outer(F.array(values)))
+    replaced = ", ".join(f"`{name}`" for name in rows.columns if name in columns)
+    return rows.select(F.expr(f"* EXCEPT ({replaced})" if replaced else "*"), F.inline_outer(F.array(values)))
 
 
 def parse_payloads(rows: DataFrame, text: str) -> DataFrame:
@@ -31,13 +32,11 @@ def parse_payloads(rows: DataFrame, text: str) -> DataFrame:
     Spark's parsers stop after the first value and ignore what follows. So the text is parsed as the first
     element of a list whose second is the text's own hash, which is in place only after exactly one value.
     """
-    seal = F.xxhash64(text)
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    well_formed = F.try_variant_get(_PARSED, "$[1]", "bigint").eqNullSafe(seal)
-    problem = (
-        F.when(F.isnull(text), "missing")
-        .when(~well_formed, "malformed")
-        .when(payload_as("struct<>").isNull(), "not_object")
+    listed = F.expr(f"try_parse_json(concat('[', `{text}`, ',', string(xxhash64(`{text}`)), ']'))")
+    problem = F.expr(
+        f"""CASE WHEN `{text}` IS NULL THEN 'missing'
+                 WHEN NOT try_variant_get({_PARSED}, '$[1]', 'bigint') <=> xxhash64(`{text}`) THEN 'malformed'
+                 WHEN try_variant_get({_PARSED}, '$[0]', 'struct<>') IS NULL THEN 'not_object' END"""
     )
     return compute_once(compute_once(rows, {_PARSED: listed}), {PROBLEM: problem})
 

@@ -64,7 +64,8 @@ class Quarantine:
     @staticmethod
     def _entries(rejected: DataFrame, identity: Sequence[str]) -> DataFrame:
         contents = [name for name in rejected.columns if name != VIOLATIONS]
-        return rejected.select(
+        # Rejects are spread thinly over all tasks, each of which would otherwise write a tiny file.
+        return rejected.hint("rebalance").select(
             F.to_json(F.struct(*identity), _LOSSLESS_JSON).alias("record_key"),
             F.split(VIOLATIONS, ",").alias("reasons"),
             F.to_json(F.struct(*contents), _LOSSLESS_JSON).alias("record"),
@@ -79,33 +80,40 @@ def valid_rows(checked: DataFrame) -> DataFrame:
     return checked.where(is_valid()).drop(VIOLATIONS)
 
 
-def flag(rows: DataFrame, *reasons: Column) -> DataFrame:
-    """Add to `violations` those of the `reasons` that are not null."""
-    earlier = [F.nullif(F.col(VIOLATIONS), F.lit(""))] if VIOLATIONS in rows.columns else []
-    return rows.withColumn(VIOLATIONS, F.concat_ws(",", *earlier, *reasons))
+def flag(rows: DataFrame, faults: Mapping[str, str]) -> DataFrame:
+    """Add to `violations` the name of each SQL condition in `faults` that is true."""
+    if any(character in name for name in faults for character in ",'\\"):
+        raise ValueError("A rule's name cannot hold a comma, a quote or a backslash.")
+    earlier = VIOLATIONS if VIOLATIONS in rows.columns else "''"
+    reasons = "".join(f", if({condition}, '{name}', NULL)" for name, condition in faults.items())
+    return rows.withColumn(VIOLATIONS, F.expr(f"trim(LEADING ',' FROM concat_ws(',', {earlier}{reasons}))"))
 
 
 def conform(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Cast to the declared types; flag `missing:<name>` for null or uncastable values, and `too_long:<name>`."""
     present = set(rows.columns)
-    typed, reasons = {}, []
-    for field in fields:
-        value = F.col(field.name) if field.name in present else F.lit(field.default)
-        typed[field.name] = value.try_cast(field.type)
-        reasons.append(F.when(F.isnull(field.name), f"missing:{field.name}"))
-        if field.max_length is not None:
-            reasons.append(F.when(F.length(field.name) > field.max_length, f"too_long:{field.name}"))
-    return flag(rows.withColumns(typed), *reasons)
+    typed, faults = {}, {}
+    for name, spark_type, max_length, default in fields:
+        cast = F.expr(f"try_cast(`{name}` AS {spark_type})")
+        typed[name] = cast if name in present else F.lit(default).cast(spark_type)
+        faults[f"missing:{name}"] = f"`{name}` IS NULL"
+        if max_length is not None:
+            faults[f"too_long:{name}"] = f"length(`{name}`) > {max_length}"
+    return flag(rows.withColumns(typed), faults)
 
 
 def check_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Flag the rows for which a named SQL condition is false. As in SQL, an unknown outcome passes."""
-    return flag(rows, *(F.when(~F.expr(condition), name) for name, condition in rules.items()))
+    return flag(rows, {name: f"NOT ({condition})" for name, condition in rules.items()})
 
 
 def check_json(parsed: DataFrame) -> DataFrame:
-    """Flag the parsed payloads that are not exactly one JSON object as `json:<problem>`."""
-    return flag(parsed, F.concat(F.lit("json:"), PROBLEM))
+    """Flag the parsed payloads that are not exactly one JSON object as `json:<problem>`.
+
+    That replaces their other violations, which would only list the fields that they therefore lack.
+    """
+    otherwise = VIOLATIONS if VIOLATIONS in parsed.columns else "''"
+    return parsed.withColumn(VIOLATIONS, F.expr(f"coalesce('json:' || {PROBLEM}, {otherwise})"))
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -116,15 +124,15 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def check_unique(rows: DataFrame, key: Sequence[str], name: str = "unique") -> DataFrame:
     """Flag every row of a repeated key."""
-    joined = lookup(rows, repeated_keys(rows, key).select(*key, F.lit(name).alias("_repeated")), key, "left")
-    return flag(joined, F.col("_repeated")).drop("_repeated")
+    joined = lookup(rows, repeated_keys(rows, key).withColumnRenamed("copies", "_copies"), key, "left")
+    return flag(joined, {name: "_copies IS NOT NULL"}).drop("_copies")
 
 
 def check_reference(rows: DataFrame, key: str, parent: DataFrame, parent_key: str, name: str) -> DataFrame:
     """Flag the rows whose `key` is not a `parent_key` of the parent. As in SQL, a null reference passes."""
     known = parent.select(F.col(parent_key).alias(key), F.lit(True).alias("_known")).distinct()
     joined = lookup(rows, known, [key], "left")
-    return flag(joined, F.when(F.isnotnull(key) & F.isnull("_known"), name)).drop("_known")
+    return flag(joined, {name: f"`{key}` IS NOT NULL AND _known IS NULL"}).drop("_known")
 
 
 def rule_outcomes(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:

@@ -6,11 +6,13 @@ and range carries the result of the earlier ranges forward.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin.functions.times import time_slot
 from tiffin.workspace import cut_lineage
 
 _RANGE = "_range"
@@ -74,6 +76,24 @@ def with_place(
     return counted.withColumn(place, F.col(place) + 1)
 
 
+def with_neighbour(
+    rows: DataFrame, key: Sequence[str], time: str, value: Column, name: str, following: bool = False
+) -> DataFrame:
+    """Add the `value` of each row's previous, or `following`, row of the same key, by a `time` that is unique in it.
+
+    A neighbour needs no running state, so this gets by without sampling. Most rows find theirs within a
+    ten-minute slot, and only the first and last row of each slot then meet those of the other slots.
+    """
+    shift = F.lead if following else F.lag
+    in_slot = Window.partitionBy(*key, "_slot").orderBy(time)
+    is_inner = F.lag(time).over(in_slot).isNotNull() & F.lead(time).over(in_slot).isNotNull()
+    slotted = rows.withColumn("_slot", time_slot(time, timedelta(minutes=10)))
+    near = slotted.withColumns({name: shift(F.struct(value.alias("value"))).over(in_slot), "_inner": is_inner})
+    among_edges = Window.partitionBy(*key, F.when(F.col("_inner"), F.col("_slot"))).orderBy(time)
+    neighbour = F.when(F.isnull(name), shift(value).over(among_edges)).otherwise(F.col(name)["value"])
+    return near.withColumn(name, neighbour).drop("_slot", "_inner")
+
+
 def _carried_into_ranges(
     ranged: DataFrame, key: Sequence[str], order: Sequence[str], descending: bool, folds: dict[str, Fold]
 ) -> DataFrame:

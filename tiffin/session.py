@@ -1,7 +1,8 @@
 """Spark session settings, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -28,6 +29,8 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_MAX_CONCURRENT_STEPS = 32
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Leave `master` out under spark-submit, which names the cluster itself."""
@@ -44,6 +47,13 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yields `submit(step, *arguments)`, which starts a step in the caller's job group. Waits for all at the end."""
+    with ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:
+        yield lambda step, *arguments: pool.submit(inheritable_thread_target(spark)(step), *arguments)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps to the cluster at once and return their results in order.
 
@@ -51,6 +61,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """
     if len(steps) < 2:
         return [step() for step in steps]
-    with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [future.result() for future in futures]
+    with side_by_side(spark) as submit:
+        others = [submit(step) for step in steps[1:]]
+        first = steps[0]()
+    return [first, *(future.result() for future in others)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.times import literal
 from tiffin.session import configure
+from tiffin.workspace import single_file_bytes
 
 CursorValue = int | datetime
 
@@ -20,6 +21,9 @@ Reader = Callable[[CursorValue], DataFrame]
 BEFORE_FIRST_ID = -1
 START_OF_HISTORY = datetime(2022, 1, 1)
 
+_SMALL_FILE_BYTES = 16 << 20
+_PAYLOAD_BYTES_PER_TASK = 256 << 10
+
 
 @dataclass(frozen=True, eq=False)
 class Feed:
@@ -96,7 +100,14 @@ class Sources:
         """Extracts named `<feed>.parquet` in one folder."""
 
         def read(feed: Feed, _: CursorValue) -> DataFrame:
-            return spark.read.schema(feed.schema()).parquet(f"{folder}/{feed.name}.parquet")
+            path = f"{folder}/{feed.name}.parquet"
+            rows = spark.read.schema(feed.schema()).parquet(path)
+            if feed not in (BONUS_OUTBOX, DELIVERY_FEED):
+                return rows
+            # Parsing payloads costs far more than reading them, and Spark gives a small file to a single task.
+            size, cores = single_file_bytes(spark, path), spark.sparkContext.defaultParallelism
+            tasks = min(size // _PAYLOAD_BYTES_PER_TASK, cores)
+            return rows.repartition(tasks, feed.position) if tasks > 1 and size < _SMALL_FILE_BYTES else rows
 
         return cls(spark, {feed: partial(read, feed) for feed in ALL_FEEDS})
 
@@ -106,6 +117,8 @@ class Sources:
 
     def read(self, feed: Feed, after: CursorValue | None = None) -> DataFrame:
         """The rows strictly above the cursor value `after`; without one, all that a warehouse would load."""
+        if feed not in self._readers:
+            raise LookupError(f"No source is configured for {feed.name}.")
         after = feed.start if after is None else after
         return self._readers[feed](after).where(F.col(feed.cursor) > literal(after))
 

@@ -7,6 +7,7 @@ deleted and never change their id. All writes are safe to repeat, and the cursor
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -19,7 +20,7 @@ from tiffin.operators.joins import lookup, narrow_to, stack
 from tiffin.operators.merge import INSERTED, OUTCOME, UPDATED, Batch, match, settle
 from tiffin.operators.payloads import compute_once
 from tiffin.operators.quality import VIOLATIONS, Field, OnViolation, is_valid, require_valid
-from tiffin.session import run_together
+from tiffin.session import run_together, side_by_side
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Feed
 from tiffin.tables import Table
@@ -238,14 +239,28 @@ def unread_rows(staged: Table, cursor: Cursor, include_late: bool = False) -> Da
 
 
 def apply_rows(
-    warehouse: Warehouse, spec: TableSpec, staged: DataFrame, on_violation: OnViolation = "quarantine"
+    warehouse: Warehouse,
+    spec: TableSpec,
+    staged: DataFrame,
+    on_violation: OnViolation = "quarantine",
+    parent_loads: Iterable[Future] = (),
 ) -> Counter:
-    """Load the given staged rows and retry the waiting records. Returns the number of records by outcome."""
+    """Load the given staged rows and retry the waiting records. Returns the number of records by outcome.
+
+    The rows are parsed at once; their references are only looked up when the `parent_loads` have succeeded.
+    """
     load, table, waiting = LOADS[spec], warehouse.table(spec), waiting_table(warehouse, spec)
     retries = not waiting.is_blank()
     with Scratch(warehouse.spark) as scratch:
-        batch = _classify(warehouse, load, staged, scratch)
-        counts = Counter({outcome: rows for outcome, rows in batch.counts.items() if outcome != _READY})
+        rows = load.extract(staged)
+        if retries:
+            rows = stack([rows, _not_restaged(load, waiting.read(), staged)])
+        if load.references or not table.is_blank():
+            rows = scratch.keep(rows)
+        for parent_load in parent_loads:
+            parent_load.result()
+        batch = _classify(warehouse, load, rows, scratch)
+        counts = Counter({outcome: size for outcome, size in batch.counts.items() if outcome != _READY})
 
         def store() -> None:
             if batch.counts[_READY]:
@@ -254,12 +269,11 @@ def apply_rows(
                 (table.append if spec.append_only else table.upsert)(batch.changes())
 
         def hold() -> None:
-            waiting.replace(batch.having(WAITING).withColumn("missing", F.split("missing", ",")))
+            waiting.replace(batch.having(WAITING).hint("rebalance").withColumn("missing", F.split("missing", ",")))
 
         steps = [store]
         if counts[REJECTED]:
-            bookkeeping = ["id", "missing", *spec.parents, *load.stored_as.values()]
-            rejected = batch.having(REJECTED).drop(*bookkeeping)
+            rejected = batch.having(REJECTED).select(rows.columns)
             if on_violation == "fail":
                 require_valid(rejected)
             steps.append(partial(warehouse.quarantine(spec).add, rejected, load.identity))
@@ -272,19 +286,16 @@ def apply_rows(
     return counts
 
 
-def _classify(warehouse: Warehouse, load: DetailLoad, staged: DataFrame, scratch: Scratch) -> Batch:
-    table, waiting = warehouse.table(load.spec), waiting_table(warehouse, load.spec)
-    rows = load.extract(staged)
-    if not waiting.is_blank():
-        restaged = staged.select(F.col(load.staged.key[0]).alias(load.identity[0]))
-        still_current = lookup(waiting.read(), restaged, restaged.columns, "left_anti")
-        rows = stack([rows, still_current.drop("missing").withColumn(VIOLATIONS, F.lit(""))])
+def _not_restaged(load: DetailLoad, waiting: DataFrame, staged: DataFrame) -> DataFrame:
+    """The waiting records whose source row has not been staged again, which would replace them."""
+    restaged = staged.select(F.col(load.staged.key[0]).alias(load.identity[0]))
+    return lookup(waiting, restaged, restaged.columns, "left_anti").drop("missing").withColumn(VIOLATIONS, F.lit(""))
+
 
+def _classify(warehouse: Warehouse, load: DetailLoad, rows: DataFrame, scratch: Scratch) -> Batch:
+    table, resolved = warehouse.table(load.spec), rows
     # After the first load a batch is small beside the dimensions, which are then cut down to its keys.
     incremental = not table.is_blank()
-    if incremental:
-        rows = scratch.keep(rows)
-    resolved = rows
     for reference in load.references:
         ids = reference.ids(warehouse)
         if incremental:
@@ -297,14 +308,18 @@ def _classify(warehouse: Warehouse, load: DetailLoad, staged: DataFrame, scratch
     )
     outcome = F.when(~is_valid(), REJECTED).when(F.col("missing") != "", WAITING)
     if load.merge_versions:
-        return Batch.count(scratch.keep(resolved.withColumn(OUTCOME, outcome.otherwise(_READY))))
+        return Batch.count(resolved.withColumn(OUTCOME, outcome.otherwise(_READY)))
     overwrite = "never" if load.spec.append_only else "always"
     matched = match(resolved.withColumn(OUTCOME, outcome), table, load.spec.key, overwrite)
     return settle(matched, table, load.spec.key, scratch)
 
 
 def load_table(
-    warehouse: Warehouse, spec: TableSpec, on_violation: OnViolation = "quarantine", include_late: bool = False
+    warehouse: Warehouse,
+    spec: TableSpec,
+    on_violation: OnViolation = "quarantine",
+    include_late: bool = False,
+    parent_loads: Iterable[Future] = (),
 ) -> LoadReport:
     """One run of one load: everything staged since its cursor, and its waiting records."""
     load = LOADS[spec]
@@ -317,7 +332,7 @@ def load_table(
     rows = unread_rows(staged, cursor, include_late)
     counts, reached = run_together(
         warehouse.spark,
-        partial(apply_rows, warehouse, spec, rows, on_violation),
+        partial(apply_rows, warehouse, spec, rows, on_violation, parent_loads),
         lambda: rows.agg(F.greatest(F.max(cursor.column), literal(cursor.value))).first()[0],
     )
     if last_write != cursor.write or counts[INSERTED] or counts[UPDATED]:
@@ -339,12 +354,20 @@ def load_detail(
     specs: Iterable[TableSpec] = layout.DETAIL_TABLES,
     on_violation: OnViolation = "quarantine",
     include_late: bool = False,
+    extracts: Mapping[Feed, Future] | None = None,
 ) -> list[LoadReport]:
-    """One run of several loads, parents first. A failure stops the loads that have not started yet."""
-    pending, reports = list(specs), []
-    while pending:
-        ready = [spec for spec in pending if not set(spec.parents.values()) & set(pending)]
-        runs = (partial(load_table, warehouse, spec, on_violation, include_late) for spec in ready)
-        reports += run_together(warehouse.spark, *runs)
-        pending = [spec for spec in pending if spec not in ready]
-    return reports
+    """One run of several loads. Each waits for its parents, and for its feed if that is among the running `extracts`.
+
+    A failed load stops those that depend on it; the others finish before the failure is raised.
+    """
+
+    def run(spec: TableSpec, parent_loads: list[Future]) -> LoadReport:
+        if extract := (extracts or {}).get(LOADS[spec].feed):
+            extract.result()
+        return load_table(warehouse, spec, on_violation, include_late, parent_loads)
+
+    loads: dict[TableSpec, Future] = {}
+    with side_by_side(warehouse.spark) as submit:
+        for spec in sorted(specs, key=layout.DETAIL_TABLES.index):
+            loads[spec] = submit(run, spec, [loads[parent] for parent in with_parents([spec]) if parent in loads])
+    return [load.result() for load in loads.values()]

@@ -1,6 +1,6 @@
 """Jobs that span the layers: a whole run, the integrity audit, maintenance and reset."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.joins import stack
 from tiffin.operators.quality import OnViolation, check_reference, flag, is_valid, require_unique
-from tiffin.session import run_together
-from tiffin.sources.feeds import Sources
+from tiffin.session import run_together, side_by_side
+from tiffin.sources.feeds import ALL_FEEDS, Feed, Sources
+from tiffin.tables import Table
 from tiffin.warehouse import detail, layout, marts, staging
 from tiffin.warehouse.layout import TableSpec
 from tiffin.warehouse.store import LoadReport, Warehouse
@@ -19,7 +20,7 @@ def load_tables(warehouse: Warehouse, sources: Sources, *specs: TableSpec) -> li
     """One run for some detail tables: stage the feeds they need, and load them after their parents."""
     needed = detail.with_parents(specs)
     needed_feeds = dict.fromkeys(detail.LOADS[spec].feed for spec in needed)
-    return staging.stage(warehouse, sources, needed_feeds) + detail.load_detail(warehouse, needed)
+    return _stage_and_load(warehouse, sources, needed_feeds, needed, "quarantine")
 
 
 def run_warehouse(
@@ -31,19 +32,28 @@ def run_warehouse(
 ) -> list[LoadReport]:
     """Take whatever is new in the sources through all three layers. After a stop, just run it again."""
     warehouse.set_up()
-    reports = staging.stage(warehouse, sources, on_violation=on_violation)
-    reports += detail.load_detail(warehouse, on_violation=on_violation)
+    reports = _stage_and_load(warehouse, sources, ALL_FEEDS, layout.DETAIL_TABLES, on_violation)
     marts.refresh_reports(warehouse, tariff=tariff, history=history, on_violation=on_violation)
     return reports
 
 
+def _stage_and_load(
+    warehouse: Warehouse, sources: Sources, which: Iterable[Feed], specs: Iterable[TableSpec], on_violation: OnViolation
+) -> list[LoadReport]:
+    stage_feed = partial(staging.stage_feed, warehouse, sources, on_violation=on_violation)
+    with side_by_side(warehouse.spark) as submit:
+        extracts = {feed: submit(stage_feed, feed) for feed in which}
+        loaded = detail.load_detail(warehouse, specs, on_violation, extracts=extracts)
+    return [extract.result() for extract in extracts.values()] + loaded
+
+
 def audit_detail(warehouse: Warehouse) -> DataFrame:
     """Count each detail table's stored, waiting and dangling rows. Raises if a unique key is repeated."""
     checks = (partial(require_unique, warehouse.read(spec), spec.key) for spec in layout.DETAIL_TABLES)
     run_together(warehouse.spark, *checks)
 
     def tally(spec: TableSpec) -> DataFrame:
-        stored = flag(warehouse.read(spec))
+        stored = flag(warehouse.read(spec), {})
         for column, parent in spec.parents.items():
             stored = check_reference(stored, column, warehouse.read(parent), "id", column)
         waiting = detail.waiting_table(warehouse, spec).read()
@@ -70,8 +80,12 @@ def rejections(warehouse: Warehouse) -> DataFrame:
 
 def compact(warehouse: Warehouse, specs: Iterable[TableSpec] = layout.ALL_TABLES) -> None:
     """Compact the tables and quarantines that are due. Their loads must not run meanwhile."""
-    tables = [table for spec in specs for table in (warehouse.table(spec), warehouse.quarantine(spec).table)]
-    run_together(warehouse.spark, *(table.compact for table in tables))
+    run_together(warehouse.spark, *(table.compact for table in _with_side_tables(warehouse, specs)))
+
+
+def superseded_folders(warehouse: Warehouse) -> list[str]:
+    """The folders that can be expired once the readers running now have finished."""
+    return [folder for table in _with_side_tables(warehouse, layout.ALL_TABLES) for folder in table.superseded_folders()]
 
 
 def reset(warehouse: Warehouse) -> None:
@@ -79,8 +93,14 @@ def reset(warehouse: Warehouse) -> None:
     # Cursors go first: if the reset stops halfway, loads then repeat rows instead of skipping them.
     cursors = layout.CURSORS.values()
     run_together(warehouse.spark, *(warehouse.table(spec).clear for spec in cursors))
-    tables = [warehouse.table(spec) for spec in layout.ALL_TABLES]
-    tables += [warehouse.quarantine(spec).table for spec in layout.ALL_TABLES]
-    tables += [detail.waiting_table(warehouse, spec) for spec in layout.DETAIL_TABLES]
+    tables = _with_side_tables(warehouse, layout.ALL_TABLES)
     run_together(warehouse.spark, *(table.clear for table in tables if not table.is_blank()))
     warehouse.set_up()
+
+
+def _with_side_tables(warehouse: Warehouse, specs: Iterable[TableSpec]) -> Iterator[Table]:
+    for spec in specs:
+        yield warehouse.table(spec)
+        yield warehouse.quarantine(spec).table
+        if spec in layout.DETAIL_TABLES:
+            yield detail.waiting_table(warehouse, spec)

@@ -141,7 +141,8 @@ def publish(
         if on_violation == "fail" and batch.counts[REJECTED]:
             require_valid(rejected)
         require_unique(batch.rows, spec.key)
-        quarantine.replace(rejected, spec.key)
+        if batch.counts[REJECTED] or not quarantine.table.is_blank():
+            quarantine.replace(rejected, spec.key)
         table.replace(batch.changes())
     return batch.counts
 

@@ -13,7 +13,7 @@ from tiffin.functions.json_values import INTEGER, LONG_INTEGER, NUMBER, TEXT, TI
 from tiffin.functions.money import MONEY, line_total, sum_or_zero, total
 from tiffin.functions.times import cut_to_second, literal, seconds_between
 from tiffin.operators.payloads import PROBLEM, compute_once, parse_payloads, read_fields
-from tiffin.operators.quality import VIOLATIONS, Field, check_rules, conform, is_valid, valid_rows
+from tiffin.operators.quality import VIOLATIONS, Field, check_json, check_rules, conform, is_valid, valid_rows
 from tiffin.operators.ranking import latest_per_key
 from tiffin.warehouse import layout
 
@@ -167,7 +167,7 @@ def order_records(orders: DataFrame) -> DataFrame:
 def courier_items(feed: DataFrame) -> DataFrame:
     """Every row of the courier feed with its `_id` and `name`; flagged if it is broken or has no `_id`."""
     items = read_fields(parse_payloads(feed, "payload"), {"_id": TEXT, "name": TEXT})
-    return _blame_broken_json(conform(items, _record(_id="string")))
+    return check_json(conform(items, _record(_id="string")))
 
 
 def latest_couriers(feed: DataFrame) -> DataFrame:
@@ -187,7 +187,7 @@ def delivery_fields(feed: DataFrame, *names: str) -> DataFrame:
 def delivery_items(feed: DataFrame, *names: str) -> DataFrame:
     """As `delivery_fields`, always with `delivery_id` and `order_ts`; flagged if either cannot be read."""
     items = delivery_fields(feed, "delivery_id", "order_ts", *names)
-    return _blame_broken_json(conform(items, _record(delivery_id="string", order_ts="timestamp_ntz")))
+    return check_json(conform(items, _record(delivery_id="string", order_ts="timestamp_ntz")))
 
 
 def in_delivery_window() -> Column:
@@ -246,8 +246,9 @@ def payment_items(outbox: DataFrame, *fields: str) -> DataFrame:
 def priced_items(outbox: DataFrame) -> DataFrame:
     """Payment items with their amounts rounded. An event without items has one row with a null `item_pos`."""
     items = _explode_items(_read_payments(outbox, _ITEM_FIELDS), _ITEM_FIELDS)
-    totalled = compute_once(items, {"total_sum": line_total(F.col("quantity"), F.col("price"))})
-    rounded = totalled.withColumns({name: total(name) for name in ("price", "bonus_payment", "bonus_grant")})
+    # Any readable number fits fifteen digits once rounded, and Spark holds those in a plain long.
+    amounts = {name: F.col(name).cast("decimal(15,2)") for name in ("price", "bonus_payment", "bonus_grant")}
+    rounded = compute_once(items, {**amounts, "total_sum": line_total(F.col("quantity"), F.col("price"))})
     return rounded.withColumnsRenamed({"product_id": "product_key", "quantity": "count"})
 
 
@@ -259,7 +260,7 @@ def checked_items(outbox: DataFrame) -> DataFrame:
 def sale_records(outbox: DataFrame) -> DataFrame:
     """One record per payment item, and a rejected one per broken payload, holding its text."""
     items = checked_items(outbox).where(F.isnotnull("item_pos") | F.isnotnull(PROBLEM))
-    return _blame_broken_json(items).select(*(field.name for field in SALE), "broken_payload", VIOLATIONS)
+    return check_json(items).select(*(field.name for field in SALE), "broken_payload", VIOLATIONS)
 
 
 def valid_sum(amount: str) -> Column:
@@ -285,19 +286,14 @@ def _read_payments(outbox: DataFrame, item_fields) -> DataFrame:
 
 
 def _explode_items(parsed: DataFrame, fields) -> DataFrame:
-    items = parsed.select(
+    items = parsed.selectExpr(
         "event_id",
         "event_ts",
         "order_key",
         "account_id",
         PROBLEM,
-        F.when(F.isnotnull(PROBLEM), F.col("event_value")).alias("broken_payload"),
-        "product_payments",
-    ).select("*", F.posexplode_outer("product_payments").alias("item_pos", "item"))
+        f"if({PROBLEM} IS NULL, NULL, event_value) AS broken_payload",
+        "posexplode_outer(product_payments) AS (item_pos, item)",
+    )
     values = read_object(F.col("item"), {name: _ITEM_FIELDS[name] for name in fields})
-    return compute_once(items, values).drop("product_payments", "item")
-
-
-def _blame_broken_json(checked: DataFrame) -> DataFrame:
-    """Give a broken payload that single reason, instead of one for each field that it therefore lacks."""
-    return checked.withColumn(VIOLATIONS, F.coalesce(F.concat(F.lit("json:"), PROBLEM), VIOLATIONS))
+    return compute_once(items, values).drop("item")

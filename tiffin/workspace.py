@@ -48,24 +48,31 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return files.getContentSummary(path).getLength()
 
 
+def single_file_bytes(spark: SparkSession, location: str) -> int:
+    """The size of the file at `location`; 0 for a folder."""
+    files, path = _hadoop_path(spark, location)
+    status = files.getFileStatus(path)
+    return status.getLen() if status.isFile() else 0
+
+
 class Scratch:
     """A private folder for the Parquet files of one step, removed when the `with` block ends."""
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
+        self.spark = spark
         self._folder = new_folder(spark, "scratch")
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and read them back, so that every reader sees the same rows and their true size."""
         path = unused_path(self._folder, "rows")
         rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *_) -> None:
-        files, path = _hadoop_path(self._spark, self._folder)
+        files, path = _hadoop_path(self.spark, self._folder)
         files.delete(path, True)
 
 
