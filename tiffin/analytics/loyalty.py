@@ -1,45 +1,36 @@
 """The loyalty programme: earned ranks and points balances."""
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.money import total
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import join_as_of, lookup, stack
 from tiffin.operators.quality import valid_rows
-from tiffin.operators.running import total_before, with_running
+from tiffin.operators.ranking import latest_per_key
+from tiffin.operators.running import last_before, total_before, with_running
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Sources
 from tiffin.warehouse import layout, records
 from tiffin.warehouse.star import SourceStar, Star
 
-# Ranks are settings of the programme, not data. They are built into the query, up to this many.
-MAX_RANKS = 1_000
-
 
 def earned_ranks(accounts: DataFrame, ranks: DataFrame, star: Star) -> DataFrame:
     """Each account with what its user paid in money for closed orders, and the rank that this earns."""
-    ladder = ranks.orderBy("min_payment_threshold", "id").take(MAX_RANKS + 1)
-    if len(ladder) > MAX_RANKS:
-        raise ValueError(f"More than {MAX_RANKS} loyalty ranks; use `join_as_of` for such a scale.")
-
-    def rung(rank, next_threshold: Decimal | None):
-        values = (rank.id, rank.name, rank.bonus_percent) if rank else (None, None, None)
-        return F.struct(*map(F.lit, (*values, next_threshold))).cast(
-            "struct<rank_id bigint, rank_name string, bonus_percent decimal(19,5), next_threshold decimal(19,5)>"
-        )
-
-    thresholds = [rank.min_payment_threshold for rank in ladder]
-    rungs = F.array(*map(rung, [None, *ladder], [*thresholds, None]))
-    reached = F.size(F.filter(F.lit(thresholds), lambda threshold: threshold <= F.col("spent")))
+    rungs = latest_per_key(ranks, ["min_payment_threshold"], ["id"]).selectExpr(
+        "id AS rank_id", "name AS rank_name", "bonus_percent", "min_payment_threshold AS threshold"
+    )
+    # A rung of nulls sorts below all others, and tells those without a rank what the first one takes.
+    ground = ranks.sparkSession.range(1, numPartitions=1).drop("id")
+    ladder = with_running(
+        stack([rungs, ground]), [], ["threshold"], descending=True, next_threshold=last_before(F.col("threshold"))
+    )
 
     by_user = star.settled_orders.groupBy("user_id").agg(F.sum(F.expr("total_sum - bonus_payment")).alias("paid"))
     holders = accounts.selectExpr("id AS account_id", "order_user_id AS user_key")
     spending = lookup(holders, by_user.join(star.users, "user_id"), ["user_key"], "left").select(
         "account_id", "user_key", total(F.zeroifnull("paid")).alias("spent")
     )
-    return spending.withColumn("rank", F.get(rungs, reached)).select(*spending.columns, "rank.*")
+    return join_as_of(spending, ladder, [], at="spent", since="threshold").drop("threshold")
 
 
 def loyalty_rank_assignment(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,7 +28,9 @@ _PLAIN_DIGITS = 40
 
 
 def needs_exact_rewrite(text: Column) -> Column:
-    return text.rlike("|".join((_RISKY_NUMBER, _SURROGATE_ESCAPE, _ASTRAL_KEY)))
+    # Separate patterns behind cheap guards are several times faster than one alternation.
+    has_escapes, beyond_ascii = text.contains("\\u"), F.octet_length(text) > F.length(text)
+    return text.rlike(_RISKY_NUMBER) | (has_escapes & text.rlike(_SURROGATE_ESCAPE)) | (beyond_ascii & text.rlike(_ASTRAL_KEY))
 
 
 def exact_rewrite(text: Column) -> Column:

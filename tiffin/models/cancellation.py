@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.times import literal
 from tiffin.models import DEFAULT_SPLIT, report_quality
-from tiffin.models.linear import fit_hashed
+from tiffin.models.linear import FactorModel
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Sources
 from tiffin.tables import write_table
 from tiffin.warehouse import records
 from tiffin.workspace import cut_lineage, new_folder
 
-FEATURES = ("restaurant_key", "user_key", "opening_hour", "log_cost", "log_items")
+MODEL = FactorModel(
+    factors=("restaurant_key", "user_key", "opening_hour"),
+    numbers=("log_cost", "log_items"),
+    shrinkage=25,
+    prior_labels=(0.0, 1.0),
+)
 
 
 def finished_orders(order_versions: DataFrame) -> DataFrame:
@@ -35,18 +40,18 @@ def finished_orders(order_versions: DataFrame) -> DataFrame:
         F.col("user.id").alias("user_key"),
         F.hour("opened").cast("string").alias("opening_hour"),
         F.log1p(F.abs(F.coalesce(F.col("cost").cast("double"), listed_cost))).alias("log_cost"),
-        F.log1p(F.array_size("order_items")).alias("log_items"),
+        F.log1p(F.coalesce(F.array_size("order_items"), F.lit(1))).alias("log_items"),
     )
 
 
-def score_cancellations(order_versions: DataFrame, split: datetime, folder: str, penalty: float = 5.0) -> DataFrame:
+def score_cancellations(order_versions: DataFrame, split: datetime, folder: str) -> DataFrame:
     """Fit a logistic model on the orders opened before `split`, and score the rest."""
     orders = cut_lineage(finished_orders(order_versions).withColumn("label", F.col("cancelled").cast("double")))
     in_training = F.col("opened") < literal(split)
-    model = fit_hashed(orders.where(in_training), FEATURES, LogisticRegression(tol=1e-5), penalty, [0.0, 1.0], folder)
+    model = MODEL.fit(orders.where(in_training), LogisticRegression(), folder)
 
     probability = vector_to_array("probability")[1].alias("cancel_probability")
-    scored = model.transform(orders.where(~in_training)).select("order_key", "cancelled", probability)
+    scored = MODEL.score(orders.where(~in_training), model).select("order_key", "cancelled", probability)
     scores = write_table(scored, f"{folder}/scores")
     labelled = scores.withColumn("label", F.col("cancelled").cast("double"))
     area = BinaryClassificationEvaluator(rawPredictionCol="cancel_probability").evaluate(labelled)

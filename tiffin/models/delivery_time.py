@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.times import literal
 from tiffin.models import DEFAULT_SPLIT, report_quality
-from tiffin.models.linear import fit_hashed
+from tiffin.models.linear import FactorModel
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Sources
 from tiffin.tables import write_table
 from tiffin.warehouse import records
 from tiffin.workspace import cut_lineage, new_folder
 
-FEATURES = ("courier_id", "street", "half_hour")
-
-# What a delivery is taken to last when nothing else is known.
-_PRIOR_MINUTES = (20, 40)
+MODEL = FactorModel(
+    factors=("courier_id", "street", "half_hour"),
+    numbers=(),
+    shrinkage=3,
+    prior_labels=(math.log1p(20), math.log1p(40)),
+)
 
 
 def described_trips(delivery_feed: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def described_trips(delivery_feed: DataFrame) -> DataFrame:
     )
 
 
-def predict_delivery_times(delivery_feed: DataFrame, split: datetime, folder: str, penalty: float = 3.0) -> DataFrame:
+def predict_delivery_times(delivery_feed: DataFrame, split: datetime, folder: str) -> DataFrame:
     """Fit on the deliveries ordered before `split`, and predict the rest.
 
     Courier, street and traffic each stretch a trip by some factor, so the model is linear in the logarithm
@@ -42,11 +44,10 @@ def predict_delivery_times(delivery_feed: DataFrame, split: datetime, folder: st
     trips = cut_lineage(described_trips(delivery_feed))
     in_training = F.col("order_ts") < literal(split)
     training = trips.where(in_training).withColumn("label", F.log1p("actual_minutes"))
-    priors = [math.log1p(minutes) for minutes in _PRIOR_MINUTES]
-    model = fit_hashed(training, FEATURES, LinearRegression(solver="l-bfgs", tol=1e-5), penalty, priors, folder)
+    model = MODEL.fit(training, LinearRegression(), folder)
 
     minutes = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_minutes")
-    predicted = model.transform(trips.where(~in_training)).select("delivery_id", "actual_minutes", minutes)
+    predicted = MODEL.score(trips.where(~in_training), model).select("delivery_id", "actual_minutes", minutes)
     predictions = write_table(predicted, f"{folder}/predictions")
     median = training.agg(F.percentile_approx("actual_minutes", 0.5)).first()[0]
     figures = predictions.agg(

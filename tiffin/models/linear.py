@@ -1,40 +1,63 @@
-"""Linear models over hashed features, whose size is fixed however many users or addresses there are."""
+"""Linear models over factors with any number of levels, such as users or streets.
+
+Each level is replaced by how far the mean label of its training rows lies from the overall mean, shrunk
+towards 0 if it has few rows. Those figures stay a table that is joined in, so the fitted model has one
+weight per factor, however many levels there are. Null and unseen levels count as average.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import stack
-from tiffin.workspace import unused_path
-
-# At most 4 million weights, or 32 MB, are sent to the executors in each iteration.
-_MAX_HASH_BITS = 22
+from tiffin.operators.joins import lookup, stack
+from tiffin.workspace import cut_lineage, unused_path
 
 
-def fit_hashed(
-    training: DataFrame,
-    features: Sequence[str],
-    estimator: Estimator,
-    penalty: float,
-    prior_labels: Sequence[float],
-    folder: str,
-) -> PipelineModel:
-    """Fit the column `label`, save the model under `folder`, and return it as loaded from there.
+@dataclass(frozen=True)
+class FactorModel:
+    """A model of `label` on text `factors` and non-null `numbers`.
 
-    Text features get one weight per value, and null or unseen values weigh nothing. `penalty` is the ridge
-    term on the summed loss. `prior_labels` are added as rows without features, so that a model exists even
-    without training rows.
+    A level is shrunk as if it had `shrinkage` further, average rows. `prior_labels` are trained on as
+    featureless rows, so that a model exists even without training rows.
     """
-    sizes = training.agg(F.count("*"), *(F.approx_count_distinct(name) for name in features)).first()
-    levels = sum(count if dict(training.dtypes)[name] == "string" else 1 for name, count in zip(features, sizes[1:]))
-    buckets = 1 << min((16 * levels).bit_length(), _MAX_HASH_BITS)
-    priors = training.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(prior_labels)).alias("label"))
-
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=buckets)
-    penalised = estimator.setParams(regParam=penalty / (sizes[0] + len(prior_labels)), standardization=False)
-    path = unused_path(folder, "model")
-    Pipeline(stages=[hasher, penalised]).fit(stack([training.select(*features, "label"), priors])).save(path)
-    return PipelineModel.load(path)
+
+    factors: Sequence[str]
+    numbers: Sequence[str]
+    shrinkage: float
+    prior_labels: Sequence[float]
+
+    def fit(self, training: DataFrame, estimator: Estimator, folder: str) -> str:
+        """Fit and save the model in a new subfolder of `folder`, and return that."""
+        spark, path = training.sparkSession, unused_path(folder, "model")
+        size, mean = training.agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()
+        centred = training.withColumn("excess", F.col("label") - mean)
+        levels = centred.unpivot("excess", list(self.factors), "factor", "level").groupBy("factor", "level")
+        levels.agg(F.count("*").alias("level_rows"), F.sum("excess").alias("level_excess")).write.parquet(f"{path}/levels")
+
+        # A training row is left out of its own level's mean, which would otherwise give its label away.
+        described = self._describe(centred, path, f"(level_excess - excess) / (level_rows - 1 + {self.shrinkage})")
+        priors = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(self.prior_labels))).alias("label"))
+        features = [*(f"{factor}_effect" for factor in self.factors), *self.numbers]
+        examples = cut_lineage(stack([described.select(*features, "label"), priors]).fillna(0))
+
+        penalised = estimator.setParams(regParam=0.1 / (size + 1), standardization=False)
+        assembler = VectorAssembler(inputCols=features, outputCol="features")
+        Pipeline(stages=[assembler, penalised]).fit(examples).save(f"{path}/weights")
+        return path
+
+    def score(self, rows: DataFrame, path: str) -> DataFrame:
+        """Add the output columns of the model saved at `path`."""
+        described = self._describe(rows, path, f"level_excess / (level_rows + {self.shrinkage})")
+        return PipelineModel.load(f"{path}/weights").transform(described)
+
+    def _describe(self, rows: DataFrame, path: str, effect: str) -> DataFrame:
+        levels = rows.sparkSession.read.parquet(f"{path}/levels")
+        for factor in self.factors:
+            known = levels.where(F.col("factor") == factor).withColumnRenamed("level", factor).drop("factor")
+            rows = lookup(rows, known, [factor], "left").withColumn(f"{factor}_effect", F.zeroifnull(F.expr(effect)))
+            rows = rows.drop("level_rows", "level_excess")
+        return rows

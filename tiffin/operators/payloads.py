@@ -11,8 +11,7 @@ from tiffin.functions.json_values import Kind, raw_struct, read_object
 # Why a text is not exactly one JSON object: missing, malformed or not_object. Null if it is one.
 PROBLEM = "problem"
 _PARSED = "_parsed"
-# Marks the rows that `draft_canonical` leaves to `finish_canonical`.
-UNFINISHED = "_unfinished"
+_UNFINISHED = "_unfinished"
 
 
 def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -63,15 +62,15 @@ def draft_canonical(parsed: DataFrame, text: str, canonical: str) -> DataFrame:
     The few texts that Spark cannot print exactly are left as they are, for `finish_canonical`.
     """
     is_object = F.isnull(PROBLEM)
-    marked = parsed.withColumn(UNFINISHED, is_object & needs_exact_rewrite(F.col(text)))
-    draft = F.when(F.col(UNFINISHED), F.col(text)).when(is_object, payload_as("string"))
+    marked = parsed.withColumn(_UNFINISHED, is_object & needs_exact_rewrite(F.col(text)))
+    draft = F.when(F.col(_UNFINISHED), F.col(text)).when(is_object, payload_as("string"))
     return marked.withColumn(canonical, draft).drop(_PARSED)
 
 
 def finish_canonical(drafted: DataFrame, canonical: str) -> DataFrame:
     """Rewrite the texts that `draft_canonical` left, if any. Store `drafted` first: it is read again."""
-    unfinished = drafted.where(UNFINISHED)
+    unfinished = drafted.where(_UNFINISHED)
     if not unfinished.isEmpty():
         rewritten = unfinished.withColumn(canonical, exact_rewrite(F.col(canonical)))
-        drafted = drafted.where(~F.col(UNFINISHED)).unionByName(rewritten)
-    return drafted.drop(UNFINISHED)
+        drafted = drafted.where(~F.col(_UNFINISHED)).unionByName(rewritten)
+    return drafted.drop(_UNFINISHED)

@@ -22,6 +22,10 @@ REQUIRED_SETTINGS = {
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Without a web page, nothing reads the history of plans, jobs and stages that Spark keeps for it.
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.ui.retainedJobs": "100",
+    "spark.ui.retainedStages": "100",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression costs more than a small load itself.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

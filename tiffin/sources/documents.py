@@ -41,15 +41,15 @@ def document_reader(
     def read(after: CursorValue) -> DataFrame:
         lines = configure(spark).read.text(path).toDF("line").where(F.trim("line") != "")
         parsed = check_json(payloads.parse_payloads(lines, "line"))
-        typed = payloads.compute_once(parsed, {"_fields": payloads.payload_as(f"struct<{feed.schema()}>")})
-        unread = typed.where(~is_valid() | (F.col("_fields")[feed.cursor] > literal(after)))
-        checked = cut_lineage(
-            payloads.draft_canonical(unread, "line", DOCUMENT).select(
-                "_fields.*", DOCUMENT, payloads.UNFINISHED, VIOLATIONS, F.when(~is_valid(), F.col("line")).alias("line")
-            )
-        )
-        enforce(checked.where(~is_valid()).select("line", VIOLATIONS).distinct(), on_violation, quarantine, ["line"])
-        return payloads.finish_canonical(checked.where(is_valid()), DOCUMENT).drop("line", VIOLATIONS)
+        edited = payloads.payload_as(f"struct<{feed.schema(feed.cursor)}>")[feed.cursor]
+        drafts = payloads.draft_canonical(parsed.where(~is_valid() | (edited > literal(after))), "line", DOCUMENT)
+        checked = cut_lineage(drafts.withColumn("line", F.when(~is_valid(), F.col("line"))))
+        unparsable = checked.where(~is_valid()).select("line", VIOLATIONS).distinct()
+        enforce(unparsable, on_violation, quarantine, ["line"])
+
+        documents = payloads.finish_canonical(checked.where(is_valid()), DOCUMENT)
+        typed = payloads.compute_once(documents, {"fields": F.from_json(DOCUMENT, feed.schema())})
+        return typed.select("fields.*", DOCUMENT)
 
     return read
 

@@ -1,14 +1,37 @@
-"""One wide sales table for dashboards, in monthly folders."""
+"""One wide sales table for dashboards, in monthly folders.
+
+Each export of a month goes to a new folder `order_month=<first day>/export=<name>`, and the table
+`_current` then says which one counts. So a dashboard never sees half a month, and nothing is deleted.
+"""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.functions.money import MONEY
 from tiffin.functions.times import month_of
 from tiffin.operators.joins import lookup
+from tiffin.tables import Table
 from tiffin.warehouse.star import Star
+from tiffin.workspace import unique_name
+
+_COLUMNS = {
+    "event_id": "bigint",
+    "item_pos": "int",
+    "order_key": "string",
+    "order_status": "string",
+    "order_ts": "timestamp_ntz",
+    "order_month": "date",
+    "user_login": "string",
+    "restaurant_name": "string",
+    "product_key": "string",
+    "product_name": "string",
+    "menu_price": MONEY,
+    "count": "int",
+    "total_sum": MONEY,
+}
 
 
 def wide_sales(star: Star) -> DataFrame:
@@ -16,28 +39,37 @@ def wide_sales(star: Star) -> DataFrame:
     current = star.products.where("is_current").selectExpr("product_key", "product_name", "product_price AS menu_price")
     products = lookup(star.products.select("product_id", "product_key"), current, ["product_key"])
     orders = lookup(star.orders, star.users, ["user_id"])
-    return lookup(lookup(star.items, orders, ["order_id"]), products, ["product_id"]).select(
-        "event_id",
-        "item_pos",
-        "order_key",
-        "order_status",
-        "order_ts",
-        month_of("order_ts").alias("order_month"),
-        "user_login",
-        "restaurant_name",
-        "product_key",
-        "product_name",
-        "menu_price",
-        "count",
-        "total_sum",
-    )
+    sales = lookup(lookup(star.items, orders, ["order_id"]), products, ["product_id"])
+    return sales.withColumn("order_month", month_of("order_ts")).select(*_COLUMNS)
 
 
 def export_sales(star: Star, path: str, months: Sequence[date] = ()) -> DataFrame:
-    """Write the given months, or all, each over its own folder only. Returns the whole export as stored."""
-    sales = wide_sales(star)
+    """Export the given months, or all, and leave the others as they are. Returns the whole current export."""
+    sales, export = wide_sales(star), unique_name("export")
+    spark, current = sales.sparkSession, _current_exports(sales.sparkSession, path)
     chosen = sales.where(F.col("order_month").isin(*months)) if months else sales
     # Rebalancing splits a large month over many tasks and gathers a small one into a single file.
-    writer = chosen.hint("rebalance", "order_month").write.partitionBy("order_month")
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
-    return sales.sparkSession.read.schema(sales.schema).parquet(path).select(sales.columns)
+    balanced = chosen.hint("rebalance", "order_month").withColumn("export", F.lit(export))
+    balanced.write.partitionBy("order_month", "export").mode("append").parquet(path)
+
+    if months:
+        current.upsert(spark.range(1).select(F.explode(F.lit(list(months))).alias("order_month"), F.lit(export).alias("export")))
+    else:
+        current.replace(_all_exports(spark, path).where(F.col("export") == export).select("order_month", "export").distinct())
+    return read_export(spark, path)
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete export of every month. The folders of earlier ones are not opened."""
+    folder = F.concat_ws("/", "order_month", "export")
+    current = _current_exports(spark, path).read().agg(F.collect_list(folder)).first()[0]
+    return _all_exports(spark, path).where(folder.isin(current)).select(*_COLUMNS)
+
+
+def _current_exports(spark: SparkSession, path: str) -> Table:
+    return Table(spark, f"{path}/_current", "order_month date, export string", ["order_month"])
+
+
+def _all_exports(spark: SparkSession, path: str) -> DataFrame:
+    schema = "".join(f"`{name}` {spark_type}, " for name, spark_type in _COLUMNS.items()) + "export string"
+    return spark.read.schema(schema).parquet(path)

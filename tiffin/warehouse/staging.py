@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.times import literal
 from tiffin.operators.batches import next_batch
 from tiffin.operators.merge import INSERTED, OUTCOME, Batch, match, settle
-from tiffin.operators.payloads import UNFINISHED, draft_canonical, finish_canonical
+from tiffin.operators.payloads import draft_canonical, finish_canonical
 from tiffin.operators.quality import VIOLATIONS, OnViolation, is_valid, require_valid
 from tiffin.operators.ranking import latest_per_key
 from tiffin.session import run_together

@@ -21,9 +21,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def unique_name(purpose: str) -> str:
+    """A name that nothing else uses. Those with the same purpose sort by age."""
+    return f"{purpose}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
 def unused_path(folder: str, purpose: str) -> str:
-    """A path in `folder` that nothing else uses. Those with the same purpose sort by age."""
-    return f"{folder}/{purpose}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{folder}/{unique_name(purpose)}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
