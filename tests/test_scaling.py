@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.extracts import at
-from tiffin.analytics import audits, finance, products
+from tiffin.analytics import audits, finance, pricing
 from tiffin.operators.joins import lookup
 from tiffin.session import configure
 from tiffin.sources import feeds
@@ -48,7 +48,7 @@ def test_each_payload_is_parsed_once(sources, plan):
 
 @pytest.mark.parametrize(
     "job",
-    [finance.settlement_rollup, finance.courier_tariff_comparison, audits.order_reconciliation, products.menu_changes],
+    [finance.settlement_rollup, finance.courier_tariff_comparison, audits.order_reconciliation, pricing.menu_changes],
 )
 def test_no_python_no_product_and_no_single_task(spark, data_dir, plan, job):
     assert not re.search("EvalPython|Cartesian|NestedLoop|SinglePartition", plan(job(spark, f"{data_dir}/sf0.1")))

@@ -1,36 +1,21 @@
-"""Where the source systems disagree with each other or with the clock."""
-
-from datetime import timedelta
+"""Where the source systems disagree with each other."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.money import total
-from tiffin.functions.times import seconds_between
+from tiffin.operators.joins import lookup, stack
 from tiffin.operators.payloads import PROBLEM
 from tiffin.operators.quality import is_valid
-from tiffin.operators.running import greatest_before, with_running
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Sources
 from tiffin.warehouse import records
 
 
-def late_events(outbox: DataFrame, poll_interval: timedelta = timedelta(minutes=15)) -> DataFrame:
-    """The events dated more than `poll_interval` before one that was written earlier."""
-    dated = outbox.select("id", "event_type", "event_ts").dropna(subset="event_ts")
-    marked = with_running(dated, [], ["id"], high_water_ts=greatest_before(F.col("event_ts")))
-    late = marked.where(F.col("high_water_ts") - F.col("event_ts") > F.lit(poll_interval))
-    return late.withColumn("lag_seconds", F.floor(seconds_between("event_ts", "high_water_ts")).cast("bigint"))
-
-
-def late_event_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The events that a time cursor polled every 15 minutes could miss; the reason why sales follow ids."""
-    return late_events(Sources.parquet(spark, source_dir).read(feeds.BONUS_OUTBOX))
-
-
 def order_discrepancies(order_versions: DataFrame, outbox: DataFrame, delivery_feed: DataFrame) -> DataFrame:
     """Every order on which the order, bonus and delivery systems disagree, with its first `issue`."""
-    orders = records.latest_versions(order_versions).selectExpr("_id AS order_key", "final_status", "cost", "true AS known")
+    latest = records.latest_versions(order_versions)
+    orders = latest.selectExpr("_id AS order_key", "final_status", "cost", "true AS known")
     items = records.checked_items(outbox).where(F.isnull(PROBLEM) & F.isnotnull("order_key"))
     paid = items.groupBy("order_key").agg(total(F.sum(F.when(is_valid(), F.col("total_sum")))).alias("paid_total"))
     trips = records.latest_deliveries(delivery_feed, "order_id").dropna(subset="order_id")
@@ -53,3 +38,37 @@ def order_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, payments and deliveries reconciled across the three source systems."""
     read = Sources.parquet(spark, source_dir).read
     return order_discrepancies(read(feeds.ORDER_DOCS), read(feeds.BONUS_OUTBOX), read(feeds.DELIVERY_FEED))
+
+
+def line_discrepancies(order_versions: DataFrame, outbox: DataFrame) -> DataFrame:
+    """The products of closed orders that were not paid for as they were ordered, each with its first `issue`."""
+    closed = records.latest_versions(order_versions).where(F.col("final_status") == records.CLOSED)
+    closed = closed.withColumnRenamed("_id", "order_key")
+    ordered = closed.select("order_key", F.inline("order_items")).selectExpr(
+        "order_key", "id AS product_key", "1 AS listed", "quantity AS ordered_units", "quantity * price AS ordered_sum"
+    )
+    items = records.checked_items(outbox).where(is_valid())
+    paid = lookup(items, closed.select("order_key"), ["order_key"], "left_semi").selectExpr(
+        "order_key", "product_key", "count AS paid_units", "total_sum AS paid_sum"
+    )
+    lines = (
+        stack([ordered.dropna(subset="product_key"), paid])
+        .groupBy("order_key", "product_key")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("listed", "ordered_units", "paid_units")),
+            *(total(F.sum(name)).alias(name) for name in ("ordered_sum", "paid_sum")),
+        )
+    )
+    issue = (
+        F.when(F.isnull("listed"), "not_ordered")
+        .when(F.isnull("paid_units"), "not_paid")
+        .when(F.expr("NOT ordered_units <=> paid_units"), "units_differ")
+        .when(F.expr("NOT ordered_sum <=> paid_sum"), "amount_differs")
+    )
+    return lines.withColumn("issue", issue).dropna(subset="issue").drop("listed")
+
+
+def order_line_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The products behind an order's payment difference, for whoever has to resolve it."""
+    read = Sources.parquet(spark, source_dir).read
+    return line_discrepancies(read(feeds.ORDER_DOCS), read(feeds.BONUS_OUTBOX))

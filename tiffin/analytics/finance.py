@@ -1,6 +1,4 @@
-"""Statements, margins, restatements and what-ifs derived from the two payout reports."""
-
-from datetime import date, datetime
+"""Statements, margins, audit samples and what-ifs derived from the two payout reports."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,17 +11,15 @@ from tiffin.operators.joins import join_as_of, lookup, stack
 from tiffin.operators.quality import valid_rows
 from tiffin.operators.ranking import top_per_group
 from tiffin.operators.rollup import with_totals
-from tiffin.plans import DEFAULT_CUTOVER
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Sources
-from tiffin.tables import write_table
 from tiffin.warehouse import layout, marts, records
 from tiffin.warehouse.marts import STANDARD_TARIFF, Tariff
 from tiffin.warehouse.star import SourceStar, Star
-from tiffin.workspace import new_folder
 
 
 def published_settlements(star: Star) -> DataFrame:
+    """The rows that a refresh of the settlement report would store."""
     return marts.publishable(marts.settlements(star), layout.SETTLEMENT_REPORT)
 
 
@@ -99,32 +95,6 @@ def platform_margin_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly_margin(published_settlements(star), couriers)
 
 
-def restated_days(old: DataFrame, new: DataFrame, settled_before: date) -> DataFrame:
-    """The settled restaurant days on which two settlement reports differ, and the adjustment owed."""
-    key = ["restaurant_id", "settlement_date"]
-    old, new = (
-        report.where(F.col("settlement_date") < settled_before).selectExpr(
-            *key, f"orders_count AS {side}_orders", f"restaurant_reward_sum AS {side}_reward"
-        )
-        for side, report in (("old", old), ("new", new))
-    )
-    change = F.when(F.isnull("old_orders"), "added").when(F.isnull("new_orders"), "removed").otherwise("changed")
-    adjustment = money(F.zeroifnull("new_reward") - F.zeroifnull("old_reward"))
-    differing = old.join(new, key, "full").where("NOT (old_orders <=> new_orders AND old_reward <=> new_reward)")
-    measures = ("old_orders", "new_orders", "old_reward", "new_reward")
-    return differing.select(*key, change.alias("change"), *measures, adjustment.alias("adjustment"))
-
-
-def settlement_restatement(
-    spark: SparkSession, source_dir: str, location: str | None = None, settled_at: datetime = DEFAULT_CUTOVER
-) -> DataFrame:
-    """The days settled at `settled_at` that refunds, late payments or corrections have changed since."""
-    folder, sources = location or new_folder(spark, "restatement"), Sources.parquet(spark, source_dir)
-    old = write_table(marts.settlements(SourceStar(sources.as_of(settled_at))), f"{folder}/settled")
-    adjustments = restated_days(old, marts.settlements(SourceStar(sources)), settled_at.date())
-    return write_table(adjustments, f"{folder}/adjustments")
-
-
 def settlements_by_name(star: Star, restaurant_versions: DataFrame) -> DataFrame:
     """Daily settlements under the name that the restaurant had when each order closed."""
     named = valid_rows(records.restaurant_records(records.versions_by_time(restaurant_versions)))
@@ -136,7 +106,7 @@ def settlements_by_name(star: Star, restaurant_versions: DataFrame) -> DataFrame
         "order_id",
         marts.settlement_date(),
         F.greatest("order_ts", "first_named").alias("named_at"),
-        *("total_sum", "bonus_payment", "bonus_grant"),
+        *records.SALE_AMOUNTS,
     )
     days = join_as_of(orders, names, ["restaurant_key"], at="named_at", since="active_from").groupBy(
         F.col("restaurant_key").alias("restaurant_id"),

@@ -1,9 +1,10 @@
-"""The loyalty programme: earned ranks and points balances."""
+"""The loyalty programme: earned ranks, points balances, and what the points outstanding add up to."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.money import total
+from tiffin.functions.times import month_of
 from tiffin.operators.joins import join_as_of, lookup, stack
 from tiffin.operators.quality import valid_rows
 from tiffin.operators.ranking import latest_per_key
@@ -55,3 +56,45 @@ def bonus_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """The running points balance of every loyalty account, with overdrafts flagged."""
     ledger = points_ledger(Sources.parquet(spark, source_dir).read(feeds.BONUS_OUTBOX))
     return ledger.select("event_id", "account_id", "event_ts", "points_spent", "points_earned", "balance", "overdrawn")
+
+
+def points_liability(outbox: DataFrame) -> DataFrame:
+    """For each month with payments, the points earned and spent, and the balances at its end.
+
+    Balances in credit are `outstanding`. Overdrafts do not offset them and are added up apart, as `overdrawn`.
+    """
+    items = records.checked_items(outbox, with_account=True).dropna(subset="account_id")
+    accounts = items.groupBy("account_id", month_of("event_ts").alias("ledger_month")).agg(
+        records.valid_sum("bonus_grant").alias("earned"), records.valid_sum("bonus_payment").alias("spent")
+    )
+    # One row per account and month, so the window is bounded by the calendar.
+    gain, so_far = F.col("earned") - F.col("spent"), Window.partitionBy("account_id").orderBy("ledger_month")
+    balances = accounts.withColumn("closing", F.sum(gain).over(so_far))
+
+    def standing(balance: Column) -> dict[str, Column]:
+        return {
+            "accounts_in_credit": (balance > 0).cast("int"),
+            "outstanding": F.greatest(balance, F.lit(0)),
+            "overdrawn": F.greatest(-balance, F.lit(0)),
+        }
+
+    # Adding up changes spares an idle account a row in every later month.
+    closing, opening = standing(F.col("closing")), standing(F.col("closing") - gain)
+    months = balances.groupBy("ledger_month").agg(
+        total(F.sum("earned")).alias("points_earned"),
+        total(F.sum("spent")).alias("points_spent"),
+        *(F.sum(closing[name] - opening[name]).alias(f"{name}_change") for name in closing),
+    )
+    earlier = {name: total_before(F.col(f"{name}_change")) for name in closing}
+    return with_running(months, [], ["ledger_month"], **earlier).select(
+        "ledger_month",
+        "points_earned",
+        "points_spent",
+        F.expr("accounts_in_credit + accounts_in_credit_change AS accounts_in_credit"),
+        *(total(F.expr(f"{name} + {name}_change")).alias(name) for name in ("outstanding", "overdrawn")),
+    )
+
+
+def points_liability_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The loyalty points that customers could still spend at each month's end, for the books."""
+    return points_liability(Sources.parquet(spark, source_dir).read(feeds.BONUS_OUTBOX))

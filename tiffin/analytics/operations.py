@@ -1,4 +1,4 @@
-"""How kitchens and couriers work: status flows, peak load, shifts, delivery times and fair ratings."""
+"""How kitchens and couriers work: order flows, peak load, shifts, delivery times and fair ratings."""
 
 from datetime import timedelta
 
@@ -44,6 +44,37 @@ def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     return status_transitions(Sources.parquet(spark, source_dir).read(feeds.ORDER_DOCS))
 
 
+def order_milestones(order_versions: DataFrame, outbox: DataFrame, delivery_feed: DataFrame) -> DataFrame:
+    """One row per order, with the first time it reached each milestone in any of the three systems."""
+    statuses = {
+        "opened_at": records.OPEN,
+        "cooking_at": records.COOKING,
+        "packed_at": records.PACKED,
+        "closed_at": records.CLOSED,
+        "cancelled_at": records.CANCELLED,
+    }
+    orders = records.latest_versions(order_versions).select(
+        F.col("_id").alias("order_key"),
+        F.col("restaurant.id").alias("restaurant_key"),
+        "final_status",
+        *(records.earliest_status(status).alias(name) for name, status in statuses.items()),
+    )
+    paid = records.payments(outbox).groupBy("order_key").agg(F.min("event_ts").alias("paid_at"))
+    trips = records.trips(delivery_feed, "order_id").withColumnRenamed("order_id", "order_key")
+    delivered = trips.groupBy("order_key").agg(F.min("delivery_ts").alias("delivered_at"))
+    waits = {
+        "kitchen_seconds": seconds_between("opened_at", "closed_at").cast("double"),
+        "door_seconds": seconds_between("opened_at", "delivered_at").cast("double"),
+    }
+    return orders.join(paid, "order_key", "left").join(delivered, "order_key", "left").withColumns(waits)
+
+
+def order_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's way from opening to the customer's door, for service-level reports."""
+    read = Sources.parquet(spark, source_dir).read
+    return order_milestones(read(feeds.ORDER_DOCS), read(feeds.BONUS_OUTBOX), read(feeds.DELIVERY_FEED))
+
+
 def peak_loads(order_versions: DataFrame) -> DataFrame:
     """The most orders that each restaurant had in progress at once on each day, and when first."""
     spans = _restaurant_orders(order_versions).select(

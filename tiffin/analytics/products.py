@@ -1,15 +1,12 @@
-"""What sells, at which price and with what else, and how menus change."""
+"""What sells, and with what else."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.functions.money import money, ratio, total
-from tiffin.functions.times import literal, month_of
-from tiffin.operators.history import OPEN_END
-from tiffin.operators.joins import join_as_of, lookup
+from tiffin.functions.money import ratio
+from tiffin.operators.joins import lookup
 from tiffin.operators.pairs import frequent_pairs
 from tiffin.operators.ranking import top_per_group
-from tiffin.operators.running import with_neighbour
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Sources
 from tiffin.warehouse import records
@@ -20,9 +17,7 @@ from tiffin.workspace import cut_lineage
 def best_sellers(star: Star, places: int = 3) -> DataFrame:
     """Each restaurant's products with the most revenue in each month, and their share of it."""
     month = ["restaurant_key", "order_month"]
-    sales = lookup(star.items, star.closed_orders, ["order_id"]).withColumn("order_month", month_of("order_ts"))
-    sold = lookup(sales, star.products, ["product_id"]).groupBy(*month, "product_key")
-    products = cut_lineage(sold.agg(total(F.sum("total_sum")).alias("revenue"), F.sum("count").alias("units")))
+    products = cut_lineage(star.monthly_product_sales)
     months = products.groupBy(*month).agg(F.sum("revenue").alias("month_revenue"))
     best = top_per_group(products, month, [F.desc("revenue"), "product_key"], places, "place").join(months, month)
     share = ratio("revenue", "month_revenue").alias("revenue_share")
@@ -34,58 +29,6 @@ def top_products_per_restaurant(spark: SparkSession, source_dir: str) -> DataFra
     return best_sellers(SourceStar.parquet(spark, source_dir))
 
 
-def charged_against_menu(outbox: DataFrame, restaurant_versions: DataFrame) -> DataFrame:
-    """Each charged price beside the menu price that was valid at the moment of payment."""
-    items = records.payment_items(outbox, "product_id", "price").dropna(subset=["product_id", "price"])
-    charged = items.select(
-        "event_id",
-        "item_pos",
-        "product_id",
-        money("price").alias("charged_price"),
-        F.when(F.col("event_ts") < literal(OPEN_END), F.col("event_ts")).alias("paid_at"),
-    )
-    prices = records.product_versions(restaurant_versions).selectExpr(
-        "product_key AS product_id", "product_price AS menu_price", "active_from AS price_since"
-    )
-    compared = join_as_of(cut_lineage(charged), prices, ["product_id"], at="paid_at", since="price_since")
-    return compared.withColumn("price_gap", money(F.expr("charged_price - menu_price"))).drop("paid_at")
-
-
-def sales_price_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How far each charged price was from the menu of the time."""
-    read = Sources.parquet(spark, source_dir).read
-    return charged_against_menu(read(feeds.BONUS_OUTBOX), read(feeds.RESTAURANT_DOCS))
-
-
-def menu_change_log(restaurant_versions: DataFrame) -> DataFrame:
-    """The products added, removed or repriced between each menu and the restaurant's one before."""
-    entries = F.transform("menu", lambda entry: F.struct(entry["_id"].alias("key"), money(entry["price"]).alias("price")))
-    menus = records.versions_by_time(restaurant_versions).where(F.isnotnull("menu"))
-    menus = menus.select(F.col("_id").alias("restaurant_key"), F.col("update_ts").alias("changed_at"), entries.alias("new"))
-    paired = with_neighbour(menus, ["restaurant_key"], "changed_at", F.col("new"), "old")
-    listed = paired.where("old != new").select(
-        "restaurant_key", "changed_at", F.size("old").alias("old_size"), F.posexplode(F.concat("old", "new"))
-    )
-
-    # Of a product listed twice the last entry counts.
-    listing, is_old = F.struct("pos", "col.price"), F.col("pos") < F.col("old_size")
-    products = listed.groupBy("restaurant_key", "changed_at", F.col("col.key").alias("product_key")).agg(
-        F.max(F.when(is_old, listing)).alias("old"), F.max(F.when(~is_old, listing)).alias("new")
-    )
-    change = (
-        F.when(F.isnull("old"), "added")
-        .when(F.isnull("new"), "removed")
-        .when(~F.col("old.price").eqNullSafe(F.col("new.price")), "repriced")
-    )
-    changes = products.withColumns({"change": change, "old_price": F.col("old.price"), "new_price": F.col("new.price")})
-    return changes.dropna(subset=["product_key", "change"]).drop("old", "new")
-
-
-def menu_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A change log of all menus, derived from their successive snapshots."""
-    return menu_change_log(Sources.parquet(spark, source_dir).read(feeds.RESTAURANT_DOCS))
-
-
 def bought_together(outbox: DataFrame, min_baskets: int = 3) -> DataFrame:
     """The product pairs that share at least `min_baskets` orders, and how much more often than by chance."""
     items = records.payment_items(outbox, "product_id", "quantity").where("quantity > 0")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _RISKY_NUMBER = r"[:,\[]\s*+-?(?:[0-9]{19}|[0-9]++\.[0-9]{19}|[0-9.]++[eE])"
+_ZERO_FRACTION = r"\.0++\s*+[,}\]]"
 _SURROGATE_ESCAPE = r"\\u[dD][89a-fA-F]"
 _ASTRAL_KEY = r'[\x{10000}-\x{10FFFF}][^"\\\x{10000}-\x{10FFFF}]*+(?:\\|"\s*+:)'
 
@@ -27,25 +28,35 @@ _ASTRAL_KEY = r'[\x{10000}-\x{10FFFF}][^"\\\x{10000}-\x{10FFFF}]*+(?:\\|"\s*+:)'
 _PLAIN_DIGITS = 40
 
 
-def needs_exact_rewrite(text: Column) -> Column:
+class _Number(str):
+    """The text of a number, to be printed without quotes."""
+
+
+def needs_exact_rewrite(text: Column, keep_points: bool = False) -> Column:
+    """Whether a variant might print this text differently from `exact_rewrite`."""
     # Separate patterns behind cheap guards are several times faster than one alternation.
-    has_escapes, beyond_ascii = text.contains("\\u"), F.octet_length(text) > F.length(text)
-    return text.rlike(_RISKY_NUMBER) | (has_escapes & text.rlike(_SURROGATE_ESCAPE)) | (beyond_ascii & text.rlike(_ASTRAL_KEY))
+    risky = text.rlike(_RISKY_NUMBER)
+    risky |= text.contains("\\u") & text.rlike(_SURROGATE_ESCAPE)
+    risky |= (F.octet_length(text) > F.length(text)) & text.rlike(_ASTRAL_KEY)
+    if keep_points:
+        risky |= text.contains(".0") & text.rlike(_ZERO_FRACTION)
+    return risky
 
 
-def exact_rewrite(text: Column) -> Column:
-    """The canonical form of well-formed JSON texts; nulls stay null."""
-    return F.arrow_udf(_rewrite_batch, "string")(text)
+def exact_rewrite(text: Column, keep_points: bool = False) -> Column:
+    """The canonical form of well-formed JSON texts. `keep_points` leaves numbers other than integers as written."""
 
+    def rewrite(texts: pa.Array) -> pa.Array:
+        decoder = json.JSONDecoder(parse_float=_Number if keep_points else _plain_number, parse_int=_plain_number)
+        return pa.array([sent and _print(decoder.decode(sent)) for sent in texts.to_pylist()], pa.string())
 
-def _rewrite_batch(texts: pa.Array) -> pa.Array:
-    decode = json.JSONDecoder(parse_float=_exact_number, parse_int=_exact_number).decode
-    return pa.array([text and _print(decode(text)) for text in texts.to_pylist()], pa.string())
+    return F.arrow_udf(rewrite, "string")(text)
 
 
-def _exact_number(text: str) -> Decimal:
+def _plain_number(text: str) -> _Number:
     unlimited = Context(prec=MAX_PREC, Emax=MAX_EMAX, Emin=MIN_EMIN, traps=[])
-    return unlimited.create_decimal(text).normalize(unlimited) or Decimal(0)
+    value = unlimited.create_decimal(text).normalize(unlimited) or Decimal(0)
+    return _Number(format(value, "f" if abs(value.adjusted()) <= _PLAIN_DIGITS else "E"))
 
 
 def _print(value) -> str:
@@ -53,8 +64,8 @@ def _print(value) -> str:
         return "{" + ",".join([f"{_print(key)}:{_print(value[key])}" for key in sorted(value)]) + "}"
     if isinstance(value, list):
         return "[" + ",".join([_print(element) for element in value]) + "]"
-    if isinstance(value, Decimal):
-        return format(value, "f" if abs(value.adjusted()) <= _PLAIN_DIGITS else "E")
+    if isinstance(value, _Number):
+        return value
     if isinstance(value, str):
         return '"' + re.sub('["\\\\\x00-\x1f\ud800-\udfff]', _escape, value) + '"'
     return json.dumps(value)

@@ -19,34 +19,33 @@ _TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1
 
 
 class Kind(NamedTuple):
-    """The Spark type in which a value is taken out of parsed JSON, and how it is read from there."""
+    """A value is taken out of parsed JSON as `raw_type`; `read` turns the SQL for that into the SQL for the value."""
 
     raw_type: str
-    read: Callable[[Column], Column] = lambda value: value
+    read: Callable[[str], str] = str
 
 
-def _number(text: Column) -> Column:
+def _number(text: str) -> str:
     """A number below 10^12 in size. It stays text, and so stays exact, until it is rounded by a cast."""
-    small_with_exponent = text.rlike(_EXPONENT_NUMBER) & text.try_cast("decimal(37,25)").isNotNull()
-    return F.when(text.rlike(_PLAIN_NUMBER) | small_with_exponent, text)
+    small_with_exponent = f"{text} RLIKE r'{_EXPONENT_NUMBER}' AND try_cast({text} AS decimal(37,25)) IS NOT NULL"
+    return f"CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' OR {small_with_exponent} THEN {text} END"
 
 
-def _integer(spark_type: str, value: Column) -> Column:
-    # Parsed JSON prints 3.0 as "3", so only the value's type still tells the two apart.
-    text = value.try_cast("string")
-    written_whole = F.schema_of_variant(value).isin("BIGINT", "STRING") & text.rlike(_INTEGER)
-    return F.when(written_whole, text.try_cast(spark_type))
+def _cast_if_written_as(pattern: str, spark_type: str, text: str) -> str:
+    return f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS {spark_type}) END"
 
 
-def _time(text: Column) -> Column:
-    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
+def _integer(spark_type: str, value: str) -> str:
+    # Parsed JSON prints 3.0 as "3", so only the value's type still tells the two apart.
+    bare, quoted = f"try_cast({value} AS {spark_type})", _cast_if_written_as(_INTEGER, spark_type, f"string({value})")
+    return f"CASE schema_of_variant({value}) WHEN 'BIGINT' THEN {bare} WHEN 'STRING' THEN {quoted} END"
 
 
 TEXT = Kind("string")
 NUMBER = Kind("string", _number)
 INTEGER = Kind("variant", partial(_integer, "int"))
 LONG_INTEGER = Kind("variant", partial(_integer, "bigint"))
-TIME = Kind("string", _time)
+TIME = Kind("string", partial(_cast_if_written_as, _TIME, "timestamp_ntz"))
 
 
 def raw_struct(fields: Mapping[str, Kind]) -> str:
@@ -58,8 +57,9 @@ def list_of(fields: Mapping[str, Kind]) -> Kind:
     return Kind(f"array<{raw_struct(fields)}>")
 
 
-def read_object(raw: Column, fields: Mapping[str, Kind]) -> dict[str, Column]:
-    return {name: kind.read(raw[name]) for name, kind in fields.items()}
+def read_object(raw: str, fields: Mapping[str, Kind]) -> dict[str, Column]:
+    """The value of each field of the raw object in the column `raw`."""
+    return {name: F.expr(kind.read(f"{raw}.`{name}`")) for name, kind in fields.items()}
 
 
 def json_type(value: Column) -> Column:

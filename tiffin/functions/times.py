@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 
 def literal(value: datetime | int) -> Column:
     """`F.lit`, except that a datetime becomes a `timestamp_ntz`."""
-    if isinstance(value, datetime):
-        return F.lit(value.isoformat(" ")).cast("timestamp_ntz")
-    return F.lit(value)
+    return F.expr(f"TIMESTAMP_NTZ '{value}'") if isinstance(value, datetime) else F.lit(value)
 
 
 def cut_to_second(time: str) -> Column:
-    fraction = F.extract(F.lit("second"), time) - F.second(time)
-    return F.col(time) - F.make_dt_interval(secs=fraction)
+    """A time without its fraction of a second."""
+    return F.expr(f"{time} - make_dt_interval(0, 0, 0, extract(SECOND FROM {time}) - second({time}))")
 
 
 def month_of(time: str) -> Column:
@@ -38,6 +36,7 @@ def time_slot(time: str, length: timedelta) -> Column:
 
 
 def calendar_parts(time: str) -> dict[str, Column]:
+    """The columns that a time dimension holds beside the time itself."""
     clock = (F.lpad(part(time).cast("string"), 2, "0") for part in (F.hour, F.minute, F.second))
     return {
         "year": F.year(time),

@@ -27,7 +27,8 @@ MODEL = FactorModel(
 
 def finished_orders(order_versions: DataFrame) -> DataFrame:
     """The closed and cancelled orders, with their opening time, features and outcome."""
-    finished = records.latest_versions(order_versions).where(F.col("final_status").isin(records.CLOSED, records.CANCELLED))
+    is_finished = F.col("final_status").isin(records.CLOSED, records.CANCELLED)
+    finished = records.latest_versions(order_versions).where(is_finished)
     opened = finished.withColumn("opened", records.earliest_status(records.OPEN)).dropna(subset="opened")
     # A missing cost is made up from the items, and a negative one is taken as a slip of the sign.
     item_values = F.transform("order_items", lambda item: item["price"].cast("double") * item["quantity"])
@@ -39,7 +40,7 @@ def finished_orders(order_versions: DataFrame) -> DataFrame:
         F.col("restaurant.id").alias("restaurant_key"),
         F.col("user.id").alias("user_key"),
         F.hour("opened").cast("string").alias("opening_hour"),
-        F.log1p(F.abs(F.coalesce(F.col("cost").cast("double"), listed_cost))).alias("log_cost"),
+        F.log1p(F.abs(F.coalesce(F.col("cost").cast("double"), listed_cost, F.lit(0.0)))).alias("log_cost"),
         F.log1p(F.coalesce(F.array_size("order_items"), F.lit(1))).alias("log_items"),
     )
 

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import literal
-from tiffin.operators.joins import lookup, narrow_to, stack
-from tiffin.operators.merge import INSERTED, OUTCOME, UNCHANGED, UPDATED, settle
+from tiffin.operators.joins import lookup, stack
+from tiffin.operators.merge import INSERTED, OUTCOME, UNCHANGED, UPDATED, store
 from tiffin.operators.running import with_neighbour
 from tiffin.tables import Table
-from tiffin.workspace import Scratch
 
 # `active_to` of the version that is still open.
 OPEN_END = datetime(2099, 12, 31)
@@ -38,35 +37,42 @@ def drop_unchanged(versions: DataFrame, key: Sequence[str], tracked: Sequence[st
 def merge_changed_versions(
     table: Table, versions: DataFrame, key: Sequence[str], time: str, tracked: Sequence[str]
 ) -> Counter:
-    """Open a row for each version that changes a tracked column.
+    """Open a row for each version that changes a tracked column. Returns the number of rows by outcome."""
+    matched = match_changed_versions(table, versions.withColumnRenamed(time, "active_from"), key, tracked)
+    return store(table, matched, table.key)
+
+
+def merge_every_version(
+    table: Table, versions: DataFrame, key: Sequence[str], time: str, precedence: Sequence[str] = ()
+) -> Counter:
+    """Open a row for every version, changed or not. Returns the number of rows by outcome."""
+    matched = match_every_version(table, versions.withColumnRenamed(time, "active_from"), key, precedence)
+    return store(table, matched, table.key)
+
+
+def match_changed_versions(table: Table, versions: DataFrame, key: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """The rows that `merge_changed_versions` opens, closes or confirms, with their outcomes.
 
     Closed rows are final, so versions older than their key's open row are ignored.
     """
-    versions = versions.withColumnRenamed(time, "active_from")
-    stored = narrow_to(table.read().where(is_open()), versions, key)
-    opened = stored.select(*key, F.col("active_from").alias("_opened"))
+    stored = table.find(versions, key).where(is_open())
+    opened = stored.selectExpr(*key, "active_from AS _opened")
     recent = lookup(versions, opened, key, "left").where("_opened IS NULL OR active_from >= _opened")
-    return _store(table, drop_unchanged(_overlay(table, stored, recent, key, ()), key, tracked), key)
+    return _with_outcomes(table, drop_unchanged(_overlay(table, stored, recent, key, ()), key, tracked), key)
 
 
-def merge_every_version(
-    table: Table,
-    versions: DataFrame,
-    key: Sequence[str],
-    time: str,
-    precedence: Sequence[str] = (),
-    stored: DataFrame | None = None,
-) -> Counter:
-    """Open a row for every version, changed or not. A late version is spliced in where it belongs.
+def match_every_version(
+    table: Table, versions: DataFrame, key: Sequence[str], precedence: Sequence[str], stored: DataFrame | None = None
+) -> DataFrame:
+    """The rows that `merge_every_version` opens, shortens or confirms. A late version is spliced in.
 
     Of several with the same key and time, the greatest by the `precedence` columns counts. Stored rows
     compete too; pass them as `stored` if those columns have to be looked up first.
     """
-    versions = versions.withColumnRenamed(time, "active_from")
     earliest = versions.groupBy(*key).agg(F.min("active_from").alias("_earliest"))
-    reached = lookup(table.read() if stored is None else stored, earliest, key)
+    reached = lookup(table.find(versions, key) if stored is None else stored, earliest, key)
     reached = reached.where(is_open() | (F.col("active_to") > F.col("_earliest")))
-    return _store(table, _overlay(table, reached, versions, key, precedence), key)
+    return _with_outcomes(table, _overlay(table, reached, versions, key, precedence), key)
 
 
 def _attributes(table: Table, key: Sequence[str]) -> list[str]:
@@ -92,12 +98,7 @@ def _overlay(
     return winners.select(*key, "active_from", "id", "_former", "_values.*")
 
 
-def _store(table: Table, overlaid: DataFrame, key: Sequence[str]) -> Counter:
+def _with_outcomes(table: Table, overlaid: DataFrame, key: Sequence[str]) -> DataFrame:
     same = F.struct(*_attributes(table, key), "active_to").eqNullSafe(F.col("_former"))
     outcome = F.when(F.isnull("id"), INSERTED).when(same, UNCHANGED).otherwise(UPDATED)
-    matched = close_versions(overlaid, key).withColumn(OUTCOME, outcome).drop("_former")
-    with Scratch(table.spark) as scratch:
-        batch = settle(matched, table, [*key, "active_from"], scratch)
-        if batch.has_changes:
-            table.upsert(batch.changes())
-    return batch.counts
+    return close_versions(overlaid, key).withColumn(OUTCOME, outcome).drop("_former")

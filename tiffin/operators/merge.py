@@ -1,7 +1,7 @@
 """Merging a batch into a stored table whose rows have surrogate ids.
 
 A merge has three steps: `match` decides what becomes of each row, `settle` fixes that decision and
-numbers the new rows, and the caller writes `Batch.changes()`. `upsert` and `append_unseen` do all three.
+numbers the new rows, and `Batch.store_in` writes them. `upsert` and `append_unseen` do all three.
 Each is safe to repeat: merging the same batch again leaves the same rows and ids.
 """
 
@@ -9,12 +9,12 @@ import json
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import Any, Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import narrow_to, stack
+from tiffin.operators.joins import stack
 from tiffin.operators.ranking import latest_per_key
 from tiffin.session import run_together
 from tiffin.tables import Table
@@ -29,19 +29,14 @@ Overwrite = Literal["always", "if_newer", "never"]
 
 @dataclass(frozen=True)
 class Batch:
-    """Rows with their final outcome and id, readable until the scratch folder is closed."""
+    """Rows with their final outcome and id, readable until the scratch folder is closed.
+
+    `counts` are by outcome. `reached` is the greatest value of the batch's cursor column, if it has one.
+    """
 
     rows: DataFrame
     counts: Counter
-
-    @classmethod
-    def count(cls, kept: DataFrame) -> "Batch":
-        """A batch of rows that need no ids."""
-        return cls(kept, Counter(dict(kept.groupBy(OUTCOME).count().collect())))
-
-    @property
-    def has_changes(self) -> bool:
-        return self.counts[INSERTED] + self.counts[UPDATED] > 0
+    reached: Any = None
 
     def having(self, *outcomes: str) -> DataFrame:
         return self.rows.where(F.col(OUTCOME).isin(*outcomes)).drop(OUTCOME)
@@ -49,64 +44,106 @@ class Batch:
     def changes(self) -> DataFrame:
         return self.having(INSERTED, UPDATED)
 
+    @property
+    def has_changes(self) -> bool:
+        return self.counts[INSERTED] + self.counts[UPDATED] > 0
+
+    def store_in(self, table: Table) -> None:
+        """Write the inserted and updated rows, if there are any."""
+        if self.has_changes:
+            (table.upsert if table.key else table.append)(self.changes())
+
 
 def last_id(table: Table) -> int:
     """The greatest surrogate id handed out so far, 0 before the first."""
-    return 0 if table.is_blank() else table.revisions().agg(F.max("id")).first()[0] or 0
+    if table.is_blank():
+        return 0
+    # Appended rows are always new, so the last write holds the greatest id.
+    rows = table.revisions() if table.key else table.read(after_write=table.last_write() - 1)
+    return rows.agg(F.max("id")).first()[0] or 0
 
 
 def match(
-    rows: DataFrame, table: Table, key: Sequence[str], overwrite: Overwrite, order: Sequence[str] = ()
+    rows: DataFrame,
+    table: Table,
+    key: Sequence[str],
+    overwrite: Overwrite,
+    order: Sequence[str] = (),
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Add the stored `id` of each row's key, and an outcome for the rows that have none yet.
 
-    Those rows must differ in `key`. Only the ids, keys and `order` columns of the table are read.
+    Those rows must differ in `key`. Only the ids, keys and `order` columns of the table are read. A caller
+    who knows which of its rows could match may pass just those as `stored`.
     """
-    decided = [F.col(OUTCOME)] if OUTCOME in rows.columns else []
+    decided = OUTCOME if OUTCOME in rows.columns else "NULL"
     if table.is_blank():
-        return rows.withColumns({"id": F.lit(None).cast("bigint"), OUTCOME: F.coalesce(*decided, F.lit(INSERTED))})
-    version = F.struct(*order) if overwrite == "if_newer" else F.lit(0)
-    stored = narrow_to(table.read(), rows, key).select(*key, "id", version.alias("_stored_version"))
-    overwrites = F.lit(True) if overwrite == "always" else version > F.col("_stored_version")
-    outcome = F.when(F.isnull("id"), INSERTED).when(overwrites, UPDATED).otherwise(UNCHANGED)
-    joined = rows.join(stored, list(key), "left")
-    return joined.withColumn(OUTCOME, F.coalesce(*decided, outcome)).drop("_stored_version")
+        return rows.withColumns({"id": F.expr("bigint(NULL)"), OUTCOME: F.expr(f"coalesce({decided}, '{INSERTED}')")})
+    version = f"struct({', '.join(order)})" if overwrite == "if_newer" else "0"
+    overwrites = {"always": "true", "never": "false", "if_newer": f"{version} > _stored_version"}[overwrite]
+    outcome = f"CASE WHEN id IS NULL THEN '{INSERTED}' WHEN {overwrites} THEN '{UPDATED}' ELSE '{UNCHANGED}' END"
+    stored = table.find(rows, key) if stored is None else stored
+    joined = rows.join(stored.selectExpr(*key, "id", f"{version} AS _stored_version"), list(key), "left")
+    return joined.withColumn(OUTCOME, F.expr(f"coalesce({decided}, {outcome})")).drop("_stored_version")
+
 
+def tally(judged: DataFrame, scratch: Scratch, cursor: str) -> Batch:
+    """Fix and count the outcomes of rows that bring their own ids."""
+    kept = scratch.keep(judged)
+    tallies = _tallies(kept, [OUTCOME], cursor)
+    return Batch(kept, Counter({row[OUTCOME]: row.size for row in tallies}), _reached(tallies))
 
-def settle(matched: DataFrame, table: Table | None, key: Sequence[str], scratch: Scratch) -> Batch:
+
+def settle(
+    matched: DataFrame, table: Table | None, key: Sequence[str], scratch: Scratch, cursor: str | None = None
+) -> Batch:
     """Count the outcomes, and number the inserted rows without gaps after the table's last id, or from 1.
 
     Each task numbers its own rows in key order and stores them, so a retried task cannot change an id.
     One count per task and outcome then tells how far each task's numbers must be shifted.
     """
-    is_new = F.col(OUTCOME) == INSERTED
+    is_new = f"{OUTCOME} = '{INSERTED}'"
     positions = {"_task": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
     kept, first_id = run_together(
         scratch.spark,
-        lambda: scratch.keep(matched.sortWithinPartitions(~is_new, *key).withColumns(positions)),
+        lambda: scratch.keep(matched.sortWithinPartitions(F.expr(f"NOT {is_new}"), *key).withColumns(positions)),
         lambda: last_id(table) + 1 if table else 1,
     )
-    tallies = sorted(kept.groupBy("_task", OUTCOME).agg(F.count("*"), F.min("_slot")).collect())
+    tallies = _tallies(kept, ["_task", OUTCOME], cursor, "min(_slot) AS first_slot")
 
     counts, shifts = Counter(), [0] * (tallies[-1]["_task"] + 1 if tallies else 0)
-    for task, outcome, size, first_slot in tallies:
-        if outcome == INSERTED:
-            shifts[task] = first_id + counts[INSERTED] - first_slot
-        counts[outcome] += size
+    for row in tallies:
+        if row[OUTCOME] == INSERTED:
+            shifts[row["_task"]] = first_id + counts[INSERTED] - row.first_slot
+        counts[row[OUTCOME]] += row.size
+
+    new_id = f"_slot + get(from_json('{json.dumps(shifts)}', 'array<bigint>'), _task)"
+    numbered = kept.withColumn("id", F.expr(f"if({is_new}, {new_id}, id)"))
+    return Batch(numbered.drop(*positions), counts, _reached(tallies))
+
+
+def _tallies(kept: DataFrame, groups: list[str], cursor: str | None, *more: str) -> list[Row]:
+    measures = ("count(*) AS size", f"max({cursor or 'int(NULL)'}) AS reached", *more)
+    return sorted(kept.groupBy(*groups).agg(*map(F.expr, measures)).collect())
 
-    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_task")
-    numbered = kept.withColumn("id", F.when(is_new, F.col("_slot") + shift).otherwise(F.col("id")))
-    return Batch(numbered.drop(*positions), counts)
+
+def _reached(tallies: list[Row]) -> Any:
+    return max((row.reached for row in tallies if row.reached is not None), default=None)
+
+
+def store(table: Table, matched: DataFrame, key: Sequence[str]) -> Counter:
+    """Settle matched rows and write them. Returns their number by outcome."""
+    with Scratch(table.spark) as scratch:
+        batch = settle(matched, table, key, scratch)
+        batch.store_in(table)
+    return batch.counts
 
 
 def upsert(table: Table, rows: DataFrame, order: Sequence[str], overwrite: Overwrite = "always") -> Counter:
     """Store the last row by `order` of each of the table's keys. Known keys keep their id."""
     latest = latest_per_key(rows, table.key, order)
-    with Scratch(table.spark) as scratch:
-        batch = settle(match(latest, table, table.key, overwrite, order), table, table.key, scratch)
-        if batch.has_changes:
-            table.upsert(batch.changes())
-    return batch.counts
+    stored = None if table.is_blank() else table.find(rows, table.key)
+    return store(table, match(latest, table, table.key, overwrite, order, stored), table.key)
 
 
 def append_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> Counter:
@@ -115,21 +152,17 @@ def append_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> Counter:
     The new keys are numbered in ascending order, whatever the order or layout of the input.
     """
     matched = match(rows.dropDuplicates(list(key)), table, key, "never")
-    with Scratch(table.spark) as scratch:
-        batch = settle(matched.repartitionByRange(*key), table, key, scratch)
-        if batch.has_changes:
-            table.append(batch.changes())
-    return batch.counts
+    return store(table, matched.repartitionByRange(*key), key)
 
 
 def keep_newest(table: Table, rows: DataFrame, order: Sequence[str]) -> None:
     """Upsert into a table without ids, such that each key keeps its greatest row by `order`, stored or new."""
-    candidates = stack([rows, narrow_to(table.read(), rows, table.key)])
+    candidates = rows if table.is_blank() else stack([rows, table.find(rows, table.key)])
     table.upsert(latest_per_key(candidates, table.key, order))
 
 
 def replace_groups(table: Table, rows: DataFrame, groups: DataFrame) -> None:
     """Make `rows` the only rows of the given groups, in one write. Other groups are left alone."""
-    former = narrow_to(table.read(), groups, groups.columns).select(*table.key)
-    candidates = stack([rows.withColumn("_kept", F.lit(True)), former.withColumn("_kept", F.lit(False))])
+    former = table.find(groups, groups.columns).selectExpr(*table.key, "false AS _kept")
+    candidates = stack([rows.withColumn("_kept", F.lit(True)), former])
     table.upsert(latest_per_key(candidates, table.key, ["_kept"]), delete_if="NOT _kept")

@@ -53,24 +53,25 @@ def payload_as(spark_type: str) -> Column:
 def read_fields(parsed: DataFrame, fields: Mapping[str, Kind]) -> DataFrame:
     """Add one column per top-level field. All are null for a payload with a problem."""
     raw = compute_once(parsed, {"_raw": F.when(F.isnull(PROBLEM), payload_as(raw_struct(fields)))})
-    return compute_once(raw, read_object(F.col("_raw"), fields)).drop("_raw")
+    return compute_once(raw, read_object("_raw", fields)).drop("_raw")
 
 
-def draft_canonical(parsed: DataFrame, text: str, canonical: str) -> DataFrame:
+def draft_canonical(parsed: DataFrame, text: str, canonical: str, keep_points: bool = False) -> DataFrame:
     """Add the canonical form of each object: compact, keys sorted at every depth, one spelling per value.
 
-    The few texts that Spark cannot print exactly are left as they are, for `finish_canonical`.
+    With `keep_points`, 4.0 does not become the integer 4. The few texts that Spark cannot print in this way
+    are left as they are, for `finish_canonical`.
     """
     is_object = F.isnull(PROBLEM)
-    marked = parsed.withColumn(_UNFINISHED, is_object & needs_exact_rewrite(F.col(text)))
+    marked = parsed.withColumn(_UNFINISHED, is_object & needs_exact_rewrite(F.col(text), keep_points))
     draft = F.when(F.col(_UNFINISHED), F.col(text)).when(is_object, payload_as("string"))
     return marked.withColumn(canonical, draft).drop(_PARSED)
 
 
-def finish_canonical(drafted: DataFrame, canonical: str) -> DataFrame:
+def finish_canonical(drafted: DataFrame, canonical: str, keep_points: bool = False) -> DataFrame:
     """Rewrite the texts that `draft_canonical` left, if any. Store `drafted` first: it is read again."""
     unfinished = drafted.where(_UNFINISHED)
     if not unfinished.isEmpty():
-        rewritten = unfinished.withColumn(canonical, exact_rewrite(F.col(canonical)))
+        rewritten = unfinished.withColumn(canonical, exact_rewrite(F.col(canonical), keep_points))
         drafted = drafted.where(~F.col(_UNFINISHED)).unionByName(rewritten)
     return drafted.drop(_UNFINISHED)

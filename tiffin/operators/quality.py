@@ -73,10 +73,12 @@ class Quarantine:
 
 
 def is_valid() -> Column:
-    return F.col(VIOLATIONS) == ""
+    """Whether a checked row broke no rule."""
+    return F.expr(f"{VIOLATIONS} = ''")
 
 
 def valid_rows(checked: DataFrame) -> DataFrame:
+    """The rows that broke no rule, without the column `violations`."""
     return checked.where(is_valid()).drop(VIOLATIONS)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.times import literal
 from tiffin.session import configure
-from tiffin.workspace import single_file_bytes
+from tiffin.workspace import stored_bytes
 
 CursorValue = int | datetime
 
@@ -21,7 +21,8 @@ Reader = Callable[[CursorValue], DataFrame]
 BEFORE_FIRST_ID = -1
 START_OF_HISTORY = datetime(2022, 1, 1)
 
-_SMALL_FILE_BYTES = 16 << 20
+# Spark's usual share of a scan per task, and the least of a payload feed that is worth a task of its own.
+_SPLIT_BYTES = 128 << 20
 _PAYLOAD_BYTES_PER_TASK = 256 << 10
 
 
@@ -102,12 +103,7 @@ class Sources:
         def read(feed: Feed, _: CursorValue) -> DataFrame:
             path = f"{folder}/{feed.name}.parquet"
             rows = spark.read.schema(feed.schema()).parquet(path)
-            if feed not in (BONUS_OUTBOX, DELIVERY_FEED):
-                return rows
-            # Parsing payloads costs far more than reading them, and Spark gives a small file to a single task.
-            size, cores = single_file_bytes(spark, path), spark.sparkContext.defaultParallelism
-            tasks = min(size // _PAYLOAD_BYTES_PER_TASK, cores)
-            return rows.repartition(tasks, feed.position) if tasks > 1 and size < _SMALL_FILE_BYTES else rows
+            return _spread(rows, feed, stored_bytes(spark, path)) if feed in (BONUS_OUTBOX, DELIVERY_FEED) else rows
 
         return cls(spark, {feed: partial(read, feed) for feed in ALL_FEEDS})
 
@@ -143,3 +139,10 @@ class Sources:
             return self.read(feed, after).where(present(feed))
 
         return self.with_readers({feed: partial(read, feed) for feed in only})
+
+
+def _spread(rows: DataFrame, feed: Feed, size: int) -> DataFrame:
+    """Share out an extract that is too small to occupy every core: parsing it costs far more than shuffling it."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size // _PAYLOAD_BYTES_PER_TASK, cores)
+    return rows.repartition(tasks, feed.position) if tasks > 1 and size < cores * _SPLIT_BYTES else rows

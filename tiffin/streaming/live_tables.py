@@ -4,6 +4,7 @@ A batch first goes into the job's state tables. Then only the groups that it tou
 from that state and replace their former rows, which is how refunds and corrections withdraw amounts.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
@@ -31,7 +32,7 @@ from tiffin.warehouse.star import Star
 from tiffin.workspace import Scratch, cut_lineage
 
 
-class LiveTable:
+class LiveTable(ABC):
     """A result table at `location`, fed by one stream for each of its `feeds`."""
 
     feeds: Sequence[Feed]
@@ -55,17 +56,19 @@ class LiveTable:
         return start(self.prepare(*streams), on_batch, f"{self.location}/checkpoint", interval)
 
     def read(self) -> DataFrame:
+        """The result as of the last completed batch."""
         return self.result.read()
 
+    @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """Reduce the feeds to one stream of what `apply` needs."""
-        raise NotImplementedError
 
+    @abstractmethod
     def apply(self, batch: DataFrame) -> None:
-        raise NotImplementedError
+        """Bring state and result up to date. Applying a batch again, even after half of it, changes nothing."""
 
-    def _table(self, name: str, schema: str, *key: str) -> Table:
-        self._tables.append(Table(self.spark, f"{self.location}/{name}", schema, key))
+    def _table(self, name: str, key: Sequence[str], *columns: str) -> Table:
+        self._tables.append(Table(self.spark, f"{self.location}/{name}", ", ".join(columns), key))
         return self._tables[-1]
 
 
@@ -78,7 +81,7 @@ class PaymentWindows(LiveTable):
         super().__init__(spark, location)
         self._length = length
         measures = f"payments bigint, valid_items bigint, total_sum {TOTAL}, bonus_payment {TOTAL}"
-        self.result = self._table("windows", f"window_start timestamp_ntz, {measures}", "window_start")
+        self.result = self._table("windows", ["window_start"], "window_start timestamp_ntz", measures)
 
     def prepare(self, outbox: DataFrame) -> DataFrame:
         items = records.checked_items(outbox).where(F.isnull(PROBLEM))
@@ -95,21 +98,22 @@ class PaymentWindows(LiveTable):
 
 
 class RepeatedPayments(LiveTable):
-    """The payments whose text was sent before under a smaller id."""
+    """The payments whose text was sent before under a smaller id. The state holds digests, not texts."""
 
     feeds = (feeds.BONUS_OUTBOX,)
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self._seen = self._table("seen", "event_id bigint, digest binary, order_key string", "event_id")
-        self.result = self._table("repeats", "event_id bigint, original_id bigint, order_key string, copy_no int", "event_id")
+        self._seen = self._table("seen", ["digest", "event_id"], "event_id bigint, digest binary, order_key string")
+        repeat = "event_id bigint, original_id bigint, order_key string, copy_no int"
+        self.result = self._table("repeats", ["event_id"], repeat)
 
     def prepare(self, outbox: DataFrame) -> DataFrame:
-        return records.payments(outbox).select("event_id", F.unhex(F.sha2("event_value", 256)).alias("digest"), "order_key")
+        return records.payments(outbox).select("event_id", records.payload_digest().alias("digest"), "order_key")
 
     def apply(self, batch: DataFrame) -> None:
         self._seen.upsert(batch)
-        alike = narrow_to(self._seen.read(), batch, ["digest"])
+        alike = self._seen.find(batch, ["digest"])
         originals = alike.groupBy("digest").agg(F.min("event_id").alias("original_id"), F.count("*").alias("copies"))
         repeats = lookup(alike, originals.where("copies > 1"), ["digest"]).where("event_id > original_id")
         self.result.upsert(with_place(repeats, ["original_id"], ["event_id"], "copy_no"))
@@ -125,9 +129,10 @@ class PaymentDeliveryMatches(LiveTable):
         self._reach = reach
         payment = "event_id bigint, order_key string, event_ts timestamp_ntz"
         trip = "feed_offset bigint, delivery_id string, courier_id string"
-        self._payments = self._table("payments", payment, "event_id")
-        self._trips = self._table("trips", f"{trip}, order_key string, order_ts timestamp_ntz", "feed_offset")
-        self.result = self._table("matches", f"{payment}, {trip}", "event_id", "feed_offset")
+        order = "order_key string, order_ts timestamp_ntz"
+        self._payments = self._table("payments", ["order_key", "event_id"], payment)
+        self._trips = self._table("trips", ["order_key", "feed_offset"], trip, order)
+        self.result = self._table("matches", ["event_id", "feed_offset"], payment, trip)
 
     def prepare(self, outbox: DataFrame, delivery_feed: DataFrame) -> DataFrame:
         items = records.delivery_fields(delivery_feed, "delivery_id", "courier_id", "order_id", "order_ts")
@@ -138,15 +143,12 @@ class PaymentDeliveryMatches(LiveTable):
     def apply(self, batch: DataFrame) -> None:
         new_payments = batch.dropna(subset="event_id").select(self._payments.schema.names)
         new_trips = batch.dropna(subset="feed_offset").select(self._trips.schema.names)
+        earlier_payments = self._payments.find(new_trips, ["order_key"])
         run_together(self.spark, partial(self._payments.upsert, new_payments), partial(self._trips.upsert, new_trips))
 
         pair = partial(join_within, on=["order_key"], left_time="event_ts", right_time="order_ts", reach=self._reach)
-        matches = stack(
-            [
-                pair(new_payments, narrow_to(self._trips.read(), new_payments, ["order_key"])),
-                pair(narrow_to(self._payments.read(), new_trips, ["order_key"]), new_trips),
-            ]
-        )
+        all_trips = self._trips.find(new_payments, ["order_key"])
+        matches = cut_lineage(stack([pair(new_payments, all_trips), pair(earlier_payments, new_trips)]))
         # Every new payment gets a row without a delivery, and every match withdraws its payment's.
         withdrawals = matches.select(*new_payments.columns, F.lit(True).alias("matched"))
         changes = latest_per_key(stack([matches, new_payments, withdrawals]), self.result.key, ["matched"])
@@ -161,13 +163,12 @@ class ProductHistory(LiveTable):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         menu = feeds.RESTAURANT_DOCS.schema("_id", "update_ts", "read_seq", "menu")
-        self._menus = self._table("menus", menu, "_id", "update_ts")
+        self._menus = self._table("menus", ["_id", "update_ts"], menu)
         self.result = self._table(
             "history",
-            f"product_id string, active_from timestamp_ntz, product_name string, product_price {MONEY},"
-            " restaurant_key string, active_to timestamp_ntz",
-            "product_id",
-            "active_from",
+            ["product_id", "active_from"],
+            f"product_id string, active_from timestamp_ntz, product_name string, product_price {MONEY}",
+            "restaurant_key string, active_to timestamp_ntz",
         )
 
     def prepare(self, restaurant_versions: DataFrame) -> DataFrame:
@@ -177,8 +178,14 @@ class ProductHistory(LiveTable):
         keep_newest(self._menus, batch, ["read_seq"])
         listed = narrow_to(self._menus.revisions(), batch, self._menus.key)
         touched = cut_lineage(listed.select(F.explode("menu._id").alias("product_id")).distinct())
-        entries = valid_rows(records.product_records(self._menus.read())).withColumnRenamed("product_key", "product_id")
-        versions = latest_per_key(narrow_to(entries, touched, ["product_id"]), self.result.key, records.PRODUCT_PRECEDENCE)
+
+        # Only menus of one and the same moment compete for a row, so the rows of all other moments stand.
+        moments = batch.selectExpr("update_ts AS active_from").distinct()
+        standing = lookup(self.result.find(touched, ["product_id"]), moments, ["active_from"], "left_anti")
+        entries = valid_rows(records.product_records(self._menus.find(batch, ["update_ts"])))
+        entries = narrow_to(entries.withColumnRenamed("product_key", "product_id"), touched, ["product_id"])
+        decided = latest_per_key(entries, self.result.key, records.PRODUCT_PRECEDENCE)
+        versions = stack([standing.drop("active_to"), decided])
         replace_groups(self.result, close_versions(versions, ["product_id"]), touched)
 
 
@@ -191,15 +198,15 @@ class ProvisionalSettlements(LiveTable):
         super().__init__(spark, location)
         self._tariff = tariff
         day = "restaurant_id string, settlement_date date"
-        amounts = f"total_sum {TOTAL}, bonus_payment {TOTAL}, bonus_grant {TOTAL}"
-        self._orders = self._table("orders", f"order_key string, update_ts timestamp_ntz, read_seq bigint, {day}", "order_key")
-        self._payments = self._table("payments", f"event_id bigint, order_key string, {amounts}", "event_id")
+        version = "order_key string, update_ts timestamp_ntz, read_seq bigint"
+        payment = ("event_id bigint, order_key string", *(f"{name} {TOTAL}" for name in records.SALE_AMOUNTS))
+        self._orders = self._table("orders", ["order_key"], version, day)
+        self._payments = self._table("payments", ["order_key", "event_id"], *payment)
         self.result = self._table(
             "settlements",
-            f"{day}, orders_count int, orders_total_sum {MONEY}, orders_bonus_payment_sum {MONEY},"
-            f" restaurant_reward_sum {MONEY}",
-            "restaurant_id",
-            "settlement_date",
+            ["restaurant_id", "settlement_date"],
+            f"{day}, orders_count int, orders_total_sum {MONEY}",
+            f"orders_bonus_payment_sum {MONEY}, restaurant_reward_sum {MONEY}",
         )
 
     def prepare(self, order_versions: DataFrame, outbox: DataFrame) -> DataFrame:
@@ -214,17 +221,19 @@ class ProvisionalSettlements(LiveTable):
         return stack([orders, valid_rows(records.checked_items(outbox)).select(self._payments.schema.names)])
 
     def apply(self, batch: DataFrame) -> None:
-        sums = [F.sum(name).alias(name) for name in ("total_sum", "bonus_payment", "bonus_grant")]
+        payments = batch.dropna(subset="event_id").groupBy(self._payments.key).agg(*records.amount_sums())
         run_together(
             self.spark,
             partial(keep_newest, self._orders, batch.dropna(subset="read_seq"), ["update_ts", "read_seq"]),
-            partial(self._payments.upsert, batch.dropna(subset="event_id").groupBy("event_id", "order_key").agg(*sums)),
+            partial(self._payments.upsert, payments),
         )
         day = self.result.key
-        touched = cut_lineage(narrow_to(self._orders.revisions(), batch, ["order_key"]).select(*day).dropna().distinct())
-        orders = narrow_to(self._orders.read(), touched, day)
-        paid = lookup(self._payments.read(), orders, ["order_key"]).groupBy("order_key", *day).agg(*sums)
-        replace_groups(self.result, paid.groupBy(*day).agg(*marts.settlement_measures(self._tariff)), touched)
+        versions = narrow_to(self._orders.revisions().dropna(subset=day), batch, ["order_key"])
+        touched = cut_lineage(versions.select(*day).distinct())
+        orders = cut_lineage(narrow_to(self._orders.read(), touched, day).select("order_key", *day))
+        paid = self._payments.find(orders, ["order_key"]).groupBy("order_key").agg(*records.amount_sums())
+        days = orders.join(paid, "order_key").groupBy(*day).agg(*marts.settlement_measures(self._tariff))
+        replace_groups(self.result, days, touched)
 
 
 class CourierPay(LiveTable):
@@ -241,21 +250,20 @@ class CourierPay(LiveTable):
         month = "courier_key string, settlement_year smallint, settlement_month smallint"
         self._deliveries = self._table(
             "deliveries",
-            f"delivery_key string, feed_offset bigint, {month}, order_key string, order_ts timestamp_ntz,"
-            f" rate smallint, tip_sum {MONEY}, total_sum {TOTAL}, counts boolean",
-            "delivery_key",
+            ["delivery_key"],
+            f"delivery_key string, feed_offset bigint, {month}, order_key string, order_ts timestamp_ntz",
+            f"rate smallint, tip_sum {MONEY}, total_sum {TOTAL}, counts boolean",
         )
         self.result = self._table(
             "pay",
-            f"{month}, orders_count int, orders_total_sum {MONEY}, rate_avg decimal(3,2), courier_tips_sum {MONEY},"
-            f" courier_reward_sum {MONEY}",
-            "courier_key",
-            "settlement_year",
-            "settlement_month",
+            ["courier_key", "settlement_year", "settlement_month"],
+            f"{month}, orders_count int, orders_total_sum {MONEY}, rate_avg decimal(3,2)",
+            f"courier_tips_sum {MONEY}, courier_reward_sum {MONEY}",
         )
 
     def prepare(self, delivery_feed: DataFrame) -> DataFrame:
-        return records.delivery_records(records.accepted_deliveries(delivery_feed, *records.DELIVERY_DETAILS), "feed_offset")
+        accepted = records.accepted_deliveries(delivery_feed, *records.DELIVERY_DETAILS)
+        return records.delivery_records(accepted, "feed_offset")
 
     def apply(self, batch: DataFrame) -> None:
         # A rejected or waiting version is stored too, so that it withdraws the one before it.
@@ -267,9 +275,8 @@ class CourierPay(LiveTable):
         keep_newest(self._deliveries, resolved, ["feed_offset"])
 
         month = self.result.key
-        earlier = narrow_to(self._deliveries.revisions().where("counts"), batch, ["delivery_key"])
-        touched = cut_lineage(earlier.select(*month).distinct())
+        versions = narrow_to(self._deliveries.revisions().where("counts"), batch, ["delivery_key"])
+        touched = cut_lineage(versions.select(*month).distinct())
         deliveries = narrow_to(self._deliveries.read().where("counts"), touched, month)
-        months = marts.courier_months(deliveries.withColumnsRenamed({"courier_key": "courier_id", "order_key": "order_id"}))
-        pay = months.withColumnRenamed("courier_id", "courier_key").select(*month, *marts.courier_pay(self._tariff))
-        replace_groups(self.result, pay, touched)
+        months = marts.courier_months(deliveries, courier="courier_key", order="order_key")
+        replace_groups(self.result, months.select(*month, *marts.courier_pay(self._tariff)), touched)

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from tiffin.operators.joins import narrow_to
 from tiffin.operators.ranking import latest_per_key
-from tiffin.workspace import finished_subfolders, folder_bytes
+from tiffin.workspace import finished_subfolders, stored_bytes
 
 WRITE_NO = "_write_no"
 _DELETED = "_deleted"
@@ -66,6 +67,19 @@ class Table:
             rows = rows.where(F.col(WRITE_NO) > after_write)
         return rows.select(self.schema.names)
 
+    def find(self, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The current rows that agree with a row of `batch` in the columns `on`, which must be part of any key.
+
+        Only the rows found are merged, so a small batch is looked up without shuffling the table.
+        """
+        if self.key and not set(on) <= set(self.key):
+            raise ValueError(f"{self.path} can only be searched by columns of its key.")
+        folders = self._live_folders()
+        found = narrow_to(self._scan(folders), batch, on)
+        if self.key and len(folders) > 1:
+            found = latest_per_key(found, self.key, [WRITE_NO])
+        return found.where(F.isnull(_DELETED)).select(self.schema.names)
+
     def revisions(self) -> DataFrame:
         """Every row written since the last compaction, overwritten ones too, with its write number."""
         return self._scan(self._live_folders()).where(F.isnull(_DELETED)).drop(_DELETED)
@@ -104,7 +118,7 @@ class Table:
         folders = self._live_folders()
         if not self.key or len(folders) <= min_writes:
             return False
-        base, *changes = (folder_bytes(self.spark, folder.path) for folder in folders)
+        base, *changes = (stored_bytes(self.spark, folder.path) for folder in folders)
         if sum(changes) < min_share * base:
             return False
         self._write(self._current_rows(folders), _FULL)
@@ -130,7 +144,8 @@ class Table:
         bookkeeping = [StructField(WRITE_NO, LongType()), StructField(_DELETED, BooleanType())]
         schema = StructType(self.schema.fields + bookkeeping)
         if not folders:
-            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         return self.spark.read.schema(schema).parquet(*(folder.path for folder in folders))
 
     def _current_rows(self, folders: Sequence[_Folder]) -> DataFrame:

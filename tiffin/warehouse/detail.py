@@ -16,21 +16,24 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.times import calendar_parts, literal
 from tiffin.operators import history
-from tiffin.operators.joins import lookup, narrow_to, stack
-from tiffin.operators.merge import INSERTED, OUTCOME, UPDATED, Batch, match, settle
+from tiffin.operators.joins import lookup, stack
+from tiffin.operators.merge import INSERTED, OUTCOME, UPDATED, match, settle
 from tiffin.operators.payloads import compute_once
 from tiffin.operators.quality import VIOLATIONS, Field, OnViolation, is_valid, require_valid
 from tiffin.session import run_together, side_by_side
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Feed
-from tiffin.tables import Table
+from tiffin.tables import WRITE_NO, Table
 from tiffin.warehouse import layout, records, staging
 from tiffin.warehouse.layout import TableSpec
 from tiffin.warehouse.staging import REJECTED
 from tiffin.warehouse.store import Cursor, LoadReport, Warehouse
 from tiffin.workspace import Scratch
 
-WAITING, _READY = "waiting", "ready"
+WAITING = "waiting"
+
+# Of a waiting record: the last write that its table had when the record was last tried.
+_TRIED_AFTER = "tried_after_write"
 
 
 @dataclass(frozen=True)
@@ -42,9 +45,13 @@ class Reference:
     parent: TableSpec
     parent_key: str
 
-    def ids(self, warehouse: Warehouse) -> DataFrame:
-        """The id of each key. In a versioned dimension that is the row open at load time."""
-        rows = warehouse.read(self.parent)
+    def ids(self, warehouse: Warehouse, batch: DataFrame | None = None) -> DataFrame:
+        """The id of each key, or only of those in `batch`. In a versioned dimension that is the open row's."""
+        table = warehouse.table(self.parent)
+        if batch is None:
+            rows = table.read()
+        else:
+            rows = table.find(batch.select(self.key).toDF(self.parent_key), [self.parent_key])
         if "active_to" in rows.columns:
             rows = rows.where(history.is_open())
         return rows.select(F.col(self.parent_key).alias(self.key), F.col("id").alias(f"{self.name}_id"))
@@ -64,7 +71,7 @@ class DetailLoad:
 
     `extract` turns staged rows into checked records with the columns of `record`. `identity` tells the
     records apart; its first column holds the key of the staged row. `stored_as` renames record columns to
-    the table's. A versioned dimension brings its own `merge_versions`.
+    the table's. A versioned dimension turns its records into rows with `match_versions`.
     """
 
     spec: TableSpec
@@ -74,7 +81,7 @@ class DetailLoad:
     identity: tuple[str, ...]
     references: tuple[Reference, ...] = ()
     stored_as: Mapping[str, str] = field(default_factory=dict)
-    merge_versions: Callable[[Warehouse, DataFrame], Counter] | None = None
+    match_versions: Callable[[Warehouse, DataFrame], DataFrame] | None = None
 
     @property
     def staged(self) -> TableSpec:
@@ -125,16 +132,15 @@ def _deliveries(staged: DataFrame) -> DataFrame:
     return records.delivery_records(records.delivery_fields(items, *records.DELIVERY_DETAILS))
 
 
-def _merge_restaurants(warehouse: Warehouse, versions: DataFrame) -> Counter:
+def _match_restaurants(warehouse: Warehouse, versions: DataFrame) -> DataFrame:
     table = warehouse.table(layout.RESTAURANTS)
-    return history.merge_changed_versions(table, versions, ["restaurant_id"], "active_from", ["restaurant_name"])
+    return history.match_changed_versions(table, versions, ["restaurant_id"], tracked=["restaurant_name"])
 
 
-def _merge_products(warehouse: Warehouse, versions: DataFrame) -> Counter:
+def _match_products(warehouse: Warehouse, versions: DataFrame) -> DataFrame:
     table = warehouse.table(layout.PRODUCTS)
-    stored = with_business_keys(warehouse, table.read(), [RESTAURANT])
-    precedence = records.PRODUCT_PRECEDENCE
-    return history.merge_every_version(table, versions, ["product_id"], "active_from", precedence, stored)
+    stored = with_business_keys(warehouse, table.find(versions, ["product_id"]), [RESTAURANT])
+    return history.match_every_version(table, versions, ["product_id"], records.PRODUCT_PRECEDENCE, stored)
 
 
 LOADS = {
@@ -155,7 +161,7 @@ LOADS = {
             records.RESTAURANT,
             identity=("restaurant_key", "active_from"),
             stored_as={"restaurant_key": "restaurant_id"},
-            merge_versions=_merge_restaurants,
+            match_versions=_match_restaurants,
         ),
         DetailLoad(layout.TIMESTAMPS, feeds.ORDER_DOCS, _timestamps, records.MOMENT, identity=("order_key", "ts")),
         DetailLoad(
@@ -174,7 +180,7 @@ LOADS = {
             identity=("restaurant_key", "active_from", "menu_pos"),
             references=(RESTAURANT,),
             stored_as={"product_key": "product_id"},
-            merge_versions=_merge_products,
+            match_versions=_match_products,
         ),
         DetailLoad(
             layout.ORDERS,
@@ -209,7 +215,8 @@ LOADS = {
 def waiting_table(warehouse: Warehouse, spec: TableSpec) -> Table:
     """The records that wait to be loaded into a table, each with the references that are `missing`."""
     columns = "".join(f"`{column.name}` {column.type}, " for column in LOADS[spec].record)
-    return Table(warehouse.spark, warehouse.path(spec, "_waiting"), columns + "missing array<string>")
+    schema = f"{columns}missing array<string>, {_TRIED_AFTER} bigint"
+    return Table(warehouse.spark, warehouse.path(spec, "_waiting"), schema)
 
 
 def with_business_keys(warehouse: Warehouse, rows: DataFrame, references: Iterable[Reference]) -> DataFrame:
@@ -250,68 +257,72 @@ def apply_rows(
     The rows are parsed at once; their references are only looked up when the `parent_loads` have succeeded.
     """
     load, table, waiting = LOADS[spec], warehouse.table(spec), waiting_table(warehouse, spec)
-    retries = not waiting.is_blank()
+    retries, last_write = not waiting.is_blank(), table.last_write()
     with Scratch(warehouse.spark) as scratch:
-        rows = load.extract(staged)
+        rows = extracted = load.extract(staged)
         if retries:
-            rows = stack([rows, _not_restaged(load, waiting.read(), staged)])
-        if load.references or not table.is_blank():
+            rows = stack([extracted, _not_restaged(load, waiting.read(), staged)])
+        if load.references or load.match_versions or not table.is_blank():
             rows = scratch.keep(rows)
         for parent_load in parent_loads:
             parent_load.result()
-        batch = _classify(warehouse, load, rows, scratch)
-        counts = Counter({outcome: size for outcome, size in batch.counts.items() if outcome != _READY})
-
-        def store() -> None:
-            if batch.counts[_READY]:
-                counts.update(load.merge_versions(warehouse, batch.having(_READY)))
-            elif batch.has_changes:
-                (table.append if spec.append_only else table.upsert)(batch.changes())
+        batch = settle(_classify(warehouse, load, rows), table, spec.key, scratch)
 
         def hold() -> None:
-            waiting.replace(batch.having(WAITING).hint("rebalance").withColumn("missing", F.split("missing", ",")))
+            notes = {"missing": F.split("missing", ","), _TRIED_AFTER: F.lit(last_write)}
+            waiting.replace(batch.having(WAITING).hint("rebalance").withColumns(notes))
 
-        steps = [store]
-        if counts[REJECTED]:
-            rejected = batch.having(REJECTED).select(rows.columns)
+        steps = [partial(batch.store_in, table)]
+        if batch.counts[REJECTED]:
+            rejected = batch.having(REJECTED).select(extracted.columns)
             if on_violation == "fail":
                 require_valid(rejected)
             steps.append(partial(warehouse.quarantine(spec).add, rejected, load.identity))
-        if counts[WAITING] and not retries:
+        if batch.counts[WAITING] and not retries:
             steps.append(hold)
         run_together(warehouse.spark, *steps)
         if retries:
             # A retried record may only leave the waiting table once it is safely stored.
             hold()
-    return counts
+    return batch.counts
 
 
 def _not_restaged(load: DetailLoad, waiting: DataFrame, staged: DataFrame) -> DataFrame:
     """The waiting records whose source row has not been staged again, which would replace them."""
-    restaged = staged.select(F.col(load.staged.key[0]).alias(load.identity[0]))
-    return lookup(waiting, restaged, restaged.columns, "left_anti").drop("missing").withColumn(VIOLATIONS, F.lit(""))
+    restaged = staged.select(load.staged.key[0]).toDF(load.identity[0])
+    unchanged = lookup(waiting, restaged, restaged.columns, "left_anti")
+    return unchanged.drop("missing").withColumn(VIOLATIONS, F.lit(""))
 
 
-def _classify(warehouse: Warehouse, load: DetailLoad, rows: DataFrame, scratch: Scratch) -> Batch:
+def _classify(warehouse: Warehouse, load: DetailLoad, rows: DataFrame) -> DataFrame:
+    """Resolve the records' references, and give each its outcome."""
     table, resolved = warehouse.table(load.spec), rows
     # After the first load a batch is small beside the dimensions, which are then cut down to its keys.
     incremental = not table.is_blank()
     for reference in load.references:
-        ids = reference.ids(warehouse)
-        if incremental:
-            ids = narrow_to(ids, rows, [reference.key])
-        resolved = lookup(resolved, ids, [reference.key], "left")
+        resolved = lookup(resolved, reference.ids(warehouse, rows if incremental else None), [reference.key], "left")
 
     missing = (F.when(F.isnull(f"{reference.name}_id"), reference.name) for reference in load.references)
     resolved = resolved.withColumns(
         {"missing": F.concat_ws(",", *missing), **{column: F.col(name) for name, column in load.stored_as.items()}}
     )
-    outcome = F.when(~is_valid(), REJECTED).when(F.col("missing") != "", WAITING)
-    if load.merge_versions:
-        return Batch.count(resolved.withColumn(OUTCOME, outcome.otherwise(_READY)))
-    overwrite = "never" if load.spec.append_only else "always"
-    matched = match(resolved.withColumn(OUTCOME, outcome), table, load.spec.key, overwrite)
-    return settle(matched, table, load.spec.key, scratch)
+    judged = resolved.withColumn(OUTCOME, F.when(~is_valid(), REJECTED).when(F.col("missing") != "", WAITING))
+    if load.match_versions:
+        versions = load.match_versions(warehouse, judged.where(F.isnull(OUTCOME)))
+        return stack([versions, judged.where(F.isnotnull(OUTCOME))])
+    stored = _possibly_loaded_sales(table, rows) if incremental and load.spec is layout.SALES else None
+    return match(judged, table, load.spec.key, "never" if load.spec.append_only else "always", stored=stored)
+
+
+def _possibly_loaded_sales(sales: Table, rows: DataFrame) -> DataFrame:
+    """The stored sales that a replay could repeat. Parquet's statistics let the scan skip the rest of the fact.
+
+    A new record can only be among the events from the batch's first on, and a retried one only in the writes
+    since it was last tried.
+    """
+    tried = _TRIED_AFTER if _TRIED_AFTER in rows.columns else "bigint(NULL)"
+    first_event, tried_after = rows.selectExpr(f"min(if({tried} IS NULL, event_id, NULL))", f"min({tried})").first()
+    return sales.revisions().where((F.col("_event_id") >= F.lit(first_event)) | (F.col(WRITE_NO) > F.lit(tried_after)))
 
 
 def load_table(

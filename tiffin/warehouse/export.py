@@ -36,11 +36,12 @@ _COLUMNS = {
 
 def wide_sales(star: Star) -> DataFrame:
     """Every sale with its order, user and restaurant, and with the current name and price of its product."""
-    current = star.products.where("is_current").selectExpr("product_key", "product_name", "product_price AS menu_price")
+    current = star.products.where("is_current").select("product_key", "product_name", "product_price")
     products = lookup(star.products.select("product_id", "product_key"), current, ["product_key"])
     orders = lookup(star.orders, star.users, ["user_id"])
-    sales = lookup(lookup(star.items, orders, ["order_id"]), products, ["product_id"])
-    return sales.withColumn("order_month", month_of("order_ts")).select(*_COLUMNS)
+    sales = lookup(lookup(star.items, products, ["product_id"]), orders, ["order_id"])
+    dated = sales.withColumn("order_month", month_of("order_ts"))
+    return dated.withColumnRenamed("product_price", "menu_price").select(*_COLUMNS)
 
 
 def export_sales(star: Star, path: str, months: Sequence[date] = ()) -> DataFrame:
@@ -53,9 +54,11 @@ def export_sales(star: Star, path: str, months: Sequence[date] = ()) -> DataFram
     balanced.write.partitionBy("order_month", "export").mode("append").parquet(path)
 
     if months:
-        current.upsert(spark.range(1).select(F.explode(F.lit(list(months))).alias("order_month"), F.lit(export).alias("export")))
+        # A month that was asked for but has no sales left must lose its old export too.
+        current.upsert(spark.createDataFrame([(month, export) for month in set(months)], current.schema))
     else:
-        current.replace(_all_exports(spark, path).where(F.col("export") == export).select("order_month", "export").distinct())
+        written = _all_exports(spark, path).where(F.col("export") == export)
+        current.replace(written.select("order_month", "export").distinct())
     return read_export(spark, path)
 
 

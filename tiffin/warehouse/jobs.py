@@ -34,6 +34,7 @@ def run_warehouse(
     warehouse.set_up()
     reports = _stage_and_load(warehouse, sources, ALL_FEEDS, layout.DETAIL_TABLES, on_violation)
     marts.refresh_reports(warehouse, tariff=tariff, history=history, on_violation=on_violation)
+    compact(warehouse)
     return reports
 
 
@@ -80,12 +81,14 @@ def rejections(warehouse: Warehouse) -> DataFrame:
 
 def compact(warehouse: Warehouse, specs: Iterable[TableSpec] = layout.ALL_TABLES) -> None:
     """Compact the tables and quarantines that are due. Their loads must not run meanwhile."""
-    run_together(warehouse.spark, *(table.compact for table in _with_side_tables(warehouse, specs)))
+    for table in _with_side_tables(warehouse, specs):
+        table.compact()
 
 
 def superseded_folders(warehouse: Warehouse) -> list[str]:
     """The folders that can be expired once the readers running now have finished."""
-    return [folder for table in _with_side_tables(warehouse, layout.ALL_TABLES) for folder in table.superseded_folders()]
+    tables = _with_side_tables(warehouse, layout.ALL_TABLES)
+    return [folder for table in tables for folder in table.superseded_folders()]
 
 
 def reset(warehouse: Warehouse) -> None:

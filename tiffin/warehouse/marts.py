@@ -56,6 +56,7 @@ STANDARD_TARIFF = Tariff()
 
 
 def settlement_date() -> Column:
+    """An order is settled on the day on which it closed."""
     return F.col("order_ts").cast("date").alias("settlement_date")
 
 
@@ -90,10 +91,10 @@ def settlements(star: Star, tariff: Tariff = STANDARD_TARIFF, history: History =
     return named.select(*(field.name for field in layout.SETTLEMENT_REPORT.fields))
 
 
-def courier_months(valued_deliveries: DataFrame) -> DataFrame:
+def courier_months(valued_deliveries: DataFrame, courier: str = "courier_id", order: str = "order_id") -> DataFrame:
     """The unrounded figures of each courier and month. An order delivered twice adds its total twice."""
-    return valued_deliveries.groupBy("courier_id", *settlement_month()).agg(
-        F.count_distinct("order_id").alias("orders"),
+    return valued_deliveries.groupBy(courier, *settlement_month()).agg(
+        F.count_distinct(order).alias("orders"),
         total(F.sum("total_sum")).alias("sales"),
         exact_mean("rate").alias("rating"),
         total(F.sum("tip_sum")).alias("tips"),

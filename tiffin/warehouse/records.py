@@ -4,6 +4,7 @@ These functions read and write nothing, so scheduled loads, streams and ad-hoc a
 rules. A `*_records` function keeps the rows it rejects and names their faults in `violations`.
 """
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from tiffin.operators.ranking import latest_per_key
 from tiffin.warehouse import layout
 
 # Order statuses and the event type of a payment. All are compared exactly.
-OPEN, CLOSED, CANCELLED = "OPEN", "CLOSED", "CANCELLED"
+OPEN, COOKING, PACKED, CLOSED, CANCELLED = "OPEN", "COOKING", "PACKED", "CLOSED", "CANCELLED"
 PAYMENT_EVENT = "bonus_transaction"
 
 # Deliveries count if their order time is from the first of these moments until before the second.
@@ -27,6 +28,9 @@ DELIVERY_WINDOW = (datetime(2020, 1, 1), datetime(2050, 1, 1))
 # Of two menu entries for one product and moment, the greater by these columns counts.
 PRODUCT_PRECEDENCE = ("restaurant_key", "menu_pos")
 
+# The amounts of a sale that can be added up.
+SALE_AMOUNTS = ("total_sum", "bonus_payment", "bonus_grant")
+
 _ITEM_FIELDS = {
     "product_id": TEXT,
     "quantity": INTEGER,
@@ -99,8 +103,8 @@ def versions_by_time(versions: DataFrame) -> DataFrame:
 def closed_orders(versions: DataFrame, *required: str) -> DataFrame:
     """The orders whose latest version is closed and has a `date` and all the `required` columns."""
     closed = latest_versions(versions).where(F.col("final_status") == CLOSED)
-    flat = closed.selectExpr("_id AS order_key", "user.id AS user_key", "restaurant.id AS restaurant_key", "date", "cost")
-    return flat.dropna(subset=["date", *required])
+    keys = ("_id AS order_key", "user.id AS user_key", "restaurant.id AS restaurant_key")
+    return closed.selectExpr(*keys, "date", "cost").dropna(subset=["date", *required])
 
 
 def earliest_status(*statuses: str) -> Column:
@@ -233,8 +237,13 @@ def payment_events(outbox: DataFrame) -> DataFrame:
     return dated.select(F.col("id").alias("event_id"), "event_ts", "event_value")
 
 
+def payload_digest() -> Column:
+    """32 bytes that stand for an event's whole text when looking for exact repeats."""
+    return F.unhex(F.sha2("event_value", 256))
+
+
 def payments(outbox: DataFrame, *item_fields: str) -> DataFrame:
-    """Payments that are not broken, with `order_key`, `account_id` and the named fields of their items."""
+    """Payments that are not broken, with their `order_key` and the named fields of their items."""
     return _read_payments(outbox, item_fields).where(F.isnull(PROBLEM))
 
 
@@ -243,18 +252,18 @@ def payment_items(outbox: DataFrame, *fields: str) -> DataFrame:
     return _explode_items(payments(outbox, *fields), fields).where(F.isnotnull("item_pos"))
 
 
-def priced_items(outbox: DataFrame) -> DataFrame:
+def priced_items(outbox: DataFrame, with_account: bool = False) -> DataFrame:
     """Payment items with their amounts rounded. An event without items has one row with a null `item_pos`."""
-    items = _explode_items(_read_payments(outbox, _ITEM_FIELDS), _ITEM_FIELDS)
+    items = _explode_items(_read_payments(outbox, _ITEM_FIELDS, with_account), _ITEM_FIELDS)
     # Any readable number fits fifteen digits once rounded, and Spark holds those in a plain long.
     amounts = {name: F.col(name).cast("decimal(15,2)") for name in ("price", "bonus_payment", "bonus_grant")}
     rounded = compute_once(items, {**amounts, "total_sum": line_total(F.col("quantity"), F.col("price"))})
     return rounded.withColumnsRenamed({"product_id": "product_key", "quantity": "count"})
 
 
-def checked_items(outbox: DataFrame) -> DataFrame:
+def checked_items(outbox: DataFrame, with_account: bool = False) -> DataFrame:
     """`priced_items` with the rules of a sale applied. The row of an event without items is never valid."""
-    return check_rules(conform(priced_items(outbox), SALE), layout.SALES.rules)
+    return check_rules(conform(priced_items(outbox, with_account), SALE), layout.SALES.rules)
 
 
 def sale_records(outbox: DataFrame) -> DataFrame:
@@ -263,37 +272,38 @@ def sale_records(outbox: DataFrame) -> DataFrame:
     return check_json(items).select(*(field.name for field in SALE), "broken_payload", VIOLATIONS)
 
 
+def amount_sums() -> list[Column]:
+    """Aggregates: the sum of each of the `SALE_AMOUNTS`, under its own name."""
+    return [F.expr(f"sum({name}) AS {name}") for name in SALE_AMOUNTS]
+
+
 def valid_sum(amount: str) -> Column:
     """Aggregate over `checked_items`: the sum of an amount of the valid ones, 0 without any."""
     return sum_or_zero(F.when(is_valid(), F.col(amount)))
 
 
 def payment_totals(outbox: DataFrame) -> DataFrame:
-    """One row per payment, with the number of its `valid_items` and the sums of their amounts."""
-    items = checked_items(outbox).where(F.isnull(PROBLEM))
-    return items.groupBy("event_id", "event_ts", "order_key", "account_id").agg(
-        F.count_if(is_valid()).alias("valid_items"),
-        *(valid_sum(amount).alias(amount) for amount in ("total_sum", "bonus_payment", "bonus_grant")),
-    )
+    """One row per payment, with its `account_id` and the sums of its valid items."""
+    items = checked_items(outbox, with_account=True).where(F.isnull(PROBLEM))
+    sums = (valid_sum(amount).alias(amount) for amount in SALE_AMOUNTS)
+    return items.groupBy("event_id", "event_ts", "order_key", "account_id").agg(*sums)
 
 
-def _read_payments(outbox: DataFrame, item_fields) -> DataFrame:
-    fields = {"order_id": TEXT, "user_id": LONG_INTEGER}
+def _read_payments(outbox: DataFrame, item_fields: Collection[str], with_account: bool = False) -> DataFrame:
+    """Taking values out of a payload costs more than parsing it, so only those asked for are taken."""
+    fields = {"order_id": TEXT}
+    if with_account:
+        fields["user_id"] = LONG_INTEGER
     if item_fields:
         fields["product_payments"] = list_of({name: _ITEM_FIELDS[name] for name in item_fields})
     parsed = read_fields(parse_payloads(payment_events(outbox), "event_value"), fields)
     return parsed.withColumnsRenamed({"order_id": "order_key", "user_id": "account_id"})
 
 
-def _explode_items(parsed: DataFrame, fields) -> DataFrame:
+def _explode_items(parsed: DataFrame, fields: Collection[str]) -> DataFrame:
     items = parsed.selectExpr(
-        "event_id",
-        "event_ts",
-        "order_key",
-        "account_id",
-        PROBLEM,
+        *(name for name in ("event_id", "event_ts", "order_key", "account_id", PROBLEM) if name in parsed.columns),
         f"if({PROBLEM} IS NULL, NULL, event_value) AS broken_payload",
         "posexplode_outer(product_payments) AS (item_pos, item)",
     )
-    values = read_object(F.col("item"), {name: _ITEM_FIELDS[name] for name in fields})
-    return compute_once(items, values).drop("item")
+    return compute_once(items, read_object("item", {name: _ITEM_FIELDS[name] for name in fields})).drop("item")

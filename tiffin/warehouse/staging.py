@@ -4,6 +4,7 @@ A load reads its source once, above its cursor, stores the rows and the rejects,
 last. If it stops in between, the next run reads the same rows again and stores them over themselves.
 """
 
+from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.times import literal
 from tiffin.operators.batches import next_batch
-from tiffin.operators.merge import INSERTED, OUTCOME, Batch, match, settle
+from tiffin.operators.merge import INSERTED, OUTCOME, Batch, match, settle, tally
 from tiffin.operators.payloads import draft_canonical, finish_canonical
 from tiffin.operators.quality import VIOLATIONS, OnViolation, is_valid, require_valid
 from tiffin.operators.ranking import latest_per_key
@@ -35,27 +36,33 @@ PAGE_SIZE = 50
 
 
 @dataclass(frozen=True)
-class StagingLoad:
+class StagingLoad(ABC):
     """How one feed is staged. `batch_limit` is the number of rows that a limited run takes."""
 
     feed: Feed
     spec: TableSpec
     batch_limit: int | None = None
 
+    @abstractmethod
     def classify(self, rows: DataFrame, table: Table, scratch: Scratch) -> Batch:
-        """Decide the outcome of the rows. The batch keeps the feed's cursor column."""
-        raise NotImplementedError
+        """Decide the outcome of the rows, and find how far they reach along the feed's cursor."""
 
     def stored_form(self, changes: DataFrame, clock: datetime) -> DataFrame:
+        """The inserted and updated rows as they go into the table."""
         return changes
 
+    def _keep_if_newer(self, latest: DataFrame, table: Table, order: list[str], scratch: Scratch) -> Batch:
+        if not table.is_blank():
+            latest = scratch.keep(latest)
+        return settle(match(latest, table, table.key, "if_newer", order), table, table.key, scratch, self.feed.cursor)
+
 
 class _RelationalLoad(StagingLoad):
     """Rows keep the id that the source gave them, so they are stored without a look at the table."""
 
     def classify(self, rows: DataFrame, table: Table, scratch: Scratch) -> Batch:
         outcome = F.when(is_valid(), INSERTED).otherwise(REJECTED)
-        return Batch.count(scratch.keep(self.spec.check(rows).withColumn(OUTCOME, outcome)))
+        return tally(self.spec.check(rows).withColumn(OUTCOME, outcome), scratch, self.feed.cursor)
 
 
 class _DocumentLoad(StagingLoad):
@@ -63,7 +70,7 @@ class _DocumentLoad(StagingLoad):
 
     def classify(self, rows: DataFrame, table: Table, scratch: Scratch) -> Batch:
         latest = document_envelopes(records.latest_versions(rows), self.feed)
-        return _match_newer(latest, table, ["update_ts", "_read_seq"], scratch)
+        return self._keep_if_newer(latest, table, ["update_ts", "_read_seq"], scratch)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -74,15 +81,16 @@ class _PagedLoad(StagingLoad):
 
     def classify(self, rows: DataFrame, table: Table, scratch: Scratch) -> Batch:
         dropped = F.isnotnull(OUTCOME)
-        items = draft_canonical(self.read_items(rows), "payload", "object_value").withColumns(
+        # A rating sent as 4.0 is no integer, and must not become one by being staged.
+        items = draft_canonical(self.read_items(rows), "payload", "object_value", keep_points=True).withColumns(
             {"payload": F.when(dropped, F.col("payload")), "_feed_offset": F.col("feed_offset")}
         )
         # A dropped row is a group of its own, so it neither hides an acceptable one nor goes uncounted.
         latest = latest_per_key(items, ["object_id", F.when(dropped, F.col("feed_offset"))], ["feed_offset"])
-        return _match_newer(latest, table, ["_feed_offset"], scratch)
+        return self._keep_if_newer(latest, table, ["_feed_offset"], scratch)
 
     def stored_form(self, changes: DataFrame, clock: datetime) -> DataFrame:
-        return finish_canonical(changes, "object_value").withColumn("updated_at", literal(clock))
+        return finish_canonical(changes, "object_value", keep_points=True).withColumn("updated_at", literal(clock))
 
 
 def document_envelopes(documents: DataFrame, feed: Feed) -> DataFrame:
@@ -103,12 +111,6 @@ def _delivery_items(feed: DataFrame) -> DataFrame:
     return items.withColumnsRenamed({"delivery_id": "object_id", "order_ts": "object_ts"})
 
 
-def _match_newer(latest: DataFrame, table: Table, order: list[str], scratch: Scratch) -> Batch:
-    if not table.is_blank():
-        latest = scratch.keep(latest)
-    return settle(match(latest, table, table.key, "if_newer", order), table, table.key, scratch)
-
-
 LOADS = {
     load.feed: load
     for load in (
@@ -140,9 +142,7 @@ def land(
     clock = clock or datetime.now(UTC).replace(tzinfo=None)
     with Scratch(warehouse.spark) as scratch:
         batch = load.classify(rows, table, scratch)
-        if not batch.counts:
-            return batch.counts, None
-        steps = [lambda: batch.rows.agg(F.max(feed.cursor)).first()[0]]
+        steps = []
         if batch.counts[REJECTED]:
             rejected = batch.having(REJECTED).select(*feed.columns, VIOLATIONS)
             if on_violation == "fail":
@@ -150,7 +150,8 @@ def land(
             steps.append(lambda: warehouse.quarantine(load.spec).add(rejected, [feed.position]))
         if batch.has_changes:
             steps.append(lambda: table.upsert(load.stored_form(batch.changes(), clock)))
-        return batch.counts, run_together(warehouse.spark, *steps)[0]
+        run_together(warehouse.spark, *steps)
+    return batch.counts, batch.reached
 
 
 def staging_cursor(warehouse: Warehouse, feed: Feed) -> Cursor:
@@ -186,10 +187,8 @@ def stage(
     on_violation: OnViolation = "quarantine",
 ) -> list[LoadReport]:
     """One run of several extracts, side by side. With `limited`, each takes at most its batch limit."""
-    runs = [
-        partial(stage_feed, warehouse, sources, feed, LOADS[feed].batch_limit if limited else None, None, on_violation)
-        for feed in which
-    ]
+    run = partial(stage_feed, warehouse, sources, on_violation=on_violation)
+    runs = [partial(run, feed, LOADS[feed].batch_limit if limited else None) for feed in which]
     return run_together(warehouse.spark, *runs)
 
 

@@ -19,6 +19,8 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.functions.money import total
+from tiffin.functions.times import month_of
 from tiffin.operators.history import is_open
 from tiffin.operators.joins import lookup
 from tiffin.operators.quality import valid_rows
@@ -33,6 +35,8 @@ from tiffin.workspace import cut_lineage
 
 
 class Star:
+    """The frames of the model, and the joins of them that several reports share."""
+
     users: DataFrame
     couriers: DataFrame
     products: DataFrame
@@ -51,8 +55,7 @@ class Star:
     @cached_property
     def order_totals(self) -> DataFrame:
         """Item amounts summed per order, so that joining them multiplies nothing."""
-        sums = (F.sum(name).alias(name) for name in ("total_sum", "bonus_payment", "bonus_grant"))
-        return self.items.groupBy("order_id").agg(*sums)
+        return self.items.groupBy("order_id").agg(*records.amount_sums())
 
     @cached_property
     def closed_orders(self) -> DataFrame:
@@ -63,11 +66,23 @@ class Star:
         """The closed orders that have sales, with their totals."""
         return self.closed_orders.join(self.order_totals, "order_id")
 
+    @cached_property
+    def monthly_product_sales(self) -> DataFrame:
+        """The `revenue` and `units` of closed orders per `restaurant_key`, `order_month` and `product_key`."""
+        sales = lookup(self.items, self.closed_orders, ["order_id"])
+        sold = self._with_product_keys(sales).withColumn("order_month", month_of("order_ts"))
+        return sold.groupBy("restaurant_key", "order_month", "product_key").agg(
+            total(F.sum("total_sum")).alias("revenue"), F.sum("count").alias("units")
+        )
+
     @cached_property
     def valued_deliveries(self) -> DataFrame:
         """Deliveries with the `total_sum` of their order, null if it has no sales."""
         return lookup(self.deliveries, self.order_totals.select("order_id", "total_sum"), ["order_id"], "left")
 
+    def _with_product_keys(self, items: DataFrame) -> DataFrame:
+        return lookup(items, self.products.select("product_id", "product_key"), ["product_id"])
+
 
 class StoredStar(Star):
     """The stored detail layer of a warehouse."""
@@ -188,6 +203,9 @@ class SourceStar(Star):
         listed = _known(self.accepted(layout.SALES), self.products, "product_key").drop("broken_payload")
         return listed.withColumnsRenamed({"order_key": "order_id", "product_key": "product_id"})
 
+    def _with_product_keys(self, items: DataFrame) -> DataFrame:
+        return items.withColumn("product_key", F.col("product_id"))
+
     def _latest(self, feed: Feed) -> DataFrame:
         rows = self.sources.read(feed)
         if feed is feeds.COURIER_FEED:

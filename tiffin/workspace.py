@@ -47,16 +47,10 @@ def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in files.globStatus(pattern) or ())
 
 
-def folder_bytes(spark: SparkSession, folder: str) -> int:
-    files, path = _hadoop_path(spark, folder)
-    return files.getContentSummary(path).getLength()
-
-
-def single_file_bytes(spark: SparkSession, location: str) -> int:
-    """The size of the file at `location`; 0 for a folder."""
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files in a folder."""
     files, path = _hadoop_path(spark, location)
-    status = files.getFileStatus(path)
-    return status.getLen() if status.isFile() else 0
+    return files.getContentSummary(path).getLength()
 
 
 class Scratch:
