@@ -12,6 +12,8 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny jobs, on which the JVM's optimising compiler only wastes time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=600m -XX:+UseParallelGC",
         # A zone with daylight saving, so that any dependence on the session zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }

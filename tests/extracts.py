@@ -124,7 +124,8 @@ def with_odd_rows(extract: Extract) -> Extract:
     extract.user("u3", None, "anna", "2024-03-05")
     extract.user("u4", "Too early", "early", "2022-01-01")
 
-    odd_menu = [None, (None, "No key", "1"), ("p4", "Free", "-0.004"), ("p5", "Huge", "999999999999.995"), ("p6", "A", "1")]
+    odd_prices = [("p4", "Free", "-0.004"), ("p5", "Huge", "999999999999.995")]
+    odd_menu = [None, (None, "No key", "1"), *odd_prices, ("p6", "A", "1")]
     extract.restaurant("r3", "Deli", [*odd_menu, ("p6", "B", "2.005"), ("p1", "Shared", "7")])
     extract.restaurant("r3", "deli", None, "2024-02-01")
     extract.restaurant("r3", "Overtaken", [("p7", "Gone", "3")], "2024-03-10 02:30:00")
@@ -151,14 +152,18 @@ def with_odd_rows(extract: Extract) -> Extract:
         extract.payment("o7", skipped, ("p6", "3", 0.145, "-0.004", "1e1"), *odd_items, ("p4", 1, 0, 0, 0), account="2")
     for order in ("o8", "o9", "o10", "o11", "o12", None):
         extract.payment(order, "2024-02-07 10:15:00", ("p1", 1, 10, 7.5, 0), ("p10", 1, 4, 0, 0), account=2.5)
+    extract.payment("o5", "2024-02-02 10:00:00", ("p3", 2, 1000, 0, 100))
     for text in ('{"order_id": "o13", "product_payments": {}}', '{"order_id": "o1"} x', "[]", " null ", "{'a': 1}", ""):
         extract.event(text, "2024-04-30 23:59:59")
+    extract.payment("o5", "2099-12-31", ("p3", 1, 1, 0, 0))
 
     extract.courier(17, 4.5, "2024-05-01")
     extract.delivery("d7", "o7", "17", "2024-03-10T02:45:00.5", "5", "0.005", delivery_ts="2024-03-10 03:10:00")
     extract.delivery("d8", "o7", "17", "2024-03-10 05:10:00", 40_000, delivery_ts="2024-03-10 05:10:00")
     extract.delivery("d9", "o7", "17", "2024-03-10 07:10:00.000001", tip=-1, delivery_ts="2024-03-10 08:00:00")
     extract.delivery("d10", "o7", "c1", "2024-03-10 03:45:00", express=True)
+    extract.delivery("d11", "o5", "c1", "2024-02-02 10:00:00", rate=4.0, tip=5.0)
+    extract.delivery("d12", "o5", "c1", "2024-02-02 10:00:00", rate=4, tip=5.0)
     extract.delivery("d1", "o1", "c1", "2050-01-01 00:00:00")
     extract.delivery("d2", "o2", "c1", "2024-02-30 18:30:00")
     extract.delivery("d3", "o3", "c2", "2024-01-31 23:59:59", rate=6)

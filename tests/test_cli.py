@@ -16,21 +16,41 @@ def test_the_layers_run_as_separate_commands(spark, tmp_path, capsys, monkeypatc
         return capsys.readouterr().out
 
     # Only one of the two users is in this export, so the other's orders must wait.
-    (tmp_path / "users.jsonl").write_text('{"_id": "u1", "name": "A", "login": "a", "update_ts": "2024-01-01 00:00:00"}')
+    user = {"_id": "u1", "name": "A", "login": "a", "update_ts": "2024-01-01 00:00:00"}
+    (tmp_path / "users.jsonl").write_text(json.dumps(user))
     (tmp_path / "connections.json").write_text('{"user_docs": {"path": "$EXPORTS/users.jsonl"}}')
     monkeypatch.setenv("EXPORTS", str(tmp_path))
 
     with pytest.raises(LookupError, match="courier_feed"):
         run("stage", "--system", "delivery")
-    run("stage", "--extracts", six_orders().write(tmp_path / "extract"), "--connections", str(tmp_path / "connections.json"))
+    extracts = six_orders().write(tmp_path / "extract")
+    run("stage", "--extracts", extracts, "--connections", str(tmp_path / "connections.json"))
     loads = {line["table"]: line for line in map(json.loads, run("load").splitlines())}
     assert loads["fct_product_sales"] == {"table": "fct_product_sales", "cursor": 6, "inserted": 4, "waiting": 2}
     run("report", "--strict")
     assert marts.payouts(Warehouse(spark, location)).count() == 6
+    assert run("compact").strip() == ""
+
+    flat_rate = {"fee_share": 0, "bands": [{"below": None, "share": 0.5, "minimum": 0}]}
+    (tmp_path / "tariff.json").write_text(json.dumps(flat_rate))
+    run("report", "--tariff", str(tmp_path / "tariff.json"))
+    february = marts.payouts(Warehouse(spark, location)).where("month(period_start) = 2")
+    assert dict(february.select("payee_key", "reward_sum").collect()) == {"r2": 2000, "c1": 1047.5}
 
     run("export", "--to", str(tmp_path / "export"), "--month", "2024-02")
     assert spark.read.parquet(str(tmp_path / "export")).count() == 1
-    assert run("compact").strip() == ""
     run("reset")
     assert marts.payouts(Warehouse(spark, location)).isEmpty()
     assert f"{location}/dds/dm_orders/" in run("compact")
+
+
+def test_ready_made_jobs_are_listed_and_run_by_name(spark, tmp_path, capsys):
+    main(["jobs"])
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert {"settlement_report", "stream_payment_windows", "menu_changes", "customer_segments"} <= set(listed)
+
+    extracts, result, history = six_orders().write(tmp_path / "extract"), tmp_path / "result", tmp_path / "history"
+    main(["job", "scd2_on_change", "--extracts", extracts, "--to", str(result), "--location", str(history)], spark)
+    assert spark.read.parquet(str(result)).count() == spark.read.parquet(f"{history}/*").count() == 2
+    with pytest.raises(SystemExit, match="takes no --location"):
+        main(["job", "menu_changes", "--extracts", extracts, "--location", str(history)], spark)

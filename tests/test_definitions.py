@@ -1,37 +1,26 @@
 """Every job that has a SQL definition returns exactly its rows, on a small extract with odd rows added."""
 
-import inspect
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from importlib import import_module
-from importlib.resources import files
-from pkgutil import iter_modules
+from pathlib import Path
 
 import pytest
 
+import tiffin
 from tests.comparison import assert_matches_sql
 from tests.extracts import Extract, with_odd_rows
-from tiffin import analytics, plans, streaming
+from tiffin.catalog import all_jobs
 from tiffin.definitions import definition, has_definition
 
-PACKAGES = (plans, streaming, analytics)
-
-JOBS = [
-    function
-    for package in PACKAGES
-    for module in iter_modules(package.__path__, f"{package.__name__}.")
-    for _, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
-    if function.__module__ == module.name and has_definition(function)
-]
+JOBS = [job for job in all_jobs().values() if has_definition(job)]
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_dir, tmp_path_factory) -> Iterator[dict[Callable, Future]]:
     """The selected comparisons, started a few at a time because each small job leaves most cores idle."""
     source_dir = with_odd_rows(Extract(f"{data_dir}/sf0.001")).write(tmp_path_factory.mktemp("extract"))
-    selected = [
-        item.callspec.params["job"] for item in request.session.items if item.function is test_job_matches_its_definition
-    ]
+    cases = (item for item in request.session.items if item.function is test_job_matches_its_definition)
+    selected = [case.callspec.params["job"] for case in cases]
 
     def compare(job: Callable) -> None:
         assert_matches_sql(job(spark, source_dir), source_dir, definition(job))
@@ -47,5 +36,5 @@ def test_job_matches_its_definition(job, comparisons):
 
 
 def test_every_definition_has_a_job():
-    names = {path.name.removesuffix(".sql") for package in PACKAGES for path in (files(package) / "sql").iterdir()}
+    names = {path.stem for path in Path(tiffin.__file__).parent.glob("*/sql/*.sql")}
     assert names == {job.__name__ for job in JOBS}

@@ -23,7 +23,9 @@ from tiffin.models.segments import MEASURES, customer_segments
 from tiffin.session import run_together
 from tiffin.sources import feeds
 
-TRIPS = "(SELECT *, epoch_us(delivery_ts - order_ts) / 1e6 AS took FROM staged_deliveries WHERE delivery_ts >= order_ts)"
+TRIPS = """(
+    SELECT *, epoch_us(delivery_ts - order_ts) / 1e6 AS took FROM staged_deliveries WHERE delivery_ts >= order_ts
+)"""
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +55,9 @@ def test_distinct_customers_are_within_five_percent(spark, large):
 
 
 def test_delivery_quantiles_are_within_half_a_percent_of_their_rank(spark, large):
-    exact = truth(large, f"SELECT date_trunc('month', order_ts)::DATE, hour(order_ts), list(took) FROM {TRIPS} GROUP BY 1, 2")
+    exact = truth(
+        large, f"SELECT date_trunc('month', order_ts)::DATE, hour(order_ts), list(took) FROM {TRIPS} GROUP BY 1, 2"
+    )
     estimates = {row[:2]: row[2:] for row in approx_delivery_quantiles(spark, large).collect()}
     assert len(estimates) == len(exact)
     for month, hour, durations in exact:
@@ -66,7 +70,8 @@ def test_delivery_quantiles_are_within_half_a_percent_of_their_rank(spark, large
 
 def test_adjusted_ratings_solve_the_ridge_problem(spark, data_dir):
     source_dir = f"{data_dir}/sf0.01"
-    rows = truth(source_dir, "SELECT courier_key, restaurant_key, rate FROM loaded_deliveries JOIN loaded_orders USING (order_key)")
+    served = "SELECT courier_key, restaurant_key, rate FROM loaded_deliveries JOIN loaded_orders USING (order_key)"
+    rows = truth(source_dir, served)
     rated = pd.DataFrame(rows, columns=["courier", "restaurant", "rate"])
     design, mean = pd.get_dummies(rated[["courier", "restaurant"]], dtype=float), rated.rate.mean()
     solution = np.linalg.solve(design.T @ design + 20 * np.eye(design.shape[1]), design.T @ (rated.rate - mean))
@@ -80,7 +85,8 @@ def test_adjusted_ratings_solve_the_ridge_problem(spark, data_dir):
 
 def test_cancellation_scores_rank_and_are_calibrated(spark, large, tmp_path):
     scores = cancellation_risk_model(spark, large, str(tmp_path)).toPandas()
-    held_out = """SELECT _id, final_status = 'CANCELLED' FROM latest_orders WHERE final_status IN ('CLOSED', 'CANCELLED')
+    held_out = """SELECT _id, final_status = 'CANCELLED' FROM latest_orders
+                  WHERE final_status IN ('CLOSED', 'CANCELLED')
                   AND list_min([entry.dttm FOR entry IN statuses IF entry.status = 'OPEN']) >= DATE '2024-04-01'"""
     assert sorted(zip(scores.order_key, scores.cancelled)) == sorted(truth(large, held_out))
     cancelled = scores.cancelled.sum()
@@ -94,7 +100,9 @@ def test_cancellation_scores_rank_and_are_calibrated(spark, large, tmp_path):
 def test_delivery_predictions_beat_the_median(spark, large, tmp_path):
     predictions = delivery_time_model(spark, large, str(tmp_path)).toPandas()
     earlier = "order_ts < DATE '2024-04-01'"
-    [(median, held_out)] = truth(large, f"SELECT median(took / 60) FILTER ({earlier}), count(*) FILTER (NOT {earlier}) FROM {TRIPS}")
+    [(median, held_out)] = truth(
+        large, f"SELECT median(took / 60) FILTER ({earlier}), count(*) FILTER (NOT {earlier}) FROM {TRIPS}"
+    )
     error = (predictions.actual_minutes - predictions.predicted_minutes).abs().mean(skipna=False)
     assert len(predictions) == held_out
     assert error <= 0.85 * (predictions.actual_minutes - median).abs().mean()

@@ -35,7 +35,8 @@ def test_running_folds(scattered, chance, key, descending):
     rows = [(skewed_key(chance), at, chance.randrange(-9, 10) if chance.random() < 0.1 else None) for at in range(300)]
     value = F.col("v")
     folds = {"total": total_before(value), "greatest": greatest_before(value), "last": last_before(value)}
-    result = with_running(scattered.createDataFrame(rows, "k string, at int, v int"), key, ["at"], descending=descending, **folds)
+    frame = scattered.createDataFrame(rows, "k string, at int, v int")
+    result = with_running(frame, key, ["at"], descending=descending, **folds)
 
     walk, expected = rows[::-1] if descending else rows, []
     for index, row in enumerate(walk):
@@ -52,7 +53,8 @@ def test_neighbours(scattered, chance, following):
     for row in rows[::-1] if following else rows:
         expected.append((*row, last.get(row[0])))
         last[row[0]] = row[2]
-    assert Counter(map(tuple, with_neighbour(frame, ["k"], "at", F.col("v"), "n", following).collect())) == Counter(expected)
+    result = with_neighbour(frame, ["k"], "at", F.col("v"), "n", following)
+    assert Counter(map(tuple, result.collect())) == Counter(expected)
 
 
 def test_time_joins(scattered, chance):
@@ -61,7 +63,9 @@ def test_time_joins(scattered, chance):
     left = scattered.createDataFrame([*events, (-1, "hot", None)], "n int, k string, at timestamp_ntz")
     right = scattered.createDataFrame(versions, "k string, since timestamp_ntz")
 
-    valid = {n: max((since for key, since in versions if key == k and since <= at), default=None) for n, k, at in events}
+    valid = {
+        n: max((since for key, since in versions if key == k and since <= at), default=None) for n, k, at in events
+    }
     assert dict(join_as_of(left, right, ["k"], "at", "since").select("n", "since").collect()) == {**valid, -1: None}
 
     reach = timedelta(minutes=7)
@@ -85,7 +89,8 @@ def test_successive_batches(spark, chance, limit, block_batches):
 @pytest.mark.parametrize("support", [1, 3])
 def test_frequent_pairs(scattered, chance, support):
     baskets = [sorted(chance.sample(range(40), size)) for size in [40, 30, 25, 12, 9, 6] + [1, 2, 3, 4] * 10]
-    members = scattered.createDataFrame([(n, item) for n, items in enumerate(baskets) for item in items], "basket int, item int")
+    rows = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    members = scattered.createDataFrame(rows, "basket int, item int")
     counts = Counter(pair for items in baskets for pair in combinations(items, 2))
     expected = sorted((*pair, count) for pair, count in counts.items() if count >= support)
     assert sorted(frequent_pairs(members, support, block_items=5).collect()) == expected
@@ -105,7 +110,9 @@ def test_connected_components(spark, chance):
 
 
 def test_ridge_effects(spark, chance):
-    observations = [(min(chance.randrange(12), 7), min(chance.randrange(9), 4), chance.gauss(0, 2)) for _ in range(3_000)]
+    observations = [
+        (min(chance.randrange(12), 7), min(chance.randrange(9), 4), chance.gauss(0, 2)) for _ in range(3_000)
+    ]
     design = np.zeros((len(observations), 8 + 5))
     for row, (factor, control, _) in enumerate(observations):
         design[row, [factor, 8 + control]] = 1

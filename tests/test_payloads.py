@@ -71,7 +71,8 @@ def assert_keys_sorted(text: str) -> None:
 def test_strict_parsing_agrees_with_python(spark):
     chance, sound = random.Random(1), '{"a": [1.5, {"b": "x\\n"}], "c": null}'
     places = [chance.randrange(len(sound) + 1) for _ in range(2_000)]
-    damaged = [sound[:place] + chance.choice(' ,:"[]{}0e-\\') + sound[place + chance.randrange(2) :] for place in places]
+    marks = ' ,:"[]{}0e-\\'
+    damaged = [sound[:place] + chance.choice(marks) + sound[place + chance.randrange(2) :] for place in places]
     texts = spark.createDataFrame([(text,) for text in [None, *AWKWARD, *damaged]], "text string")
     for row in parse_payloads(texts, "text").select("text", "problem").collect():
         assert row.problem == problem_of(row.text), row.text
@@ -81,7 +82,11 @@ def test_strict_parsing_agrees_with_python(spark):
     ("kind", "readable", "unreadable"),
     [
         (json_values.TEXT, {'"x "': "x ", "5": "5", '""': "", '"\\u0416"': "Ж", '1, "v": "last"': "last"}, []),
-        (json_values.INTEGER, {"5": 5, '"5"': 5, "-0": 0}, ["5.0", "1e1", '"05"', '" 5"', '"5\\n"', "2147483648", "true"]),
+        (
+            json_values.INTEGER,
+            {"5": 5, '"5"': 5, "-0": 0},
+            ["5.0", "1e1", '"05"', '" 5"', '"5\\n"', "2147483648", "true"],
+        ),
         (json_values.LONG_INTEGER, {"2147483648": 2**31}, ["9223372036854775808"]),
         (
             json_values.NUMBER,
@@ -118,8 +123,8 @@ def canonical_rows(spark, folder, texts: list[str]) -> list:
 
 
 def test_canonical_texts_are_equal_exactly_when_values_are(spark, tmp_path, data_dir):
-    numbers = ["10", "10.0", "1e1", '"10"', "0", "-0.0", "0e5", "1", "true", "null", "1e-7", "0.0000001", "1e400", "10e399"]
-    numbers += ["1e30", "1" + "0" * 30, "1e60", "1" + "0" * 60, "0." + "3" * 50, "0." + "3" * 51]
+    numbers = ["10", "10.0", "1e1", '"10"', "0", "-0.0", "0e5", "1", "true", "null", "1e-7", "0.0000001"]
+    numbers += ["1e400", "10e399", "1e30", "1" + "0" * 30, "1e60", "1" + "0" * 60, "0." + "3" * 50, "0." + "3" * 51]
     every_escape = "".join(map(chr, range(130))) + "Ж 😀"
     texts = [f'{{"b": [{{"z": {number}, "y": 1}}], "a": 1}}' for number in numbers]
     for value in ({"s": every_escape}, {"😀": 1, "￿": 2, "a😀😀\"": 3, "a😀￿": 4}):

@@ -10,7 +10,9 @@ from tiffin.warehouse.store import Warehouse
 
 @pytest.fixture(scope="module")
 def checked(spark):
-    rows = spark.sql("VALUES (1, 'a', '5'), (2, 'long', '-1'), (3, NULL, 'x'), (4, NULL, '1'), (5, 'b', '1'), (6, 'b', '1')")
+    rows = spark.sql(
+        "VALUES (1, 'a', '5'), (2, 'long', '-1'), (3, NULL, 'x'), (4, NULL, '1'), (5, 'b', '1'), (6, 'b', '1')"
+    )
     fields = [Field("name", "string", max_length=3), Field("size", "int", default=9), Field("added", "int", default=0)]
     rows = quality.check_rules(quality.conform(rows.toDF("id", "name", "size"), fields), {"positive": "size > 0"})
     parents = spark.sql("VALUES ('a'), ('a'), ('b') t(key)")

@@ -64,7 +64,12 @@ def test_a_paged_feed_is_staged_in_limited_runs(spark):
 
 def test_http_requests_carry_parameters_and_headers(monkeypatch):
     requests = []
-    monkeypatch.setattr(urllib.request, "urlopen", lambda request, timeout: requests.append(request) or io.BytesIO(b"[]"))
+
+    def answer(request, timeout) -> io.BytesIO:
+        requests.append(request)
+        return io.BytesIO(b"[]")
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
     endpoint = HttpEndpoint("https://deliveries.example/items?sort=date", {"Authorization": "made-up"})
     assert endpoint({"from": "2024-01-01 00:00:00", "offset": 3}) == "[]"
     assert requests[0].full_url == "https://deliveries.example/items?sort=date&from=2024-01-01+00%3A00%3A00&offset=3"

@@ -32,6 +32,16 @@ def test_upserts_deletes_and_compaction(spark, tmp_path):
     assert len(table.superseded_folders()) == 3
 
 
+def test_rows_are_found_by_their_current_values(scattered, tmp_path):
+    table = Table(scattered, str(tmp_path), "k string, n int, v int", ["k", "n"])
+    table.upsert(scattered.sql("VALUES ('a', 1, 1), ('a', 2, 1), ('a', 3, 1), ('b', 1, 1) t(k, n, v)"))
+    table.upsert(scattered.sql("VALUES ('a', 1, 2), ('a', 2, NULL) t(k, n, v)"), delete_if="v IS NULL")
+    batch = scattered.sql("VALUES ('a', 1, 1), ('a', 1, 1) t(k, n, v)")
+    assert sorted(table.find(batch, ["k", "n"]).collect()) == [("a", 1, 2)]
+    assert sorted(table.find(batch, ["k"]).collect()) == [("a", 1, 2), ("a", 3, 1)]
+    assert sorted(table.find(batch, ["v"]).collect()) == [("a", 3, 1), ("b", 1, 1)]
+
+
 def test_a_failed_write_is_invisible_and_open_readers_keep_their_rows(spark, tmp_path):
     table = Table(spark, str(tmp_path), "id bigint")
     table.replace(spark.range(2))
@@ -78,7 +88,8 @@ def day(number: int):
 
 
 def versions(spark, *values_by_day):
-    return spark.createDataFrame([("k", v, day(number)) for v, number in values_by_day], "k string, v string, t timestamp_ntz")
+    rows = [("k", v, day(number)) for v, number in values_by_day]
+    return spark.createDataFrame(rows, "k string, v string, t timestamp_ntz")
 
 
 def test_history_on_change_ignores_repeats_and_replays(spark, versioned):
@@ -86,7 +97,11 @@ def test_history_on_change_ignores_repeats_and_replays(spark, versioned):
     history.merge_changed_versions(versioned, first, ["k"], "t", ["v"])
     assert history.merge_changed_versions(versioned, first, ["k"], "t", ["v"]) == {"unchanged": 1}
     history.merge_changed_versions(versioned, versions(spark, ("late", 2), ("a", 5)), ["k"], "t", ["v"])
-    assert stored(versioned) == [(1, "k", "a", day(1), day(3)), (2, "k", None, day(3), day(5)), (3, "k", "a", day(5), OPEN_END)]
+    assert stored(versioned) == [
+        (1, "k", "a", day(1), day(3)),
+        (2, "k", None, day(3), day(5)),
+        (3, "k", "a", day(5), OPEN_END),
+    ]
 
 
 def test_history_of_every_version_splices_late_ones(spark, versioned):
@@ -94,7 +109,11 @@ def test_history_of_every_version_splices_late_ones(spark, versioned):
     history.merge_every_version(versioned, first, ["k"], "t")
     history.merge_every_version(versioned, versions(spark, ("late", 3)), ["k"], "t")
     assert history.merge_every_version(versioned, first, ["k"], "t") == {"unchanged": 3}
-    assert stored(versioned) == [(1, "k", "a", day(1), day(3)), (2, "k", "a", day(5), OPEN_END), (3, "k", "late", day(3), day(5))]
+    assert stored(versioned) == [
+        (1, "k", "a", day(1), day(3)),
+        (2, "k", "a", day(5), OPEN_END),
+        (3, "k", "late", day(3), day(5)),
+    ]
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):

@@ -22,7 +22,12 @@ from tiffin.warehouse.store import Warehouse
 
 
 def as_text(rows, *columns) -> list[str]:
-    return sorted(" ".join(str(row[name]) for name in columns or row.__fields__ if columns or name != "id") for row in rows)
+    """Each row as one string of the given columns, or of all but `id`."""
+
+    def text(row) -> str:
+        return " ".join(str(row[name]) for name in columns or [name for name in row.__fields__ if name != "id"])
+
+    return sorted(map(text, rows))
 
 
 def contents(warehouse: Warehouse) -> dict:
@@ -89,7 +94,8 @@ def test_ids_are_dense_and_never_change(runs, spec):
 def test_updates_overwrite_and_a_rejected_one_changes_nothing(runs):
     assert as_text(runs.second[layout.USERS]) == ["u1 Анна anna-2", "u2 Boris boris"]
     assert as_text(runs.second[layout.COURIERS]) == ["c1 Kimberly", "c2 Lee", "c3 Max", "c4 Idle"]
-    assert runs.warehouse.quarantine(layout.USERS).records("user_key string").collect() == [("u2", ["missing:user_login"])]
+    rejected = runs.warehouse.quarantine(layout.USERS).records("user_key string")
+    assert rejected.collect() == [("u2", ["missing:user_login"])]
 
 
 def test_only_a_rename_opens_a_restaurant_version(runs):
@@ -137,7 +143,7 @@ def test_a_delivery_waits_for_its_courier(runs):
 
 def test_an_idle_courier_is_held_back_or_fails_a_strict_refresh_of_that_report_alone(runs):
     warehouse = runs.warehouse
-    held_back = warehouse.quarantine(layout.COURIER_REPORT).records("courier_name string, courier_order_sum decimal(14,2)")
+    held_back = warehouse.quarantine(layout.COURIER_REPORT).records(layout.COURIER_REPORT.schema)
     assert as_text(held_back.collect(), "courier_name", "courier_order_sum") == ["Idle 200.00"]
 
     writes = [warehouse.table(spec).last_write() for spec in layout.REPORT_TABLES]
@@ -148,7 +154,8 @@ def test_an_idle_courier_is_held_back_or_fails_a_strict_refresh_of_that_report_a
 
 def test_a_run_without_new_rows_changes_nothing(runs):
     assert runs.idle == runs.second
-    assert {report.table: report.counts for report in runs.idle_reports if report.counts} == {layout.ORDERS: {"waiting": 1}}
+    busy = {report.table: report.counts for report in runs.idle_reports if report.counts}
+    assert busy == {layout.ORDERS: {"waiting": 1}}
 
 
 def test_cursors_are_readable_in_sql(runs, spark):
@@ -166,7 +173,8 @@ def test_stops_and_failures_lose_and_double_nothing(spark, tmp_path, monkeypatch
     waiting, needed = detail.waiting_table(warehouse, layout.SALES), detail.with_parents([layout.SALES])
 
     def sizes() -> list[int]:
-        return [rows.read().count() for rows in (warehouse.table(layout.SALES), waiting, warehouse.quarantine(layout.SALES))]
+        tables = (warehouse.table(layout.SALES), waiting, warehouse.quarantine(layout.SALES))
+        return [table.read().count() for table in tables]
 
     with pytest.raises(ConstraintViolation, match="missing:user_name"):
         detail.load_detail(warehouse, needed, on_violation="fail")
@@ -185,6 +193,11 @@ def test_stops_and_failures_lose_and_double_nothing(spark, tmp_path, monkeypatch
         broken.setattr(Table, "append", lambda *_: 1 / 0)
         detail.load_table(warehouse, layout.SALES)
     assert sizes() == [6, 1, 1]
+    # This time the retried sale is stored, but the load fails before taking it off the waiting table.
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(Table, "replace", lambda *_: 1 / 0)
+        detail.load_table(warehouse, layout.SALES)
+    assert sizes() == [7, 1, 1]
     detail.load_table(warehouse, layout.SALES)
     assert sizes() == [7, 0, 1]
 
@@ -229,6 +242,7 @@ def test_exporting_a_month_again_replaces_only_that_month(spark, tmp_path):
     export_sales(SourceStar(extract.sources(spark, tmp_path / "first")), str(export))
     extract.user("u1", "Анна", "changed", "2024-03-01")
     again = export_sales(SourceStar(extract.sources(spark, tmp_path / "second")), str(export), [date(2024, 2, 1)])
-    assert sorted(path.name for path in export.glob("order_month=*")) == ["order_month=2024-01-01", "order_month=2024-02-01"]
+    folders = sorted(path.name for path in export.glob("order_month=*"))
+    assert folders == ["order_month=2024-01-01", "order_month=2024-02-01"]
     logins = dict(again.select("order_key", "user_login").collect())
     assert (again.count(), logins["o3"], logins["o5"]) == (6, "anna", "changed")

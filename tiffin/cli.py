@@ -1,24 +1,19 @@
-"""Command line for schedulers: `python -m tiffin <command> --warehouse <location> ...`."""
+"""Command line for schedulers: `python -m tiffin <command> ...`. Loads print one line of JSON per table."""
 
-import argparse
 import json
 import logging
-import os
-from collections.abc import Mapping, Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
 from datetime import date
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tiffin.operators.quality import OnViolation, Quarantine
+from tiffin import catalog, settings
 from tiffin.session import build_session
 from tiffin.sources import feeds
-from tiffin.sources.documents import document_reader
-from tiffin.sources.feeds import Feed, Reader, Sources
-from tiffin.sources.relational import relational_reader
-from tiffin.sources.rest import HttpEndpoint, paged_reader
+from tiffin.sources.feeds import Sources
 from tiffin.streaming import layers
-from tiffin.warehouse import detail, jobs, marts, records, staging
+from tiffin.warehouse import detail, jobs, marts, staging
 from tiffin.warehouse.export import export_sales
 from tiffin.warehouse.star import StoredStar
 from tiffin.warehouse.store import LoadReport, Warehouse
@@ -32,32 +27,55 @@ _SYSTEMS = {
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or in a new one."""
     options = _parser().parse_args(arguments)
-    logging.basicConfig(level=logging.WARNING)
-    warehouse = Warehouse(spark or build_session(), options.warehouse)
-    on_violation = "fail" if getattr(options, "strict", False) else "quarantine"
-
+    logging.basicConfig()
+    logging.getLogger("tiffin").setLevel(logging.INFO)
+    if options.command == "jobs":
+        for name, job in catalog.all_jobs().items():
+            print(f"{name:32}{catalog.purpose(job)}")
+    elif options.command == "job":
+        _run_job(spark or build_session(), options)
+    else:
+        _run_on_warehouse(Warehouse(spark or build_session(), options.warehouse), options)
+
+
+def _run_job(spark: SparkSession, options: Namespace) -> None:
+    job = catalog.all_jobs()[options.name]
+    if options.location and not catalog.stores_tables(job):
+        raise SystemExit(f"{options.name} takes no --location.")
+    result = job(spark, options.extracts, **({"location": options.location} if options.location else {}))
+    if options.to:
+        result.write.parquet(options.to)
+    else:
+        result.show(truncate=False)
+
+
+def _run_on_warehouse(warehouse: Warehouse, options: Namespace) -> None:
     match options.command:
         case "set-up":
             warehouse.set_up()
         case "reset":
             jobs.reset(warehouse)
         case "stage":
-            sources = _sources(warehouse, options, on_violation)
-            _print_loads(staging.stage(warehouse, sources, _SYSTEMS[options.system], options.limited, on_violation))
+            sources, which = _sources(warehouse, options), _SYSTEMS[options.system]
+            _print_loads(staging.stage(warehouse, sources, which, options.limited, options.on_violation))
         case "load":
-            _print_loads(detail.load_detail(warehouse, on_violation=on_violation, include_late=options.include_late))
+            loads = detail.load_detail(warehouse, on_violation=options.on_violation, include_late=options.include_late)
+            _print_loads(loads)
         case "report":
-            refreshed = marts.refresh_reports(warehouse, history=options.history, on_violation=on_violation)
+            refreshed = marts.refresh_reports(
+                warehouse, tariff=options.tariff, history=options.history, on_violation=options.on_violation
+            )
             for spec, counts in refreshed.items():
                 print(json.dumps({"table": spec.name, **counts}))
         case "run":
-            sources = _sources(warehouse, options, on_violation)
-            _print_loads(jobs.run_warehouse(warehouse, sources, history=options.history, on_violation=on_violation))
+            sources = _sources(warehouse, options)
+            _print_loads(jobs.run_warehouse(warehouse, sources, options.tariff, options.history, options.on_violation))
         case "stream" if options.once:
-            layers.catch_up(warehouse, options.landing)
+            layers.catch_up(warehouse, options.landing, options.tariff)
         case "stream":
-            layers.run_continuously(warehouse, options.landing, options.interval)
+            layers.run_continuously(warehouse, options.landing, options.interval, options.tariff)
             warehouse.spark.streams.awaitAnyTermination()
         case "export":
             export_sales(StoredStar(warehouse), options.to, options.month)
@@ -69,13 +87,31 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             print("\n".join(jobs.superseded_folders(warehouse)))
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tiffin", description="An incremental food-delivery warehouse.")
+def _sources(warehouse: Warehouse, options: Namespace) -> Sources:
+    spark = warehouse.spark
+    sources = Sources.parquet(spark, options.extracts) if options.extracts else Sources(spark, {})
+    if not options.connections:
+        return sources
+    return sources.with_readers(settings.read_connections(options.connections, warehouse, options.on_violation))
+
+
+def _print_loads(reports: Sequence[LoadReport]) -> None:
+    for report in reports:
+        print(json.dumps({"table": report.table.name, "cursor": report.after, **report.counts}, default=str))
+
+
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tiffin", description="An incremental food-delivery warehouse.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, purpose: str) -> argparse.ArgumentParser:
+    def command(name: str, purpose: str, on_warehouse: bool = True) -> ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
-        added.add_argument("--warehouse", required=True, help="folder of the warehouse, on shared storage")
+        if on_warehouse:
+            added.add_argument("--warehouse", required=True, help="folder of the warehouse, on shared storage")
         return added
 
     command("set-up", "create the tables that do not exist yet")
@@ -83,17 +119,31 @@ def _parser() -> argparse.ArgumentParser:
     stage = command("stage", "copy new source rows into staging")
     load = command("load", "load new staged rows into the detail layer")
     report = command("report", "rebuild both reports")
-    run = command("run", "stage, load and report in one go")
+    run = command("run", "stage, load, report and compact in one go")
     stream = command("stream", "keep all layers current from landed files")
     export = command("export", "write the wide sales table in monthly folders")
     command("audit", "show stored, waiting, dangling and rejected rows")
     command("compact", "compact tables that are due, and list the folders that can be expired")
+    command("jobs", "list the ready-made jobs", on_warehouse=False)
+    job = command("job", "run one ready-made job on Parquet extracts", on_warehouse=False)
 
-    for reading in (stage, run):
-        reading.add_argument("--extracts", help="folder with one <feed>.parquet per feed")
-        reading.add_argument("--connections", type=Path, help="JSON file naming other sources for some feeds")
+    for reading in (stage, run, job):
+        reading.add_argument("--extracts", required=reading is job, help="folder with one <feed>.parquet per feed")
+    for connecting in (stage, run):
+        connecting.add_argument("--connections", help="JSON file naming other sources for some feeds")
     for checking in (stage, load, report, run):
-        checking.add_argument("--strict", action="store_true", help="fail on a bad row instead of quarantining it")
+        checking.add_argument(
+            "--strict",
+            dest="on_violation",
+            action="store_const",
+            const="fail",
+            default="quarantine",
+            help="fail on a bad row instead of quarantining it",
+        )
+    for paying in (report, run, stream):
+        paying.add_argument(
+            "--tariff", type=settings.read_tariff, default=marts.STANDARD_TARIFF, help="JSON file with other rates"
+        )
     for reporting in (report, run):
         reporting.add_argument(
             "--history", choices=["current", "all"], default="current", help="whether renames hide earlier orders"
@@ -105,40 +155,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", default=layers.LOAD_INTERVAL)
     stream.add_argument("--once", action="store_true", help="stop when all landed files are processed")
     export.add_argument("--to", required=True, help="folder of the export")
-    export.add_argument(
-        "--month", type=lambda text: date.fromisoformat(f"{text}-01"), nargs="*", default=(), help="as YYYY-MM"
-    )
+    export.add_argument("--month", type=_month, nargs="*", default=(), help="as YYYY-MM; all if left out")
+    job.add_argument("name", choices=catalog.all_jobs(), metavar="name", help="as listed by the command jobs")
+    job.add_argument("--to", help="new folder for the result; without it the first rows are shown")
+    job.add_argument("--location", help="where the job keeps its own tables or model")
     return parser
-
-
-def _sources(warehouse: Warehouse, options: argparse.Namespace, on_violation: OnViolation) -> Sources:
-    spark = warehouse.spark
-    sources = Sources.parquet(spark, options.extracts) if options.extracts else Sources(spark, {})
-    if not options.connections:
-        return sources
-    by_name = {feed.name: feed for feed in feeds.ALL_FEEDS}
-    connections = json.loads(options.connections.read_text(), object_hook=_expand_variables)
-    return sources.with_readers(
-        {by_name[name]: _reader(warehouse, by_name[name], settings, on_violation) for name, settings in connections.items()}
-    )
-
-
-def _expand_variables(settings: dict) -> dict:
-    """Fill in `$NAME` from the environment, so that the file holds no secrets."""
-    return {name: os.path.expandvars(value) if isinstance(value, str) else value for name, value in settings.items()}
-
-
-def _reader(warehouse: Warehouse, feed: Feed, settings: Mapping, on_violation: OnViolation) -> Reader:
-    spark = warehouse.spark
-    if feed in feeds.BONUS_SYSTEM:
-        return relational_reader(spark, feed, settings)
-    if feed in feeds.ORDER_SYSTEM:
-        unparsable = Quarantine(spark, warehouse.path(staging.LOADS[feed].spec, "_unparsable"))
-        return document_reader(spark, feed, settings["path"], on_violation, unparsable)
-    window = records.DELIVERY_WINDOW if feed is feeds.DELIVERY_FEED else None
-    return paged_reader(spark, HttpEndpoint(**settings), window=window)
-
-
-def _print_loads(reports: Sequence[LoadReport]) -> None:
-    for report in reports:
-        print(json.dumps({"table": report.table.name, "cursor": report.after, **report.counts}, default=str))

@@ -58,7 +58,8 @@ def account_signals(sources: Sources) -> DataFrame:
         (F.count("refunded") / (F.count("*") + _BENEFIT_OF_DOUBT)).alias("refund_share"),
     )
 
-    devices = sources.read(feeds.USER_DOCS).where("device_id != ''").selectExpr("_id AS user_key", "device_id").distinct()
+    sightings = sources.read(feeds.USER_DOCS).where("device_id != ''")
+    devices = sightings.selectExpr("_id AS user_key", "device_id").distinct()
     sharers = lookup(devices, devices.groupBy("device_id").count(), ["device_id"]).groupBy("user_key")
     holders = sources.read(feeds.BONUS_USERS).selectExpr("id AS account_id", "order_user_id AS user_key")
     for per_user in (
@@ -81,7 +82,8 @@ def rank_for_review(signals: DataFrame, norms: DataFrame) -> DataFrame:
     thresholds = norms.first()
 
     def tail_of(name: str) -> Column:
-        exceeded = (F.when(F.col(name).cast("double") > bound, tail) for bound, tail in zip(thresholds[name] or (), TAILS))
+        value = F.col(name).cast("double")
+        exceeded = (F.when(value > bound, tail) for bound, tail in zip(thresholds[name] or (), TAILS))
         return F.array_min(F.array(F.lit(1.0), *exceeded))
 
     tails = {name: tail_of(name) for name in SIGNALS}

@@ -25,6 +25,7 @@ MODEL = FactorModel(
 
 
 def described_trips(delivery_feed: DataFrame) -> DataFrame:
+    """Each finished delivery with its duration, and the factors that are known at hand-over."""
     return records.trips(delivery_feed, "courier_id", "address").select(
         "delivery_id",
         "order_ts",

@@ -18,6 +18,7 @@ from tiffin.workspace import cut_lineage, new_folder
 
 
 def daily_orders(order_versions: DataFrame) -> DataFrame:
+    """The closed `orders` of each restaurant on each `day` that has any."""
     orders = records.closed_orders(order_versions, "restaurant_key")
     return orders.groupBy("restaurant_key", F.col("date").cast("date").alias("day")).agg(F.count("*").alias("orders"))
 

@@ -36,7 +36,8 @@ class FactorModel:
         size, mean = training.agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()
         centred = training.withColumn("excess", F.col("label") - mean)
         levels = centred.unpivot("excess", list(self.factors), "factor", "level").groupBy("factor", "level")
-        levels.agg(F.count("*").alias("level_rows"), F.sum("excess").alias("level_excess")).write.parquet(f"{path}/levels")
+        figures = levels.agg(F.count("*").alias("level_rows"), F.sum("excess").alias("level_excess"))
+        figures.write.parquet(f"{path}/levels")
 
         # A training row is left out of its own level's mean, which would otherwise give its label away.
         described = self._describe(centred, path, f"(level_excess - excess) / (level_rows - 1 + {self.shrinkage})")

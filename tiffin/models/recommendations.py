@@ -30,11 +30,12 @@ _VISIT = ["user_key", "restaurant_key"]
 def tastes(orders: DataFrame) -> DataFrame:
     """Each customer's `orders` per restaurant, with the restaurant's `popularity` and the customer's circle."""
     visits = orders.groupBy(*_VISIT).agg(F.count("*").alias("orders"))
-    visits = lookup(visits, visits.groupBy("restaurant_key").agg(F.sum("orders").alias("popularity")), ["restaurant_key"])
+    restaurants = visits.groupBy("restaurant_key").agg(F.sum("orders").alias("popularity"))
+    visits = lookup(visits, restaurants, ["restaurant_key"])
     # Discounting popularity keeps a chain that everybody uses from becoming everybody's circle.
     affinity = F.struct(F.col("orders") / F.sqrt("popularity"), "restaurant_key")
-    customers = visits.groupBy("user_key").agg(F.concat(F.lit("circle:"), F.max_by("restaurant_key", affinity)).alias("list"))
-    return lookup(visits, customers, ["user_key"])
+    circle = F.concat(F.lit("circle:"), F.max_by("restaurant_key", affinity))
+    return lookup(visits, visits.groupBy("user_key").agg(circle.alias("list")), ["user_key"])
 
 
 def ranked_lists(visits: DataFrame) -> DataFrame:
@@ -44,7 +45,8 @@ def ranked_lists(visits: DataFrame) -> DataFrame:
     Popularity adds less than 1, so it only breaks ties and orders the fallback.
     """
     popular = F.max("popularity") / (F.max("popularity") + 1)
-    circles = visits.groupBy("list", "restaurant_key").agg((F.sum(F.floor(F.log2("orders")) + 1) + popular).alias("score"))
+    votes = F.sum(F.floor(F.log2("orders")) + 1)
+    circles = visits.groupBy("list", "restaurant_key").agg((votes + popular).alias("score"))
     everyone = visits.groupBy(F.lit(EVERYONE).alias("list"), "restaurant_key").agg(popular.alias("score"))
     scored = stack([circles, everyone]).withColumn("descending_score", -F.col("score"))
     return with_place(scored, ["list"], ["descending_score", "restaurant_key"], "rank").drop("descending_score")
@@ -71,8 +73,9 @@ def hit_rates(recommended: DataFrame, visits: DataFrame, lists: DataFrame, later
     judged = lookup(discoveries, everyone, ["restaurant_key"], "left_semi")
     for name, offered in (("hit", recommended), ("baseline_hit", recommend(visits, everyone))):
         judged = judged.join(offered.select(*_VISIT, F.lit(1).alias(name)), _VISIT, "left")
-    users = judged.fillna(0).groupBy("user_key").agg(F.max("hit").alias("hit"), F.max("baseline_hit").alias("baseline_hit"))
-    return users.selectExpr("count(*) AS judged_users", "avg(hit) AS hit_rate", "avg(baseline_hit) AS baseline_hit_rate")
+    hits = ("hit", "baseline_hit")
+    users = judged.fillna(0).groupBy("user_key").agg(*(F.max(name).alias(name) for name in hits))
+    return users.agg(F.count("*").alias("judged_users"), *(F.avg(name).alias(f"{name}_rate") for name in hits))
 
 
 def restaurant_recommendations(

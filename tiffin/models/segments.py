@@ -4,7 +4,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ MEASURES = ("recency_days", "orders_count", "spent")
 
 
 def customer_measures(order_versions: DataFrame, today: date) -> DataFrame:
+    """Each customer's days since their last closed order, number of such orders and spending, before `today`."""
     orders = records.closed_orders(order_versions, "user_key").withColumn("day", F.col("date").cast("date"))
     return (
         orders.where((F.col("cost") >= 0) & (F.col("day") < today))
@@ -44,10 +45,14 @@ def segment_customers(customers: DataFrame, folder: str, segments: int = 4, rest
         return write_table(customers.withColumn("segment", F.lit(0)), f"{folder}/assignments")
 
     assembler = VectorAssembler(inputCols=list(logarithms), outputCol="measures")
-    scaling = Pipeline(stages=[assembler, StandardScaler(withMean=True, inputCol="measures", outputCol="features")]).fit(points)
-    attempts = (KMeans(k=segments, seed=seed, maxIter=50, tol=5e-3, predictionCol="segment") for seed in range(restarts))
-    fitted = run_together(points.sparkSession, *(partial(attempt.fit, scaling.transform(points)) for attempt in attempts))
+    scaler = StandardScaler(withMean=True, inputCol="measures", outputCol="features")
+    scaling = Pipeline(stages=[assembler, scaler]).fit(points)
 
+    def fit(seed: int) -> KMeansModel:
+        clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=5e-3, predictionCol="segment")
+        return clustering.fit(scaling.transform(points))
+
+    fitted = run_together(points.sparkSession, *(partial(fit, seed) for seed in range(restarts)))
     path = unused_path(folder, "model")
     PipelineModel([*scaling.stages, min(fitted, key=lambda model: model.summary.trainingCost)]).save(path)
     assigned = PipelineModel.load(path).transform(points).select(*customers.columns, "segment")

@@ -4,7 +4,6 @@ The next read starts strictly after the saved value, so it would skip the rest o
 """
 
 import sys
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -61,11 +60,15 @@ def _follow(links: DataFrame, limit: int, block_rows: int, growth: int, all_rows
     A link covers the row numbers above `before` up to `drained`, and leads on to the row number `target`.
     """
     blocks = links.withColumn("block", F.expr(f"(drained - 1) div {block_rows}"))
+
+    def shorten(block: pd.DataFrame) -> pd.DataFrame:
+        return _shortcuts(limit, block)
+
     if all_rows <= block_rows:
         entered = blocks.withColumn("is_entry", F.lit(limit).between(F.col("before") + 1, F.col("drained")))
     else:
         blocks = cut_lineage(blocks)
-        shortcuts = blocks.groupBy("block").applyInPandas(partial(_shortcuts, limit), links.schema)
+        shortcuts = blocks.groupBy("block").applyInPandas(shorten, links.schema)
         entries = _follow(shortcuts, limit, block_rows * growth, growth, all_rows).withColumn("is_entry", F.lit(True))
         entered = blocks.join(entries, "drained", "left").fillna({"is_entry": False})
     return entered.groupBy("block").applyInPandas(_walk, "drained bigint")

@@ -31,6 +31,7 @@ def ridge_effects(
             cells.groupBy(factor).agg(
                 (F.sum("n") + penalty).alias("weight"),
                 (F.sum(F.expr("n * (1 - share)")) + penalty).alias("diagonal"),
+                (penalty * (1 + F.sum("share"))).alias("dominance"),
                 F.sum(F.expr("excess - share * control_excess")).alias("residual"),
                 *(F.lit(0.0).alias(name) for name in ("effect", "direction", "direction_image")),
             )
@@ -39,10 +40,10 @@ def ridge_effects(
         for _ in range(_MAX_STEPS):
             state = scratch.keep(_with_correction(state, cells, factor, control))
             norm, curvature, worst = state.selectExpr(
-                "sum(residual * correction)", "sum(correction_image * correction)", "max(abs(residual))"
+                "sum(residual * correction)", "sum(correction_image * correction)", "max(abs(residual) / dominance)"
             ).first()
-            # The system is diagonally dominant by `penalty`, which bounds the error of every effect.
-            if not worst or worst / penalty <= tolerance:
+            # Each diagonal entry outweighs the rest of its row by `dominance`, so `worst` bounds every error.
+            if not worst or worst <= tolerance:
                 return cut_lineage(state.select(factor, "effect"))
             carry = norm / previous_norm if step else 0.0
             step, previous_norm = norm / (curvature - (carry * norm / step if step else 0.0)), norm

@@ -28,9 +28,13 @@ def lookup(rows: DataFrame, parent: DataFrame, on: Sequence[str], how: str = "in
     return joined.drop("_route")
 
 
-def narrow_to(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in the batch. A small batch filters them without a shuffle."""
-    return lookup(stored, batch.select(*on).distinct(), on, "left_semi")
+def narrow_to(stored: DataFrame, batch: DataFrame, on: Sequence[str], unique: bool = False) -> DataFrame:
+    """The stored rows whose key occurs in the batch. A small batch filters them without a shuffle.
+
+    If the stored keys are known to be `unique`, or nearly, no provision is made for a hot one.
+    """
+    keys = batch.select(*on).distinct()
+    return stored.join(keys, list(on), "left_semi") if unique else lookup(stored, keys, on, "left_semi")
 
 
 def join_as_of(rows: DataFrame, versions: DataFrame, on: Sequence[str], at: str, since: str) -> DataFrame:

@@ -163,6 +163,8 @@ def keep_newest(table: Table, rows: DataFrame, order: Sequence[str]) -> None:
 
 def replace_groups(table: Table, rows: DataFrame, groups: DataFrame) -> None:
     """Make `rows` the only rows of the given groups, in one write. Other groups are left alone."""
-    former = table.find(groups, groups.columns).selectExpr(*table.key, "false AS _kept")
-    candidates = stack([rows.withColumn("_kept", F.lit(True)), former])
-    table.upsert(latest_per_key(candidates, table.key, ["_kept"]), delete_if="NOT _kept")
+    changes = rows.withColumn("_kept", F.lit(True))
+    if not table.is_blank():
+        former = table.find(groups, groups.columns).selectExpr(*table.key, "false AS _kept")
+        changes = latest_per_key(stack([changes, former]), table.key, ["_kept"])
+    table.upsert(changes, delete_if="NOT _kept")

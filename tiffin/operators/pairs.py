@@ -55,7 +55,8 @@ def _pairs(members: DataFrame, block_items: int) -> DataFrame:
         .select("basket", "items", later_block.alias("block"))
         .join(blocks.where("blocks > 1").selectExpr("basket", "block", "items AS partners"), ["basket", "block"])
     )
-    tiles = stack([blocks.selectExpr("items", "items AS partners", "true AS within"), across.select("items", "partners")])
+    within = blocks.selectExpr("items", "items AS partners", "true AS within")
+    tiles = stack([within, across.select("items", "partners")])
     pairs = tiles.withColumn("one", F.explode("items")).withColumn("other", F.explode("partners"))
     return pairs.where("within IS NULL OR one < other").select(
         F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b")

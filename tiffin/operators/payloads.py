@@ -50,6 +50,11 @@ def payload_as(spark_type: str) -> Column:
     return F.try_variant_get(_PARSED, "$[0]", spark_type)
 
 
+def payload_field(name: str, spark_type: str) -> Column:
+    """One top-level field of the parsed payload under Spark's own, lenient, cast."""
+    return F.try_variant_get(_PARSED, f"$[0]['{name}']", spark_type)
+
+
 def read_fields(parsed: DataFrame, fields: Mapping[str, Kind]) -> DataFrame:
     """Add one column per top-level field. All are null for a payload with a problem."""
     raw = compute_once(parsed, {"_raw": F.when(F.isnull(PROBLEM), payload_as(raw_struct(fields)))})

@@ -79,7 +79,7 @@ def with_place(
 def with_neighbour(
     rows: DataFrame, key: Sequence[str], time: str, value: Column, name: str, following: bool = False
 ) -> DataFrame:
-    """Add the `value` of each row's previous, or `following`, row of the same key, by a `time` that is unique in it.
+    """Add the `value` of each row's previous, or `following`, row of its key, by a `time` unique within the key.
 
     A neighbour needs no running state, so this gets by without sampling. Most rows find theirs within a
     ten-minute slot, and only the first and last row of each slot then meet those of the other slots.

@@ -111,7 +111,8 @@ def restart_delivery_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     with suppress(Stopped):
         staging.stage_feed(StopsBeforeCursor(spark, warehouse.location), sources, feeds.DELIVERY_FEED)
     staging.stage_feed(warehouse, sources, feeds.DELIVERY_FEED)
-    return warehouse.read(layout.STG_DELIVERIES).selectExpr("id", "object_id", "_feed_offset AS feed_offset", "object_ts")
+    staged = warehouse.read(layout.STG_DELIVERIES)
+    return staged.selectExpr("id", "object_id", "_feed_offset AS feed_offset", "object_ts")
 
 
 def restart_sales_load(spark: SparkSession, source_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:

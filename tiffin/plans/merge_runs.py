@@ -63,10 +63,10 @@ def closing_log(spark: SparkSession, source_dir: str, cutover: datetime = DEFAUL
     """An append-only log of order closings, fed twice with everything known; a closing is logged once."""
     sources = Sources.parquet(spark, source_dir)
     schema = "id bigint, order_key string, status string, ts timestamp_ntz, batch_no int"
-    table = Table(spark, new_folder(spark, "closings"), schema)
+    table, key = Table(spark, new_folder(spark, "closings"), schema), ["order_key", "status", "ts"]
     for batch_no, visible in enumerate((sources.as_of(cutover), sources), start=1):
         closings = records.closing_entries(records.latest_versions(visible.read(feeds.ORDER_DOCS))).dropna()
-        append_unseen(table, closings.drop("status_pos").withColumn("batch_no", F.lit(batch_no)), ["order_key", "status", "ts"])
+        append_unseen(table, closings.select(*key, F.lit(batch_no).alias("batch_no")), key)
     return table.read()
 
 

@@ -84,7 +84,8 @@ def conform_schema(
     checked = cut_lineage(quality.conform(fields, columns).select("feed_offset", *names, VIOLATIONS))
 
     quarantine = Quarantine(spark, f"{folder}/rejected")
-    conforming = write_table(quality.enforce(checked, on_violation, quarantine, ["feed_offset"]), f"{folder}/conforming")
+    valid = quality.enforce(checked, on_violation, quarantine, ["feed_offset"])
+    conforming = write_table(valid, f"{folder}/conforming")
     faulty = F.array_sort(F.transform("reasons", lambda reason: F.substring_index(reason, ":", -1)))
     rejected = quarantine.records(conforming.schema).withColumn("bad_fields", F.array_join(faulty, ","))
     return conforming.withColumn("bad_fields", F.lit("")).unionByName(rejected.drop("reasons"))
@@ -100,7 +101,7 @@ def check_ranges(
     """How many incoming values pass or fail each range rule. `rules` replaces those of some tables."""
     folder, read = _folder(spark, location), Sources.parquet(spark, source_dir).read
     deliveries = records.latest_deliveries(read(feeds.DELIVERY_FEED), "rate", "tip_sum")
-    amounts = ("count", "price", "total_sum", "bonus_payment", "bonus_grant")
+    items = records.priced_items(read(feeds.BONUS_OUTBOX)).dropna(subset="item_pos")
     incoming = {
         layout.STG_RANKS: (read(feeds.BONUS_RANKS), ["id"]),
         layout.PRODUCTS: (
@@ -116,7 +117,7 @@ def check_ranges(
             ["delivery_id"],
         ),
         layout.SALES: (
-            records.priced_items(read(feeds.BONUS_OUTBOX)).dropna(subset="item_pos").select("event_id", "item_pos", *amounts),
+            items.select("event_id", "item_pos", "count", "price", *records.SALE_AMOUNTS),
             ["event_id", "item_pos"],
         ),
     }

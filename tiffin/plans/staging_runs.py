@@ -106,10 +106,11 @@ def landed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The staged rows of all three document collections."""
     warehouse = Warehouse(spark)
     reports = staging.stage(warehouse, Sources.parquet(spark, source_dir), feeds.ORDER_SYSTEM)
-    return stack(
-        warehouse.read(report.table).select(F.lit(feed.name).alias("source_table"), "object_id", "object_value", "update_ts")
+    staged = stack(
+        warehouse.read(report.table).withColumn("source_table", F.lit(feed.name))
         for feed, report in zip(feeds.ORDER_SYSTEM, reports)
     )
+    return staged.select("source_table", "object_id", "object_value", "update_ts")
 
 
 def staged_order_delta(spark: SparkSession, source_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:

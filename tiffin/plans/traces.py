@@ -42,7 +42,8 @@ def events_after_cursor(spark: SparkSession, source_dir: str, cursor: int = feed
 def menus_after_cursor(spark: SparkSession, source_dir: str, cursor: datetime = feeds.START_OF_HISTORY) -> DataFrame:
     """The restaurant documents that an extract at `cursor` reads, each whole as JSON."""
     documents = Sources.parquet(spark, source_dir).read(feeds.RESTAURANT_DOCS, cursor)
-    return with_document(documents, feeds.RESTAURANT_DOCS).selectExpr("read_seq", "_id AS object_id", "update_ts", DOCUMENT)
+    whole = with_document(documents, feeds.RESTAURANT_DOCS)
+    return whole.selectExpr("read_seq", "_id AS object_id", "update_ts", DOCUMENT)
 
 
 def order_versions_in_load_order(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,7 +124,7 @@ def settled_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def settled_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each closed order adds to its restaurant's day."""
-    amounts = (total(name).alias(name) for name in ("total_sum", "bonus_payment", "bonus_grant"))
+    amounts = (total(name).alias(name) for name in records.SALE_AMOUNTS)
     orders = SourceStar.parquet(spark, source_dir).settled_orders
     return orders.select("restaurant_key", marts.settlement_date(), "order_key", *amounts)
 
@@ -163,7 +164,8 @@ def courier_month_top_ups(spark: SparkSession, source_dir: str) -> DataFrame:
     rating, sales = F.col("rating"), F.col("sales")
     pay = banded_pay(rating, sales, STANDARD_TARIFF.bands)
     top_up = pay - F.zeroifnull(band_share(rating, STANDARD_TARIFF.bands) * sales)
-    return _courier_months(spark, source_dir).select(*_COURIER_MONTH, money(pay).alias("pay"), money(top_up).alias("top_up"))
+    months = _courier_months(spark, source_dir)
+    return months.select(*_COURIER_MONTH, money(pay).alias("pay"), money(top_up).alias("top_up"))
 
 
 def courier_month_pay(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Nested documents as JSON: serialising them, and reading exports with one document per line."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
@@ -18,9 +20,13 @@ _STAGED_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd H
 
 
 def with_document(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Add `document` unless the reader kept one: keys sorted at every depth, nulls kept, times cut to seconds."""
+    """Give each row its `document` with keys sorted at every depth and nulls kept.
+
+    It is the text that the reader kept, if it did, or else made from the columns, with times cut to seconds.
+    """
     if DOCUMENT in rows.columns:
-        return rows
+        drafts = payloads.draft_canonical(payloads.parse_payloads(rows, DOCUMENT), DOCUMENT, DOCUMENT)
+        return payloads.finish_canonical(cut_lineage(drafts), DOCUMENT).select(rows.columns)
     in_order = rows.to(_sorted_fields(rows.schema))
     fields = [name for name in in_order.columns if name != feed.position]
     return in_order.withColumn(DOCUMENT, F.to_json(F.struct(*fields), _STAGED_JSON))
@@ -32,24 +38,24 @@ def document_reader(
     path: str,
     on_violation: OnViolation = "fail",
     quarantine: Quarantine | None = None,
+    fields: Sequence[str] | None = None,
 ) -> Reader:
-    """Read a folder of JSON lines into the feed's declared columns, plus each whole `document`.
+    """Read a folder of JSON lines into the feed's declared columns, plus each whole `document` as written.
 
-    A line that is not exactly one JSON object fails the read or goes to the quarantine.
+    A line that is not exactly one JSON object fails the read or goes to the quarantine. To save parsing,
+    `fields` can name the columns that are wanted besides key, cursor and position.
     """
+    schema = feed.schema() if fields is None else feed.schema(feed.position, "_id", feed.cursor, *fields)
 
     def read(after: CursorValue) -> DataFrame:
         lines = configure(spark).read.text(path).toDF("line").where(F.trim("line") != "")
         parsed = check_json(payloads.parse_payloads(lines, "line"))
-        edited = payloads.payload_as(f"struct<{feed.schema(feed.cursor)}>")[feed.cursor]
-        drafts = payloads.draft_canonical(parsed.where(~is_valid() | (edited > literal(after))), "line", DOCUMENT)
-        checked = cut_lineage(drafts.withColumn("line", F.when(~is_valid(), F.col("line"))))
-        unparsable = checked.where(~is_valid()).select("line", VIOLATIONS).distinct()
-        enforce(unparsable, on_violation, quarantine, ["line"])
-
-        documents = payloads.finish_canonical(checked.where(is_valid()), DOCUMENT)
-        typed = payloads.compute_once(documents, {"fields": F.from_json(DOCUMENT, feed.schema())})
-        return typed.select("fields.*", DOCUMENT)
+        edited = payloads.payload_field(feed.cursor, feed.columns[feed.cursor])
+        checked = cut_lineage(parsed.where(~is_valid() | (edited > literal(after))).select("line", VIOLATIONS))
+        enforce(checked.where(~is_valid()).distinct(), on_violation, quarantine, ["line"])
+
+        typed = payloads.compute_once(checked.where(is_valid()), {"fields": F.from_json("line", schema)})
+        return typed.select("fields.*", F.col("line").alias(DOCUMENT))
 
     return read
 

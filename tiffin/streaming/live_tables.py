@@ -176,17 +176,18 @@ class ProductHistory(LiveTable):
 
     def apply(self, batch: DataFrame) -> None:
         keep_newest(self._menus, batch, ["read_seq"])
-        listed = narrow_to(self._menus.revisions(), batch, self._menus.key)
-        touched = cut_lineage(listed.select(F.explode("menu._id").alias("product_id")).distinct())
-
         # Only menus of one and the same moment compete for a row, so the rows of all other moments stand.
-        moments = batch.selectExpr("update_ts AS active_from").distinct()
-        standing = lookup(self.result.find(touched, ["product_id"]), moments, ["active_from"], "left_anti")
+        listed = narrow_to(self._menus.revisions(), batch, ["update_ts"])
+        stored = self.result.find(listed.select(F.explode("menu._id").alias("product_id")), ["product_id"])
+        moments = batch.selectExpr("update_ts AS active_from", "true AS withdrawn").distinct()
         entries = valid_rows(records.product_records(self._menus.find(batch, ["update_ts"])))
-        entries = narrow_to(entries.withColumnRenamed("product_key", "product_id"), touched, ["product_id"])
-        decided = latest_per_key(entries, self.result.key, records.PRODUCT_PRECEDENCE)
-        versions = stack([standing.drop("active_to"), decided])
-        replace_groups(self.result, close_versions(versions, ["product_id"]), touched)
+        candidates = stack(
+            [lookup(stored, moments, ["active_from"], "left"), entries.withColumnRenamed("product_key", "product_id")]
+        ).withColumns({"stands": F.isnull("withdrawn"), "stored_end": F.col("active_to")})
+
+        decided = latest_per_key(candidates, self.result.key, ["stands", *records.PRODUCT_PRECEDENCE])
+        closed = close_versions(decided.drop("active_to"), ["product_id", "stands"])
+        self.result.upsert(closed.where("NOT (stands AND active_to <=> stored_end)"), delete_if="withdrawn")
 
 
 class ProvisionalSettlements(LiveTable):
@@ -230,7 +231,7 @@ class ProvisionalSettlements(LiveTable):
         day = self.result.key
         versions = narrow_to(self._orders.revisions().dropna(subset=day), batch, ["order_key"])
         touched = cut_lineage(versions.select(*day).distinct())
-        orders = cut_lineage(narrow_to(self._orders.read(), touched, day).select("order_key", *day))
+        orders = cut_lineage(self._orders.find(touched, day).select("order_key", *day))
         paid = self._payments.find(orders, ["order_key"]).groupBy("order_key").agg(*records.amount_sums())
         days = orders.join(paid, "order_key").groupBy(*day).agg(*marts.settlement_measures(self._tariff))
         replace_groups(self.result, days, touched)
@@ -277,6 +278,6 @@ class CourierPay(LiveTable):
         month = self.result.key
         versions = narrow_to(self._deliveries.revisions().where("counts"), batch, ["delivery_key"])
         touched = cut_lineage(versions.select(*month).distinct())
-        deliveries = narrow_to(self._deliveries.read().where("counts"), touched, month)
+        deliveries = self._deliveries.find(touched, month).where("counts")
         months = marts.courier_months(deliveries, courier="courier_key", order="order_key")
         replace_groups(self.result, months.select(*month, *marts.courier_pay(self._tariff)), touched)

@@ -9,8 +9,7 @@ Two jobs must not write the same key of a table at the same time.
 
 import uuid
 from collections.abc import Sequence
-from functools import cached_property, reduce
-from operator import and_
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,23 +61,24 @@ class Table:
     def read(self, after_write: int = 0) -> DataFrame:
         """The current rows, or only those stored by later writes than `after_write`."""
         folders = [folder for folder in self._live_folders() if folder.number > after_write]
-        rows = self._current_rows(folders)
+        rows = self._still_current(self._scan(folders), folders)
         if after_write:
             rows = rows.where(F.col(WRITE_NO) > after_write)
         return rows.select(self.schema.names)
 
     def find(self, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The current rows that agree with a row of `batch` in the columns `on`, which must be part of any key.
+        """The current rows that agree with a row of `batch` in the columns `on`.
 
-        Only the rows found are merged, so a small batch is looked up without shuffling the table.
+        The table is narrowed before its writes are merged, so a small batch finds its rows without shuffling it.
         """
-        if self.key and not set(on) <= set(self.key):
-            raise ValueError(f"{self.path} can only be searched by columns of its key.")
         folders = self._live_folders()
-        found = narrow_to(self._scan(folders), batch, on)
-        if self.key and len(folders) > 1:
-            found = latest_per_key(found, self.key, [WRITE_NO])
-        return found.where(F.isnull(_DELETED)).select(self.schema.names)
+        if not folders:
+            return self.read()
+        found = narrow_to(self._scan(folders), batch, on, unique=set(on) == set(self.key))
+        if len(folders) > 1 and set(on) <= set(self.key):
+            # Whatever overwrote a row found by its key has been found too.
+            return latest_per_key(found, self.key, [WRITE_NO]).where(F.isnull(_DELETED)).select(self.schema.names)
+        return self._still_current(found, folders).select(self.schema.names)
 
     def revisions(self) -> DataFrame:
         """Every row written since the last compaction, overwritten ones too, with its write number."""
@@ -90,12 +90,15 @@ class Table:
             self.clear()
 
     def clear(self) -> None:
+        """Make the table empty."""
         self._write(self._scan([]), _EMPTY)
 
     def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole contents. Until the write has succeeded, readers get the old ones."""
         self._write(self._declared(rows), _FULL)
 
     def append(self, rows: DataFrame) -> None:
+        """Add `rows` to a table without a key."""
         if self.key:
             raise ValueError(f"{self.path} has a key; use upsert.")
         self._write(self._declared(rows), _CHANGES)
@@ -121,7 +124,7 @@ class Table:
         base, *changes = (stored_bytes(self.spark, folder.path) for folder in folders)
         if sum(changes) < min_share * base:
             return False
-        self._write(self._current_rows(folders), _FULL)
+        self._write(self._still_current(self._scan(folders), folders), _FULL)
         return True
 
     def superseded_folders(self) -> list[str]:
@@ -148,15 +151,13 @@ class Table:
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         return self.spark.read.schema(schema).parquet(*(folder.path for folder in folders))
 
-    def _current_rows(self, folders: Sequence[_Folder]) -> DataFrame:
-        if not self.key:
-            return self._scan(folders)
-        rows = self._scan(folders[:1])
-        if len(folders) > 1:
-            changes = self._scan(folders[1:])
-            same_key = reduce(and_, (rows[name].eqNullSafe(changes[name]) for name in self.key))
-            newest = latest_per_key(changes, self.key, [WRITE_NO]) if len(folders) > 2 else changes
-            rows = rows.join(changes, same_key, "left_anti").unionByName(newest)
+    def _still_current(self, rows: DataFrame, folders: Sequence[_Folder]) -> DataFrame:
+        """Those of the folders' `rows` that no later write replaced. Of the later writes only keys are read."""
+        if self.key and len(folders) > 1:
+            later = self._scan(folders[1:]).select(*self.key, WRITE_NO).alias("later")
+            same_key = " AND ".join(f"later.`{name}` <=> stored.`{name}`" for name in self.key)
+            replaced = F.expr(f"{same_key} AND later.{WRITE_NO} > stored.{WRITE_NO}")
+            rows = rows.alias("stored").join(later, replaced, "left_anti")
         return rows.where(F.isnull(_DELETED))
 
     def _declared(self, rows: DataFrame, *extra: str) -> DataFrame:
