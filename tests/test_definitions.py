@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 import tiffin
+from tests.collisions import with_colliding_rows
 from tests.comparison import assert_matches_sql
 from tests.extracts import Extract, with_odd_rows
 from tiffin.catalog import all_jobs
@@ -18,7 +19,8 @@ JOBS = [job for job in all_jobs().values() if has_definition(job)]
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_dir, tmp_path_factory) -> Iterator[dict[Callable, Future]]:
     """The selected comparisons, started a few at a time because each small job leaves most cores idle."""
-    source_dir = with_odd_rows(Extract(f"{data_dir}/sf0.001")).write(tmp_path_factory.mktemp("extract"))
+    extract = with_colliding_rows(with_odd_rows(Extract(f"{data_dir}/sf0.001")))
+    source_dir = extract.write(tmp_path_factory.mktemp("extract"))
     cases = (item for item in request.session.items if item.function is test_job_matches_its_definition)
     selected = [case.callspec.params["job"] for case in cases]
 

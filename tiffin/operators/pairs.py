@@ -28,18 +28,20 @@ def frequent_pairs(members: DataFrame, support: int, block_items: int = 128) ->
     largest = top_per_group(in_large, ["item"], [F.desc("size"), "basket"], support - 1, "place")
     withheld = largest.groupBy("item").agg(F.collect_list("basket").alias("withheld"))
     proposing = members.join(largest, ["basket", "item"], "left_anti")
-    proposed = _pairs(proposing, block_items).groupBy("item_a", "item_b").agg(F.count("*").alias("together"))
+    pair = ["item_a", "item_b"]
+    proposed = _pairs(proposing, block_items).groupBy(*pair).agg(F.count("*").alias("together"))
 
     to_consult = proposed
     for side in ("a", "b"):
         to_consult = lookup(to_consult, withheld.toDF(f"item_{side}", f"withheld_{side}"), [f"item_{side}"], "left")
     baskets = F.array_union(*(F.coalesce(f"withheld_{side}", F.array()) for side in ("a", "b")))
-    found = to_consult.select("item_a", "item_b", F.explode(baskets).alias("basket"))
-    for side in ("item_a", "item_b"):
+    within_reach = to_consult.where(F.col("together") + F.size(baskets) >= support)
+    found = within_reach.select(*pair, F.explode(baskets).alias("basket"))
+    for side in pair:
         found = lookup(found, in_large.select("basket", F.col("item").alias(side)), ["basket", side], "left_semi")
 
-    counts = stack([proposed, found.select("item_a", "item_b", F.lit(1).alias("together"))])
-    totals = counts.groupBy("item_a", "item_b").agg(F.sum("together").alias("together"))
+    counts = proposed.join(found.groupBy(*pair).count(), pair, "left")
+    totals = counts.select(*pair, (F.col("together") + F.zeroifnull("count")).alias("together"))
     return totals.where(F.col("together") >= support)
 
 

@@ -12,7 +12,7 @@ from tiffin.operators.merge import last_id
 from tiffin.plans import DEFAULT_CUTOVER
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Sources
-from tiffin.warehouse import detail, jobs, layout, staging
+from tiffin.warehouse import detail, jobs, layout, mappings, staging
 from tiffin.warehouse.layout import TableSpec
 from tiffin.warehouse.star import StoredStar
 from tiffin.warehouse.store import Cursor, Warehouse
@@ -84,7 +84,7 @@ def dm_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fct_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact, with the business keys behind its surrogate references."""
-    return detail.stored_sales(_load(spark, source_dir, layout.SALES))
+    return mappings.stored_sales(_load(spark, source_dir, layout.SALES))
 
 
 def load_detail_layer(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
@@ -128,7 +128,7 @@ def restart_sales_load(spark: SparkSession, source_dir: str, cutover: datetime =
     detail.load_table(restarted, layout.SALES)
 
     batch_no = F.when(in_first_batch, 1).otherwise(2).alias("batch_no")
-    sales = detail.stored_sales(restarted)
+    sales = mappings.stored_sales(restarted)
     return sales.select("id", "event_id", "item_pos", "order_key", "product_key", "total_sum", batch_no)
 
 
@@ -141,7 +141,7 @@ def late_dimension_retry(spark: SparkSession, source_dir: str, cutover: datetime
     jobs.load_tables(warehouse, sources, layout.COURIERS)
     detail.load_table(warehouse, layout.DELIVERIES)
 
-    loaded = detail.with_business_keys(warehouse, warehouse.read(layout.DELIVERIES), [detail.COURIER])
+    loaded = mappings.with_business_keys(warehouse, warehouse.read(layout.DELIVERIES), [mappings.COURIER])
     waiting = detail.waiting_table(warehouse, layout.DELIVERIES).read()
     return stack(
         [
@@ -161,4 +161,4 @@ def _load(spark: SparkSession, source_dir: str, spec: TableSpec, cutover: dateti
 
 def _loaded(spark: SparkSession, source_dir: str, spec: TableSpec, cutover: datetime | None = None) -> DataFrame:
     warehouse = _load(spark, source_dir, spec, cutover)
-    return detail.with_business_keys(warehouse, warehouse.read(spec), detail.LOADS[spec].references)
+    return mappings.with_business_keys(warehouse, warehouse.read(spec), mappings.LOADS[spec].references)

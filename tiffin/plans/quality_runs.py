@@ -20,7 +20,7 @@ from tiffin.session import run_together
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Sources
 from tiffin.tables import write_table
-from tiffin.warehouse import detail, layout, records
+from tiffin.warehouse import layout, mappings, records
 from tiffin.warehouse.layout import TableSpec
 from tiffin.warehouse.star import SourceStar
 from tiffin.workspace import cut_lineage, new_folder
@@ -173,17 +173,17 @@ def check_foreign_keys(
     folder, star = _folder(spark, location), SourceStar.parquet(spark, source_dir)
     star.pin("timestamps", "orders")
     parents = {
-        detail.USER: star.users,
-        detail.RESTAURANT: star.restaurants,
-        detail.TIMESTAMP: star.timestamps,
-        detail.COURIER: star.couriers,
-        detail.PRODUCT: star.products,
-        detail.ORDER: star.orders,
+        mappings.USER: star.users,
+        mappings.RESTAURANT: star.restaurants,
+        mappings.TIMESTAMP: star.timestamps,
+        mappings.COURIER: star.couriers,
+        mappings.PRODUCT: star.products,
+        mappings.ORDER: star.orders,
     }
     children = {"order": layout.ORDERS, "product": layout.PRODUCTS, "delivery": layout.DELIVERIES, "sale": layout.SALES}
 
     def judge(child: str, spec: TableSpec) -> DataFrame:
-        load, rows = detail.LOADS[spec], star.accepted(spec)
+        load, rows = mappings.LOADS[spec], star.accepted(spec)
         relationships = {f"{child}_{reference.name}": reference for reference in load.references}
         for name, reference in relationships.items():
             rows = quality.check_reference(rows, reference.key, parents[reference], reference.key, name)

@@ -13,7 +13,7 @@ from tiffin.operators.quality import ConstraintViolation
 from tiffin.plans import DEFAULT_CUTOVER
 from tiffin.session import run_together
 from tiffin.sources.feeds import Sources
-from tiffin.warehouse import detail, jobs, layout, marts
+from tiffin.warehouse import jobs, layout, mappings, marts
 from tiffin.warehouse.export import export_sales
 from tiffin.warehouse.layout import COURIER_REPORT, SETTLEMENT_REPORT, TableSpec
 from tiffin.warehouse.marts import STANDARD_TARIFF, Tariff
@@ -41,7 +41,7 @@ def courier_payments_report(spark: SparkSession, source_dir: str, tariff: Tariff
     jobs.load_tables(warehouse, Sources.parquet(spark, source_dir), *layout.DETAIL_TABLES)
     marts.refresh_reports(warehouse, tariff=tariff, specs=[COURIER_REPORT])
     report = _published_and_held_back(warehouse, COURIER_REPORT)
-    keyed = detail.with_business_keys(warehouse, report, [detail.COURIER])
+    keyed = mappings.with_business_keys(warehouse, report, [mappings.COURIER])
     return keyed.select("courier_key", *report.drop("courier_id").columns)
 
 

@@ -1,6 +1,6 @@
 """Runs that set the warehouse up and fill its staging layer."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from tiffin.operators.payloads import parse_payloads, read_fields
 from tiffin.plans import DEFAULT_CUTOVER
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Feed, Sources
+from tiffin.sources.relational import database_sources
 from tiffin.warehouse import detail, jobs, layout, staging
 from tiffin.warehouse.staging import REJECTED, SKIPPED
 from tiffin.warehouse.store import Cursor, LoadReport, Warehouse
@@ -147,14 +148,22 @@ def upsert_audit_stamp(
 
 
 def stage_bonus_system(
-    spark: SparkSession, source_dir: str, location: str | None = None, cutover: datetime = DEFAULT_CUTOVER
+    spark: SparkSession,
+    source_dir: str,
+    location: str | None = None,
+    cutover: datetime = DEFAULT_CUTOVER,
+    database: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The run log of the three bonus extracts: a backfill, a catch-up and a run that finds nothing new."""
+    """The run log of the three bonus extracts: a backfill, a catch-up and a run that finds nothing new.
+
+    Given the JDBC options of a `database`, its tables of the same names are read instead of the extracts.
+    """
+    sources = database_sources(spark, database) if database else Sources.parquet(spark, source_dir)
 
     def figures(report: LoadReport) -> dict:
         return {"rejected_rows": report.counts[REJECTED]}
 
-    log = _run_log(spark, source_dir, location, cutover, feeds.BONUS_SYSTEM, figures)
+    log = _run_log(sources, location, cutover, feeds.BONUS_SYSTEM, figures)
     return log.withColumnRenamed("cursor", "last_loaded_id")
 
 
@@ -167,7 +176,7 @@ def stage_order_system(
         counts = report.counts
         return {"inserted_rows": counts[INSERTED], "updated_rows": counts[UPDATED] + counts[UNCHANGED]}
 
-    log = _run_log(spark, source_dir, location, cutover, feeds.ORDER_SYSTEM, figures)
+    log = _run_log(Sources.parquet(spark, source_dir), location, cutover, feeds.ORDER_SYSTEM, figures)
     return log.withColumnsRenamed({"read_rows": "read_versions", "cursor": "last_loaded_ts"})
 
 
@@ -179,7 +188,7 @@ def stage_delivery_system(
     def figures(report: LoadReport) -> dict:
         return {"dropped_rows": report.counts[REJECTED] + report.counts[SKIPPED]}
 
-    log = _run_log(spark, source_dir, location, cutover, feeds.DELIVERY_SYSTEM, figures)
+    log = _run_log(Sources.parquet(spark, source_dir), location, cutover, feeds.DELIVERY_SYSTEM, figures)
     return log.withColumnRenamed("cursor", "last_loaded_offset")
 
 
@@ -196,15 +205,15 @@ def _read_back(staged: DataFrame, fields: str, *expressions: str) -> DataFrame:
 
 
 def _run_log(
-    spark: SparkSession,
-    source_dir: str,
+    sources: Sources,
     location: str | None,
     cutover: datetime,
     system: Sequence[Feed],
     figures: Callable[[LoadReport], dict],
 ) -> DataFrame:
     """One row per run and feed: the distinct rows it read, its `figures`, the rows stored, and its cursor."""
-    location, sources = Warehouse(spark, location).location, Sources.parquet(spark, source_dir)
+    spark = sources.spark
+    location = Warehouse(spark, location).location
     entries, read, stored = [], [], []
     for run_no, visible in enumerate((sources.as_of(cutover), sources, sources), start=1):
         warehouse = Warehouse(spark, location)

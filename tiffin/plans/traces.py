@@ -14,7 +14,7 @@ from tiffin.operators.running import with_place
 from tiffin.sources import feeds
 from tiffin.sources.documents import DOCUMENT, with_document
 from tiffin.sources.feeds import Feed, Sources
-from tiffin.warehouse import detail, marts, records, staging
+from tiffin.warehouse import mappings, marts, records, staging
 from tiffin.warehouse.export import wide_sales
 from tiffin.warehouse.marts import STANDARD_TARIFF
 from tiffin.warehouse.star import SourceStar
@@ -179,7 +179,7 @@ def _read(spark: SparkSession, source_dir: str, feed: Feed) -> DataFrame:
 
 def _through_json(spark: SparkSession, source_dir: str, feed: Feed, *fields: str) -> DataFrame:
     staged = staging.document_envelopes(records.latest_versions(_read(spark, source_dir, feed)), feed)
-    return detail.staged_documents(staged, feed, *fields)
+    return mappings.staged_documents(staged, feed, *fields)
 
 
 def _courier_months(spark: SparkSession, source_dir: str) -> DataFrame:

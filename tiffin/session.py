@@ -1,5 +1,7 @@
 """Spark session settings, and running independent Spark jobs side by side."""
 
+import logging
+import time
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -36,6 +38,8 @@ STARTUP_SETTINGS = {
 
 _MAX_CONCURRENT_STEPS = 32
 
+log = logging.getLogger(__name__)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Leave `master` out under spark-submit, which names the cluster itself."""
@@ -52,6 +56,22 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def labelled(spark: SparkSession, step: str) -> Iterator[None]:
+    """Name the Spark jobs of a step, so that concurrent steps can be told apart, and log how long it took."""
+    context, started = spark.sparkContext, time.monotonic()
+    outer = context.getLocalProperty("spark.job.description")
+    context.setJobDescription(step)
+    try:
+        yield
+    except Exception as failure:
+        failure.add_note(f"Failed step: {step}")
+        raise
+    finally:
+        context.setJobDescription(outer)
+    log.info("%s took %.1f s", step, time.monotonic() - started)
+
+
 @contextmanager
 def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Yields `submit(step, *arguments)`, which starts a step in the caller's job group. Waits for all at the end."""

@@ -5,7 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.sources.feeds import Feed, Reader
+from tiffin.sources.feeds import BONUS_SYSTEM, Feed, Reader, Sources
+
+
+def database_sources(spark: SparkSession, options: Mapping[str, str]) -> Sources:
+    """The bonus system, read from a database whose tables are named after the feeds."""
+    readers = {feed: relational_reader(spark, feed, {**options, "dbtable": feed.name}) for feed in BONUS_SYSTEM}
+    return Sources(spark, readers)
 
 
 def relational_reader(spark: SparkSession, feed: Feed, options: Mapping[str, str], connections: int = 8) -> Reader:

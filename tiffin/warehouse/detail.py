@@ -6,26 +6,23 @@ deleted and never change their id. All writes are safe to repeat, and the cursor
 """
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from concurrent.futures import Future
-from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.times import calendar_parts, literal
-from tiffin.operators import history
+from tiffin.functions.times import literal
 from tiffin.operators.joins import lookup, stack
 from tiffin.operators.merge import INSERTED, OUTCOME, UPDATED, match, settle
-from tiffin.operators.payloads import compute_once
-from tiffin.operators.quality import VIOLATIONS, Field, OnViolation, is_valid, require_valid
-from tiffin.session import run_together, side_by_side
-from tiffin.sources import feeds
+from tiffin.operators.quality import VIOLATIONS, OnViolation, is_valid, require_valid
+from tiffin.session import labelled, run_together, side_by_side
 from tiffin.sources.feeds import Feed
 from tiffin.tables import WRITE_NO, Table
-from tiffin.warehouse import layout, records, staging
+from tiffin.warehouse import layout
 from tiffin.warehouse.layout import TableSpec
+from tiffin.warehouse.mappings import LOADS, DetailLoad
 from tiffin.warehouse.staging import REJECTED
 from tiffin.warehouse.store import Cursor, LoadReport, Warehouse
 from tiffin.workspace import Scratch
@@ -36,182 +33,6 @@ WAITING = "waiting"
 _TRIED_AFTER = "tried_after_write"
 
 
-@dataclass(frozen=True)
-class Reference:
-    """The record's column `key` is looked up as `parent_key` in the parent, and its id stored as `<name>_id`."""
-
-    name: str
-    key: str
-    parent: TableSpec
-    parent_key: str
-
-    def ids(self, warehouse: Warehouse, batch: DataFrame | None = None) -> DataFrame:
-        """The id of each key, or only of those in `batch`. In a versioned dimension that is the open row's."""
-        table = warehouse.table(self.parent)
-        if batch is None:
-            rows = table.read()
-        else:
-            rows = table.find(batch.select(self.key).toDF(self.parent_key), [self.parent_key])
-        if "active_to" in rows.columns:
-            rows = rows.where(history.is_open())
-        return rows.select(F.col(self.parent_key).alias(self.key), F.col("id").alias(f"{self.name}_id"))
-
-
-USER = Reference("user", "user_key", layout.USERS, "user_id")
-RESTAURANT = Reference("restaurant", "restaurant_key", layout.RESTAURANTS, "restaurant_id")
-TIMESTAMP = Reference("timestamp", "order_ts", layout.TIMESTAMPS, "ts")
-COURIER = Reference("courier", "courier_key", layout.COURIERS, "origin_id")
-PRODUCT = Reference("product", "product_key", layout.PRODUCTS, "product_id")
-ORDER = Reference("order", "order_key", layout.ORDERS, "order_key")
-
-
-@dataclass(frozen=True)
-class DetailLoad:
-    """How one detail table is filled.
-
-    `extract` turns staged rows into checked records with the columns of `record`. `identity` tells the
-    records apart; its first column holds the key of the staged row. `stored_as` renames record columns to
-    the table's. A versioned dimension turns its records into rows with `match_versions`.
-    """
-
-    spec: TableSpec
-    feed: Feed
-    extract: Callable[[DataFrame], DataFrame]
-    record: tuple[Field, ...]
-    identity: tuple[str, ...]
-    references: tuple[Reference, ...] = ()
-    stored_as: Mapping[str, str] = field(default_factory=dict)
-    match_versions: Callable[[Warehouse, DataFrame], DataFrame] | None = None
-
-    @property
-    def staged(self) -> TableSpec:
-        return staging.LOADS[self.feed].spec
-
-    @property
-    def start(self) -> Cursor:
-        """Payloads are followed by load time, and events by id, so that late ones are not missed."""
-        if self.feed in feeds.DELIVERY_SYSTEM:
-            return Cursor("updated_at", feeds.START_OF_HISTORY)
-        return Cursor(self.feed.cursor, self.feed.start)
-
-
-def staged_documents(staged: DataFrame, feed: Feed, *fields: str) -> DataFrame:
-    """Staged JSON in the shape of the source documents, with only the named fields parsed."""
-    parsed = compute_once(staged, {"document": F.from_json("object_value", feed.schema(*fields))})
-    return parsed.select(F.col("object_id").alias("_id"), "update_ts", "document.*")
-
-
-def _users(staged: DataFrame) -> DataFrame:
-    return records.user_records(staged_documents(staged, feeds.USER_DOCS, "name", "login"))
-
-
-def _restaurants(staged: DataFrame) -> DataFrame:
-    return records.restaurant_records(staged_documents(staged, feeds.RESTAURANT_DOCS, "name"))
-
-
-def _timestamps(staged: DataFrame) -> DataFrame:
-    moments = records.moment_records(staged_documents(staged, feeds.ORDER_DOCS, "statuses"))
-    return moments.withColumns(calendar_parts("ts"))
-
-
-def _couriers(staged: DataFrame) -> DataFrame:
-    return records.courier_records(records.courier_items(staged.selectExpr("object_value AS payload")))
-
-
-def _products(staged: DataFrame) -> DataFrame:
-    return records.product_records(staged_documents(staged, feeds.RESTAURANT_DOCS, "menu"))
-
-
-def _orders(staged: DataFrame) -> DataFrame:
-    fields = ("final_status", "date", "user", "restaurant")
-    return records.order_records(staged_documents(staged, feeds.ORDER_DOCS, *fields))
-
-
-def _deliveries(staged: DataFrame) -> DataFrame:
-    items = staged.selectExpr("object_id AS delivery_id", "object_ts AS order_ts", "object_value AS payload")
-    return records.delivery_records(records.delivery_fields(items, *records.DELIVERY_DETAILS))
-
-
-def _match_restaurants(warehouse: Warehouse, versions: DataFrame) -> DataFrame:
-    table = warehouse.table(layout.RESTAURANTS)
-    return history.match_changed_versions(table, versions, ["restaurant_id"], tracked=["restaurant_name"])
-
-
-def _match_products(warehouse: Warehouse, versions: DataFrame) -> DataFrame:
-    table = warehouse.table(layout.PRODUCTS)
-    stored = with_business_keys(warehouse, table.find(versions, ["product_id"]), [RESTAURANT])
-    return history.match_every_version(table, versions, ["product_id"], records.PRODUCT_PRECEDENCE, stored)
-
-
-LOADS = {
-    load.spec: load
-    for load in (
-        DetailLoad(
-            layout.USERS,
-            feeds.USER_DOCS,
-            _users,
-            records.USER,
-            identity=("user_key",),
-            stored_as={"user_key": "user_id"},
-        ),
-        DetailLoad(
-            layout.RESTAURANTS,
-            feeds.RESTAURANT_DOCS,
-            _restaurants,
-            records.RESTAURANT,
-            identity=("restaurant_key", "active_from"),
-            stored_as={"restaurant_key": "restaurant_id"},
-            match_versions=_match_restaurants,
-        ),
-        DetailLoad(layout.TIMESTAMPS, feeds.ORDER_DOCS, _timestamps, records.MOMENT, identity=("order_key", "ts")),
-        DetailLoad(
-            layout.COURIERS,
-            feeds.COURIER_FEED,
-            _couriers,
-            records.COURIER,
-            identity=("courier_key",),
-            stored_as={"courier_key": "origin_id", "courier_name": "name"},
-        ),
-        DetailLoad(
-            layout.PRODUCTS,
-            feeds.RESTAURANT_DOCS,
-            _products,
-            records.PRODUCT,
-            identity=("restaurant_key", "active_from", "menu_pos"),
-            references=(RESTAURANT,),
-            stored_as={"product_key": "product_id"},
-            match_versions=_match_products,
-        ),
-        DetailLoad(
-            layout.ORDERS,
-            feeds.ORDER_DOCS,
-            _orders,
-            records.ORDER,
-            identity=("order_key",),
-            references=(USER, RESTAURANT, TIMESTAMP),
-        ),
-        DetailLoad(
-            layout.DELIVERIES,
-            feeds.DELIVERY_FEED,
-            _deliveries,
-            records.DELIVERY,
-            identity=("delivery_key",),
-            references=(COURIER, ORDER, TIMESTAMP),
-            stored_as={"delivery_key": "origin_id"},
-        ),
-        DetailLoad(
-            layout.SALES,
-            feeds.BONUS_OUTBOX,
-            records.sale_records,
-            records.SALE,
-            identity=("event_id", "item_pos"),
-            references=(ORDER, PRODUCT),
-            stored_as={"event_id": "_event_id", "item_pos": "_item_pos"},
-        ),
-    )
-}
-
-
 def waiting_table(warehouse: Warehouse, spec: TableSpec) -> Table:
     """The records that wait to be loaded into a table, each with the references that are `missing`."""
     columns = "".join(f"`{column.name}` {column.type}, " for column in LOADS[spec].record)
@@ -219,23 +40,6 @@ def waiting_table(warehouse: Warehouse, spec: TableSpec) -> Table:
     return Table(warehouse.spark, warehouse.path(spec, "_waiting"), schema)
 
 
-def with_business_keys(warehouse: Warehouse, rows: DataFrame, references: Iterable[Reference]) -> DataFrame:
-    """Add to stored rows the business keys behind their surrogate references."""
-    for reference in references:
-        surrogate = f"{reference.name}_id"
-        keys = warehouse.read(reference.parent).select("id", reference.parent_key).toDF(surrogate, reference.key)
-        rows = lookup(rows, keys, [surrogate])
-    return rows
-
-
-def stored_sales(warehouse: Warehouse) -> DataFrame:
-    """The sales fact with its `id` and the columns of a sale record."""
-    load = LOADS[layout.SALES]
-    sales = with_business_keys(warehouse, warehouse.read(load.spec), load.references)
-    renamed = sales.withColumnsRenamed({column: name for name, column in load.stored_as.items()})
-    return renamed.select("id", *(column.name for column in load.record))
-
-
 def unread_rows(staged: Table, cursor: Cursor, include_late: bool = False) -> DataFrame:
     """The staged rows above a cursor. Folders that the cursor has passed are not even opened.
 
@@ -341,13 +145,14 @@ def load_table(
         return LoadReport(spec, cursor.value, cursor.value, Counter())
 
     rows = unread_rows(staged, cursor, include_late)
-    counts, reached = run_together(
-        warehouse.spark,
-        partial(apply_rows, warehouse, spec, rows, on_violation, parent_loads),
-        lambda: rows.agg(F.greatest(F.max(cursor.column), literal(cursor.value))).first()[0],
-    )
-    if last_write != cursor.write or counts[INSERTED] or counts[UPDATED]:
-        warehouse.save_cursor(spec, Cursor(cursor.column, reached, last_write))
+    with labelled(warehouse.spark, f"load {spec.name}"):
+        counts, reached = run_together(
+            warehouse.spark,
+            partial(apply_rows, warehouse, spec, rows, on_violation, parent_loads),
+            lambda: rows.agg(F.greatest(F.max(cursor.column), literal(cursor.value))).first()[0],
+        )
+        if last_write != cursor.write or counts[INSERTED] or counts[UPDATED]:
+            warehouse.save_cursor(spec, Cursor(cursor.column, reached, last_write))
     return LoadReport(spec, cursor.value, reached, counts)
 
 

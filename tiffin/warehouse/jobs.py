@@ -11,7 +11,7 @@ from tiffin.operators.quality import OnViolation, check_reference, flag, is_vali
 from tiffin.session import run_together, side_by_side
 from tiffin.sources.feeds import ALL_FEEDS, Feed, Sources
 from tiffin.tables import Table
-from tiffin.warehouse import detail, layout, marts, staging
+from tiffin.warehouse import detail, layout, mappings, marts, staging
 from tiffin.warehouse.layout import TableSpec
 from tiffin.warehouse.store import LoadReport, Warehouse
 
@@ -19,7 +19,7 @@ from tiffin.warehouse.store import LoadReport, Warehouse
 def load_tables(warehouse: Warehouse, sources: Sources, *specs: TableSpec) -> list[LoadReport]:
     """One run for some detail tables: stage the feeds they need, and load them after their parents."""
     needed = detail.with_parents(specs)
-    needed_feeds = dict.fromkeys(detail.LOADS[spec].feed for spec in needed)
+    needed_feeds = dict.fromkeys(mappings.LOADS[spec].feed for spec in needed)
     return _stage_and_load(warehouse, sources, needed_feeds, needed, "quarantine")
 
 

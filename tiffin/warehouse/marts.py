@@ -25,10 +25,10 @@ from tiffin.operators.quality import (
     require_valid,
     valid_rows,
 )
-from tiffin.session import run_together
+from tiffin.session import labelled, run_together
 from tiffin.warehouse import layout
-from tiffin.warehouse.detail import COURIER, with_business_keys
 from tiffin.warehouse.layout import TableSpec
+from tiffin.warehouse.mappings import COURIER, with_business_keys
 from tiffin.warehouse.staging import REJECTED
 from tiffin.warehouse.star import Star, StoredStar
 from tiffin.warehouse.store import Warehouse
@@ -163,9 +163,10 @@ def refresh_reports(
     star = star or StoredStar(warehouse)
 
     def refresh(spec: TableSpec) -> Counter:
-        if spec is layout.SETTLEMENT_REPORT:
-            return publish(warehouse, spec, settlements(star, tariff, history), on_violation)
-        return publish(warehouse, spec, courier_payments(star, tariff), on_violation)
+        for_restaurants = spec is layout.SETTLEMENT_REPORT
+        with labelled(warehouse.spark, f"refresh {spec.name}"):
+            report = settlements(star, tariff, history) if for_restaurants else courier_payments(star, tariff)
+            return publish(warehouse, spec, report, on_violation)
 
     return dict(zip(specs, run_together(warehouse.spark, *(partial(refresh, spec) for spec in specs))))
 

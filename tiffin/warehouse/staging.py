@@ -20,7 +20,7 @@ from tiffin.operators.merge import INSERTED, OUTCOME, Batch, match, settle, tall
 from tiffin.operators.payloads import draft_canonical, finish_canonical
 from tiffin.operators.quality import VIOLATIONS, OnViolation, is_valid, require_valid
 from tiffin.operators.ranking import latest_per_key
-from tiffin.session import run_together
+from tiffin.session import labelled, run_together
 from tiffin.sources import feeds
 from tiffin.sources.documents import DOCUMENT, with_document
 from tiffin.sources.feeds import CursorValue, Feed, Sources
@@ -32,6 +32,7 @@ from tiffin.workspace import Scratch
 
 REJECTED, SKIPPED = "rejected", "skipped"
 
+# The items in one page of the delivery system.
 PAGE_SIZE = 50
 
 
@@ -155,6 +156,7 @@ def land(
 
 
 def staging_cursor(warehouse: Warehouse, feed: Feed) -> Cursor:
+    """How far a feed has been staged."""
     return warehouse.read_cursor(LOADS[feed].spec, Cursor(feed.cursor, feed.start))
 
 
@@ -168,14 +170,15 @@ def stage_feed(
 ) -> LoadReport:
     """One run of one extract: everything above its cursor, or the oldest `limit` rows and their ties."""
     spec = LOADS[feed].spec
-    cursor = staging_cursor(warehouse, feed)
-    rows = sources.read(feed, cursor.value)
-    if limit is not None:
-        rows = next_batch(rows, feed.cursor, limit, feed.position)
-    counts, reached = land(warehouse, feed, rows, clock, on_violation)
-    if reached is None:
-        return LoadReport(spec, cursor.value, cursor.value, counts)
-    warehouse.save_cursor(spec, cursor._replace(value=reached))
+    with labelled(warehouse.spark, f"stage {feed.name}"):
+        cursor = staging_cursor(warehouse, feed)
+        rows = sources.read(feed, cursor.value)
+        if limit is not None:
+            rows = next_batch(rows, feed.cursor, limit, feed.position)
+        counts, reached = land(warehouse, feed, rows, clock, on_violation)
+        if reached is None:
+            return LoadReport(spec, cursor.value, cursor.value, counts)
+        warehouse.save_cursor(spec, cursor._replace(value=reached))
     return LoadReport(spec, cursor.value, reached, counts)
 
 

@@ -50,7 +50,8 @@ class Star:
         """Compute the named frames now, for a job that will use them several times."""
         lazy = [getattr(self, name) for name in frames]
         computed = run_together(lazy[0].sparkSession, *(partial(cut_lineage, rows) for rows in lazy))
-        vars(self).update(zip(frames, computed))
+        for name, rows in zip(frames, computed):
+            setattr(self, name, rows)
 
     @cached_property
     def order_totals(self) -> DataFrame:
