@@ -71,3 +71,13 @@ def test_an_incremental_read_opens_only_the_new_folders(spark, tmp_path):
     for start in (0, 10):
         table.upsert(spark.range(start, start + 10, numPartitions=1))
     assert len(table.read(after_write=1).inputFiles()) == 1
+
+
+def test_a_large_table_is_only_read_within_the_range_of_a_batch(spark, tmp_path, plan):
+    table = Table(spark, str(tmp_path), "id bigint", ["id"])
+    table.worth_pruning_bytes = 0
+    table.upsert(spark.range(100))
+    found = table.find(spark.range(90, 96, 5), ["id"])
+    assert "GreaterThanOrEqual(id,90), LessThanOrEqual(id,95)" in plan(found)
+    assert sorted(found.collect()) == [(90,), (95,)]
+    assert table.find(spark.range(0), ["id"]).isEmpty()

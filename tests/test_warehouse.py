@@ -154,8 +154,12 @@ def test_an_idle_courier_is_held_back_or_fails_a_strict_refresh_of_that_report_a
 
 def test_a_run_without_new_rows_changes_nothing(runs):
     assert runs.idle == runs.second
-    busy = {report.table: report.counts for report in runs.idle_reports if report.counts}
-    assert busy == {layout.ORDERS: {"waiting": 1}}
+    assert [report.table.name for report in runs.idle_reports if report.counts] == []
+    assert as_text(detail.waiting_table(runs.warehouse, layout.ORDERS).read().collect(), "order_key") == ["o6"]
+
+
+def test_a_record_whose_parent_stays_away_is_not_written_again(runs):
+    assert detail.waiting_table(runs.warehouse, layout.ORDERS).revisions().count() == 1
 
 
 def test_cursors_are_readable_in_sql(runs, spark):
@@ -195,7 +199,7 @@ def test_stops_and_failures_lose_and_double_nothing(spark, tmp_path, monkeypatch
     assert sizes() == [6, 1, 1]
     # This time the retried sale is stored, but the load fails before taking it off the waiting table.
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
-        broken.setattr(Table, "replace", lambda *_: 1 / 0)
+        broken.setattr(Table, "upsert", lambda *_, **__: 1 / 0)
         detail.load_table(warehouse, layout.SALES)
     assert sizes() == [7, 1, 1]
     detail.load_table(warehouse, layout.SALES)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # The rewrite travels to executors by value, so they need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_RISKY_NUMBER = r"[:,\[]\s*+-?(?:[0-9]{19}|[0-9]++\.[0-9]{19}|[0-9.]++[eE])"
+_LONG_OR_EXPONENT_NUMBER = r"[:,\[]\s*+-?[0-9.]{1,36}+[0-9.eE]"
 _ZERO_FRACTION = r"\.0++\s*+[,}\]]"
 _SURROGATE_ESCAPE = r"\\u[dD][89a-fA-F]"
 _ASTRAL_KEY = r'[\x{10000}-\x{10FFFF}][^"\\\x{10000}-\x{10FFFF}]*+(?:\\|"\s*+:)'
@@ -35,9 +35,9 @@ class _Number(str):
 def needs_exact_rewrite(text: Column, keep_points: bool = False) -> Column:
     """Whether a variant might print this text differently from `exact_rewrite`."""
     # Separate patterns behind cheap guards are several times faster than one alternation.
-    risky = text.rlike(_RISKY_NUMBER)
+    risky = text.rlike(_LONG_OR_EXPONENT_NUMBER)
     risky |= text.contains("\\u") & text.rlike(_SURROGATE_ESCAPE)
-    risky |= (F.octet_length(text) > F.length(text)) & text.rlike(_ASTRAL_KEY)
+    risky |= (F.octet_length(F.encode(text, "UTF-16LE")) > 2 * F.length(text)) & text.rlike(_ASTRAL_KEY)
     if keep_points:
         risky |= text.contains(".0") & text.rlike(_ZERO_FRACTION)
     return risky

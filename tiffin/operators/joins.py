@@ -3,13 +3,17 @@
 from collections.abc import Iterable, Sequence
 from datetime import timedelta
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import time_slot
 from tiffin.operators.running import last_before, with_running
 
+# The key types whose values come back unchanged from a cast to text.
+_EXACT_AS_TEXT = {"string", "smallint", "int", "bigint", "date", "timestamp_ntz"}
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; columns that a frame lacks are null."""
@@ -37,6 +41,19 @@ def narrow_to(stored: DataFrame, batch: DataFrame, on: Sequence[str], unique: bo
     return stored.join(keys, list(on), "left_semi") if unique else lookup(stored, keys, on, "left_semi")
 
 
+def within_range_of(batch: DataFrame, columns: Sequence[str]) -> Column:
+    """Whether a row lies between the batch's least and greatest value in each column. Runs one small job.
+
+    Unlike a join, such a condition reaches the scan, where Parquet's statistics skip the files outside it.
+    """
+    types = {name: kind for name, kind in batch.select(*columns).dtypes if kind in _EXACT_AS_TEXT}
+    if not types:
+        return F.lit(True)
+    ends = batch.agg(*(F.array(F.min(name), F.max(name)).cast("array<string>").alias(name) for name in types)).first()
+    ranges = (F.col(name).between(*(F.lit(end).cast(kind) for end in ends[name])) for name, kind in types.items())
+    return reduce(and_, ranges)
+
+
 def join_as_of(rows: DataFrame, versions: DataFrame, on: Sequence[str], at: str, since: str) -> DataFrame:
     """Attach to each row the version of its key with the greatest `since` at or before the row's `at`.
 

@@ -69,12 +69,12 @@ def match(
     key: Sequence[str],
     overwrite: Overwrite,
     order: Sequence[str] = (),
-    stored: DataFrame | None = None,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Add the stored `id` of each row's key, and an outcome for the rows that have none yet.
 
-    Those rows must differ in `key`. Only the ids, keys and `order` columns of the table are read. A caller
-    who knows which of its rows could match may pass just those as `stored`.
+    Those rows must differ in `key`. Only the ids, keys and `order` columns of the table are read. If the
+    rows are costly to compute, pass a cheaper frame that holds all their keys as `keys`.
     """
     decided = OUTCOME if OUTCOME in rows.columns else "NULL"
     if table.is_blank():
@@ -82,7 +82,7 @@ def match(
     version = f"struct({', '.join(order)})" if overwrite == "if_newer" else "0"
     overwrites = {"always": "true", "never": "false", "if_newer": f"{version} > _stored_version"}[overwrite]
     outcome = f"CASE WHEN id IS NULL THEN '{INSERTED}' WHEN {overwrites} THEN '{UPDATED}' ELSE '{UNCHANGED}' END"
-    stored = table.find(rows, key) if stored is None else stored
+    stored = table.find(rows if keys is None else keys, key)
     joined = rows.join(stored.selectExpr(*key, "id", f"{version} AS _stored_version"), list(key), "left")
     return joined.withColumn(OUTCOME, F.expr(f"coalesce({decided}, {outcome})")).drop("_stored_version")
 
@@ -142,8 +142,7 @@ def store(table: Table, matched: DataFrame, key: Sequence[str]) -> Counter:
 def upsert(table: Table, rows: DataFrame, order: Sequence[str], overwrite: Overwrite = "always") -> Counter:
     """Store the last row by `order` of each of the table's keys. Known keys keep their id."""
     latest = latest_per_key(rows, table.key, order)
-    stored = None if table.is_blank() else table.find(rows, table.key)
-    return store(table, match(latest, table, table.key, overwrite, order, stored), table.key)
+    return store(table, match(latest, table, table.key, overwrite, order, keys=rows), table.key)
 
 
 def append_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> Counter:
@@ -151,14 +150,19 @@ def append_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> Counter:
 
     The new keys are numbered in ascending order, whatever the order or layout of the input.
     """
-    matched = match(rows.dropDuplicates(list(key)), table, key, "never")
+    matched = match(rows.dropDuplicates(list(key)), table, key, "never", keys=rows)
     return store(table, matched.repartitionByRange(*key), key)
 
 
-def keep_newest(table: Table, rows: DataFrame, order: Sequence[str]) -> None:
-    """Upsert into a table without ids, such that each key keeps its greatest row by `order`, stored or new."""
+def newest_known(table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """For each key of `rows`, the greatest row by `order`, be it new or stored."""
     candidates = rows if table.is_blank() else stack([rows, table.find(rows, table.key)])
-    table.upsert(latest_per_key(candidates, table.key, order))
+    return latest_per_key(candidates, table.key, order)
+
+
+def keep_newest(table: Table, rows: DataFrame, order: Sequence[str]) -> None:
+    """Upsert into a table without ids, such that a late row never replaces a newer one."""
+    table.upsert(newest_known(table, rows, order))
 
 
 def replace_groups(table: Table, rows: DataFrame, groups: DataFrame) -> None:

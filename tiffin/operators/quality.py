@@ -77,6 +77,11 @@ def is_valid() -> Column:
     return F.expr(f"{VIOLATIONS} = ''")
 
 
+def breaks(rule: str) -> Column:
+    """Whether a checked row broke the named rule."""
+    return F.find_in_set(F.lit(rule), VIOLATIONS) > 0
+
+
 def valid_rows(checked: DataFrame) -> DataFrame:
     """The rows that broke no rule, without the column `violations`."""
     return checked.where(is_valid()).drop(VIOLATIONS)

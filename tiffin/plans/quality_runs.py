@@ -189,19 +189,24 @@ def check_foreign_keys(
             rows = quality.check_reference(rows, reference.key, parents[reference], reference.key, name)
         rows = cut_lineage(rows)
         quality.enforce(rows, on_violation, Quarantine(spark, f"{folder}/{spec.name}"), load.identity)
-        return stack(_orphan_counts(rows, name, reference.key) for name, reference in relationships.items())
+        return _orphan_counts(rows, {name: reference.key for name, reference in relationships.items()})
 
     return stack(run_together(spark, *(partial(judge, *child) for child in children.items())))
 
 
-def _orphan_counts(checked: DataFrame, relationship: str, key: str) -> DataFrame:
-    orphan_key = F.when(F.find_in_set(F.lit(relationship), VIOLATIONS) > 0, F.col(key))
-    return checked.agg(
-        F.lit(relationship).alias("relationship"),
-        F.count("*").alias("child_rows"),
-        F.count(orphan_key).alias("orphan_rows"),
-        F.count_distinct(orphan_key).alias("missing_keys"),
+def _orphan_counts(checked: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+    """One row for each relationship that `keys` maps to its column."""
+    orphan_keys = (F.when(quality.breaks(name), F.col(key)).alias(name) for name, key in keys.items())
+    figures = (
+        F.struct(
+            F.lit(name).alias("relationship"),
+            F.expr("zeroifnull(sum(count)) AS child_rows"),
+            F.expr(f"zeroifnull(sum(count) FILTER (WHERE {name} IS NOT NULL)) AS orphan_rows"),
+            F.count_distinct(name).alias("missing_keys"),
+        )
+        for name in keys
     )
+    return checked.groupBy(*orphan_keys).count().agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
 
 
 def _payload_texts(sources: Sources, events: DataFrame) -> DataFrame:

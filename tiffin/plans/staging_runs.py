@@ -117,11 +117,11 @@ def landed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def staged_order_delta(spark: SparkSession, source_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
     """The staged orders that are new, after the catch-up, to a reader who had read the backfill."""
     warehouse, sources = Warehouse(spark), Sources.parquet(spark, source_dir)
-    table = warehouse.table(layout.STG_ORDERS)
+    staged = layout.STG_ORDERS
     backfill = staging.stage_feed(warehouse, sources.as_of(cutover), feeds.ORDER_DOCS)
-    cursor = Cursor("update_ts", backfill.after, table.last_write())
+    cursor = Cursor("update_ts", backfill.after, {staged.name: warehouse.table(staged).last_write()})
     staging.stage_feed(warehouse, sources, feeds.ORDER_DOCS)
-    return detail.unread_rows(table, cursor).select("object_id", "object_value", "update_ts")
+    return detail.unread_rows(warehouse, staged, cursor).select("object_id", "object_value", "update_ts")
 
 
 def upsert_audit_stamp(

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tiffin.functions.money import MONEY, TOTAL
 from tiffin.operators.history import close_versions
 from tiffin.operators.joins import join_within, lookup, narrow_to, stack
-from tiffin.operators.merge import keep_newest, replace_groups
+from tiffin.operators.merge import keep_newest, newest_known, replace_groups
 from tiffin.operators.payloads import PROBLEM
 from tiffin.operators.quality import is_valid, valid_rows
 from tiffin.operators.ranking import latest_per_key
@@ -177,7 +177,7 @@ class ProductHistory(LiveTable):
     def apply(self, batch: DataFrame) -> None:
         keep_newest(self._menus, batch, ["read_seq"])
         # Only menus of one and the same moment compete for a row, so the rows of all other moments stand.
-        listed = narrow_to(self._menus.revisions(), batch, ["update_ts"])
+        listed = self._menus.find_revisions(batch, ["update_ts"])
         stored = self.result.find(listed.select(F.explode("menu._id").alias("product_id")), ["product_id"])
         moments = batch.selectExpr("update_ts AS active_from", "true AS withdrawn").distinct()
         entries = valid_rows(records.product_records(self._menus.find(batch, ["update_ts"])))
@@ -229,7 +229,7 @@ class ProvisionalSettlements(LiveTable):
             partial(self._payments.upsert, payments),
         )
         day = self.result.key
-        versions = narrow_to(self._orders.revisions().dropna(subset=day), batch, ["order_key"])
+        versions = self._orders.find_revisions(batch, ["order_key"]).dropna(subset=day)
         touched = cut_lineage(versions.select(*day).distinct())
         orders = cut_lineage(self._orders.find(touched, day).select("order_key", *day))
         paid = self._payments.find(orders, ["order_key"]).groupBy("order_key").agg(*records.amount_sums())
@@ -268,15 +268,16 @@ class CourierPay(LiveTable):
 
     def apply(self, batch: DataFrame) -> None:
         # A rejected or waiting version is stored too, so that it withdraws the one before it.
-        resolved = batch.select("*", *marts.settlement_month(), is_valid().alias("counts"))
+        sent = batch.select("*", *marts.settlement_month(), is_valid().alias("counts"))
+        resolved = newest_known(self._deliveries, sent, ["feed_offset"]).drop("total_sum")
         for parent in self._parents:
             key = parent.columns[:1]
             resolved = lookup(resolved, narrow_to(parent, batch, key).withColumn("known", F.lit(True)), key, "left")
             resolved = resolved.withColumn("counts", F.col("counts") & F.isnotnull("known")).drop("known")
-        keep_newest(self._deliveries, resolved, ["feed_offset"])
+        self._deliveries.upsert(resolved)
 
         month = self.result.key
-        versions = narrow_to(self._deliveries.revisions().where("counts"), batch, ["delivery_key"])
+        versions = self._deliveries.find_revisions(batch, ["delivery_key"]).where("counts")
         touched = cut_lineage(versions.select(*month).distinct())
         deliveries = self._deliveries.find(touched, month).where("counts")
         months = marts.courier_months(deliveries, courier="courier_key", order="order_key")

@@ -10,13 +10,14 @@ Two jobs must not write the same key of a table at the same time.
 import uuid
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from tiffin.operators.joins import narrow_to
+from tiffin.operators.joins import narrow_to, within_range_of
 from tiffin.operators.ranking import latest_per_key
 from tiffin.workspace import finished_subfolders, stored_bytes
 
@@ -36,6 +37,9 @@ class _Folder(NamedTuple):
 class Table:
     """With a `key`, a table takes upserts and has one row per key. Without one it takes appends."""
 
+    # A smaller table is scanned faster than the range of a batch's keys is worked out.
+    worth_pruning_bytes = 32 << 20
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()):
         self.spark = spark
         self.path = path
@@ -74,7 +78,7 @@ class Table:
         folders = self._live_folders()
         if not folders:
             return self.read()
-        found = narrow_to(self._scan(folders), batch, on, unique=set(on) == set(self.key))
+        found = self._scan_matching(folders, batch, on)
         if len(folders) > 1 and set(on) <= set(self.key):
             # Whatever overwrote a row found by its key has been found too.
             return latest_per_key(found, self.key, [WRITE_NO]).where(F.isnull(_DELETED)).select(self.schema.names)
@@ -84,6 +88,10 @@ class Table:
         """Every row written since the last compaction, overwritten ones too, with its write number."""
         return self._scan(self._live_folders()).where(F.isnull(_DELETED)).drop(_DELETED)
 
+    def find_revisions(self, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+        """As `find`, but with the rows that have been overwritten since the last compaction."""
+        return self._scan_matching(self._live_folders(), batch, on).where(F.isnull(_DELETED)).select(self.schema.names)
+
     def create(self) -> None:
         """Store the schema, unless the table exists."""
         if not self._folders():
@@ -151,6 +159,14 @@ class Table:
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         return self.spark.read.schema(schema).parquet(*(folder.path for folder in folders))
 
+    def _scan_matching(self, folders: Sequence[_Folder], batch: DataFrame, on: Sequence[str]) -> DataFrame:
+        rows = self._scan(folders)
+        # Ids, times and most document keys grow with time, so a batch's range leaves out most of a large table.
+        sizes = accumulate(stored_bytes(self.spark, folder.path) for folder in folders)
+        if any(size >= self.worth_pruning_bytes for size in sizes):
+            rows = rows.where(within_range_of(batch, on))
+        return narrow_to(rows, batch, on, unique=set(on) == set(self.key))
+
     def _still_current(self, rows: DataFrame, folders: Sequence[_Folder]) -> DataFrame:
         """Those of the folders' `rows` that no later write replaced. Of the later writes only keys are read."""
         if self.key and len(folders) > 1:

@@ -1,12 +1,12 @@
 """The detail layer: dimensions and facts with surrogate keys, loaded incrementally from staging.
 
 Every record ends in one of three places. It is *rejected* if it breaks a rule, it *waits* while a row it
-refers to is missing and is tried again in every run, and otherwise it is *loaded*. Loaded rows are never
-deleted and never change their id. All writes are safe to repeat, and the cursor is saved last.
+refers to is missing and is tried again once that has arrived, and otherwise it is *loaded*. Loaded rows are
+never deleted and never change their id. All writes are safe to repeat, and the cursor is saved last.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import Future
 from functools import partial
 
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.times import literal
 from tiffin.operators.joins import lookup, stack
-from tiffin.operators.merge import INSERTED, OUTCOME, UPDATED, match, settle
+from tiffin.operators.merge import OUTCOME, match, settle
 from tiffin.operators.quality import VIOLATIONS, OnViolation, is_valid, require_valid
+from tiffin.operators.ranking import latest_per_key
 from tiffin.session import labelled, run_together, side_by_side
 from tiffin.sources.feeds import Feed
-from tiffin.tables import WRITE_NO, Table
+from tiffin.tables import Table
 from tiffin.warehouse import layout
 from tiffin.warehouse.layout import TableSpec
 from tiffin.warehouse.mappings import LOADS, DetailLoad
@@ -29,131 +30,144 @@ from tiffin.workspace import Scratch
 
 WAITING = "waiting"
 
-# Of a waiting record: the last write that its table had when the record was last tried.
-_TRIED_AFTER = "tried_after_write"
-
 
 def waiting_table(warehouse: Warehouse, spec: TableSpec) -> Table:
     """The records that wait to be loaded into a table, each with the references that are `missing`."""
-    columns = "".join(f"`{column.name}` {column.type}, " for column in LOADS[spec].record)
-    schema = f"{columns}missing array<string>, {_TRIED_AFTER} bigint"
-    return Table(warehouse.spark, warehouse.path(spec, "_waiting"), schema)
+    load = LOADS[spec]
+    schema = "".join(f"`{column.name}` {column.type}, " for column in load.record) + "missing array<string>"
+    return Table(warehouse.spark, warehouse.path(spec, "_waiting"), schema, load.identity)
 
 
-def unread_rows(staged: Table, cursor: Cursor, include_late: bool = False) -> DataFrame:
+def unread_rows(warehouse: Warehouse, staged: TableSpec, cursor: Cursor, include_late: bool = False) -> DataFrame:
     """The staged rows above a cursor. Folders that the cursor has passed are not even opened.
 
     Only streams can stage a row below the cursor's value; `include_late` takes those too.
     """
-    rows = staged.read(after_write=cursor.write)
+    rows = warehouse.table(staged).read(after_write=cursor.write_of(staged))
     return rows if include_late else rows.where(F.col(cursor.column) > literal(cursor.value))
 
 
+def load_table(
+    warehouse: Warehouse,
+    spec: TableSpec,
+    on_violation: OnViolation = "quarantine",
+    include_late: bool = False,
+    parent_loads: Sequence[Future] = (),
+) -> LoadReport:
+    """One run of one load: everything staged since its cursor, and the waiting records whose parents have come."""
+    load = LOADS[spec]
+    with labelled(warehouse.spark, f"load {spec.name}"):
+        cursor = warehouse.read_cursor(spec, load.start)
+        newly_staged = _new_writes(warehouse, [load.staged], cursor)
+        if not newly_staged:
+            _wait_for(parent_loads)
+            if not _new_writes(warehouse, spec.parents.values(), cursor):
+                return LoadReport(spec, cursor.value, cursor.value, Counter())
+        staged = unread_rows(warehouse, load.staged, cursor, include_late)
+        counts, moved = apply_rows(warehouse, spec, staged, cursor, on_violation, parent_loads)
+        warehouse.save_cursor(spec, moved._replace(writes={**moved.writes, **newly_staged}))
+    return LoadReport(spec, cursor.value, moved.value, counts)
+
+
 def apply_rows(
     warehouse: Warehouse,
     spec: TableSpec,
     staged: DataFrame,
+    cursor: Cursor,
     on_violation: OnViolation = "quarantine",
-    parent_loads: Iterable[Future] = (),
-) -> Counter:
-    """Load the given staged rows and retry the waiting records. Returns the number of records by outcome.
+    parent_loads: Sequence[Future] = (),
+) -> tuple[Counter, Cursor]:
+    """Load the given staged rows, and the waiting records whose parents have been written since `cursor`.
 
-    The rows are parsed at once; their references are only looked up when the `parent_loads` have succeeded.
+    Returns the number of records by outcome, and the cursor to save. The rows are parsed at once; their
+    references are only looked up when the `parent_loads` have succeeded.
     """
     load, table, waiting = LOADS[spec], warehouse.table(spec), waiting_table(warehouse, spec)
-    retries, last_write = not waiting.is_blank(), table.last_write()
-    with Scratch(warehouse.spark) as scratch:
-        rows = extracted = load.extract(staged)
-        if retries:
-            rows = stack([extracted, _not_restaged(load, waiting.read(), staged)])
+    with Scratch(warehouse.spark) as scratch, side_by_side(warehouse.spark) as submit:
+        reached = submit(lambda: staged.agg(F.greatest(F.max(cursor.column), literal(cursor.value))).first()[0])
+        rows = load.extract(staged)
         if load.references or load.match_versions or not table.is_blank():
             rows = scratch.keep(rows)
-        for parent_load in parent_loads:
-            parent_load.result()
+        _wait_for(parent_loads)
+        parent_writes = _new_writes(warehouse, spec.parents.values(), cursor)
+        released = None
+        if not waiting.is_blank():
+            released = scratch.keep(_released(warehouse, load, staged, cursor))
+            rows = stack([rows, released.where("retried").drop("retried").withColumn(VIOLATIONS, F.lit(""))])
         batch = settle(_classify(warehouse, load, rows), table, spec.key, scratch)
 
-        def hold() -> None:
-            notes = {"missing": F.split("missing", ","), _TRIED_AFTER: F.lit(last_write)}
-            waiting.replace(batch.having(WAITING).hint("rebalance").withColumns(notes))
-
         steps = [partial(batch.store_in, table)]
         if batch.counts[REJECTED]:
-            rejected = batch.having(REJECTED).select(extracted.columns)
+            rejected = batch.having(REJECTED).select(rows.columns)
             if on_violation == "fail":
                 require_valid(rejected)
             steps.append(partial(warehouse.quarantine(spec).add, rejected, load.identity))
-        if batch.counts[WAITING] and not retries:
+        hold = partial(_hold, waiting, batch.having(WAITING), released)
+        if batch.counts[WAITING] and released is None:
             steps.append(hold)
         run_together(warehouse.spark, *steps)
-        if retries:
+        if released is not None:
             # A retried record may only leave the waiting table once it is safely stored.
             hold()
-    return batch.counts
+    return batch.counts, Cursor(cursor.column, reached.result(), {**cursor.writes, **parent_writes})
+
+
+def _wait_for(loads: Iterable[Future]) -> None:
+    for load in loads:
+        load.result()
+
+
+def _new_writes(warehouse: Warehouse, specs: Iterable[TableSpec], cursor: Cursor) -> dict[str, int]:
+    """The last write of each of the tables that have rows and were written since the cursor was saved."""
+    filled = (spec for spec in specs if not warehouse.table(spec).is_blank())
+    latest = {spec: warehouse.table(spec).last_write() for spec in filled}
+    return {spec.name: write for spec, write in latest.items() if write > cursor.write_of(spec)}
+
+
+def _released(warehouse: Warehouse, load: DetailLoad, staged: DataFrame, cursor: Cursor) -> DataFrame:
+    """The records that stop waiting: replaced by a newly staged row, or else `retried` because a parent came.
+
+    Some records wait for ever. They are compared with the new rows of their parents, but not looked up again.
+    """
+    restaged = staged.selectExpr(f"{load.staged.key[0]} AS {load.identity[0]}", "true AS replaced")
+    records = lookup(waiting_table(warehouse, load.spec).read(), restaged, load.identity[:1], "left")
+    parent_came = F.lit(False)
+    for reference in load.references:
+        new_parents = warehouse.table(reference.parent).read(after_write=cursor.write_of(reference.parent))
+        records = lookup(records, reference.ids(new_parents), [reference.key], "left")
+        parent_came |= F.array_contains("missing", reference.name) & F.isnotnull(reference.surrogate)
+    leaving = records.where(F.isnotnull("replaced") | parent_came)
+    return leaving.select(*(column.name for column in load.record), F.isnull("replaced").alias("retried"))
 
 
-def _not_restaged(load: DetailLoad, waiting: DataFrame, staged: DataFrame) -> DataFrame:
-    """The waiting records whose source row has not been staged again, which would replace them."""
-    restaged = staged.select(load.staged.key[0]).toDF(load.identity[0])
-    unchanged = lookup(waiting, restaged, restaged.columns, "left_anti")
-    return unchanged.drop("missing").withColumn(VIOLATIONS, F.lit(""))
+def _hold(waiting: Table, records: DataFrame, released: DataFrame | None) -> None:
+    """In one write, add `records` to the waiting table and remove the `released` ones that are not among them."""
+    changes = records.withColumn("missing", F.split("missing", ",")).select(waiting.schema.names)
+    if released is None:
+        changes = changes.hint("rebalance")
+    else:
+        changes = latest_per_key(stack([changes, released.select(waiting.key)]), waiting.key, ["missing"])
+    waiting.upsert(changes, delete_if="missing IS NULL")
 
 
 def _classify(warehouse: Warehouse, load: DetailLoad, rows: DataFrame) -> DataFrame:
     """Resolve the records' references, and give each its outcome."""
     table, resolved = warehouse.table(load.spec), rows
-    # After the first load a batch is small beside the dimensions, which are then cut down to its keys.
-    incremental = not table.is_blank()
     for reference in load.references:
-        resolved = lookup(resolved, reference.ids(warehouse, rows if incremental else None), [reference.key], "left")
-
-    missing = (F.when(F.isnull(f"{reference.name}_id"), reference.name) for reference in load.references)
-    resolved = resolved.withColumns(
-        {"missing": F.concat_ws(",", *missing), **{column: F.col(name) for name, column in load.stored_as.items()}}
-    )
+        parent, key = warehouse.table(reference.parent), [reference.parent_key]
+        # After the first load a batch is small beside the dimensions, which are then cut down to its keys.
+        candidates = parent.read() if table.is_blank() else parent.find(rows.select(reference.key).toDF(*key), key)
+        resolved = lookup(resolved, reference.ids(candidates), [reference.key], "left")
+
+    missing = (F.when(F.isnull(reference.surrogate), reference.name) for reference in load.references)
+    stored_names = {column: F.col(name) for name, column in load.stored_as.items()}
+    resolved = resolved.withColumns({"missing": F.concat_ws(",", *missing), **stored_names})
     judged = resolved.withColumn(OUTCOME, F.when(~is_valid(), REJECTED).when(F.col("missing") != "", WAITING))
     if load.match_versions:
         versions = load.match_versions(warehouse, judged.where(F.isnull(OUTCOME)))
         return stack([versions, judged.where(F.isnotnull(OUTCOME))])
-    stored = _possibly_loaded_sales(table, rows) if incremental and load.spec is layout.SALES else None
-    return match(judged, table, load.spec.key, "never" if load.spec.append_only else "always", stored=stored)
-
-
-def _possibly_loaded_sales(sales: Table, rows: DataFrame) -> DataFrame:
-    """The stored sales that a replay could repeat. Parquet's statistics let the scan skip the rest of the fact.
-
-    A new record can only be among the events from the batch's first on, and a retried one only in the writes
-    since it was last tried.
-    """
-    tried = _TRIED_AFTER if _TRIED_AFTER in rows.columns else "bigint(NULL)"
-    first_event, tried_after = rows.selectExpr(f"min(if({tried} IS NULL, event_id, NULL))", f"min({tried})").first()
-    return sales.revisions().where((F.col("_event_id") >= F.lit(first_event)) | (F.col(WRITE_NO) > F.lit(tried_after)))
-
-
-def load_table(
-    warehouse: Warehouse,
-    spec: TableSpec,
-    on_violation: OnViolation = "quarantine",
-    include_late: bool = False,
-    parent_loads: Iterable[Future] = (),
-) -> LoadReport:
-    """One run of one load: everything staged since its cursor, and its waiting records."""
-    load = LOADS[spec]
-    cursor = warehouse.read_cursor(spec, load.start)
-    staged = warehouse.table(load.staged)
-    last_write = staged.last_write()
-    if (staged.is_blank() or last_write == cursor.write) and waiting_table(warehouse, spec).is_blank():
-        return LoadReport(spec, cursor.value, cursor.value, Counter())
-
-    rows = unread_rows(staged, cursor, include_late)
-    with labelled(warehouse.spark, f"load {spec.name}"):
-        counts, reached = run_together(
-            warehouse.spark,
-            partial(apply_rows, warehouse, spec, rows, on_violation, parent_loads),
-            lambda: rows.agg(F.greatest(F.max(cursor.column), literal(cursor.value))).first()[0],
-        )
-        if last_write != cursor.write or counts[INSERTED] or counts[UPDATED]:
-            warehouse.save_cursor(spec, Cursor(cursor.column, reached, last_write))
-    return LoadReport(spec, cursor.value, reached, counts)
+    overwrite = "never" if load.spec.append_only else "always"
+    return match(judged, table, load.spec.key, overwrite, keys=rows.where(is_valid()).withColumns(stored_names))
 
 
 def with_parents(specs: Iterable[TableSpec]) -> list[TableSpec]:

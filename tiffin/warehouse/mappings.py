@@ -30,16 +30,15 @@ class Reference:
     parent: TableSpec
     parent_key: str
 
-    def ids(self, warehouse: Warehouse, batch: DataFrame | None = None) -> DataFrame:
-        """The id of each key, or only of those in `batch`. In a versioned dimension that is the open row's."""
-        table = warehouse.table(self.parent)
-        if batch is None:
-            rows = table.read()
-        else:
-            rows = table.find(batch.select(self.key).toDF(self.parent_key), [self.parent_key])
-        if "active_to" in rows.columns:
-            rows = rows.where(history.is_open())
-        return rows.select(F.col(self.parent_key).alias(self.key), F.col("id").alias(f"{self.name}_id"))
+    @property
+    def surrogate(self) -> str:
+        return f"{self.name}_id"
+
+    def ids(self, parent_rows: DataFrame) -> DataFrame:
+        """The id of each key among some rows of the parent. In a versioned dimension that is the open row's."""
+        if "active_to" in parent_rows.columns:
+            parent_rows = parent_rows.where(history.is_open())
+        return parent_rows.select(self.parent_key, "id").toDF(self.key, self.surrogate)
 
 
 USER = Reference("user", "user_key", layout.USERS, "user_id")
@@ -53,9 +52,8 @@ ORDER = Reference("order", "order_key", layout.ORDERS, "order_key")
 def with_business_keys(warehouse: Warehouse, rows: DataFrame, references: Iterable[Reference]) -> DataFrame:
     """Add to stored rows the business keys behind their surrogate references."""
     for reference in references:
-        surrogate = f"{reference.name}_id"
-        keys = warehouse.read(reference.parent).select("id", reference.parent_key).toDF(surrogate, reference.key)
-        rows = lookup(rows, keys, [surrogate])
+        keys = warehouse.read(reference.parent).select("id", reference.parent_key)
+        rows = lookup(rows, keys.toDF(reference.surrogate, reference.key), [reference.surrogate])
     return rows
 
 
@@ -79,6 +77,7 @@ class DetailLoad:
 
     @property
     def staged(self) -> TableSpec:
+        """The staged table that the load reads."""
         return staging.LOADS[self.feed].spec
 
     @property

@@ -5,7 +5,9 @@ All state is in storage. A `Warehouse` object holds none, so every job can start
 
 import json
 from collections import Counter
+from collections.abc import Mapping
 from datetime import datetime
+from types import MappingProxyType
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +31,15 @@ _SETTING_NAMES = {
 
 
 class Cursor(NamedTuple):
-    """How far a load has read: the greatest `value` of `column`, and the last `write` of a staged table."""
+    """How far a load has read: the greatest `value` of `column`, and the last write of each table it reads."""
 
     column: str
     value: CursorValue
-    write: int = 0
+    writes: Mapping[str, int] = MappingProxyType({})
+
+    def write_of(self, spec: TableSpec) -> int:
+        """The last write to a table that the load has seen, 0 if none."""
+        return self.writes.get(spec.name, 0)
 
 
 class LoadReport(NamedTuple):
@@ -59,9 +65,11 @@ class Warehouse:
         return Table(self.spark, self.path(spec), spec.schema, () if spec.append_only else spec.key)
 
     def read(self, spec: TableSpec) -> DataFrame:
+        """A table's rows as they are now. Later writes do not change the frame."""
         return self.table(spec).read()
 
     def quarantine(self, spec: TableSpec) -> Quarantine:
+        """The rows that were rejected on their way into a table."""
         return Quarantine(self.spark, self.path(spec, "_rejected"))
 
     def stream_checkpoint(self, name: str) -> str:
@@ -90,12 +98,13 @@ class Warehouse:
         value = settings[_SETTING_NAMES[start.column]]
         if isinstance(start.value, datetime):
             value = datetime.fromisoformat(value)
-        return Cursor(start.column, value, settings.get("last_staged_write", 0))
+        return Cursor(start.column, value, settings.get("last_writes_seen", {}))
 
     def save_cursor(self, spec: TableSpec, cursor: Cursor) -> None:
+        """Record a load's progress. Call it only once the rows up to there are stored."""
         settings = {_SETTING_NAMES[cursor.column]: cursor.value}
-        if cursor.write:
-            settings["last_staged_write"] = cursor.write
+        if cursor.writes:
+            settings["last_writes_seen"] = dict(cursor.writes)
         row = self.spark.range(1, numPartitions=1).select(
             F.lit(layout.ALL_TABLES.index(spec) + 1).alias("id"),
             F.lit(spec.name).alias("workflow_key"),

@@ -63,7 +63,8 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and read them back, so that every reader sees the same rows and their true size."""
         path = unused_path(self._folder, "rows")
-        rows.write.parquet(path)
+        # Dictionaries take longer to build than they save on files that live for one step.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> "Scratch":
