@@ -27,6 +27,7 @@ def test_the_layers_run_as_separate_commands(spark, tmp_path, capsys, monkeypatc
     run("stage", "--extracts", extracts, "--connections", str(tmp_path / "connections.json"))
     loads = {line["table"]: line for line in map(json.loads, run("load").splitlines())}
     assert loads["fct_product_sales"] == {"table": "fct_product_sales", "cursor": 6, "inserted": 4, "waiting": 2}
+    assert "|fct_product_sales|4|2|0|" in run("audit").replace(" ", "")
     run("report", "--strict")
     assert marts.payouts(Warehouse(spark, location)).count() == 6
     assert run("compact").strip() == ""

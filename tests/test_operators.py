@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tiffin.operators.batches import successive_batches
 from tiffin.operators.components import connected_components
 from tiffin.operators.effects import ridge_effects
-from tiffin.operators.joins import join_as_of, join_within
+from tiffin.operators.joins import join_as_of, join_within, lookup
 from tiffin.operators.pairs import frequent_pairs
 from tiffin.operators.running import greatest_before, last_before, total_before, with_neighbour, with_running
 
@@ -57,6 +57,12 @@ def test_neighbours(scattered, chance, following):
     assert Counter(map(tuple, result.collect())) == Counter(expected)
 
 
+def test_a_lookup_matches_keys_of_different_widths(scattered):
+    rows = scattered.sql("VALUES (1), (2), (NULL) t(k)")
+    parent = scattered.sql("VALUES (1L, 'found'), (9999999999L, 'too large') t(k, v)")
+    assert dict(lookup(rows, parent, ["k"], "left").collect()) == {1: "found", 2: None, None: None}
+
+
 def test_time_joins(scattered, chance):
     events = [(number, skewed_key(chance), minute(chance.randrange(300))) for number in range(200)]
     versions = sorted({(skewed_key(chance), minute(chance.randrange(300))) for _ in range(60)})

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrameReader
 from tests.extracts import Extract, at
 from tiffin.operators.quality import ConstraintViolation, Quarantine
 from tiffin.sources import feeds
-from tiffin.sources.documents import document_reader
+from tiffin.sources.documents import connector_reader, document_reader
 from tiffin.sources.feeds import Sources
-from tiffin.sources.relational import relational_reader
+from tiffin.sources.relational import database_sources, relational_reader
 from tiffin.sources.rest import HttpEndpoint, paged_reader, read_pages
 from tiffin.warehouse import jobs, layout, staging
 from tiffin.warehouse.store import Warehouse
@@ -94,6 +94,9 @@ def test_a_database_is_read_in_id_ranges_up_to_a_fixed_bound(spark, monkeypatch)
     assert {"partitionColumn": "id", "lowerBound": 7, "upperBound": 10, "numPartitions": 4}.items() <= calls[-1].items()
     assert read(9).isEmpty()
 
+    spark.table("accounts").createOrReplaceTempView(feeds.BONUS_USERS.name)
+    assert database_sources(spark, {"url": "jdbc:made-up"}).read(feeds.BONUS_USERS).count() == 10
+
 
 def test_document_exports_keep_undeclared_fields_and_set_bad_lines_aside(spark, tmp_path):
     export = tmp_path / "users.jsonl"
@@ -116,6 +119,17 @@ def test_document_exports_keep_undeclared_fields_and_set_bad_lines_aside(spark,
     assert [row.line for row in quarantine.records("line string").collect()] == [lines[-1]]
 
 
+def test_a_connector_keeps_undeclared_fields_and_resumes_from_the_cursor(spark, tmp_path):
+    collection = spark.sql("SELECT 'u1' AS _id, TIMESTAMP '2024-01-01 10:00:00.5' AS update_ts, 7 AS floor")
+    collection.write.parquet(str(tmp_path / "users"))
+    reader = connector_reader(spark, feeds.USER_DOCS, "parquet", {"path": str(tmp_path / "users")})
+    warehouse = Warehouse(spark)
+    [run] = staging.drain(warehouse, Sources(spark, {feeds.USER_DOCS: reader}), feeds.USER_DOCS)
+    assert run.after == at("2024-01-01 10:00:00.5")
+    staged = warehouse.read(layout.STG_USERS).first().object_value
+    assert staged == '{"_id":"u1","floor":7,"update_ts":"2024-01-01 10:00:00"}'
+
+
 def test_a_log_as_of_a_moment_ends_at_the_first_row_that_reaches_it(spark, tmp_path):
     extract = Extract()
     for time in ("2024-02-01", None, "2024-03-01", "2024-01-01"):

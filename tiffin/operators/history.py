@@ -39,7 +39,7 @@ def merge_changed_versions(
 ) -> Counter:
     """Open a row for each version that changes a tracked column. Returns the number of rows by outcome."""
     matched = match_changed_versions(table, versions.withColumnRenamed(time, "active_from"), key, tracked)
-    return store(table, matched, table.key)
+    return store(table, matched)
 
 
 def merge_every_version(
@@ -47,7 +47,7 @@ def merge_every_version(
 ) -> Counter:
     """Open a row for every version, changed or not. Returns the number of rows by outcome."""
     matched = match_every_version(table, versions.withColumnRenamed(time, "active_from"), key, precedence)
-    return store(table, matched, table.key)
+    return store(table, matched)
 
 
 def match_changed_versions(table: Table, versions: DataFrame, key: Sequence[str], tracked: Sequence[str]) -> DataFrame:

@@ -27,7 +27,9 @@ def lookup(rows: DataFrame, parent: DataFrame, on: Sequence[str], how: str = "in
     hot key, but only if both sides come straight from a shuffle, and a parent just grouped by the same key
     does not. Joining on a hash of the key as well gives it that shuffle.
     """
-    route = F.hash(*on)
+    # Equal values of different types have different hashes.
+    typed = (f"try_cast(`{name}` AS {rows.schema[name].dataType.simpleString()})" for name in on)
+    route = F.expr(f"hash({', '.join(typed)})")
     joined = rows.withColumn("_route", route).join(parent.withColumn("_route", route), [*on, "_route"], how)
     return joined.drop("_route")
 

@@ -94,32 +94,29 @@ def tally(judged: DataFrame, scratch: Scratch, cursor: str) -> Batch:
     return Batch(kept, Counter({row[OUTCOME]: row.size for row in tallies}), _reached(tallies))
 
 
-def settle(
-    matched: DataFrame, table: Table | None, key: Sequence[str], scratch: Scratch, cursor: str | None = None
-) -> Batch:
+def settle(matched: DataFrame, table: Table | None, scratch: Scratch, cursor: str | None = None) -> Batch:
     """Count the outcomes, and number the inserted rows without gaps after the table's last id, or from 1.
 
-    Each task numbers its own rows in key order and stores them, so a retried task cannot change an id.
-    One count per task and outcome then tells how far each task's numbers must be shifted.
+    Each task counts off its own new rows as they come and stores them, so nothing is sorted or shuffled and a
+    retried task cannot change an id. One tally per task then tells how far its numbers must be shifted.
     """
-    is_new = f"{OUTCOME} = '{INSERTED}'"
-    positions = {"_task": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
-    kept, first_id = run_together(
+    slot = F.when(F.col(OUTCOME) == INSERTED, F.monotonically_increasing_id())
+    kept, previous_id = run_together(
         scratch.spark,
-        lambda: scratch.keep(matched.sortWithinPartitions(F.expr(f"NOT {is_new}"), *key).withColumns(positions)),
-        lambda: last_id(table) + 1 if table else 1,
+        lambda: scratch.keep(matched.withColumns({"_task": F.spark_partition_id(), "_slot": slot})),
+        lambda: last_id(table) if table else 0,
     )
-    tallies = _tallies(kept, ["_task", OUTCOME], cursor, "min(_slot) AS first_slot")
+    tallies = _tallies(kept, ["_task", OUTCOME], cursor, "min(_slot) AS first_slot", "max(_slot) AS last_slot")
 
     counts, shifts = Counter(), [0] * (tallies[-1]["_task"] + 1 if tallies else 0)
     for row in tallies:
-        if row[OUTCOME] == INSERTED:
-            shifts[row["_task"]] = first_id + counts[INSERTED] - row.first_slot
         counts[row[OUTCOME]] += row.size
+        if row[OUTCOME] == INSERTED:
+            shifts[row["_task"]] = previous_id + 1 - row.first_slot
+            previous_id = row.last_slot + shifts[row["_task"]]
 
-    new_id = f"_slot + get(from_json('{json.dumps(shifts)}', 'array<bigint>'), _task)"
-    numbered = kept.withColumn("id", F.expr(f"if({is_new}, {new_id}, id)"))
-    return Batch(numbered.drop(*positions), counts, _reached(tallies))
+    new_id = F.expr(f"_slot + get(from_json('{json.dumps(shifts)}', 'array<bigint>'), _task)")
+    return Batch(kept.withColumn("id", F.coalesce(new_id, "id")).drop("_task", "_slot"), counts, _reached(tallies))
 
 
 def _tallies(kept: DataFrame, groups: list[str], cursor: str | None, *more: str) -> list[Row]:
@@ -131,10 +128,10 @@ def _reached(tallies: list[Row]) -> Any:
     return max((row.reached for row in tallies if row.reached is not None), default=None)
 
 
-def store(table: Table, matched: DataFrame, key: Sequence[str]) -> Counter:
+def store(table: Table, matched: DataFrame) -> Counter:
     """Settle matched rows and write them. Returns their number by outcome."""
     with Scratch(table.spark) as scratch:
-        batch = settle(matched, table, key, scratch)
+        batch = settle(matched, table, scratch)
         batch.store_in(table)
     return batch.counts
 
@@ -142,7 +139,7 @@ def store(table: Table, matched: DataFrame, key: Sequence[str]) -> Counter:
 def upsert(table: Table, rows: DataFrame, order: Sequence[str], overwrite: Overwrite = "always") -> Counter:
     """Store the last row by `order` of each of the table's keys. Known keys keep their id."""
     latest = latest_per_key(rows, table.key, order)
-    return store(table, match(latest, table, table.key, overwrite, order, keys=rows), table.key)
+    return store(table, match(latest, table, table.key, overwrite, order, keys=rows))
 
 
 def append_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> Counter:
@@ -151,7 +148,7 @@ def append_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> Counter:
     The new keys are numbered in ascending order, whatever the order or layout of the input.
     """
     matched = match(rows.dropDuplicates(list(key)), table, key, "never", keys=rows)
-    return store(table, matched.repartitionByRange(*key), key)
+    return store(table, matched.repartitionByRange(*key).sortWithinPartitions(*key))
 
 
 def newest_known(table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pathlib import Path
 from tiffin.functions.bands import Band
 from tiffin.operators.quality import OnViolation, Quarantine
 from tiffin.sources import feeds
-from tiffin.sources.documents import document_reader
+from tiffin.sources.documents import connector_reader, document_reader
 from tiffin.sources.feeds import Feed, Reader
 from tiffin.sources.relational import relational_reader
 from tiffin.sources.rest import HttpEndpoint, paged_reader
@@ -29,8 +29,9 @@ def read_tariff(path: str | Path) -> Tariff:
 def read_connections(path: str | Path, warehouse: Warehouse, on_violation: OnViolation) -> dict[Feed, Reader]:
     """Readers for staging, from a JSON object that maps feed names to their settings.
 
-    Those are JDBC options for the bonus system, the `path` of an export for the order system, and `url` and
-    `headers` for the delivery system. `$NAME` is filled in from the environment, so the file holds no secrets.
+    Those are JDBC options for the bonus system, the `path` of an export or a connector's `format` and `options`
+    for the order system, and `url` and `headers` for the delivery system. `$NAME` is filled in from the
+    environment, so the file holds no secrets.
     """
     by_name = {feed.name: feed for feed in feeds.ALL_FEEDS}
     connections = json.loads(Path(path).read_text(encoding="utf-8"), object_hook=_expand_variables)
@@ -50,6 +51,8 @@ def _reader(warehouse: Warehouse, feed: Feed, settings: Mapping, on_violation: O
     spark = warehouse.spark
     if feed in feeds.BONUS_SYSTEM:
         return relational_reader(spark, feed, settings)
+    if feed in feeds.ORDER_SYSTEM and "format" in settings:
+        return connector_reader(spark, feed, settings["format"], settings.get("options", {}))
     if feed in feeds.ORDER_SYSTEM:
         unparsable = Quarantine(spark, warehouse.path(staging.LOADS[feed].spec, "_unparsable"))
         # Staging keeps each document whole, so it needs none of the other fields parsed.

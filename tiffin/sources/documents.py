@@ -1,6 +1,6 @@
-"""Nested documents as JSON: serialising them, and reading exports with one document per line."""
+"""Nested documents as JSON: serialising them, and reading them from exports or through a connector."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,8 @@ from tiffin.workspace import cut_lineage
 # The whole document as JSON text, including the fields that no schema declares.
 DOCUMENT = "document"
 
-_STAGED_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+_WHOLE_SECONDS = "yyyy-MM-dd HH:mm:ss"
+_STAGED_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": _WHOLE_SECONDS, "timestampFormat": _WHOLE_SECONDS}
 
 
 def with_document(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -60,6 +61,24 @@ def document_reader(
     return read
 
 
+def connector_reader(spark: SparkSession, feed: Feed, source_format: str, options: Mapping[str, str]) -> Reader:
+    """Read a live collection through any Spark connector, which is passed the cursor as a filter.
+
+    Fields that the feed does not declare are kept, and so reach the staged document. Times that carry a zone
+    become wall-clock times of the session's zone, which should be UTC.
+    """
+
+    def read(after: CursorValue) -> DataFrame:
+        collection = spark.read.format(source_format).options(**options).load()
+        # Compared in the source's own type, so that the filter can be pushed down.
+        documents = collection.where(F.col(feed.cursor) > literal(after).cast(collection.schema[feed.cursor].dataType))
+        typed = {name: F.col(name).cast(feed.columns[name]) for name in ("_id", feed.cursor)}
+        # A collection holds each document once, so any number that tells them apart can serve as position.
+        return documents.withColumns({**typed, feed.position: F.xxhash64("_id")})
+
+    return read
+
+
 def _sorted_fields(data_type: DataType) -> DataType:
     if isinstance(data_type, StructType):
         fields = sorted(data_type, key=lambda field: field.name)

@@ -24,6 +24,7 @@ START_OF_HISTORY = datetime(2022, 1, 1)
 # Spark's usual share of a scan per task, and the least of a payload feed that is worth a task of its own.
 _SPLIT_BYTES = 128 << 20
 _PAYLOAD_BYTES_PER_TASK = 256 << 10
+_ROWS_KEPT_TOGETHER = 128
 
 
 @dataclass(frozen=True, eq=False)
@@ -145,4 +146,7 @@ def _spread(rows: DataFrame, feed: Feed, size: int) -> DataFrame:
     """Share out an extract that is too small to occupy every core: parsing it costs far more than shuffling it."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(size // _PAYLOAD_BYTES_PER_TASK, cores)
-    return rows.repartition(tasks, feed.position) if tasks > 1 and size < cores * _SPLIT_BYTES else rows
+    if tasks < 2 or size >= cores * _SPLIT_BYTES:
+        return rows
+    # Neighbouring rows stay together, which keeps later files small and their lookups local.
+    return rows.repartition(tasks, F.expr(f"{feed.position} div {_ROWS_KEPT_TOGETHER}"))

@@ -94,7 +94,7 @@ def apply_rows(
         if not waiting.is_blank():
             released = scratch.keep(_released(warehouse, load, staged, cursor))
             rows = stack([rows, released.where("retried").drop("retried").withColumn(VIOLATIONS, F.lit(""))])
-        batch = settle(_classify(warehouse, load, rows), table, spec.key, scratch)
+        batch = settle(_classify(warehouse, load, rows), table, scratch)
 
         steps = [partial(batch.store_in, table)]
         if batch.counts[REJECTED]:
@@ -186,7 +186,7 @@ def load_detail(
     include_late: bool = False,
     extracts: Mapping[Feed, Future] | None = None,
 ) -> list[LoadReport]:
-    """One run of several loads. Each waits for its parents, and for its feed if that is among the running `extracts`.
+    """One run of several loads. Each waits for its parents, and for its feed if that is among running `extracts`.
 
     A failed load stops those that depend on it; the others finish before the failure is raised.
     """

@@ -137,7 +137,7 @@ def publish(
         {"id": F.lit(None).cast("bigint"), OUTCOME: F.when(is_valid(), INSERTED).otherwise(REJECTED)}
     )
     with Scratch(warehouse.spark) as scratch:
-        batch = settle(judged, None, spec.key, scratch)
+        batch = settle(judged.sortWithinPartitions(*spec.key), None, scratch)
         rejected = batch.having(REJECTED).drop("id")
         if on_violation == "fail" and batch.counts[REJECTED]:
             require_valid(rejected)

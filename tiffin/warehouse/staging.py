@@ -55,7 +55,7 @@ class StagingLoad(ABC):
     def _keep_if_newer(self, latest: DataFrame, table: Table, order: list[str], scratch: Scratch) -> Batch:
         if not table.is_blank():
             latest = scratch.keep(latest)
-        return settle(match(latest, table, table.key, "if_newer", order), table, table.key, scratch, self.feed.cursor)
+        return settle(match(latest, table, table.key, "if_newer", order), table, scratch, self.feed.cursor)
 
 
 class _RelationalLoad(StagingLoad):
