@@ -58,9 +58,17 @@ def runs(spark, tmp_path_factory):
     sources = extract.sources(spark, folder / "second")
     jobs.run_warehouse(warehouse, sources)
     second = contents(warehouse)
+    held_orders = detail.waiting_table(warehouse, layout.ORDERS).revisions().collect()
+
+    jobs.compact(warehouse, force=True)
     idle_reports = jobs.run_warehouse(warehouse, sources)
     return SimpleNamespace(
-        warehouse=warehouse, first=first, second=second, idle=contents(warehouse), idle_reports=idle_reports
+        warehouse=warehouse,
+        first=first,
+        second=second,
+        held_orders=held_orders,
+        idle=contents(warehouse),
+        idle_reports=idle_reports,
     )
 
 
@@ -152,14 +160,14 @@ def test_an_idle_courier_is_held_back_or_fails_a_strict_refresh_of_that_report_a
     assert [warehouse.table(spec).last_write() for spec in layout.REPORT_TABLES] == [writes[0] + 1, writes[1]]
 
 
-def test_a_run_without_new_rows_changes_nothing(runs):
+def test_compaction_and_a_run_without_new_rows_change_nothing(runs):
     assert runs.idle == runs.second
     assert [report.table.name for report in runs.idle_reports if report.counts] == []
     assert as_text(detail.waiting_table(runs.warehouse, layout.ORDERS).read().collect(), "order_key") == ["o6"]
 
 
 def test_a_record_whose_parent_stays_away_is_not_written_again(runs):
-    assert detail.waiting_table(runs.warehouse, layout.ORDERS).revisions().count() == 1
+    assert as_text(runs.held_orders, "order_key") == ["o6"]
 
 
 def test_cursors_are_readable_in_sql(runs, spark):

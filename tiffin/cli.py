@@ -83,7 +83,7 @@ def _run_on_warehouse(warehouse: Warehouse, options: Namespace) -> None:
             jobs.audit_detail(warehouse).show(truncate=False)
             jobs.rejections(warehouse).orderBy("table_name", "reason").show(1_000, truncate=False)
         case "compact":
-            jobs.compact(warehouse)
+            jobs.compact(warehouse, force=options.force)
             print("\n".join(jobs.superseded_folders(warehouse)))
 
 
@@ -123,7 +123,7 @@ def _parser() -> ArgumentParser:
     stream = command("stream", "keep all layers current from landed files")
     export = command("export", "write the wide sales table in monthly folders")
     command("audit", "show stored, waiting, dangling and rejected rows")
-    command("compact", "compact tables that are due, and list the folders that can be expired")
+    compact = command("compact", "compact tables that are due, and list the folders that can be expired")
     command("jobs", "list the ready-made jobs", on_warehouse=False)
     job = command("job", "run one ready-made job on Parquet extracts", on_warehouse=False)
 
@@ -156,6 +156,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--once", action="store_true", help="stop when all landed files are processed")
     export.add_argument("--to", required=True, help="folder of the export")
     export.add_argument("--month", type=_month, nargs="*", default=(), help="as YYYY-MM; all if left out")
+    compact.add_argument("--force", action="store_true", help="also compact the tables that are not due yet")
     job.add_argument("name", choices=catalog.all_jobs(), metavar="name", help="as listed by the command jobs")
     job.add_argument("--to", help="new folder for the result; without it the first rows are shown")
     job.add_argument("--location", help="where the job keeps its own tables or model")

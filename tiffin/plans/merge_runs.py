@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.money import MONEY
 from tiffin.functions.times import literal
 from tiffin.operators import history
-from tiffin.operators.batches import batch_end, successive_batches
+from tiffin.operators.batches import batch_end, next_batch, successive_batches
 from tiffin.operators.joins import stack
 from tiffin.operators.merge import append_unseen, upsert
 from tiffin.operators.quality import valid_rows
@@ -96,19 +96,17 @@ def topk_next_batch(
     limits: Sequence[int] = (1, 100, 10_000),
 ) -> DataFrame:
     """The order versions that the next run after `cursor` would take under each of several batch limits."""
-    candidates = Sources.parquet(spark, source_dir).read(feeds.ORDER_DOCS, after=cursor)
+    unread = Sources.parquet(spark, source_dir).read(feeds.ORDER_DOCS, after=cursor)
+    versions = unread.selectExpr("read_seq", "_id AS object_id", "update_ts")
+    # Every smaller batch is the start of the largest.
+    largest = cut_lineage(next_batch(versions, "update_ts", max(limits), "read_seq").distinct())
 
     def batch(limit: int) -> DataFrame:
-        end = literal(batch_end(candidates, "update_ts", limit, "read_seq")).cast("timestamp_ntz")
-        return candidates.where(F.col("update_ts") <= end).select(
-            F.lit(limit).alias("batch_limit"),
-            "read_seq",
-            F.col("_id").alias("object_id"),
-            "update_ts",
-            end.alias("next_cursor"),
-        )
-
-    return stack(run_together(spark, *(partial(batch, limit) for limit in limits))).distinct()
+        end = literal(batch_end(largest, "update_ts", limit, "read_seq")).cast("timestamp_ntz")
+        taken = largest.where(F.col("update_ts") <= end)
+        return taken.select(F.lit(limit).alias("batch_limit"), "*", end.alias("next_cursor"))
+
+    return stack(run_together(spark, *(partial(batch, limit) for limit in limits)))
 
 
 def drain_document_backlog(

@@ -132,7 +132,8 @@ class Table:
         base, *changes = (stored_bytes(self.spark, folder.path) for folder in folders)
         if sum(changes) < min_share * base:
             return False
-        self._write(self._still_current(self._scan(folders), folders), _FULL)
+        # No row changes, so the new folder shares the number of the last write. Its name sorts after that one's.
+        self._save(self._still_current(self._scan(folders), folders), folders[-1].number, _FULL)
         return True
 
     def superseded_folders(self) -> list[str]:
@@ -182,8 +183,9 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         number = self.last_write() + 1
-        if WRITE_NO not in rows.columns:
-            rows = rows.withColumn(WRITE_NO, F.lit(number).cast("bigint"))
+        self._save(rows.withColumn(WRITE_NO, F.expr(f"bigint({number})")), number, kind)
+
+    def _save(self, rows: DataFrame, number: int, kind: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}")
 

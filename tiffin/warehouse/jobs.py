@@ -79,10 +79,11 @@ def rejections(warehouse: Warehouse) -> DataFrame:
     return listed.groupBy("table_name", "reason").agg(F.count("*").alias("rejected_rows"))
 
 
-def compact(warehouse: Warehouse, specs: Iterable[TableSpec] = layout.ALL_TABLES) -> None:
-    """Compact the tables and quarantines that are due. Their loads must not run meanwhile."""
+def compact(warehouse: Warehouse, specs: Iterable[TableSpec] = layout.ALL_TABLES, force: bool = False) -> None:
+    """Compact the tables and side tables that are due, or with `force` all. Their loads must not run meanwhile."""
+    thresholds = {"min_writes": 1, "min_share": 0} if force else {}
     for table in _with_side_tables(warehouse, specs):
-        table.compact()
+        table.compact(**thresholds)
 
 
 def superseded_folders(warehouse: Warehouse) -> list[str]:
