@@ -35,12 +35,12 @@ def test_only_the_repeats_of_a_settled_payment_are_overpaid(spark, tmp_path):
     assert exposure.collect() == [("r2", date(2024, 1, 1), 1, 6000, 4300)]
 
 
-def test_revenue_drivers_add_up_to_the_change(spark, tmp_path):
+def test_the_revenue_breakdown_adds_up_to_the_change(spark, tmp_path):
     extract = six_orders()
     extract.order("o7", "u1", "r1", "CLOSED", "2024-02-05")
     extract.payment("o7", "2024-02-05", ("p1", 3, 110, 0, 0), ("p3", 1, 900, 0, 0))
-    drivers = pricing.restaurant_revenue_drivers(spark, extract.write(tmp_path))
-    [february] = drivers.where("restaurant_key = 'r1' AND month(order_month) = 2").collect()
+    breakdown = pricing.restaurant_revenue_breakdown(spark, extract.write(tmp_path))
+    [february] = breakdown.where("restaurant_key = 'r1' AND month(order_month) = 2").collect()
     *parts, revenue = february[2:]
     assert parts == [Decimal("951.50"), 100, 30, 900, Decimal("-751.50")]
     assert sum(parts) == revenue == 1230

@@ -102,7 +102,7 @@ def menu_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
     return price_index(Sources.parquet(spark, source_dir).read(feeds.RESTAURANT_DOCS))
 
 
-def revenue_drivers(star: Star) -> DataFrame:
+def revenue_breakdown(star: Star) -> DataFrame:
     """Each restaurant's change in revenue from the calendar month before, split into four parts that add up to it.
 
     For products with units sold in both months, `volume_effect` values the change in units at the earlier
@@ -133,6 +133,6 @@ def revenue_drivers(star: Star) -> DataFrame:
     return months.dropna(subset="revenue")
 
 
-def restaurant_revenue_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+def restaurant_revenue_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each restaurant's revenue moved because of prices, volumes or the products it sold."""
-    return revenue_drivers(SourceStar.parquet(spark, source_dir))
+    return revenue_breakdown(SourceStar.parquet(spark, source_dir))

@@ -10,6 +10,7 @@ from importlib.resources import files
 
 
 def has_definition(job: Callable) -> bool:
+    """Whether SQL states the job's result."""
     return _definition_file(job).is_file()
 
 
@@ -19,6 +20,7 @@ def definition(job: Callable) -> str:
 
 
 def over_common_terms(query: str) -> str:
+    """A complete statement from a query that uses the common terms."""
     terms = (files("tiffin.warehouse") / "terms.sql").read_text(encoding="utf-8")
     return f"{terms}\nSELECT * FROM (\n{query}\n)"
 

@@ -26,6 +26,7 @@ def band_index(score: Column, bands: Sequence[Band]) -> Column:
 
 
 def band_share(score: Column, bands: Sequence[Band]) -> Column:
+    """The share that a score's band earns."""
     return F.get(F.lit([band.share for band in bands]), band_index(score, bands))
 
 

@@ -49,6 +49,7 @@ TIME = Kind("string", partial(_cast_if_written_as, _TIME, "timestamp_ntz"))
 
 
 def raw_struct(fields: Mapping[str, Kind]) -> str:
+    """The Spark type in which an object with these fields is taken out of parsed JSON."""
     return "struct<" + ", ".join(f"`{name}` {kind.raw_type}" for name, kind in fields.items()) + ">"
 
 

@@ -18,6 +18,7 @@ OPEN_END = datetime(2099, 12, 31)
 
 
 def is_open() -> Column:
+    """Whether a row is its key's current version."""
     return F.col("active_to") == literal(OPEN_END)
 
 

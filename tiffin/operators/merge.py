@@ -14,7 +14,7 @@ from typing import Any, Literal
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import stack
+from tiffin.operators.joins import lookup, stack
 from tiffin.operators.ranking import latest_per_key
 from tiffin.session import run_together
 from tiffin.tables import Table
@@ -39,9 +39,11 @@ class Batch:
     reached: Any = None
 
     def having(self, *outcomes: str) -> DataFrame:
+        """The rows with one of the outcomes."""
         return self.rows.where(F.col(OUTCOME).isin(*outcomes)).drop(OUTCOME)
 
     def changes(self) -> DataFrame:
+        """The rows that have to be written."""
         return self.having(INSERTED, UPDATED)
 
     @property
@@ -82,8 +84,9 @@ def match(
     version = f"struct({', '.join(order)})" if overwrite == "if_newer" else "0"
     overwrites = {"always": "true", "never": "false", "if_newer": f"{version} > _stored_version"}[overwrite]
     outcome = f"CASE WHEN id IS NULL THEN '{INSERTED}' WHEN {overwrites} THEN '{UPDATED}' ELSE '{UNCHANGED}' END"
-    stored = table.find(rows if keys is None else keys, key)
-    joined = rows.join(stored.selectExpr(*key, "id", f"{version} AS _stored_version"), list(key), "left")
+    stored = table.find(rows if keys is None else keys, key).selectExpr(*key, "id", f"{version} AS _stored_version")
+    # Rows that are decided already may well share a key: all broken payloads have none.
+    joined = lookup(rows, stored, key, "left") if OUTCOME in rows.columns else rows.join(stored, list(key), "left")
     return joined.withColumn(OUTCOME, F.expr(f"coalesce({decided}, {outcome})")).drop("_stored_version")
 
 

@@ -49,12 +49,15 @@ class Quarantine:
         self.table = Table(spark, path, "record_key string, reasons array<string>, record string", ["record_key"])
 
     def add(self, rejected: DataFrame, identity: Sequence[str]) -> None:
+        """Store checked rows. `identity` names the columns that tell one from another."""
         self.table.upsert(self._entries(rejected, identity))
 
     def replace(self, rejected: DataFrame, identity: Sequence[str]) -> None:
+        """As `add`, but drop all earlier entries."""
         self.table.replace(self._entries(rejected, identity))
 
     def read(self) -> DataFrame:
+        """The entries as stored: `record_key`, `reasons` and `record`."""
         return self.table.read()
 
     def records(self, schema: StructType | str) -> DataFrame:

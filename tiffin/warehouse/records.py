@@ -114,10 +114,12 @@ def earliest_status(*statuses: str) -> Column:
 
 
 def user_records(users: DataFrame) -> DataFrame:
+    """One record per user document; it needs a name and a login."""
     return conform(users.selectExpr("_id AS user_key", "name AS user_name", "login AS user_login"), USER)
 
 
 def restaurant_records(restaurants: DataFrame) -> DataFrame:
+    """One record per restaurant document; it needs a name."""
     named = restaurants.selectExpr("_id AS restaurant_key", "name AS restaurant_name", "update_ts AS active_from")
     return conform(named, RESTAURANT)
 
@@ -135,6 +137,7 @@ def menu_entries(restaurants: DataFrame) -> DataFrame:
 
 
 def product_records(restaurants: DataFrame) -> DataFrame:
+    """One record per menu entry; it needs a key, a name and a storable price that is not negative."""
     return check_rules(conform(menu_entries(restaurants), PRODUCT), layout.PRODUCTS.rules)
 
 
@@ -158,6 +161,7 @@ def moment_records(orders: DataFrame) -> DataFrame:
 
 
 def order_records(orders: DataFrame) -> DataFrame:
+    """One record per order document of any status; it needs a status, a user, a restaurant and a date."""
     flat = orders.select(
         F.col("_id").alias("order_key"),
         F.col("final_status").alias("order_status"),
@@ -180,6 +184,7 @@ def latest_couriers(feed: DataFrame) -> DataFrame:
 
 
 def courier_records(couriers: DataFrame) -> DataFrame:
+    """One record per courier item; it needs a name."""
     return conform(couriers.selectExpr("_id AS courier_key", "name AS courier_name"), COURIER)
 
 
@@ -195,11 +200,13 @@ def delivery_items(feed: DataFrame, *names: str) -> DataFrame:
 
 
 def in_delivery_window() -> Column:
+    """Whether a delivery's order time lies in the `DELIVERY_WINDOW`."""
     start, end = DELIVERY_WINDOW
     return (F.col("order_ts") >= literal(start)) & (F.col("order_ts") < literal(end))
 
 
 def accepted_deliveries(feed: DataFrame, *names: str) -> DataFrame:
+    """All items that staging would accept, repeats included, with the named fields."""
     return delivery_items(feed, *names).where(is_valid() & in_delivery_window())
 
 
@@ -219,6 +226,7 @@ DELIVERY_DETAILS = ("order_id", "courier_id", "tip_sum", "rate")
 
 
 def delivery_records(deliveries: DataFrame, *kept: str) -> DataFrame:
+    """One record per delivery item; it needs an order, a courier, a rating and a tip. `kept` columns are passed on."""
     flat = deliveries.select(
         F.col("delivery_id").alias("delivery_key"),
         F.col("order_id").alias("order_key"),

@@ -60,6 +60,7 @@ class Star:
 
     @cached_property
     def closed_orders(self) -> DataFrame:
+        """The orders that were handed to a courier and not refunded."""
         return self.orders.where(F.col("order_status") == records.CLOSED)
 
     @cached_property

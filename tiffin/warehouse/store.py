@@ -59,9 +59,11 @@ class Warehouse:
         self.location = (location or new_folder(spark, "warehouse")).rstrip("/")
 
     def path(self, spec: TableSpec, suffix: str = "") -> str:
+        """The folder of a table, or with a `suffix` that of one of its side tables."""
         return f"{self.location}/{spec.layer}/{spec.name}{suffix}"
 
     def table(self, spec: TableSpec) -> Table:
+        """A table for reading and writing."""
         return Table(self.spark, self.path(spec), spec.schema, () if spec.append_only else spec.key)
 
     def read(self, spec: TableSpec) -> DataFrame:

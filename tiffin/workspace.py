@@ -27,6 +27,7 @@ def unique_name(purpose: str) -> str:
 
 
 def unused_path(folder: str, purpose: str) -> str:
+    """A path in `folder` that nothing else uses."""
     return f"{folder}/{unique_name(purpose)}"
 
 
