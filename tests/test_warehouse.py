@@ -11,7 +11,7 @@ from tests.extracts import Extract, at, six_orders
 from tiffin.functions.bands import Band
 from tiffin.operators.history import OPEN_END
 from tiffin.operators.quality import ConstraintViolation
-from tiffin.plans.detail_runs import Stopped, StopsBeforeCursor
+from tiffin.plans.detail_runs import Stopped, StopsBeforeCursor, dm_users
 from tiffin.session import run_together
 from tiffin.sources import feeds
 from tiffin.tables import Table
@@ -214,6 +214,17 @@ def test_stops_and_failures_lose_and_double_nothing(spark, tmp_path, monkeypatch
     assert sizes() == [7, 0, 1]
 
 
+def test_a_job_with_a_location_resumes_from_what_is_stored_there(spark, tmp_path):
+    extract, location = Extract(), str(tmp_path / "warehouse")
+    extract.user("later-in-order", "B", "b")
+    dm_users(spark, extract.write(tmp_path / "first"), location)
+
+    only_new = Extract()
+    only_new.user("earlier-in-order", "A", "a", "2024-02-01")
+    users = dm_users(spark, only_new.write(tmp_path / "second"), location)
+    assert as_text(users.collect(), "id", "user_id") == ["1 later-in-order", "2 earlier-in-order"]
+
+
 def test_a_limited_run_takes_all_ties_and_the_next_resumes(spark, tmp_path):
     extract, warehouse = Extract(), Warehouse(spark)
     for key, time in zip("abcd", ["2024-01-01 00:00:00.5"] * 3 + ["2024-01-01 00:00:00.6"]):

@@ -1,7 +1,8 @@
 """Ready-made warehouse runs. Each takes a session and a folder of Parquet extracts, and returns a DataFrame.
 
-A run stores its tables at `location`, or in a new folder under `spark.checkpoint.dir`. Those that load in
-two steps first backfill the sources as they stood at `cutover`, and then catch up incrementally.
+A run stores its tables at `location` and resumes from what is there; without one it starts afresh in a new
+folder under `spark.checkpoint.dir`. Those that load in two steps first backfill the sources as they stood at
+`cutover`, and then catch up incrementally.
 """
 
 from datetime import datetime

@@ -18,73 +18,83 @@ from tiffin.warehouse.star import StoredStar
 from tiffin.warehouse.store import Cursor, Warehouse
 
 
-def dm_users(spark: SparkSession, source_dir: str) -> DataFrame:
+def dm_users(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """The user dimension."""
-    return _loaded(spark, source_dir, layout.USERS)
+    return _loaded(spark, source_dir, location, layout.USERS)
 
 
-def users_after_catch_up(spark: SparkSession, source_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
+def users_after_catch_up(
+    spark: SparkSession, source_dir: str, location: str | None = None, cutover: datetime = DEFAULT_CUTOVER
+) -> DataFrame:
     """The user dimension after a backfill and a run that resumed from its cursors."""
-    return _loaded(spark, source_dir, layout.USERS, cutover)
+    return _loaded(spark, source_dir, location, layout.USERS, cutover)
 
 
-def dm_restaurants(spark: SparkSession, source_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
+def dm_restaurants(
+    spark: SparkSession, source_dir: str, location: str | None = None, cutover: datetime = DEFAULT_CUTOVER
+) -> DataFrame:
     """The restaurant dimension after a backfill and a catch-up; a rename in between opens a second row."""
-    return _loaded(spark, source_dir, layout.RESTAURANTS, cutover)
+    return _loaded(spark, source_dir, location, layout.RESTAURANTS, cutover)
 
 
-def dm_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
+def dm_timestamps(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """The time dimension: every second in which an order was closed or cancelled."""
-    return _loaded(spark, source_dir, layout.TIMESTAMPS)
+    return _loaded(spark, source_dir, location, layout.TIMESTAMPS)
 
 
-def dm_couriers(spark: SparkSession, source_dir: str) -> DataFrame:
+def dm_couriers(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """The courier dimension."""
-    return _loaded(spark, source_dir, layout.COURIERS)
+    return _loaded(spark, source_dir, location, layout.COURIERS)
 
 
-def dm_products(spark: SparkSession, source_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
+def dm_products(
+    spark: SparkSession, source_dir: str, location: str | None = None, cutover: datetime = DEFAULT_CUTOVER
+) -> DataFrame:
     """The product dimension after a backfill and a catch-up; every menu update opens new rows."""
-    return _loaded(spark, source_dir, layout.PRODUCTS, cutover).select(
+    return _loaded(spark, source_dir, location, layout.PRODUCTS, cutover).select(
         "id", "product_id", "product_name", "product_price", "restaurant_key", "active_from", "active_to"
     )
 
 
-def current_products(spark: SparkSession, source_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
+def current_products(
+    spark: SparkSession, source_dir: str, location: str | None = None, cutover: datetime = DEFAULT_CUTOVER
+) -> DataFrame:
     """The open row of each product after a backfill and a catch-up, to which new sales would be linked."""
-    return dm_products(spark, source_dir, cutover).where(is_open()).drop("active_to")
+    return dm_products(spark, source_dir, location, cutover).where(is_open()).drop("active_to")
 
 
-def product_restaurant_links(spark: SparkSession, source_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
+def product_restaurant_links(
+    spark: SparkSession, source_dir: str, location: str | None = None, cutover: datetime = DEFAULT_CUTOVER
+) -> DataFrame:
     """Each product row with the restaurant row that was open when it was loaded."""
-    warehouse = _load(spark, source_dir, layout.PRODUCTS, cutover)
+    warehouse = _load(spark, source_dir, location, layout.PRODUCTS, cutover)
     linked = lookup(warehouse.read(layout.PRODUCTS), StoredStar(warehouse).restaurants, ["restaurant_id"])
     return linked.select("product_id", "active_from", "restaurant_key", "restaurant_name", "name_since")
 
 
-def dm_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def dm_orders(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """The order dimension, with the business keys behind its surrogate references."""
-    orders = _loaded(spark, source_dir, layout.ORDERS)
+    orders = _loaded(spark, source_dir, location, layout.ORDERS)
     return orders.select("id", "order_key", "order_status", "user_key", "restaurant_key", "order_ts")
 
 
-def order_lookup_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_lookup_outcomes(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Each acceptable order with the dimensions in which it found no surrogate; none if it was loaded."""
-    warehouse = _load(spark, source_dir, layout.ORDERS)
+    warehouse = _load(spark, source_dir, location, layout.ORDERS)
     loaded = warehouse.read(layout.ORDERS).selectExpr("order_key", "'' AS missing")
     waiting = detail.waiting_table(warehouse, layout.ORDERS).read()
     return loaded.unionByName(waiting.select("order_key", F.array_join("missing", ",").alias("missing")))
 
 
-def dm_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+def dm_deliveries(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """The loaded deliveries, with the business keys behind their surrogate references."""
-    deliveries = _loaded(spark, source_dir, layout.DELIVERIES)
+    deliveries = _loaded(spark, source_dir, location, layout.DELIVERIES)
     return deliveries.select("id", "origin_id", "order_key", "courier_key", "order_ts", "tip_sum", "rate")
 
 
-def fct_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def fct_product_sales(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """The sales fact, with the business keys behind its surrogate references."""
-    return mappings.stored_sales(_load(spark, source_dir, layout.SALES))
+    return mappings.stored_sales(_load(spark, source_dir, location, layout.SALES))
 
 
 def load_detail_layer(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
@@ -151,14 +161,19 @@ def late_dimension_retry(spark: SparkSession, source_dir: str, cutover: datetime
     )
 
 
-def _load(spark: SparkSession, source_dir: str, spec: TableSpec, cutover: datetime | None = None) -> Warehouse:
-    warehouse, sources = Warehouse(spark), Sources.parquet(spark, source_dir)
+def _load(
+    spark: SparkSession, source_dir: str, location: str | None, spec: TableSpec, cutover: datetime | None = None
+) -> Warehouse:
+    """Bring a table and its parents up to date, in two runs if there is a `cutover`."""
+    warehouse, sources = Warehouse(spark, location), Sources.parquet(spark, source_dir)
     if cutover:
         jobs.load_tables(warehouse, sources.as_of(cutover), spec)
     jobs.load_tables(warehouse, sources, spec)
     return warehouse
 
 
-def _loaded(spark: SparkSession, source_dir: str, spec: TableSpec, cutover: datetime | None = None) -> DataFrame:
-    warehouse = _load(spark, source_dir, spec, cutover)
+def _loaded(
+    spark: SparkSession, source_dir: str, location: str | None, spec: TableSpec, cutover: datetime | None = None
+) -> DataFrame:
+    warehouse = _load(spark, source_dir, location, spec, cutover)
     return mappings.with_business_keys(warehouse, warehouse.read(spec), mappings.LOADS[spec].references)

@@ -27,17 +27,21 @@ log = logging.getLogger(__name__)
 _HEADLINE = ("orders_count", "orders_total_sum", "restaurant_reward_sum")
 
 
-def settlement_report(spark: SparkSession, source_dir: str, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
+def settlement_report(
+    spark: SparkSession, source_dir: str, location: str | None = None, tariff: Tariff = STANDARD_TARIFF
+) -> DataFrame:
     """What each restaurant is owed per day: the published rows and those that were held back."""
-    warehouse = Warehouse(spark)
+    warehouse = Warehouse(spark, location)
     jobs.load_tables(warehouse, Sources.parquet(spark, source_dir), layout.SALES)
     marts.refresh_reports(warehouse, tariff=tariff, specs=[SETTLEMENT_REPORT])
     return _published_and_held_back(warehouse, SETTLEMENT_REPORT)
 
 
-def courier_payments_report(spark: SparkSession, source_dir: str, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
+def courier_payments_report(
+    spark: SparkSession, source_dir: str, location: str | None = None, tariff: Tariff = STANDARD_TARIFF
+) -> DataFrame:
     """What each courier is owed per month: the published rows and those that were held back."""
-    warehouse = Warehouse(spark)
+    warehouse = Warehouse(spark, location)
     jobs.load_tables(warehouse, Sources.parquet(spark, source_dir), *layout.DETAIL_TABLES)
     marts.refresh_reports(warehouse, tariff=tariff, specs=[COURIER_REPORT])
     report = _published_and_held_back(warehouse, COURIER_REPORT)

@@ -47,42 +47,52 @@ def init_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     return names.join(counts, "table_no", "left").fillna(0).drop("table_no")
 
 
-def stg_bonus_ranks(spark: SparkSession, source_dir: str, batch_limit: int = 1) -> DataFrame:
+def stg_bonus_ranks(
+    spark: SparkSession, source_dir: str, location: str | None = None, batch_limit: int = 1
+) -> DataFrame:
     """The staged loyalty ranks, drained in runs of `batch_limit` rows."""
-    warehouse = Warehouse(spark)
+    warehouse = Warehouse(spark, location)
     staging.drain(warehouse, Sources.parquet(spark, source_dir), feeds.BONUS_RANKS, batch_limit)
     return warehouse.read(layout.STG_RANKS)
 
 
-def stg_bonus_users(spark: SparkSession, source_dir: str) -> DataFrame:
+def stg_bonus_users(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """The staged loyalty accounts."""
-    warehouse = Warehouse(spark)
+    warehouse = Warehouse(spark, location)
     staging.stage_feed(warehouse, Sources.parquet(spark, source_dir), feeds.BONUS_USERS)
     return warehouse.read(layout.STG_ACCOUNTS)
 
 
-def stg_bonus_events(spark: SparkSession, source_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
+def stg_bonus_events(
+    spark: SparkSession, source_dir: str, location: str | None = None, cutover: datetime = DEFAULT_CUTOVER
+) -> DataFrame:
     """The staged event log, with payloads untouched."""
-    return _backfill_and_catch_up(spark, source_dir, feeds.BONUS_OUTBOX, cutover)
+    return _backfill_and_catch_up(spark, source_dir, location, feeds.BONUS_OUTBOX, cutover)
 
 
-def stg_order_users(spark: SparkSession, source_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
+def stg_order_users(
+    spark: SparkSession, source_dir: str, location: str | None = None, cutover: datetime = DEFAULT_CUTOVER
+) -> DataFrame:
     """The staged user documents, with the login read back from the stored JSON."""
-    staged = _backfill_and_catch_up(spark, source_dir, feeds.USER_DOCS, cutover)
+    staged = _backfill_and_catch_up(spark, source_dir, location, feeds.USER_DOCS, cutover)
     return _read_back(staged, "login string", "document.login")
 
 
-def stg_order_restaurants(spark: SparkSession, source_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
+def stg_order_restaurants(
+    spark: SparkSession, source_dir: str, location: str | None = None, cutover: datetime = DEFAULT_CUTOVER
+) -> DataFrame:
     """The staged restaurant documents, with name and menu size read back from the stored JSON."""
-    staged = _backfill_and_catch_up(spark, source_dir, feeds.RESTAURANT_DOCS, cutover)
+    staged = _backfill_and_catch_up(spark, source_dir, location, feeds.RESTAURANT_DOCS, cutover)
     fields = "name string, menu array<struct<_id string>>"
     return _read_back(staged, fields, "document.name", "array_size(document.menu) AS menu_size")
 
 
-def stg_order_orders(spark: SparkSession, source_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
+def stg_order_orders(
+    spark: SparkSession, source_dir: str, location: str | None = None, cutover: datetime = DEFAULT_CUTOVER
+) -> DataFrame:
     """The staged order documents, with status, date and history length read back from the stored JSON."""
     return _read_back(
-        _backfill_and_catch_up(spark, source_dir, feeds.ORDER_DOCS, cutover),
+        _backfill_and_catch_up(spark, source_dir, location, feeds.ORDER_DOCS, cutover),
         "final_status string, date string, statuses array<struct<status string>>",
         "document.final_status",
         "document.date AS date_text",
@@ -90,22 +100,26 @@ def stg_order_orders(spark: SparkSession, source_dir: str, cutover: datetime = D
     )
 
 
-def stg_couriers(spark: SparkSession, source_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
+def stg_couriers(
+    spark: SparkSession, source_dir: str, location: str | None = None, cutover: datetime = DEFAULT_CUTOVER
+) -> DataFrame:
     """The staged couriers, with the name read back from the stored JSON."""
-    staged = _backfill_and_catch_up(spark, source_dir, feeds.COURIER_FEED, cutover)
+    staged = _backfill_and_catch_up(spark, source_dir, location, feeds.COURIER_FEED, cutover)
     named = read_fields(parse_payloads(staged, "object_value"), {"name": TEXT})
     return named.selectExpr("object_id", "_feed_offset AS feed_offset", "object_value", "name", "updated_at")
 
 
-def stg_deliveries(spark: SparkSession, source_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
+def stg_deliveries(
+    spark: SparkSession, source_dir: str, location: str | None = None, cutover: datetime = DEFAULT_CUTOVER
+) -> DataFrame:
     """The staged deliveries."""
-    staged = _backfill_and_catch_up(spark, source_dir, feeds.DELIVERY_FEED, cutover)
+    staged = _backfill_and_catch_up(spark, source_dir, location, feeds.DELIVERY_FEED, cutover)
     return staged.selectExpr("object_id", "_feed_offset AS feed_offset", "object_ts", "object_value", "updated_at")
 
 
-def landed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+def landed_documents(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """The staged rows of all three document collections."""
-    warehouse = Warehouse(spark)
+    warehouse = Warehouse(spark, location)
     reports = staging.stage(warehouse, Sources.parquet(spark, source_dir), feeds.ORDER_SYSTEM)
     staged = stack(
         warehouse.read(report.table).withColumn("source_table", F.lit(feed.name))
@@ -192,8 +206,10 @@ def stage_delivery_system(
     return log.withColumnRenamed("cursor", "last_loaded_offset")
 
 
-def _backfill_and_catch_up(spark: SparkSession, source_dir: str, feed: Feed, cutover: datetime) -> DataFrame:
-    warehouse, sources = Warehouse(spark), Sources.parquet(spark, source_dir)
+def _backfill_and_catch_up(
+    spark: SparkSession, source_dir: str, location: str | None, feed: Feed, cutover: datetime
+) -> DataFrame:
+    warehouse, sources = Warehouse(spark, location), Sources.parquet(spark, source_dir)
     for visible in (sources.as_of(cutover), sources):
         staging.stage_feed(warehouse, visible, feed)
     return warehouse.read(staging.LOADS[feed].spec)
