@@ -16,7 +16,12 @@ def has_definition(job: Callable) -> bool:
 
 def definition(job: Callable) -> str:
     """One statement over views named after the feeds. It leaves out open values, such as surrogate ids."""
-    return over_common_terms(_definition_file(job).read_text(encoding="utf-8"))
+    return over_common_terms(plain_definition(job))
+
+
+def plain_definition(job: Callable) -> str:
+    """The job's SQL as written, which is complete if it uses none of the common terms."""
+    return _definition_file(job).read_text(encoding="utf-8")
 
 
 def over_common_terms(query: str) -> str:
