@@ -12,6 +12,7 @@ import numpy as np
 _SCORE_SLACK = 1e-9
 _DISTANCE_SLACK = 1e-6
 
+_VALUES_AT_ONCE = 1 << 21
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -52,27 +53,24 @@ class VantageTree:
         `relaxation` times nearer than the k-th one found.
         """
         nearest = Nearest(query_ids, queries, k)
-        everyone, own_leaf = np.arange(len(queries)), np.zeros(len(queries), np.int64)
         vantages = _units(self.vectors[self.vantages])
 
-        def leaves(node: int, start: int, end: int, active: np.ndarray, prunes: bool) -> Iterator[tuple]:
+        def visit(node: int, start: int, end: int, active: np.ndarray, are_inside: bool) -> None:
             if not len(active):
                 return
             if node >= len(self.radii):
-                yield node, slice(start, end), active
+                nearest.offer(active, self.ids[start:end], self.vectors[start:end])
                 return
             beyond, middle = _distance(nearest.units[active] @ vantages[node]) - self.radii[node], (start + end) // 2
-            inward = beyond <= nearest.reach(active) / relaxation + _DISTANCE_SLACK if prunes else beyond < 0
-            yield from leaves(2 * node + 1, start, middle, active[inward], prunes)
-            outward = -beyond <= nearest.reach(active) / relaxation + _DISTANCE_SLACK if prunes else ~inward
-            yield from leaves(2 * node + 2, middle, end, active[outward], prunes)
-
-        # Each query first visits the leaf in which it would lie, so that the second descent has a bound to prune by.
-        for node, leaf, active in leaves(0, 0, len(self.ids), everyone, prunes=False):
-            own_leaf[active] = node
-            nearest.offer(active, self.ids[leaf], self.vectors[leaf])
-        for node, leaf, active in leaves(0, 0, len(self.ids), everyone, prunes=True):
-            nearest.offer(active[own_leaf[active] != node], self.ids[leaf], self.vectors[leaf])
+            halves = [((2 * node + 1, start, middle), beyond < 0), ((2 * node + 2, middle, end), beyond >= 0)]
+            # Queries that lie inside this node search their own half first, which gives them a bound to prune by.
+            for half, is_own in halves if are_inside else ():
+                visit(*half, active[is_own], are_inside=True)
+            for half, is_own in halves:
+                reaches = np.abs(beyond) <= nearest.reach(active) / relaxation + _DISTANCE_SLACK
+                visit(*half, active[reaches & ~is_own if are_inside else reaches | is_own], are_inside=False)
+
+        visit(0, 0, len(self.ids), np.arange(len(queries)), are_inside=True)
         return nearest
 
 
@@ -99,10 +97,13 @@ class Nearest:
         screened = self.units[active] @ _units(vectors).T
         hopeful = (screened >= self.scores[active, -1:] - _SCORE_SLACK) & (self.query_ids[active, None] != ids)
         improving = hopeful.any(axis=1)
+        if not improving.any():
+            return
         active, hopeful, vectors = active[improving], hopeful[improving], _rescaled(vectors)
         scores = np.full(hopeful.shape, -np.inf)
-        for column in np.flatnonzero(hopeful.any(axis=0)):
-            scores[hopeful[:, column], column] = _cosines(self.queries[active[hopeful[:, column]]], vectors[column])
+        pairs = np.argwhere(hopeful).T
+        for rows, columns in np.array_split(pairs, 1 + pairs.size * vectors.shape[1] // _VALUES_AT_ONCE, axis=1):
+            scores[rows, columns] = _cosines(self.queries[active[rows]], vectors[columns])
         scores = np.hstack([self.scores[active], scores])
         ids = np.hstack([self.ids[active], np.broadcast_to(ids, hopeful.shape)])
         best = np.lexsort((ids, -scores))[:, : self.ids.shape[1]]
@@ -119,8 +120,8 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _cosines(rows: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    return (rows * vector).sum(axis=1) / (np.sqrt((rows * rows).sum(axis=1)) * np.sqrt((vector * vector).sum()))
+def _cosines(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return (ones * others).sum(axis=1) / (np.linalg.norm(ones, axis=1) * np.linalg.norm(others, axis=1))
 
 
 def _distance(cosine: np.ndarray) -> np.ndarray:
