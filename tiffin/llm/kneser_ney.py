@@ -20,7 +20,9 @@ from tiffin.operators.joins import lookup, stack
 from tiffin.workspace import Scratch
 
 ORDER = 3
-VOCABULARY_SIZE = 256
+
+# With many more words, a model learns much-copied texts by heart. That is safe only if it scores other texts.
+VOCABULARY_SIZE = 100
 
 # A shape is the first of these spellings that a word has, the first of these endings, and a band of lengths.
 _SPELLINGS = (r"\pN", r"^\P{Ll}*\p{Lu}\P{Ll}*$", r"\p{Lu}", r"\pL")
@@ -97,7 +99,6 @@ class HeadScorer:
             settled, kept, _ = self.head.find(distinct & gram)
             seen, freed, total = self.head.find(distinct & context)
             np.divide(kept + freed * probability, total, out=probability, where=seen)
-        settled |= self.head.is_whole
         unsettled = ~settled[codes]
         return {
             "log_probability": totals(np.where(settled, np.log10(probability), 0)[codes], counts),
@@ -109,8 +110,8 @@ class HeadScorer:
 class KneserNey:
     """A fitted model.
 
-    `entries` has a row for each n-gram, whose `mass` is its count after discounting, and one for each context, with the
-    `total` count of its n-grams and the `mass` taken from them. Below the top order, counts are of distinct predecessors.
+    `entries` has a row for each n-gram, whose `mass` is its count after discounting, and one for each context, with
+    the `total` count of its n-grams and the `mass` taken from them. Lower orders count distinct predecessors.
     """
 
     languages: list[str]

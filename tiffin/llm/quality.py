@@ -1,7 +1,8 @@
 """Quality rules: counts that reject short and repetitive texts, and bands of perplexity for the rest.
 
-Too high a perplexity means gibberish or the wrong language. Too low a one means text more predictable than prose, such
-as menus, keyword lists and spam. The bands follow each language's own quartiles, so a clean corpus loses nothing.
+Too high a perplexity means words in an order that the language does not have. Too low a one means text more uniform
+than prose, such as menus, shouting and runs of codes. The bands follow each language's own quartiles instead of cutting
+off a fixed share, so a clean corpus loses next to nothing.
 """
 
 import math
@@ -24,7 +25,7 @@ SYMBOLS = "[#*$%&|<>]"
 
 # A band reaches this many interquartile ranges of log perplexity beyond the quartiles, and at least this factor.
 BAND_WIDTH = 3.0
-MIN_BAND_FACTOR = 1.5
+MIN_BAND_FACTOR = 2.0
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -48,7 +49,8 @@ def assess(
     no band. Every row is returned and judged by its own text and language, whatever its id. Repeated rows get equal
     verdicts, and count once towards the bands.
     """
-    return attach(docs, row_key(doc_id, text_or_empty(text), lang), _verdicts(docs, model, band_width, text, lang, doc_id))
+    verdicts = _verdicts(docs, model, band_width, text, lang, doc_id)
+    return attach(docs, row_key(doc_id, text_or_empty(text), lang), verdicts)
 
 
 def keep_good(
