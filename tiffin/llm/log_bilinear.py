@@ -6,6 +6,7 @@ and members, so an exactly normalised probability takes two softmaxes of one sid
 """
 
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 
@@ -14,7 +15,8 @@ from tiffin.llm.words import earlier, offsets
 _NOISE_SAMPLES = 16
 _SHARING_NOISE = 64
 _TRAINING_BATCH = 4096
-_SCORING_BATCH = 1 << 15
+# Few enough tokens for their scores to stay in the processor's cache.
+_SCORING_BATCH = 1024
 _LEARNING_RATE = 0.1
 
 
@@ -43,14 +45,15 @@ class LogBilinear:
 
     def train(self, histories: np.ndarray, units: np.ndarray, squares: np.ndarray, random: np.random.Generator) -> None:
         """One pass of AdaGrad in random order. `squares` carries its sums of squared gradients from call to call."""
-        order = random.permutation(len(units))
-        for start in range(0, len(order), _TRAINING_BATCH):
-            batch = order[start : start + _TRAINING_BATCH]
-            batch = np.resize(batch, -(-len(batch) // _SHARING_NOISE) * _SHARING_NOISE)
-            noise = random.choice(self.prior.size, (len(batch) // _SHARING_NOISE, _NOISE_SAMPLES), p=self.prior.ravel())
-            gradient = self.gradient(histories[batch], units[batch], noise)
-            squares += gradient * gradient
-            self.weights -= _LEARNING_RATE * gradient / np.sqrt(squares)
+        order = np.resize(random.permutation(len(units)), (-(-len(units) // _SHARING_NOISE), _SHARING_NOISE))
+        noise = random.choice(self.prior.size, (len(order), _NOISE_SAMPLES), p=self.prior.ravel())
+        steps, scale = -(-order.size // _TRAINING_BATCH), np.empty_like(squares)
+        for batch, false in zip(np.array_split(order, steps), np.array_split(noise, steps)):
+            gradient = self.gradient(histories.take(batch.ravel(), axis=0), units.take(batch.ravel()), false)
+            squares += np.square(gradient, out=scale)
+            gradient /= np.sqrt(squares, out=scale)
+            gradient *= _LEARNING_RATE
+            self.weights -= gradient
 
     def gradient(self, histories: np.ndarray, units: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """Of the loss in telling each true unit, and its class, from the row of noise that it shares with others.
@@ -60,22 +63,23 @@ class LogBilinear:
         gradient = np.zeros_like(self.weights)
         (_, positions, outputs), (to_inputs, to_positions, to_outputs) = map(self._parts, (self.weights, gradient))
         embedded, predicted = self._predict(histories)
-        handicap = np.float32(np.log(noise.shape[1]))
+        add_rows = partial(_add_rows, cells=self._cells)
 
         false_rows = np.hstack(self._output_rows(noise))
         grouped, false = predicted.reshape(len(noise), -1, self.width), outputs[false_rows]
-        errors = _sigmoid(grouped @ false.transpose(0, 2, 1) - handicap)
-        _add_rows(to_outputs, false_rows, errors.transpose(0, 2, 1) @ grouped)
+        errors = _chance_of_being_true(grouped @ false.transpose(0, 2, 1).copy(), noise.shape[1])
+        add_rows(to_outputs, false_rows, errors.transpose(0, 2, 1) @ grouped)
         to_predicted = (errors @ false).reshape(predicted.shape)
         for rows in self._output_rows(units):
             true = outputs.take(rows, axis=0)
-            errors = _sigmoid(np.einsum("ij,ij->i", predicted, true) - handicap)[:, None] - 1
-            _add_rows(to_outputs, rows, errors * predicted)
+            errors = _chance_of_being_true(np.einsum("ij,ij->i", predicted, true), noise.shape[1]) - 1
+            errors = np.repeat(errors, self.width).reshape(predicted.shape)
+            add_rows(to_outputs, rows, errors * predicted)
             to_predicted += errors * true
 
         to_predicted[:, -1] = 0
         to_positions[:] = embedded.T @ to_predicted
-        _add_rows(to_inputs, histories, to_predicted @ positions.T)
+        add_rows(to_inputs, histories, to_predicted @ positions.T)
         return gradient
 
     def log_probabilities(self, histories: np.ndarray, units: np.ndarray) -> np.ndarray:
@@ -83,16 +87,20 @@ class LogBilinear:
         side, outputs = len(self.prior), self._parts(self.weights)[2].copy()
         outputs[:, -1] += np.log(np.concatenate([self.prior.sum(axis=1), self.prior.ravel()]))
         (classes, *members), result = outputs.reshape(side + 1, side, self.width), np.empty(len(units))
-        by_class = np.argsort(units // side, kind="stable")
+        by_class = np.argsort((units // side).astype(np.uint16), kind="stable")
         bounds = offsets(np.bincount(units // side, minlength=side))
         for number in range(side):
             for start in range(bounds[number], bounds[number + 1], _SCORING_BATCH):
                 batch = by_class[start : min(start + _SCORING_BATCH, bounds[number + 1])]
-                _, predicted = self._predict(histories[batch])
+                _, predicted = self._predict(histories.take(batch, axis=0))
                 result[batch] = _log_softmax(classes @ predicted.T, number)
                 result[batch] += _log_softmax(members[number] @ predicted.T, units[batch] % side)
         return result
 
+    @cached_property
+    def _cells(self) -> np.ndarray:
+        return np.arange((len(self.prior) + self.prior.size) * self.width).reshape(-1, self.width)
+
     def _parts(self, weights: np.ndarray) -> list[np.ndarray]:
         """Views of the context embeddings, the position matrices, and the embeddings of classes and then units."""
         inputs = self.prior.size + 1
@@ -110,8 +118,10 @@ class LogBilinear:
         return embedded, predicted
 
 
-def _sigmoid(odds: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(np.minimum(-odds, 60)))
+def _chance_of_being_true(scores: np.ndarray, noise_samples: int) -> np.ndarray:
+    """Overwrites the scores, as allocating costs more than the arithmetic."""
+    odds = np.exp(np.minimum(scores, 60, out=scores), out=scores)
+    return np.divide(odds, odds + noise_samples, out=odds)
 
 
 def _log_softmax(scores: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
@@ -120,6 +130,8 @@ def _log_softmax(scores: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
     return scores[chosen, np.arange(scores.shape[1])] - np.log(np.exp(scores, out=scores).sum(axis=0))
 
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    cells = rows.reshape(-1, 1).astype(np.intp) * table.shape[1] + np.arange(table.shape[1])
-    np.add.at(table.ravel(), cells.ravel(), values.ravel())
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray, cells: np.ndarray) -> None:
+    """Add values to rows that may repeat. Numpy is fast at that only by flat index, which `cells` has for each row."""
+    # It also needs both sides to have the very same dtype object, which an unpickled array does not.
+    kind = table.dtype.type
+    np.add.at(table.ravel().view(kind), cells.take(rows, axis=0).ravel(), values.ravel().view(kind))
