@@ -15,16 +15,19 @@ HEAD_ENTRIES = 1 << 21
 
 
 class Head:
-    """At most `limit` rows of a stored table with a unique `hash` and a positive `count`: the most frequent ones."""
+    """At most `limit` rows of a stored table with a unique `hash` and a positive `count`: the most frequent ones.
+
+    Entries counted once are left out, as sending one to every executor would save a single lookup.
+    """
 
     def __init__(self, table: DataFrame, columns: Sequence[str], limit: int = HEAD_ENTRIES):
         level = F.floor(F.log2("count") * 8)
         # Counts of 63 bits fall on at most 504 levels.
         sizes = dict(sorted(table.groupBy(level).agg(F.count("*")).collect(), reverse=True))
-        fitting = [step for step, rows in zip(sizes, accumulate(sizes.values())) if rows <= limit]
+        fitting = [step for step, rows in zip(sizes, accumulate(sizes.values())) if rows <= limit and step > 0]
         head = table.where(level >= fitting[-1] if fitting else F.lit(False)).select("hash", *columns).toArrow()
         order = np.argsort(head["hash"].to_numpy())
-        self.is_whole = len(fitting) == len(sizes)
+        self.size = len(order)
         self._arrays = table.sparkSession.sparkContext.broadcast([column.to_numpy()[order] for column in head.columns])
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
