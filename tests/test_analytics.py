@@ -46,33 +46,48 @@ def test_the_revenue_breakdown_adds_up_to_the_change(spark, tmp_path):
     assert sum(parts) == revenue == 1230
 
 
-def test_new_products_do_not_move_the_price_index(spark, tmp_path):
+def test_a_restaurant_that_stops_selling_loses_all_its_revenue(spark, tmp_path):
+    breakdown = pricing.restaurant_revenue_breakdown(spark, six_orders().write(tmp_path)).collect()
+    assert ("r1", date(2024, 2, 1), Decimal("951.50"), 0, 0, 0, Decimal("-951.50"), 0) in breakdown
+    assert max(row.order_month for row in breakdown) == date(2024, 2, 1)
+
+
+def test_new_and_delisted_products_do_not_move_the_price_index(spark, tmp_path):
     extract = Extract()
     extract.restaurant("r", "Inn", [("a", "A", "10"), ("b", "B", "10")], "2024-01-05")
     extract.restaurant("r", "Inn", [("a", "A", "40"), ("c", "C", "999")], "2024-02-05")
+    extract.restaurant("s", "Unchanged", [("d", "D", "5")], "2024-02-05")
+    extract.restaurant("r", "Inn", [("a", "A", "10"), ("b", "B", "77")], "2024-04-05")
     index = sorted(pricing.menu_price_index(spark, extract.write(tmp_path)).collect())
-    assert [row.price_index for row in index] == pytest.approx([100, 200])
+    assert [row[1:5] for row in index] == [(0, 2, 0, 0), (1, 2, 1, 1), (2, 1, 1, 1)]
+    assert [row.price_index for row in index] == pytest.approx([100, 400, 200])
 
 
-def test_overdrafts_do_not_offset_the_points_outstanding(spark, tmp_path):
+def test_points_are_carried_over_an_idle_month_and_not_offset_by_overdrafts(spark, tmp_path):
     extract = Extract()
     extract.payment("o1", "2024-01-05", ("p", 1, 100, 0, 30), account=1)
     extract.payment("o2", "2024-01-06", ("p", 1, 100, 0, 5), account=2)
     extract.payment("o3", "2024-03-07", ("p", 1, 100, 25, 0), account=2)
     assert sorted(loyalty.points_liability_monthly(spark, extract.write(tmp_path)).collect()) == [
         (date(2024, 1, 1), 35, 0, 2, 35, 0),
+        (date(2024, 2, 1), 0, 0, 2, 35, 0),
         (date(2024, 3, 1), 0, 25, 1, 30, 20),
     ]
 
 
-def test_an_outage_shows_as_a_silent_day_and_as_a_gap(spark, tmp_path):
-    extract, silent_week = Extract(), 4
-    for offset in range(6 * 40):
-        week = offset // 40
-        if week != silent_week:
-            extract.add(feeds.DELIVERY_FEED, feed_offset=offset, fetched_at=at("2024-01-01") + timedelta(weeks=week))
+def test_a_long_outage_stays_low_and_a_new_feed_is_no_flood(spark, tmp_path):
+    extract, mondays = Extract(), [at("2024-04-01") + timedelta(weeks=week) for week in range(12)]
+    for week in (0, 1, 2, 3, 10, 11):
+        for offset in range(10 + 40 * week, 50 + 40 * week):
+            extract.add(feeds.DELIVERY_FEED, feed_offset=offset, fetched_at=mondays[week])
+    extract.event("{}", "2999-01-01")
     source_dir = extract.write(tmp_path)
-    low = feed_health.feed_volume_monitor(spark, source_dir, today=date(2024, 2, 6)).where("verdict = 'low'")
-    assert low.collect() == [("delivery_feed", date(2024, 1, 29), 0, 40, "low")]
-    gaps = feed_health.feed_offset_gaps(spark, source_dir)
-    assert gaps.collect() == [("delivery_feed", 160, 199, 40, at("2024-02-05"))]
+    days = {row.feed_date: row for row in feed_health.feed_volume_monitor(spark, source_dir).collect()}
+    verdicts = [days[monday.date()].verdict for monday in mondays]
+    assert verdicts == ["no_history"] * 4 + ["low"] * 6 + ["normal", "unfinished"]
+    assert days[mondays[9].date()] == ("delivery_feed", date(2024, 6, 3), 0, 40, "low")
+    assert days[date(2999, 1, 1)].verdict == "future" and len(days) == 11 * 7 + 2
+    assert sorted(feed_health.feed_offset_gaps(spark, source_dir).collect()) == [
+        ("delivery_feed", 0, 9, 10, mondays[0]),
+        ("delivery_feed", 170, 409, 240, mondays[10]),
+    ]

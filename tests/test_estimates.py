@@ -19,7 +19,7 @@ from tiffin.models.cancellation import cancellation_risk_model
 from tiffin.models.delivery_time import delivery_time_model
 from tiffin.models.demand import restaurant_demand_forecast
 from tiffin.models.recommendations import restaurant_recommendations
-from tiffin.models.segments import MEASURES, customer_segments
+from tiffin.models.segments import MEASURES, customer_segments, segment_customers
 from tiffin.session import run_together
 from tiffin.sources import feeds
 
@@ -135,6 +135,13 @@ def test_segments_are_tight(spark, data_dir, scale):
     assert ((points - centres[customers.segment]) ** 2).sum() <= 0.38 * (points**2).sum()
 
 
+@pytest.mark.parametrize("count", [0, 3])
+def test_scaling_and_centres_are_saved_even_without_distinct_customers(spark, tmp_path, count):
+    customers = spark.range(count).selectExpr("id AS user_key", *(f"5 AS {name}" for name in MEASURES))
+    assert [row.segment for row in segment_customers(customers, str(tmp_path), restarts=1).collect()] == [0] * count
+    assert list(tmp_path.glob("model-*/stages/*KMeans*"))
+
+
 def test_recommendations_are_new_and_beat_popularity(spark, data_dir, tmp_path):
     source_dir = f"{data_dir}/sf0.01"
     orders = truth(source_dir, "SELECT user_key, restaurant_key, date < DATE '2024-04-01' FROM closed_orders")

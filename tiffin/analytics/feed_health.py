@@ -1,8 +1,8 @@
 """Whether the feeds arrive as they should: in order, without holes, and at their usual volume."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import seconds_between
@@ -10,8 +10,9 @@ from tiffin.operators.joins import stack
 from tiffin.operators.running import greatest_before, with_running
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Sources
+from tiffin.workspace import cut_lineage
 
-# A day is compared with the same weekday of this many weeks before it.
+# A day is compared with so many earlier ones of the same weekday.
 _WEEKS_COMPARED = 4
 
 
@@ -29,12 +30,13 @@ def late_event_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def offset_gaps(sources: Sources) -> DataFrame:
-    """Each run of offsets that lies between two received items of a paged feed, and when the feed resumed."""
+    """Each run of offsets that is missing before a received item of a paged feed, and when the feed resumed."""
     received = stack(
         sources.read(feed).select(F.lit(feed.name).alias("source_table"), "feed_offset", "fetched_at")
         for feed in feeds.DELIVERY_SYSTEM
     )
     linked = with_running(received, ["source_table"], ["feed_offset"], previous=greatest_before(F.col("feed_offset")))
+    linked = linked.fillna({"previous": feeds.BEFORE_FIRST_ID})
     return linked.where("feed_offset - previous > 1").selectExpr(
         "source_table",
         "previous + 1 AS first_missing",
@@ -49,32 +51,45 @@ def feed_offset_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return offset_gaps(Sources.parquet(spark, source_dir))
 
 
-def daily_volumes(sources: Sources, today: date, deviations: float = 4.0, share: float = 0.25) -> DataFrame:
-    """Each feed's rows on each day before `today`, beside the median of that weekday over the last four weeks.
+def daily_volumes(sources: Sources, deviations: float = 4.0, share: float = 0.25) -> DataFrame:
+    """Each feed's rows on every day from its first to the last day of any feed, beside its `usual_rows`.
 
-    The `verdict` is low or high if the difference is both more than `share` of the median and more than
-    `deviations` times the chance variation of such a count. Days on which a feed fell silent are listed too.
+    Those are the median of the last four same weekdays on which the feed was not silent, so an outage stays low
+    however long it lasts. The `verdict` is low or high if the difference is both more than `share` of the median and
+    more than `deviations` times the chance variation of such a count. It is no_history until there are four such
+    days, unfinished on the last day, and future for rows dated after today, which do not extend the calendar.
     """
     dated = stack(
         sources.read(feed).select(F.lit(feed.name).alias("source_table"), F.col(feed.time).cast("date").alias("day"))
         for feed in feeds.ALL_FEEDS
         if feed.time
     )
-    counts = dated.groupBy("source_table", "day").count()
-    # Each count also serves the following weeks, which gives a row to the days that have none of their own.
-    passed_on = counts.withColumn("weeks", F.explode(F.lit(list(range(_WEEKS_COMPARED + 1)))))
-    by_week = [F.zeroifnull(F.sum(F.when(F.col("weeks") == n, F.col("count")))) for n in range(_WEEKS_COMPARED + 1)]
-    days = passed_on.groupBy("source_table", F.date_add("day", 7 * F.col("weeks")).alias("feed_date")).agg(
-        by_week[0].alias("feed_rows"), F.sort_array(F.array(*by_week[1:])).alias("earlier")
+    counts = cut_lineage(dated.dropna().groupBy("source_table", F.col("day").alias("feed_date")).count())
+    spans = counts.where("feed_date <= current_date()").groupBy("source_table").agg(
+        F.min("feed_date").alias("first_day"), F.max(F.max("feed_date")).over(Window.partitionBy()).alias("last_day")
+    )
+    calendar = spans.withColumn("feed_date", F.explode(F.sequence("first_day", "last_day")))
+    # One row per feed and day, so the window is bounded by the calendar.
+    weekday = Window.partitionBy("source_table", F.dayofweek("feed_date")).orderBy("feed_date")
+    active = F.collect_list("count").over(weekday.rowsBetween(Window.unboundedPreceding, -1))
+    days = calendar.join(counts, ["source_table", "feed_date"], "full").withColumn(
+        "earlier", F.sort_array(F.slice(active, -_WEEKS_COMPARED, _WEEKS_COMPARED))
     )
 
     median = (F.get("earlier", (_WEEKS_COMPARED - 1) // 2) + F.get("earlier", _WEEKS_COMPARED // 2)) / 2
-    excess, margin = F.col("feed_rows") - median, F.greatest(share * median, deviations * F.sqrt(median + 1))
-    verdict = F.when(excess < -margin, "low").when(excess > margin, "high").otherwise("normal")
-    judged = days.withColumns({"usual_rows": median, "verdict": verdict})
-    return judged.where(F.col("feed_date") < today).drop("earlier")
+    excess, margin = F.zeroifnull("count") - median, F.greatest(share * median, deviations * F.sqrt(median + 1))
+    verdict = (
+        F.when(F.isnull("last_day"), "future")
+        .when(F.col("feed_date") == F.col("last_day"), "unfinished")
+        .when(F.isnull(median), "no_history")
+        .when(excess < -margin, "low")
+        .when(excess > margin, "high")
+        .otherwise("normal")
+    )
+    measures = {"feed_rows": F.zeroifnull("count"), "usual_rows": median, "verdict": verdict}
+    return days.withColumns(measures).select("source_table", "feed_date", *measures)
 
 
-def feed_volume_monitor(spark: SparkSession, source_dir: str, today: date = date(2024, 5, 1)) -> DataFrame:
+def feed_volume_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily volume of every dated feed, with outages and floods flagged."""
-    return daily_volumes(Sources.parquet(spark, source_dir), today)
+    return daily_volumes(Sources.parquet(spark, source_dir))

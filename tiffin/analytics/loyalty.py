@@ -14,6 +14,9 @@ from tiffin.sources.feeds import Sources
 from tiffin.warehouse import layout, records
 from tiffin.warehouse.star import SourceStar, Star
 
+# Up to so many ranks, each account is simply compared with all of them, and need not be sorted.
+_MAX_BROADCAST_RANKS = 64
+
 
 def earned_ranks(accounts: DataFrame, ranks: DataFrame, star: Star) -> DataFrame:
     """Each account with what its user paid in money for closed orders, and the rank that this earns."""
@@ -21,17 +24,19 @@ def earned_ranks(accounts: DataFrame, ranks: DataFrame, star: Star) -> DataFrame
         "id AS rank_id", "name AS rank_name", "bonus_percent", "min_payment_threshold AS threshold"
     )
     # A rung of nulls sorts below all others, and tells those without a rank what the first one takes.
-    ground = ranks.sparkSession.range(1, numPartitions=1).drop("id")
-    ladder = with_running(
-        stack([rungs, ground]), [], ["threshold"], descending=True, next_threshold=last_before(F.col("threshold"))
-    )
+    rungs = stack([rungs, ranks.sparkSession.range(1, numPartitions=1).drop("id")])
 
     by_user = star.settled_orders.groupBy("user_id").agg(F.sum(F.expr("total_sum - bonus_payment")).alias("paid"))
     holders = accounts.selectExpr("id AS account_id", "order_user_id AS user_key")
     spending = lookup(holders, by_user.join(star.users, "user_id"), ["user_key"], "left").select(
         "account_id", "user_key", total(F.zeroifnull("paid")).alias("spent")
     )
-    return join_as_of(spending, ladder, [], at="spent", since="threshold").drop("threshold")
+    if rungs.count() > _MAX_BROADCAST_RANKS:
+        ladder = with_running(rungs, [], ["threshold"], descending=True, next_threshold=last_before(F.col("threshold")))
+        return join_as_of(spending, ladder, [], at="spent", since="threshold").drop("threshold")
+    ladder = rungs.withColumn("next_threshold", F.lead("threshold").over(Window.orderBy("threshold")))
+    on_rung = F.expr("(spent >= threshold) IS NOT FALSE AND (spent < next_threshold) IS NOT FALSE")
+    return spending.join(F.broadcast(ladder), on_rung, "left").drop("threshold")
 
 
 def loyalty_rank_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,7 +64,7 @@ def bonus_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def points_liability(outbox: DataFrame) -> DataFrame:
-    """For each month with payments, the points earned and spent, and the balances at its end.
+    """For each month from the first payment to the last, the points earned and spent, and the balances at its end.
 
     Balances in credit are `outstanding`. Overdrafts do not offset them and are added up apart, as `overdrawn`.
     """
@@ -85,13 +90,18 @@ def points_liability(outbox: DataFrame) -> DataFrame:
         total(F.sum("spent")).alias("points_spent"),
         *(F.sum(closing[name] - opening[name]).alias(f"{name}_change") for name in closing),
     )
-    earlier = {name: total_before(F.col(f"{name}_change")) for name in closing}
-    return with_running(months, [], ["ledger_month"], **earlier).select(
-        "ledger_month",
-        "points_earned",
-        "points_spent",
-        F.expr("accounts_in_credit + accounts_in_credit_change AS accounts_in_credit"),
-        *(total(F.expr(f"{name} + {name}_change")).alias(name) for name in ("outstanding", "overdrawn")),
+    so_far = Window.orderBy("ledger_month")
+    standings = {name: F.sum(f"{name}_change").over(so_far) for name in closing}
+    idle_until = F.coalesce(F.add_months(F.lead("ledger_month").over(so_far), -1), "ledger_month")
+    carried = months.withColumns({**standings, "idle_until": idle_until}).select(
+        "*", F.posexplode(F.sequence("ledger_month", "idle_until", F.expr("INTERVAL 1 MONTH"))).alias("idle", "month")
+    )
+    is_idle = F.col("idle") > 0
+    return carried.select(
+        F.col("month").alias("ledger_month"),
+        *(total(F.when(is_idle, 0).otherwise(F.col(name))).alias(name) for name in ("points_earned", "points_spent")),
+        "accounts_in_credit",
+        *(total(name).alias(name) for name in ("outstanding", "overdrawn")),
     )
 
 

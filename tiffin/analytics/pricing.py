@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tiffin.functions.money import money, ratio, sum_or_zero, total
 from tiffin.functions.times import month_of
 from tiffin.operators.history import close_versions
-from tiffin.operators.joins import join_as_of
-from tiffin.operators.running import total_before, with_neighbour, with_running
+from tiffin.operators.joins import join_as_of, lookup
+from tiffin.operators.quality import valid_rows
+from tiffin.operators.ranking import latest_per_key
+from tiffin.operators.running import with_neighbour
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Sources
 from tiffin.warehouse import records
@@ -71,29 +73,35 @@ def menu_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 def price_index(restaurant_versions: DataFrame) -> DataFrame:
     """A chained index of menu prices for each month with menu edits, starting from 100.
 
-    A month's factor is the geometric mean of how the last positive price of each product listed before it
-    moved during it. Products without an edit count as unchanged, and new ones do not move the index.
+    A month's factor is the geometric mean of the price changes of the products that a restaurant had on its menu, at
+    a positive price, both at the end of that month and of the one before. New and delisted products do not move it.
     """
-    priced = records.product_versions(restaurant_versions).where("product_price > 0")
-    closing = priced.groupBy("product_key", month_of("active_from").alias("price_month")).agg(
-        F.max_by("product_price", "active_from").alias("price")
+    versions = restaurant_versions.where(F.isnotnull("menu")).withColumn("price_month", month_of("update_ts"))
+    menus = cut_lineage(latest_per_key(versions, ["_id", "price_month"], ["update_ts", "read_seq"]))
+    # One row per restaurant and month, so the window is bounded by the calendar.
+    next_edit = F.lead("price_month").over(Window.partitionBy("_id").orderBy("price_month"))
+    edits = menus.select(F.col("_id").alias("restaurant_key"), "price_month", next_edit.alias("next_edit"))
+    priced = valid_rows(records.product_records(menus)).where("product_price > 0")
+    priced = lookup(priced.withColumn("price_month", month_of("active_from")), edits, ["restaurant_key", "price_month"])
+
+    # A menu closes its own month, and opens the next one in which it is edited.
+    sides = priced.selectExpr("*", "posexplode(array_compact(array(price_month, next_edit))) AS (opens, month)")
+    closing, opening = (F.max_by("product_price", F.when(F.col("opens") == side, F.col("menu_pos"))) for side in (0, 1))
+    moves = sides.groupBy("restaurant_key", "product_key", "month").agg(closing.alias("new"), opening.alias("old"))
+    months = moves.groupBy(F.col("month").alias("price_month")).agg(
+        F.count_if(F.isnull("old")).alias("new_products"),
+        F.count_if(F.isnull("new")).alias("delisted_products"),
+        F.count_if(F.expr("new != old")).alias("repriced_products"),
+        F.sum(F.log(ratio("new", "old"))).alias("log_moves"),
     )
-    # One row per product and month, so the window is bounded by the calendar.
-    moves = closing.withColumn("opening", F.lag("price").over(Window.partitionBy("product_key").orderBy("price_month")))
-    months = moves.groupBy("price_month").agg(
-        F.count_if(F.isnull("opening")).alias("new_products"),
-        F.count_if(F.expr("price != opening")).alias("repriced_products"),
-        F.zeroifnull(F.sum(F.log(ratio("price", "opening")))).alias("log_moves"),
-    )
-    based = with_running(months, [], ["price_month"], listed_products=total_before(F.col("new_products")))
-    stepped = based.withColumn("step", F.zeroifnull(ratio("log_moves", "listed_products")))
-    return with_running(stepped, [], ["price_month"], level=total_before(F.col("step"))).selectExpr(
+    so_far = Window.orderBy("price_month")
+    continuing = F.sum(F.expr("new_products - delisted_products")).over(so_far) - F.col("new_products")
+    step = F.zeroifnull(ratio("log_moves", "continuing_products"))
+    return months.withColumn("continuing_products", continuing).select(
         "price_month",
-        "listed_products",
-        "new_products",
-        "repriced_products",
-        "exp(step) AS month_factor",
-        "100 * exp(level + step) AS price_index",
+        *(f"{kind}_products" for kind in ("continuing", "new", "delisted", "repriced")),
+        F.exp(step).alias("month_factor"),
+        (100 * F.exp(F.sum(step).over(so_far))).alias("price_index"),
     )
 
 
@@ -107,6 +115,7 @@ def revenue_breakdown(star: Star) -> DataFrame:
 
     For products with units sold in both months, `volume_effect` values the change in units at the earlier
     mean price, and `price_effect` is the rest. The others count as `gained_products` or `lost_products`.
+    The month in which a restaurant's revenue falls to zero is listed too, up to the last month with any sales.
     """
     month = ["restaurant_key", "order_month"]
     twice = star.monthly_product_sales.withColumn("shift", F.explode(F.lit([0, 1])))
@@ -128,9 +137,11 @@ def revenue_breakdown(star: Star) -> DataFrame:
         sum_or_zero(F.when(continued, revenue - revalued)).alias("price_effect"),
         sum_or_zero(F.when(~continued, revenue)).alias("gained_products"),
         sum_or_zero(F.when(~continued, -previous)).alias("lost_products"),
-        total(F.sum(revenue)).alias("revenue"),
+        F.sum(revenue).alias("revenue"),
     )
-    return months.dropna(subset="revenue")
+    months = cut_lineage(months)
+    last_month = months.dropna(subset="revenue").agg(F.max("order_month")).scalar()
+    return months.where(F.col("order_month") <= last_month).withColumn("revenue", total(F.zeroifnull("revenue")))
 
 
 def restaurant_revenue_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:

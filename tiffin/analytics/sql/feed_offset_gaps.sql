@@ -1,5 +1,5 @@
 SELECT source_table,
-       lag(feed_offset) OVER (PARTITION BY source_table ORDER BY feed_offset) + 1 AS first_missing,
+       lag(feed_offset, 1, -1) OVER (PARTITION BY source_table ORDER BY feed_offset) + 1 AS first_missing,
        feed_offset - 1 AS last_missing,
        feed_offset - first_missing AS missing_items,
        fetched_at AS resumed_at

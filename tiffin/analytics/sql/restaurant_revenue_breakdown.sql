@@ -19,5 +19,5 @@ SELECT restaurant_key, order_month,
        coalesce(sum(amount - revalued), 0)::DECIMAL(24, 2) AS price_effect,
        coalesce(sum(amount) FILTER (revalued IS NULL), 0)::DECIMAL(24, 2) AS gained_products,
        coalesce(-sum(earlier_amount) FILTER (revalued IS NULL), 0)::DECIMAL(24, 2) AS lost_products,
-       sum(amount)::DECIMAL(24, 2) AS revenue
-FROM sides GROUP BY 1, 2 HAVING count(amount) > 0
+       coalesce(sum(amount), 0)::DECIMAL(24, 2) AS revenue
+FROM sides WHERE order_month <= (SELECT max(order_month) FROM sold) GROUP BY 1, 2

@@ -41,16 +41,17 @@ def segment_customers(customers: DataFrame, folder: str, segments: int = 4, rest
     """
     logarithms = {f"log_{name}": F.log1p(name) for name in MEASURES}
     points = cut_lineage(customers.withColumns(logarithms))
-    if len(points.select(*MEASURES).distinct().take(2)) < 2:
-        return write_table(customers.withColumn("segment", F.lit(0)), f"{folder}/assignments")
+    # Without customers, the saved model has one centre, at the origin.
+    origin = points.sparkSession.range(1).withColumns(dict.fromkeys(logarithms, F.lit(0.0)))
+    known = origin if points.isEmpty() else points
 
     assembler = VectorAssembler(inputCols=list(logarithms), outputCol="measures")
     scaler = StandardScaler(withMean=True, inputCol="measures", outputCol="features")
-    scaling = Pipeline(stages=[assembler, scaler]).fit(points)
+    scaling = Pipeline(stages=[assembler, scaler]).fit(known)
 
     def fit(seed: int) -> KMeansModel:
         clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=5e-3, predictionCol="segment")
-        return clustering.fit(scaling.transform(points))
+        return clustering.fit(scaling.transform(known))
 
     fitted = run_together(points.sparkSession, *(partial(fit, seed) for seed in range(restarts)))
     path = unused_path(folder, "model")
