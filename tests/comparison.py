@@ -19,13 +19,14 @@ def query(source_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
 
 
 def assert_matches_sql(result: DataFrame, source_dir: str, sql: str) -> None:
-    """The columns that the SQL returns have the same order, types and rows in `result`."""
+    """The columns that the SQL returns have the same order, types and rows in `result`, and there are some rows."""
     expected = query(source_dir, sql)
     types = [str(column_type).lower() for column_type in expected.types]
     declared = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
     assert [column for column in result.dtypes if column[0] in expected.columns] == declared
 
     rows = result.collect()
+    assert rows, "Two empty results would prove nothing."
     for name in set(result.columns) - set(expected.columns):
         values = [row[name] for row in rows]
         assert None not in values

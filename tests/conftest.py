@@ -35,4 +35,6 @@ def scattered(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The folder that holds the extracts sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the extracts sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
