@@ -12,11 +12,11 @@ def size(text: str | None) -> int:
 
 
 def reshared_targets(sizes: dict, weights: dict, share: float, max_epochs: float) -> dict:
-    full = {}
+    full, room = {}, {source: max_epochs * words for source, words in sizes.items()}
     while True:
         rest = {source: weights[source] for source in sizes if source not in full}
         level = (share * sum(sizes.values()) - sum(full.values())) / (sum(rest.values()) or 1)
-        over = {source: max_epochs * sizes[source] for source in rest if level * rest[source] > max_epochs * sizes[source]}
+        over = {source: room[source] for source in rest if level * rest[source] > room[source]}
         if not over:
             return full | {source: level * weight for source, weight in rest.items()}
         full |= over
@@ -57,7 +57,8 @@ def test_the_seed_decides_the_plan_and_the_partitioning_does_not(spark):
     def plan(docs, seed=0):
         return sorted(mixing.plan_mix(docs, (1,), 0.5, seed=seed).collect())
 
-    assert plan(documents(spark, texts)) == plan(documents(other, texts).repartition(7)) != plan(documents(spark, texts), 1)
+    docs = documents(spark, texts)
+    assert plan(documents(other, texts).repartition(7)) == plan(docs) != plan(docs, seed=1)
 
 
 def test_the_mixed_corpus_holds_the_planned_words(spark):

@@ -6,7 +6,7 @@ put in a random order that their hashes fix, and cut where the running total of
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.llm.frames import attach, prepare, spare_name, store, text_or_empty, with_fields
@@ -71,7 +71,7 @@ def _planned(
     given = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not given or min(share, max_epochs, *given) < 0:
         raise ValueError("A mix needs weights, and neither they nor its share and epochs may be negative.")
-    own, stretch, plan = (spare_name(docs, name) for name in ("own", "stretch", "plan"))
+    key, own, stretch, plan = (spare_name(docs, name) for name in ("key", "own", "stretch", "plan"))
 
     # Hashes are uniform, so equal slices of their range cut a source of any size into even, ordered parts. Unlike
     # sampled bounds, these are the same when a lost task runs again.
@@ -82,10 +82,11 @@ def _planned(
 
     sizes = docs.groupBy(place.alias("key")).agg(F.sum(size).alias("size"))
     stretches = _stretches(store(sizes, "mix-ranges"), weights, share, max_epochs)
-    earlier = Window.partitionBy(f"{own}.key").orderBy(f"{own}.order").rowsBetween(Window.unboundedPreceding, -1)
-    keyed = docs.withColumn(own, F.struct(place.alias("key"), order.alias("order"), size.alias("size")))
+    earlier = Window.partitionBy(key).orderBy(f"{own}.order").rowsBetween(Window.unboundedPreceding, -1)
+    keyed = docs.withColumns({key: place, own: F.struct(order.alias("order"), size.alias("size"))})
     summed = keyed.withColumn(plan, F.zeroifnull(F.sum(f"{own}.size").over(earlier)))
-    joined = attach(summed, F.col(f"{own}.key"), stretches.select("key", F.struct("*").alias(stretch)))
+    # The join has the window's key, so the documents are shuffled only once.
+    joined = summed.join(stretches.select(F.col("key").alias(key), F.struct("*").alias(stretch)), key, "left").drop(key)
 
     size, source_size, target = F.col(f"{own}.size"), F.col(f"{stretch}.source_size"), F.col(f"{stretch}.target")
     budget, epoch = F.round(target).cast("long"), F.greatest(source_size, F.lit(1))
@@ -103,7 +104,7 @@ def _stretches(sizes: DataFrame, weights: Weights, share: float, max_epochs: flo
 
 
 def _targets(sources: DataFrame, weights: Weights, share: float, max_epochs: float) -> DataFrame:
-    """Resharing in closed form, over one row per source.
+    """Resharing in closed form. One task sorts one row per source, as many as there are weights to choose.
 
     Sources fill up in the order of capacity per weight. Supposing that those before some source are full gives a
     level of words per weight for the others, and the true level is the highest of these.
