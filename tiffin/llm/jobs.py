@@ -124,6 +124,20 @@ def token_lengths(spark: SparkSession, source_dir: str, tokenizer_dir: str | Non
     )
 
 
+JOBS = (
+    quality_report,
+    near_duplicate_groups,
+    personal_data_report,
+    secret_report,
+    language_model_scores,
+    source_mix,
+    encoding_round_trip,
+    token_lengths,
+    nearest_vectors,
+    archive_round_trip,
+)
+
+
 def _span_report(spans: Column, kinds: list[str], counted: list[str], by_kind: bool) -> list[Column]:
     def order(span: Column) -> tuple[Column, Column]:
         rank = F.array_position(F.lit(kinds), span["kind"])
