@@ -67,7 +67,8 @@ def test_unknown_and_null_ids_decode_to_null(spark, vocabulary):
 @pytest.mark.parametrize("name", [jobs.COUNTING_VOCABULARY, "byte_bpe_50k.json"])
 def test_counts_equal_the_librarys(spark, name):
     path = jobs.vocabulary_file(name)
-    docs, tokenizer = with_clashing_columns(odd_documents(spark, awkward_texts()), "n_tokens"), Tokenizer.from_file(str(path))
+    tokenizer = Tokenizer.from_file(str(path))
+    docs = with_clashing_columns(odd_documents(spark, awkward_texts()), "n_tokens")
     rows = token_counts.count_tokens(docs, TokenCounter.load(path)).collect()
     assert len(rows) == docs.count() and keeps_extra_columns(rows)
     for row in rows:
@@ -87,8 +88,8 @@ def test_no_rows_give_no_rows(spark, vocabulary):
 
 
 def test_the_reports_agree_with_the_libraries(spark, data_dir, library):
-    source_dir, tokenizer = f"{data_dir}/sf0.01", Tokenizer.from_file(str(jobs.vocabulary_file(jobs.COUNTING_VOCABULARY)))
-    encodings, lengths = [], []
+    tokenizer = Tokenizer.from_file(str(jobs.vocabulary_file(jobs.COUNTING_VOCABULARY)))
+    source_dir, encodings, lengths = f"{data_dir}/sf0.01", [], []
     for doc_id, text in sql_rows(source_dir, "SELECT doc_id, coalesce(text, '') FROM documents ORDER BY doc_id"):
         ids, count = library.encode_ordinary(text), len(tokenizer.encode(text, add_special_tokens=False))
         digests = (hashlib.sha256(value.encode()).hexdigest() for value in (",".join(map(str, ids)), text))

@@ -25,9 +25,9 @@ from tiffin.workspace import Scratch
 
 _ENDING_CHARS = 3
 
-# The percentages of an epoch's texts after which the tasks' weights are averaged. Early rounds are short, as tasks
+# The percentages of an epoch's texts after which the tasks' weights are averaged. Early steps are short, as tasks
 # that start from nothing drift apart.
-_ROUNDS = (0, 5, 25, 100)
+_AVERAGED_AT = (0, 5, 25, 100)
 
 
 @dataclass
@@ -85,7 +85,7 @@ def fit(
         network = LogBilinear.untrained((units.masses / units.masses.sum()).reshape(side, side), context, width, seed)
         for epoch in range(epochs):
             lot = F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), "text"), F.lit(100))
-            for start, end in pairwise(_ROUNDS):
+            for start, end in pairwise(_AVERAGED_AT):
                 network = _trained(network, units, texts.where(lot.between(start, end - 1)), (seed, epoch, start))
     return LanguageModel(vocabulary, ends, words + ends, distinct + (ends > 0), units, network)
 
@@ -144,7 +144,7 @@ def _units(vocabulary: DataFrame, ends: int, size: int) -> Units:
 
 
 def _trained(network: LogBilinear, units: Units, texts: DataFrame, seed: tuple[int, ...]) -> LogBilinear:
-    """One round: the mean of the tasks' copies of the network, weighted by the tokens that each has learnt from."""
+    """The mean of the tasks' copies of the network, weighted by the tokens that each has learnt from."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copy, squares, tokens = replace(network, weights=network.weights.copy()), np.ones_like(network.weights), 0
@@ -156,7 +156,8 @@ def _trained(network: LogBilinear, units: Units, texts: DataFrame, seed: tuple[i
             tokens += len(sequence)
         if tokens:
             rows = copy.weights.reshape(-1, network.width)
-            yield pa.record_batch([np.arange(len(rows)), np.full(len(rows), tokens), *rows.T], ["row", "tokens", *names])
+            labels = {"row": np.arange(len(rows)), "tokens": np.full(len(rows), tokens)}
+            yield pa.record_batch(labels | dict(zip(names, rows.T)))
 
     names = [f"w{column}" for column in range(network.width)]
     copies = texts.mapInArrow(train, ", ".join(["row long, tokens long", *(f"{name} float" for name in names)]))

@@ -46,7 +46,7 @@ class PartEnum:
             raise ValueError(f"{self} guarantees nothing.")
 
     def signatures(self, sets: ShingleSets, below: bool) -> Signatures:
-        """Under the partitioning of each set's own band, or that of the band `below`. A pair meets in the lower band."""
+        """Under the partitioning of each set's own band, or of the one `below`. A pair meets in the lower band."""
         sizes, tops, subsets = sets.sizes, self._band_tops(), self._subsets()
         bands = np.maximum(np.searchsorted(tops, sizes) - below, 0)
         takes_part = (sizes > 0) & (100 * tops[bands] >= self.percent * sizes)

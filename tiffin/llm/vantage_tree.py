@@ -3,7 +3,6 @@
 Cosine is no metric, but the straight distance between unit vectors is, and it orders neighbours the same way.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

@@ -28,7 +28,8 @@ class DamagedArchive(ValueError):
 def record_bytes(fields: Mapping[str, str | None], block: bytes) -> bytes:
     """A WARC record with the fields that are not None, and its length."""
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
-    return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode() + _BLANK_LINE + block + _BLANK_LINE
+    head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"])
+    return head.encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
 def archive_bytes(records: Sequence[bytes], level: int = 3) -> bytes:
