@@ -6,11 +6,10 @@ from pathlib import Path
 
 import pytest
 
-import tiffin
 from tests.collisions import with_colliding_rows
 from tests.comparison import assert_matches_sql
 from tests.extracts import Extract, with_odd_rows
-from tiffin.catalog import all_jobs
+from tiffin.catalog import PACKAGES, all_jobs
 from tiffin.definitions import definition, has_definition
 
 JOBS = [job for job in all_jobs().values() if has_definition(job)]
@@ -38,5 +37,5 @@ def test_job_matches_its_definition(job, comparisons):
 
 
 def test_every_definition_has_a_job():
-    names = {path.stem for path in Path(tiffin.__file__).parent.glob("*/sql/*.sql")}
+    names = {path.stem for package in PACKAGES for path in Path(package.__file__).parent.glob("sql/*.sql")}
     assert names == {job.__name__ for job in JOBS}

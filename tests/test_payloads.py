@@ -106,6 +106,25 @@ def test_values_are_read_only_if_exactly_of_their_kind(spark, kind, readable, un
     assert dict(read_fields(parse_payloads(payloads, "text"), {"v": kind}).select("sent", "v").collect()) == expected
 
 
+def test_bare_numbers_are_read_as_exactly_as_quoted_ones(spark):
+    numbers = ["1.00499999999999999999e0", "1.004" + "9" * 40, "1.50"]
+    texts = [(f'{{"s": "x\\": 2.5", "bare": {n}, "quoted": "{n}", "order_id": {n}, "n": 7}}',) for n in numbers]
+    kinds = {"s": json_values.TEXT, "order_id": json_values.TEXT, "n": json_values.INTEGER}
+    kinds |= dict.fromkeys(["bare", "quoted"], json_values.NUMBER)
+    read = read_fields(parse_payloads(spark.createDataFrame(texts, "text string"), "text"), kinds).select(*kinds)
+    assert read.collect() == [('x": 2.5', number, 7, number, number) for number in numbers]
+
+
+def test_amounts_with_zero_cents_are_staged_without_python(spark, tmp_path, monkeypatch):
+    extract = Extract()
+    sent = '{"tip_sum": 50.00, "rate": 4.0 , "order_ts": "2024-01-01 00:00:00", "delivery_id": "d: 1.0, [2.0]"}'
+    extract.add(feeds.DELIVERY_FEED, fetched_at=at("2024-01-01"), payload=sent)
+    monkeypatch.setattr("tiffin.operators.payloads.exact_rewrite", lambda *_: 1 / 0)
+    assert stg_deliveries(spark, extract.write(tmp_path)).first().object_value == (
+        '{"delivery_id":"d: 1.0, [2.0]","order_ts":"2024-01-01 00:00:00","rate":4.0,"tip_sum":50.00}'
+    )
+
+
 def test_line_totals_are_rounded_once(spark):
     prices = ["0.145", "0.14499999999999999999", "-0.005", "19.99", "1.5e-2", "999999999999.994999999999999999"]
     cases = [(quantity, price) for quantity in (0, 1, 3, -7, 2**31 - 1) for price in prices]

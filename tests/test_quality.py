@@ -1,6 +1,6 @@
 import pytest
 
-from tests.extracts import Extract, with_odd_rows
+from tests.extracts import Extract, six_orders, with_odd_rows
 from tiffin.operators import quality
 from tiffin.operators.quality import ConstraintViolation, Field, Quarantine
 from tiffin.plans import quality_runs
@@ -59,6 +59,29 @@ def test_incoming_data_can_be_checked_strictly(spark, tmp_path, run, rule):
         run(spark, with_odd_rows(Extract()).write(tmp_path), on_violation="fail")
 
 
+def test_a_target_schema_decides_which_fields_are_read(spark, tmp_path):
+    extract = Extract()
+    for more in ({"zone": "north", "floor": "3"}, {"floor": 2.5}, {"zone": None, "floor": 1}, {"zone": "northeast"}):
+        extract.delivery("d", "o", "c", "2024-01-01 00:00:00", **more)
+    columns = [Field("zone", "string", max_length=5, default="none"), Field("floor", "smallint")]
+    assert sorted(quality_runs.conform_schema(spark, extract.write(tmp_path), columns=columns).collect()) == [
+        (1, "north", 3, ""),
+        (2, "none", None, "floor"),
+        (3, None, 1, "zone"),
+        (4, "northeast", None, "floor,zone"),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("run", "clean_rows"),
+    [(quality_runs.json_parse_strict, 0), (quality_runs.check_unique, 0), (quality_runs.conform_schema, 5)],
+)
+def test_a_clean_run_reports_nothing_from_an_earlier_one(spark, tmp_path, run, clean_rows):
+    location = str(tmp_path / "checks")
+    assert run(spark, with_odd_rows(Extract()).write(tmp_path / "odd"), location).count() > clean_rows
+    assert run(spark, six_orders().write(tmp_path / "clean"), location).count() == clean_rows
+
+
 def test_the_audit_finds_dangling_rows_and_repeated_keys(spark):
     warehouse = Warehouse(spark)
     sales = warehouse.table(layout.SALES)

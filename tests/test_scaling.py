@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.extracts import at
 from tiffin.analytics import audits, finance, pricing
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import lookup, with_children
 from tiffin.session import configure
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Sources
@@ -42,8 +42,9 @@ def test_versions_are_reduced_before_the_shuffle(sources, plan):
     assert "row_number(), 1, Partial" in plan(records.latest_versions(sources.read(feeds.ORDER_DOCS)))
 
 
-def test_each_payload_is_parsed_once(sources, plan):
-    assert plan(SourceStar(sources).accepted(layout.SALES)).count("parseJson") == 1
+def test_each_payload_is_parsed_once_unless_it_holds_a_fragile_number(sources, plan):
+    parsed = re.findall(r"parseJson\((\w+)", plan(SourceStar(sources).accepted(layout.SALES)))
+    assert sorted(parsed) == ["CASE", "concat"]
 
 
 @pytest.mark.parametrize(
@@ -54,12 +55,28 @@ def test_no_python_no_product_and_no_single_task(spark, data_dir, plan, job):
     assert not re.search("EvalPython|Cartesian|NestedLoop|SinglePartition", plan(job(spark, f"{data_dir}/sf0.1")))
 
 
-def test_a_hot_key_in_a_lookup_is_split_even_against_a_grouped_parent(spark, plan):
+@pytest.fixture(scope="module")
+def session(spark):
+    """A session in which a few thousand rows make a hot key."""
     session = configure(spark.newSession())
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64kb")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64kb")
+    return session
+
+
+def test_the_deliveries_of_a_busy_courier_are_split(session, plan):
+    deliveries = session.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id % 900) AS courier_id", "sha2(string(id), 256) AS delivery_key"
+    )
+    listed = with_children(session.range(1_000).toDF("courier_id"), deliveries, ["courier_id"])
+    counted = listed.agg(F.count("*"), F.count_if(F.isnull("delivery_key")))
+    assert counted.collect() == [(90_399, 399)]
+    assert "skew=true" in plan(counted) and "Outer" not in plan(counted)
+
+
+def test_a_hot_key_in_a_lookup_is_split_even_against_a_grouped_parent(session, plan):
     rows = session.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS k", "sha2(string(id), 256) AS v")
     joined = lookup(rows, rows.groupBy("k").count(), ["k"]).agg(F.max("v"), F.max("count"))
     assert joined.collect()[0][1] == 30_000
@@ -73,9 +90,8 @@ def test_an_incremental_read_opens_only_the_new_folders(spark, tmp_path):
     assert len(table.read(after_write=1).inputFiles()) == 1
 
 
-def test_a_large_table_is_only_read_within_the_range_of_a_batch(spark, tmp_path, plan):
+def test_a_table_is_only_read_within_the_range_of_a_batch(spark, tmp_path, plan):
     table = Table(spark, str(tmp_path), "id bigint", ["id"])
-    table.worth_pruning_bytes = 0
     table.upsert(spark.range(100))
     found = table.find(spark.range(90, 96, 5), ["id"])
     assert "GreaterThanOrEqual(id,90), LessThanOrEqual(id,95)" in plan(found)

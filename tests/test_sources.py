@@ -46,12 +46,19 @@ def test_a_failed_request_fails_the_read(spark):
         read_pages(spark, endpoint_of(["1"] * 300, failing_at=99))
 
 
-def test_the_time_window_goes_to_the_endpoint(spark):
+def test_the_sort_order_and_time_window_go_with_every_request(spark):
     window = (datetime(2024, 1, 1), datetime(2024, 4, 1))
-    echoed = read_pages(spark, lambda request: json.dumps([request]), window, first_offset=5, page_limit=1).collect()
-    assert [json.loads(row.payload) for row in echoed] == [
-        {"from": "2024-01-01 00:00:00", "to": "2024-04-01 00:00:00", "offset": 5}
-    ]
+    echoed = read_pages(spark, lambda request: json.dumps([request]), window, first_offset=5, page_limit=2).collect()
+    terms = {"sort_field": "date", "sort_direction": "asc", "from": "2024-01-01 00:00:00", "to": "2024-04-01 00:00:00"}
+    assert [json.loads(row.payload) for row in echoed] == [{**terms, "offset": 5}, {**terms, "offset": 6}]
+
+
+def test_a_limited_run_makes_no_request_beyond_its_limit(spark):
+    endpoint = endpoint_of([json.dumps({"_id": f"c{number}"}) for number in range(5_000)], lambda offset: 20)
+    requests = spark.sparkContext.accumulator(0)
+    sources = Sources(spark, {feeds.COURIER_FEED: paged_reader(spark, lambda sent: requests.add(1) or endpoint(sent))})
+    [run] = staging.stage(Warehouse(spark), sources, [feeds.COURIER_FEED], limited=True)
+    assert (requests.value, run.after, run.counts) == (5, 99, {"inserted": 100})
 
 
 def test_a_paged_feed_is_staged_in_limited_runs(spark):
@@ -94,7 +101,11 @@ def test_a_database_is_read_in_id_ranges_up_to_a_fixed_bound(spark, monkeypatch)
     assert {"partitionColumn": "id", "lowerBound": 7, "upperBound": 10, "numPartitions": 4}.items() <= calls[-1].items()
     assert read(9).isEmpty()
 
-    spark.table("accounts").createOrReplaceTempView(feeds.BONUS_USERS.name)
+    renamed = database_sources(spark, {"url": "jdbc:made-up"}, {feeds.BONUS_USERS: "accounts"})
+    assert [row.id for row in renamed.read(feeds.BONUS_USERS, 3, limit=2).collect()] == [4, 5]
+    assert "LIMIT 2" in calls[-2]["dbtable"]
+
+    spark.table("accounts").createOrReplaceTempView("users")
     assert database_sources(spark, {"url": "jdbc:made-up"}).read(feeds.BONUS_USERS).count() == 10
 
 
@@ -119,6 +130,39 @@ def test_document_exports_keep_undeclared_fields_and_set_bad_lines_aside(spark,
     assert [row.line for row in quarantine.records("line string").collect()] == [lines[-1]]
 
 
+def test_a_dump_with_wrapped_ids_and_dates_loads_like_plain_documents(spark, tmp_path):
+    def user(key: str, edited: object, **more) -> str:
+        return json.dumps({"read_seq": 1, "_id": {"$oid": key}, "name": "A", "login": key, "update_ts": edited, **more})
+
+    visits = [{"at": {"$date": {"$numberLong": "-1500"}}, "read_seq": 2}]
+    lines = [
+        user("a1", {"$date": "2024-03-10T02:30:00.25Z"}, visits=visits, note='{"$oid": "kept"}'),
+        user("a2", {"$date": "2024-01-01T03:00:00+03:00"}, weight=1e300),
+        user("a3", {"$date": 1_704_067_200_001}),
+        user("a4", "2024-01-01T00:00:00.5Z"),
+        user("a5", None),
+    ]
+    (tmp_path / "users.jsonl").write_text("\n".join(lines))
+    warehouse, reader = Warehouse(spark), document_reader(spark, feeds.USER_DOCS, str(tmp_path))
+    jobs.load_tables(warehouse, Sources(spark, {feeds.USER_DOCS: reader}), layout.USERS)
+    staged = sorted(warehouse.read(layout.STG_USERS).collect())
+    edits = ["2024-03-10 02:30:00.25", "2024-01-01", "2024-01-01 00:00:00.001", "2024-01-01 00:00:00.5"]
+    assert [row.update_ts for row in staged] == list(map(at, edits))
+    assert staged[0].object_value == (
+        '{"_id":"a1","login":"a1","name":"A","note":"{\\"$oid\\": \\"kept\\"}","update_ts":"2024-03-10 02:30:00",'
+        '"visits":[{"at":"1969-12-31 23:59:58","read_seq":2}]}'
+    )
+    assert "read_seq" not in staged[1].object_value
+    assert sorted(row.user_id for row in warehouse.read(layout.USERS).collect()) == ["a1", "a2", "a3", "a4"]
+
+
+@pytest.mark.parametrize("edited", ['"yesterday"', '{"$date": "2024-02-30T00:00:00Z"}', "17"])
+def test_an_unreadable_edit_time_is_never_dropped_silently(spark, tmp_path, edited):
+    (tmp_path / "users.jsonl").write_text(f'{{"_id": "u1", "update_ts": {edited}}}')
+    with pytest.raises(ConstraintViolation, match="unreadable:update_ts"):
+        document_reader(spark, feeds.USER_DOCS, str(tmp_path))(feeds.START_OF_HISTORY)
+
+
 def test_a_connector_keeps_undeclared_fields_and_resumes_from_the_cursor(spark, tmp_path):
     collection = spark.sql("SELECT 'u1' AS _id, TIMESTAMP '2024-01-01 10:00:00.5' AS update_ts, 7 AS floor")
     collection.write.parquet(str(tmp_path / "users"))

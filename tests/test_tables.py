@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.extracts import at
 from tiffin.operators import history
 from tiffin.operators.history import OPEN_END
-from tiffin.operators.merge import append_unseen, replace_groups, upsert
+from tiffin.operators.merge import append_unseen, last_id, replace_groups, upsert
 from tiffin.tables import Table
 from tiffin.workspace import Scratch, shared_folder
 
@@ -123,3 +123,27 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
             file = Path(inner.keep(spark.range(3)).inputFiles()[0].removeprefix("file://"))
             assert file.is_relative_to(shared_folder(spark).removeprefix("file:"))
         assert not file.exists() and kept.count() == 3
+
+
+@pytest.mark.parametrize("key", [(), ("k",)], ids=["appends", "upserts"])
+def test_small_writes_are_folded_without_rewriting_a_large_table(spark, tmp_path, key):
+    table = Table(spark, str(tmp_path), "k bigint, v string", key)
+    table.replace(spark.range(20_000).selectExpr("id AS k", "sha2(string(id), 256) AS v"))
+    large_files = set(table.read().inputFiles())
+    for number in range(1, 11):
+        rows = spark.sql(f"SELECT inline(array((-{number} AS k, 'new' AS v), ({number} AS k, NULL AS v)))")
+        table.upsert(rows, delete_if="v IS NULL") if key else table.append(rows)
+        table.compact(min_writes=3)
+        files = set(table.read().inputFiles())
+        assert large_files <= files and len({Path(file).parent for file in files}) <= 3
+    assert table.read().count() == 20_000 + (0 if key else 20)
+    assert [row for row in stored(table, after_write=9) if row[1]] == [(-10, "new"), (-9, "new")]
+
+
+def test_the_last_id_is_known_without_reading_the_table(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path), "id bigint, k bigint", ["k"])
+    for keys in (spark.range(5), spark.range(2)):
+        upsert(table, keys.toDF("k"), ["k"])
+    table.compact(min_writes=1, min_share=0)
+    monkeypatch.setattr(Table, "_scan", lambda *_: 1 / 0)
+    assert last_id(table) == 5

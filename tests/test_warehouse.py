@@ -15,7 +15,7 @@ from tiffin.plans.detail_runs import Stopped, StopsBeforeCursor, dm_users
 from tiffin.session import run_together
 from tiffin.sources import feeds
 from tiffin.tables import Table
-from tiffin.warehouse import detail, jobs, layout, marts, staging
+from tiffin.warehouse import detail, jobs, layout, marts, repairs, staging
 from tiffin.warehouse.export import export_sales
 from tiffin.warehouse.star import SourceStar, StoredStar
 from tiffin.warehouse.store import Warehouse
@@ -61,6 +61,7 @@ def runs(spark, tmp_path_factory):
     held_orders = detail.waiting_table(warehouse, layout.ORDERS).revisions().collect()
 
     jobs.compact(warehouse, force=True)
+    files = set(folder.rglob("*"))
     idle_reports = jobs.run_warehouse(warehouse, sources)
     return SimpleNamespace(
         warehouse=warehouse,
@@ -69,6 +70,7 @@ def runs(spark, tmp_path_factory):
         held_orders=held_orders,
         idle=contents(warehouse),
         idle_reports=idle_reports,
+        idle_files=set(folder.rglob("*")) - files,
     )
 
 
@@ -166,6 +168,77 @@ def test_compaction_and_a_run_without_new_rows_change_nothing(runs):
     assert as_text(detail.waiting_table(runs.warehouse, layout.ORDERS).read().collect(), "order_key") == ["o6"]
 
 
+def test_a_run_without_new_rows_writes_nothing(runs):
+    assert runs.idle_files == set()
+
+
+def test_report_ids_do_not_depend_on_the_partitioning(runs, scattered):
+    spec = layout.COURIER_REPORT
+    report = scattered.createDataFrame(runs.first[spec], spec.schema).drop("id")
+    for partitions in (1, 7):
+        warehouse = Warehouse(scattered)
+        marts.publish(warehouse, spec, report.repartition(partitions))
+        assert sorted(warehouse.read(spec).collect()) == runs.first[spec]
+
+
+def test_a_warehouse_with_another_plan_and_row_order_gets_the_same_ids(runs, scattered, tmp_path):
+    warehouse, extract = Warehouse(scattered), six_orders()
+    for rows in extract.rows.values():
+        rows.reverse()
+    jobs.load_tables(warehouse, extract.sources(scattered, tmp_path), *layout.DETAIL_TABLES)
+    for spec in (layout.STG_ORDERS, *layout.DETAIL_TABLES):
+        assert sorted(warehouse.read(spec).collect()) == runs.first[spec]
+
+
+def test_a_document_that_the_cursor_missed_is_resynced_and_loads_by_default(spark, tmp_path):
+    warehouse, extract = Warehouse(spark), Extract()
+    extract.user("on-time", "A", "a", "2024-03-01")
+    jobs.load_tables(warehouse, extract.sources(spark, tmp_path / "first"), layout.USERS)
+    extract.user("late", "B", "b", "2024-02-01")
+    sources = extract.sources(spark, tmp_path / "second")
+    assert not staging.stage_feed(warehouse, sources, feeds.USER_DOCS).counts
+    assert staging.resync(warehouse, sources, feeds.USER_DOCS)[2:] == (at("2024-03-01"), {"inserted": 1})
+    assert not staging.resync(warehouse, sources, feeds.USER_DOCS).counts
+    detail.load_table(warehouse, layout.USERS)
+    assert as_text(warehouse.read(layout.USERS).collect(), "id", "user_id") == ["1 on-time", "2 late"]
+
+
+def test_repaired_records_end_in_exactly_one_place(spark, tmp_path):
+    warehouse, extract, spec = Warehouse(spark), six_orders(), layout.SALES
+    items = [(" P1", 2, "1,25", None, 0), ("p1", 1, 3, 0, 0), ("unlisted", 1, "1,5", 0, 0), ("p1", -1, 1, 0, 0)]
+    extract.payment("O1 ", "2024-02-04", *items)
+    jobs.load_tables(warehouse, extract.sources(spark, tmp_path), spec)
+    assert as_text(repairs.replay(warehouse, spec).collect(), "item_pos", "old_state", "new_state", "total_sum") == [
+        "0 rejected loaded 2.50",
+        "1 waiting loaded 3.00",
+        "2 rejected waiting 1.50",
+        "3 rejected rejected -1.00",
+    ]
+    assert as_text(repairs.replay(warehouse, spec).collect(), "old_state", "new_state") == [
+        "rejected rejected",
+        "waiting waiting",
+    ]
+    places = (warehouse.table(spec), detail.waiting_table(warehouse, spec), warehouse.quarantine(spec))
+    assert [place.read().count() for place in places] == [8, 1, 1]
+
+
+def test_duplicated_rows_merge_once_and_only_if_all_references_hold(spark, tmp_path):
+    orders = Table(spark, str(tmp_path / "orders"), "id bigint, key string, status string")
+    sales = Table(spark, str(tmp_path / "sales"), "order_id bigint, amount int")
+    orders.replace(spark.sql("VALUES (1, 'a', 'OPEN'), (5, 'a', 'CLOSED'), (3, 'b', 'OPEN') t(id, key, status)"))
+    sales.replace(spark.sql("VALUES (1, 7), (1, 7), (5, 7), (5, 7), (9, 1) t(order_id, amount)"))
+    with pytest.raises(ConstraintViolation, match="dangling:order_id"):
+        repairs.merge_duplicates({orders: "key"}, {sales: {"order_id": orders}})
+    assert orders.read().count() == 3
+
+    sales.replace(sales.read().where("order_id != 9"))
+    for _ in range(2):
+        repairs.merge_duplicates({orders: "key"}, {sales: {"order_id": orders}})
+    assert sorted(orders.read().collect()) == [(1, "a", "CLOSED"), (3, "b", "OPEN")]
+    assert sales.read().collect() == [(1, 7), (1, 7)]
+    assert sorted(repairs.id_map(orders).read().collect()) == [(1, 1), (3, 3), (5, 1)]
+
+
 def test_a_record_whose_parent_stays_away_is_not_written_again(runs):
     assert as_text(runs.held_orders, "order_key") == ["o6"]
 
@@ -269,3 +342,9 @@ def test_exporting_a_month_again_replaces_only_that_month(spark, tmp_path):
     assert folders == ["order_month=2024-01-01", "order_month=2024-02-01"]
     logins = dict(again.select("order_key", "user_login").collect())
     assert (again.count(), logins["o3"], logins["o5"]) == (6, "anna", "changed")
+    assert spark.read.parquet(str(export)).count() == 6
+
+    january = set(export.glob("order_month=2024-01-01/*"))
+    export_sales(SourceStar(Extract().sources(spark, tmp_path / "none")), str(export), [date(2024, 2, 1)])
+    assert spark.read.parquet(str(export)).groupBy("order_month").count().collect() == [(date(2024, 1, 1), 4)]
+    assert set(export.glob("order_month=*/*")) == january

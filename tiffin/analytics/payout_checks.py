@@ -72,7 +72,7 @@ def resent_payments(outbox: DataFrame) -> DataFrame:
 def overpayments(sources: Sources, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """Per restaurant and month, the sales that resent payments count again, and the reward that they add."""
     resent = resent_payments(sources.read(feeds.BONUS_OUTBOX))
-    orders = SourceStar(sources.with_readers({feeds.BONUS_OUTBOX: lambda _: resent})).settled_orders
+    orders = SourceStar(sources.with_readers({feeds.BONUS_OUTBOX: lambda *_: resent})).settled_orders
     sales, paid_in_points = total(F.sum("total_sum")), total(F.sum("bonus_payment"))
     return orders.groupBy("restaurant_key", month_of("order_ts").alias("order_month")).agg(
         F.count("*").alias("orders_count"),

@@ -13,7 +13,7 @@ from tiffin.session import build_session
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Sources
 from tiffin.streaming import layers
-from tiffin.warehouse import detail, jobs, marts, staging
+from tiffin.warehouse import detail, jobs, marts, repairs, staging
 from tiffin.warehouse.export import export_sales
 from tiffin.warehouse.star import StoredStar
 from tiffin.warehouse.store import LoadReport, Warehouse
@@ -61,8 +61,14 @@ def _run_on_warehouse(warehouse: Warehouse, options: Namespace) -> None:
             sources, which = _sources(warehouse, options), _SYSTEMS[options.system]
             _print_loads(staging.stage(warehouse, sources, which, options.limited, options.on_violation))
         case "load":
-            loads = detail.load_detail(warehouse, on_violation=options.on_violation, include_late=options.include_late)
-            _print_loads(loads)
+            _print_loads(detail.load_detail(warehouse, on_violation=options.on_violation))
+        case "resync":
+            sources = _sources(warehouse, options)
+            _print_loads([staging.resync(warehouse, sources, feed) for feed in feeds.ORDER_SYSTEM])
+        case "replay":
+            for spec in repairs.REPAIRABLE:
+                states = repairs.replay(warehouse, spec).groupBy("new_state").count()
+                print(json.dumps({"table": spec.name, **dict(states.collect())}))
         case "report":
             refreshed = marts.refresh_reports(
                 warehouse, tariff=options.tariff, history=options.history, on_violation=options.on_violation
@@ -73,9 +79,9 @@ def _run_on_warehouse(warehouse: Warehouse, options: Namespace) -> None:
             sources = _sources(warehouse, options)
             _print_loads(jobs.run_warehouse(warehouse, sources, options.tariff, options.history, options.on_violation))
         case "stream" if options.once:
-            layers.catch_up(warehouse, options.landing, options.tariff)
+            layers.catch_up(warehouse, options.landing, _stream_settings(options))
         case "stream":
-            layers.run_continuously(warehouse, options.landing, options.interval, options.tariff)
+            layers.run_continuously(warehouse, options.landing, options.interval, _stream_settings(options))
             warehouse.spark.streams.awaitAnyTermination()
         case "export":
             export_sales(StoredStar(warehouse), options.to, options.month)
@@ -95,6 +101,10 @@ def _sources(warehouse: Warehouse, options: Namespace) -> Sources:
     return sources.with_readers(settings.read_connections(options.connections, warehouse, options.on_violation))
 
 
+def _stream_settings(options: Namespace) -> layers.StreamSettings:
+    return layers.StreamSettings(options.tariff, options.history, options.on_violation, options.max_batch_bytes)
+
+
 def _print_loads(reports: Sequence[LoadReport]) -> None:
     for report in reports:
         print(json.dumps({"table": report.table.name, "cursor": report.after, **report.counts}, default=str))
@@ -117,7 +127,9 @@ def _parser() -> ArgumentParser:
     command("set-up", "create the tables that do not exist yet")
     command("reset", "empty all tables and cursors")
     stage = command("stage", "copy new source rows into staging")
+    resync = command("resync", "stage the documents that the time cursors missed")
     load = command("load", "load new staged rows into the detail layer")
+    command("replay", "repair rejected and waiting deliveries and sales, and load those that then pass")
     report = command("report", "rebuild both reports")
     run = command("run", "stage, load, report and compact in one go")
     stream = command("stream", "keep all layers current from landed files")
@@ -127,11 +139,11 @@ def _parser() -> ArgumentParser:
     command("jobs", "list the ready-made jobs", on_warehouse=False)
     job = command("job", "run one ready-made job on Parquet extracts", on_warehouse=False)
 
-    for reading in (stage, run, job):
+    for reading in (stage, resync, run, job):
         reading.add_argument("--extracts", required=reading is job, help="folder with one <feed>.parquet per feed")
-    for connecting in (stage, run):
+    for connecting in (stage, resync, run):
         connecting.add_argument("--connections", help="JSON file naming other sources for some feeds")
-    for checking in (stage, load, report, run):
+    for checking in (stage, resync, load, report, run, stream):
         checking.add_argument(
             "--strict",
             dest="on_violation",
@@ -144,15 +156,17 @@ def _parser() -> ArgumentParser:
         paying.add_argument(
             "--tariff", type=settings.read_tariff, default=marts.STANDARD_TARIFF, help="JSON file with other rates"
         )
-    for reporting in (report, run):
+    for reporting, history in ((report, "current"), (run, "current"), (stream, layers.LENIENT.history)):
         reporting.add_argument(
-            "--history", choices=["current", "all"], default="current", help="whether renames hide earlier orders"
+            "--history", choices=["current", "all"], default=history, help="whether renames hide earlier orders"
         )
     stage.add_argument("--system", choices=_SYSTEMS, default="all")
     stage.add_argument("--limited", action="store_true", help="take at most each feed's batch limit")
-    load.add_argument("--include-late", action="store_true", help="needed if staging is filled by streams")
     stream.add_argument("--landing", required=True, help="folder with one subfolder of Parquet files per feed")
     stream.add_argument("--interval", default=layers.LOAD_INTERVAL)
+    stream.add_argument(
+        "--max-batch-bytes", type=int, default=layers.LENIENT.max_batch_bytes, help="cut a backlog into such batches"
+    )
     stream.add_argument("--once", action="store_true", help="stop when all landed files are processed")
     export.add_argument("--to", required=True, help="folder of the export")
     export.add_argument("--month", type=_month, nargs="*", default=(), help="as YYYY-MM; all if left out")

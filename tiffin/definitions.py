@@ -11,7 +11,7 @@ from importlib.resources import files
 
 def has_definition(job: Callable) -> bool:
     """Whether SQL states the job's result."""
-    return _definition_file(job).is_file()
+    return "." in job.__module__ and _definition_file(job).is_file()
 
 
 def definition(job: Callable) -> str:

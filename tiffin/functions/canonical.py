@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 # The rewrite travels to executors by value, so they need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LONG_OR_EXPONENT_NUMBER = r"[:,\[]\s*+-?[0-9.]{1,36}+[0-9.eE]"
-_ZERO_FRACTION = r"\.0++\s*+[,}\]]"
+LONG_OR_EXPONENT_NUMBER = r"[:,\[]\s*+-?[0-9.]{1,36}+[0-9.eE]"
+_ZERO_FRACTION = r"[:,\[]\s*+-?[0-9]++\.0++(?=\s*+[,}\]])"
 _SURROGATE_ESCAPE = r"\\u[dD][89a-fA-F]"
 _ASTRAL_KEY = r'[\x{10000}-\x{10FFFF}][^"\\\x{10000}-\x{10FFFF}]*+(?:\\|"\s*+:)'
 
+# Digits that hold a fraction of zeros in place while a variant, which would drop it, is printed.
+_POINT_HOLDER = "7305719283"
+
 # Numbers beyond this many digits either side of the point are written with an exponent.
 _PLAIN_DIGITS = 40
 
@@ -32,23 +35,36 @@ class _Number(str):
     """The text of a number, to be printed without quotes."""
 
 
-def needs_exact_rewrite(text: Column, keep_points: bool = False) -> Column:
-    """Whether a variant might print this text differently from `exact_rewrite`."""
+def with_points_held(text: Column) -> Column:
+    """A text whose variant still prints the point of 50.00; null if it has no such number."""
+    has_one = text.contains(".0") & text.rlike(_ZERO_FRACTION)
+    return F.when(has_one, F.regexp_replace(text, f"(?<number>{_ZERO_FRACTION})", "${number}" + _POINT_HOLDER))
+
+
+def with_points_released(printed: Column) -> Column:
+    """Undo `with_points_held` in the printed text."""
+    return F.replace(printed, F.lit(_POINT_HOLDER))
+
+
+def needs_exact_rewrite(text: Column, held: Column | None = None) -> Column:
+    """Whether a variant of this text, or of its form with points `held`, might print it with another value."""
     # Separate patterns behind cheap guards are several times faster than one alternation.
-    risky = text.rlike(_LONG_OR_EXPONENT_NUMBER)
+    risky = (text if held is None else F.coalesce(held, text)).rlike(LONG_OR_EXPONENT_NUMBER)
     risky |= text.contains("\\u") & text.rlike(_SURROGATE_ESCAPE)
     risky |= (F.octet_length(text) > F.length(text)) & text.rlike(_ASTRAL_KEY)
-    if keep_points:
-        risky |= text.contains(".0") & text.rlike(_ZERO_FRACTION)
-    return risky
+    return risky if held is None else risky | (F.isnotnull(held) & text.contains(_POINT_HOLDER))
 
 
-def exact_rewrite(text: Column, keep_points: bool = False) -> Column:
-    """The canonical form of well-formed JSON texts. `keep_points` leaves numbers other than integers as written."""
+def exact_rewrite(text: Column, keep_points: bool = False, without: str | None = None) -> Column:
+    """The canonical form of JSON objects, `without` one field. `keep_points` leaves fractions as they are written."""
 
     def rewrite(texts: pa.Array) -> pa.Array:
         decoder = json.JSONDecoder(parse_float=_Number if keep_points else _plain_number, parse_int=_plain_number)
-        return pa.array([sent and _print(decoder.decode(sent)) for sent in texts.to_pylist()], pa.string())
+
+        def printed(sent: str) -> str:
+            return _print({name: value for name, value in decoder.decode(sent).items() if name != without})
+
+        return pa.array([sent and printed(sent) for sent in texts.to_pylist()], pa.string())
 
     return F.arrow_udf(rewrite, "string")(text)
 

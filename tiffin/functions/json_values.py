@@ -10,6 +10,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, LongType, NumericType, TimestampNTZType
+
+from tiffin.functions.canonical import LONG_OR_EXPONENT_NUMBER
 
 # JSON's own number notation, and a wall-clock time with up to six fraction digits.
 _INTEGER = r"\A-?(?:0|[1-9][0-9]*)\z"
@@ -17,6 +20,11 @@ _PLAIN_NUMBER = r"\A-?(?:0|[1-9][0-9]{0,11})(?:\.[0-9]+)?\z"
 _EXPONENT_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?[eE][+-]?[0-9]{1,4}\z"
 _TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?\z"
 
+# A key or name sent as a bare number with a fraction.
+_NUMERIC_NAME = r'":(?<=id":|name":)\s*+-?[0-9]++\.'
+# Everything from the previous match up to the next number that is no short integer and lies in no string.
+_UP_TO_FRAGILE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|-?[0-9]{1,18}+(?![0-9.eE])|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+
 
 class Kind(NamedTuple):
     """A value is taken out of parsed JSON as `raw_type`; `read` turns the SQL for that into the SQL for the value."""
@@ -25,6 +33,10 @@ class Kind(NamedTuple):
     read: Callable[[str], str] = str
 
 
+# By field name, a function from the SQL for a raw value to the SQL for the value that was meant.
+Repairs = Mapping[str, Callable[[str], str]]
+
+
 def _number(text: str) -> str:
     """A number below 10^12 in size. It stays text, and so stays exact, until it is rounded by a cast."""
     small_with_exponent = f"{text} RLIKE r'{_EXPONENT_NUMBER}' AND try_cast({text} AS decimal(37,25)) IS NOT NULL"
@@ -48,6 +60,31 @@ LONG_INTEGER = Kind("variant", partial(_integer, "bigint"))
 TIME = Kind("string", partial(_cast_if_written_as, _TIME, "timestamp_ntz"))
 
 
+def kind_for(spark_type: str) -> Kind:
+    """How a value is read that is to be cast to a Spark type."""
+    parsed = DataType.fromDDL(spark_type)
+    kinds = ((LongType, LONG_INTEGER), (IntegralType, INTEGER), (NumericType, NUMBER), (TimestampNTZType, TIME))
+    return next((kind for family, kind in kinds if isinstance(parsed, family)), TEXT)
+
+
+def with_fragile_numbers_quoted(text: Column) -> Column:
+    """JSON with its numbers as strings, which parsing keeps as written; null unless parsing would change one.
+
+    Exponents and very long numbers would pass through a double, and a key sent as 1.50 would become 1.5.
+    """
+    is_fragile = text.rlike(LONG_OR_EXPONENT_NUMBER) | text.rlike(_NUMERIC_NAME)
+    return F.when(is_fragile, F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, '$1"$2"'))
+
+
+def repaired(fields: Mapping[str, Kind], repairs: Repairs | None) -> dict[str, Kind]:
+    """The same fields, with the raw value of some repaired before it is read."""
+
+    def read_after(repair: Callable[[str], str], kind: Kind) -> Kind:
+        return Kind(kind.raw_type, lambda value: kind.read(repair(value)))
+
+    return {name: read_after((repairs or {}).get(name, str), kind) for name, kind in fields.items()}
+
+
 def raw_struct(fields: Mapping[str, Kind]) -> str:
     """The Spark type in which an object with these fields is taken out of parsed JSON."""
     return "struct<" + ", ".join(f"`{name}` {kind.raw_type}" for name, kind in fields.items()) + ">"

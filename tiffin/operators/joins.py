@@ -34,6 +34,12 @@ def lookup(rows: DataFrame, parent: DataFrame, on: Sequence[str], how: str = "in
     return joined.drop("_route")
 
 
+def with_children(parent: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each parent with each of its rows, or once alone. In an outer join, Spark could not split a hot parent's rows."""
+    childless = parent.join(rows.select(*on).distinct(), list(on), "left_anti")
+    return stack([lookup(rows, parent, on), childless])
+
+
 def narrow_to(stored: DataFrame, batch: DataFrame, on: Sequence[str], unique: bool = False) -> DataFrame:
     """The stored rows whose key occurs in the batch. A small batch filters them without a shuffle.
 
@@ -56,6 +62,12 @@ def within_range_of(batch: DataFrame, columns: Sequence[str]) -> Column:
     return reduce(and_, ranges)
 
 
+def among_values_of(batch: DataFrame, column: str) -> Column:
+    """Whether a row has one of the batch's values in a column with few of them, such as a day. Runs one small job."""
+    values = batch.agg(F.sort_array(F.collect_set(column)).cast("array<string>")).first()[0]
+    return F.col(column).isin([F.lit(value).cast(batch.schema[column].dataType) for value in values])
+
+
 def join_as_of(rows: DataFrame, versions: DataFrame, on: Sequence[str], at: str, since: str) -> DataFrame:
     """Attach to each row the version of its key with the greatest `since` at or before the row's `at`.
 

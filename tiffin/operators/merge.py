@@ -5,23 +5,23 @@ numbers the new rows, and `Batch.store_in` writes them. `upsert` and `append_uns
 Each is safe to repeat: merging the same batch again leaves the same rows and ids.
 """
 
-import json
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from datetime import datetime
 from typing import Any, Literal
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tiffin.operators.joins import lookup, stack
 from tiffin.operators.ranking import latest_per_key
-from tiffin.session import run_together
 from tiffin.tables import Table
 from tiffin.workspace import Scratch
 
 OUTCOME = "_outcome"
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
+REJECTED, SKIPPED, WAITING = "rejected", "skipped", "waiting"
 
 # When a row overwrites the stored row of its key.
 Overwrite = Literal["always", "if_newer", "never"]
@@ -29,40 +29,45 @@ Overwrite = Literal["always", "if_newer", "never"]
 
 @dataclass(frozen=True)
 class Batch:
-    """Rows with their final outcome and id, readable until the scratch folder is closed.
+    """Rows with their final outcome, readable until the scratch folder is closed.
 
     `counts` are by outcome. `reached` is the greatest value of the batch's cursor column, if it has one.
+    Unless the rows brought their own ids, `numbered` adds the new ones, of which `last_id` is the greatest.
     """
 
     rows: DataFrame
     counts: Counter
     reached: Any = None
+    last_id: int | None = None
+    numbered: DataFrame | None = None
 
     def having(self, *outcomes: str) -> DataFrame:
         """The rows with one of the outcomes."""
         return self.rows.where(F.col(OUTCOME).isin(*outcomes)).drop(OUTCOME)
 
     def changes(self) -> DataFrame:
-        """The rows that have to be written."""
-        return self.having(INSERTED, UPDATED)
+        """The rows that have to be written, with their ids."""
+        rows = self.rows if self.numbered is None else self.numbered
+        return rows.where(F.col(OUTCOME).isin(INSERTED, UPDATED)).drop(OUTCOME)
 
     @property
     def has_changes(self) -> bool:
         return self.counts[INSERTED] + self.counts[UPDATED] > 0
 
-    def store_in(self, table: Table) -> None:
-        """Write the inserted and updated rows, if there are any."""
+    def store_in(self, table: Table, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Write the inserted and updated rows, if there are any, in the form that `finish` gives them."""
         if self.has_changes:
-            (table.upsert if table.key else table.append)(self.changes())
+            (table.upsert if table.key else table.append)(finish(self.changes()), note=str(self.last_id or ""))
 
 
 def last_id(table: Table) -> int:
-    """The greatest surrogate id handed out so far, 0 before the first."""
-    if table.is_blank():
-        return 0
-    # Appended rows are always new, so the last write holds the greatest id.
-    rows = table.revisions() if table.key else table.read(after_write=table.last_write() - 1)
-    return rows.agg(F.max("id")).first()[0] or 0
+    """The greatest surrogate id handed out so far, 0 before the first.
+
+    A batch leaves it as the note of its write, so only a table that was last written in another way is read.
+    """
+    if noted := table.note():
+        return int(noted)
+    return 0 if table.is_blank() else table.revisions().agg(F.max("id")).first()[0] or 0
 
 
 def match(
@@ -90,51 +95,46 @@ def match(
     return joined.withColumn(OUTCOME, F.expr(f"coalesce({decided}, {outcome})")).drop("_stored_version")
 
 
-def tally(judged: DataFrame, scratch: Scratch, cursor: str) -> Batch:
-    """Fix and count the outcomes of rows that bring their own ids."""
-    kept = scratch.keep(judged)
-    tallies = _tallies(kept, [OUTCOME], cursor)
-    return Batch(kept, Counter({row[OUTCOME]: row.size for row in tallies}), _reached(tallies))
+def tally(judged: DataFrame, scratch: Scratch, cursor: str | None = None) -> Batch:
+    """Fix the outcomes of rows by storing them, and count them on the way."""
+    outcomes, observed = (INSERTED, UPDATED, UNCHANGED, REJECTED, SKIPPED, WAITING), Observation()
+    counts = (F.count_if(F.col(OUTCOME) == outcome).alias(outcome) for outcome in outcomes)
+    greatest = F.max(cursor or F.lit(None).cast("int")).cast("string").alias("reached")
+    kept = scratch.keep(judged.observe(observed, greatest, *counts))
+    figures = dict(observed.get)
+    if (reached := figures.pop("reached")) is not None:
+        reached = datetime.fromisoformat(reached) if ":" in reached else int(reached)
+    return Batch(kept, +Counter(figures), reached)
 
 
-def settle(matched: DataFrame, table: Table | None, scratch: Scratch, cursor: str | None = None) -> Batch:
-    """Count the outcomes, and number the inserted rows without gaps after the table's last id, or from 1.
+def settle(matched: DataFrame, key: Sequence[str], after_id: int, scratch: Scratch, cursor: str | None = None) -> Batch:
+    """Count the outcomes, and number the inserted rows in the order of `key`, without gaps after `after_id`.
 
-    Each task counts off its own new rows as they come and stores them, so nothing is sorted or shuffled and a
-    retried task cannot change an id. One tally per task then tells how far its numbers must be shifted.
+    So ids depend on the rows alone, not on how they were partitioned. Each task counts off its own range of keys
+    and stores it, after which a retry cannot change an id; its numbers are then shifted past the earlier ranges.
     """
-    slot = F.when(F.col(OUTCOME) == INSERTED, F.monotonically_increasing_id())
-    kept, previous_id = run_together(
-        scratch.spark,
-        lambda: scratch.keep(matched.withColumns({"_task": F.spark_partition_id(), "_slot": slot})),
-        lambda: last_id(table) if table else 0,
-    )
-    tallies = _tallies(kept, ["_task", OUTCOME], cursor, "min(_slot) AS first_slot", "max(_slot) AS last_slot")
-
-    counts, shifts = Counter(), [0] * (tallies[-1]["_task"] + 1 if tallies else 0)
-    for row in tallies:
-        counts[row[OUTCOME]] += row.size
-        if row[OUTCOME] == INSERTED:
-            shifts[row["_task"]] = previous_id + 1 - row.first_slot
-            previous_id = row.last_slot + shifts[row["_task"]]
-
-    new_id = F.expr(f"_slot + get(from_json('{json.dumps(shifts)}', 'array<bigint>'), _task)")
-    return Batch(kept.withColumn("id", F.coalesce(new_id, "id")).drop("_task", "_slot"), counts, _reached(tallies))
-
-
-def _tallies(kept: DataFrame, groups: list[str], cursor: str | None, *more: str) -> list[Row]:
-    measures = ("count(*) AS size", f"max({cursor or 'int(NULL)'}) AS reached", *more)
-    return sorted(kept.groupBy(*groups).agg(*map(F.expr, measures)).collect())
-
-
-def _reached(tallies: list[Row]) -> Any:
-    return max((row.reached for row in tallies if row.reached is not None), default=None)
-
-
-def store(table: Table, matched: DataFrame) -> Counter:
-    """Settle matched rows and write them. Returns their number by outcome."""
+    is_new = F.col(OUTCOME) == INSERTED
+    # Rows that are set aside may all have one key, or none, and must not end up in one range.
+    spread = F.when(F.col(OUTCOME).isin(REJECTED, SKIPPED, WAITING), F.xxhash64(*matched.columns))
+    ranged = matched.repartitionByRange(*key, spread).sortWithinPartitions(*key)
+    slots = {"_task": F.spark_partition_id(), "_slot": F.when(is_new, F.monotonically_increasing_id())}
+    batch = tally(ranged.withColumns(slots), scratch, cursor)
+
+    rows = batch.rows
+    if batch.counts[INSERTED]:
+        # One row per range, and there are no more ranges than shuffle partitions.
+        ranges = rows.groupBy("_task").agg(F.count("_slot").alias("new_rows"), F.max("_slot").alias("last_slot"))
+        shift = F.sum("new_rows").over(Window.orderBy("_task")) + after_id - F.col("last_slot")
+        rows = rows.join(F.broadcast(ranges.coalesce(1).select("_task", shift.alias("_shift"))), "_task", "left")
+        rows = rows.withColumn("id", F.coalesce(F.col("_slot") + F.col("_shift"), "id"))
+    numbered, last = rows.drop(*slots, "_shift"), after_id + batch.counts[INSERTED]
+    return replace(batch, rows=batch.rows.drop(*slots), numbered=numbered, last_id=last)
+
+
+def store(table: Table, matched: DataFrame, key: Sequence[str] = ()) -> Counter:
+    """Settle matched rows by `key`, or the table's, and write them. Returns their number by outcome."""
     with Scratch(table.spark) as scratch:
-        batch = settle(matched, table, scratch)
+        batch = settle(matched, key or table.key, last_id(table), scratch)
         batch.store_in(table)
     return batch.counts
 
@@ -146,23 +146,14 @@ def upsert(table: Table, rows: DataFrame, order: Sequence[str], overwrite: Overw
 
 
 def append_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> Counter:
-    """Append one row for each key that the table lacks.
-
-    The new keys are numbered in ascending order, whatever the order or layout of the input.
-    """
-    matched = match(rows.dropDuplicates(list(key)), table, key, "never", keys=rows)
-    return store(table, matched.repartitionByRange(*key).sortWithinPartitions(*key))
-
-
-def newest_known(table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """For each key of `rows`, the greatest row by `order`, be it new or stored."""
-    candidates = rows if table.is_blank() else stack([rows, table.find(rows, table.key)])
-    return latest_per_key(candidates, table.key, order)
+    """Append one row for each key that the table lacks."""
+    return store(table, match(rows.dropDuplicates(list(key)), table, key, "never", keys=rows), key)
 
 
 def keep_newest(table: Table, rows: DataFrame, order: Sequence[str]) -> None:
     """Upsert into a table without ids, such that a late row never replaces a newer one."""
-    table.upsert(newest_known(table, rows, order))
+    candidates = rows if table.is_blank() else stack([rows, table.find(rows, table.key)])
+    table.upsert(latest_per_key(candidates, table.key, order))
 
 
 def replace_groups(table: Table, rows: DataFrame, groups: DataFrame) -> None:

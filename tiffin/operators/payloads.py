@@ -5,12 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.canonical import exact_rewrite, needs_exact_rewrite
-from tiffin.functions.json_values import Kind, raw_struct, read_object
+from tiffin.functions.canonical import exact_rewrite, needs_exact_rewrite, with_points_held, with_points_released
+from tiffin.functions.json_values import Kind, raw_struct, read_object, with_fragile_numbers_quoted
 
 # Why a text is not exactly one JSON object: missing, malformed or not_object. Null if it is one.
 PROBLEM = "problem"
 _PARSED = "_parsed"
+_QUOTED = "_quoted"
 _UNFINISHED = "_unfinished"
 
 
@@ -37,7 +38,8 @@ def parse_payloads(rows: DataFrame, text: str) -> DataFrame:
                  WHEN NOT try_variant_get({_PARSED}, '$[1]', 'bigint') <=> xxhash64(`{text}`) THEN 'malformed'
                  WHEN try_variant_get({_PARSED}, '$[0]', 'struct<>') IS NULL THEN 'not_object' END"""
     )
-    return compute_once(compute_once(rows, {_PARSED: listed}), {PROBLEM: problem})
+    parsed = compute_once(compute_once(rows, {_PARSED: listed}), {PROBLEM: problem})
+    return parsed.withColumn(_QUOTED, F.try_parse_json(with_fragile_numbers_quoted(F.col(text))))
 
 
 def parse_objects(rows: DataFrame, text: str) -> DataFrame:
@@ -50,33 +52,47 @@ def payload_as(spark_type: str) -> Column:
     return F.try_variant_get(_PARSED, "$[0]", spark_type)
 
 
-def payload_field(name: str, spark_type: str) -> Column:
-    """One top-level field of the parsed payload under Spark's own, lenient, cast."""
-    return F.try_variant_get(_PARSED, f"$[0]['{name}']", spark_type)
-
-
 def read_fields(parsed: DataFrame, fields: Mapping[str, Kind]) -> DataFrame:
     """Add one column per top-level field. All are null for a payload with a problem."""
-    raw = compute_once(parsed, {"_raw": F.when(F.isnull(PROBLEM), payload_as(raw_struct(fields)))})
+    values = F.coalesce(F.try_variant_get(_QUOTED, "$", raw_struct(fields)), payload_as(raw_struct(fields)))
+    raw = compute_once(parsed, {"_raw": F.when(F.isnull(PROBLEM), values)})
     return compute_once(raw, read_object("_raw", fields)).drop("_raw")
 
 
-def draft_canonical(parsed: DataFrame, text: str, canonical: str, keep_points: bool = False) -> DataFrame:
+def omits(name: str) -> Column:
+    """Whether the parsed payload lacks a top-level field altogether, rather than holding a null in it."""
+    return F.isnull(payload_as(f"struct<`{name}` variant>")[name])
+
+
+def draft_canonical(
+    parsed: DataFrame, text: str, canonical: str, keep_points: bool = False, without: str | None = None
+) -> DataFrame:
     """Add the canonical form of each object: compact, keys sorted at every depth, one spelling per value.
 
-    With `keep_points`, 4.0 does not become the integer 4. The few texts that Spark cannot print in this way
-    are left as they are, for `finish_canonical`.
+    With `keep_points`, 4.0 does not become the integer 4. `without` names a top-level field to leave out. The few
+    texts that Spark cannot print in this way are left as they are, for `finish_canonical` with the same options.
     """
-    is_object = F.isnull(PROBLEM)
-    marked = parsed.withColumn(_UNFINISHED, is_object & needs_exact_rewrite(F.col(text), keep_points))
-    draft = F.when(F.col(_UNFINISHED), F.col(text)).when(is_object, payload_as("string"))
-    return marked.withColumn(canonical, draft).drop(_PARSED)
+
+    def printed(value: Column) -> Column:
+        if without is None:
+            return value.cast("string")
+        return F.to_json(F.map_filter(value.cast("map<string, variant>"), lambda name, _: name != without))
+
+    is_object, held, draft = F.isnull(PROBLEM), None, printed(payload_as("variant"))
+    if keep_points:
+        parsed, held = compute_once(parsed, {"_held": with_points_held(F.col(text))}), F.col("_held")
+        draft = F.coalesce(with_points_released(printed(F.try_parse_json(held))), draft)
+    marked = parsed.withColumn(_UNFINISHED, is_object & needs_exact_rewrite(F.col(text), held))
+    draft = F.when(F.col(_UNFINISHED), F.col(text)).when(is_object, draft)
+    return marked.withColumn(canonical, draft).drop(_PARSED, _QUOTED, "_held")
 
 
-def finish_canonical(drafted: DataFrame, canonical: str, keep_points: bool = False) -> DataFrame:
+def finish_canonical(
+    drafted: DataFrame, canonical: str, keep_points: bool = False, without: str | None = None
+) -> DataFrame:
     """Rewrite the texts that `draft_canonical` left, if any. Store `drafted` first: it is read again."""
     unfinished = drafted.where(_UNFINISHED)
     if not unfinished.isEmpty():
-        rewritten = unfinished.withColumn(canonical, exact_rewrite(F.col(canonical), keep_points))
+        rewritten = unfinished.withColumn(canonical, exact_rewrite(F.col(canonical), keep_points, without))
         drafted = drafted.where(~F.col(_UNFINISHED)).unionByName(rewritten)
     return drafted.drop(_UNFINISHED)

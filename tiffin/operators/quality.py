@@ -36,10 +36,10 @@ class Field(NamedTuple):
 class ConstraintViolation(Exception):
     """A batch broke the rules in `rows_by_rule`."""
 
-    def __init__(self, rows_by_rule: Mapping[str, int]):
+    def __init__(self, rows_by_rule: Mapping[str, int], table: str | None = None):
         self.rows_by_rule = dict(sorted(rows_by_rule.items()))
         listing = ", ".join(f"{rule} ({rows} rows)" for rule, rows in self.rows_by_rule.items())
-        super().__init__(f"Broken rules: {listing}")
+        super().__init__(f"Broken rules of {table}: {listing}" if table else f"Broken rules: {listing}")
 
 
 class Quarantine:
@@ -52,17 +52,22 @@ class Quarantine:
         """Store checked rows. `identity` names the columns that tell one from another."""
         self.table.upsert(self._entries(rejected, identity))
 
-    def replace(self, rejected: DataFrame, identity: Sequence[str]) -> None:
+    def replace(self, rejected: DataFrame, identity: Sequence[str], note: str = "") -> None:
         """As `add`, but drop all earlier entries."""
-        self.table.replace(self._entries(rejected, identity))
+        self.table.replace(self._entries(rejected, identity), note)
+
+    def remove(self, rows: DataFrame, identity: Sequence[str]) -> None:
+        """Drop the entries of rows that are no longer rejected."""
+        self.table.upsert(self._entries(flag(rows.select(*identity), {}), identity), delete_if="true")
 
     def read(self) -> DataFrame:
         """The entries as stored: `record_key`, `reasons` and `record`."""
         return self.table.read()
 
-    def records(self, schema: StructType | str) -> DataFrame:
-        """The given columns of the rejected rows, and `reasons`."""
-        return self.read().select(F.from_json("record", schema).alias("row"), "reasons").select("row.*", "reasons")
+    def records(self, schema: StructType | str, last_added: bool = False) -> DataFrame:
+        """The given columns of the rejected rows, and `reasons`; with `last_added`, only of the latest batch."""
+        entries = self.table.read(after_write=self.table.last_write() - 1 if last_added else 0)
+        return entries.select(F.from_json("record", schema).alias("row"), "reasons").select("row.*", "reasons")
 
     @staticmethod
     def _entries(rejected: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -159,12 +164,12 @@ def rule_outcomes(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
 
 
-def require_valid(checked: DataFrame) -> None:
-    """Raise `ConstraintViolation` if any row is flagged."""
+def require_valid(checked: DataFrame, table: str | None = None) -> None:
+    """Raise `ConstraintViolation`, naming the `table` for which the rows are meant, if any row is flagged."""
     broken = checked.where(~is_valid()).select(F.explode(F.split(VIOLATIONS, ",")).alias("rule"))
     rows_by_rule = Counter(dict(broken.groupBy("rule").count().collect()))
     if rows_by_rule:
-        raise ConstraintViolation(rows_by_rule)
+        raise ConstraintViolation(rows_by_rule, table)
 
 
 def require_unique(rows: DataFrame, key: Sequence[str]) -> None:

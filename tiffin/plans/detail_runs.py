@@ -2,17 +2,20 @@
 
 from contextlib import suppress
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.functions.json_values import Repairs
 from tiffin.operators.history import is_open
 from tiffin.operators.joins import lookup, stack
 from tiffin.operators.merge import last_id
 from tiffin.plans import DEFAULT_CUTOVER
+from tiffin.session import run_together
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Sources
-from tiffin.warehouse import detail, jobs, layout, mappings, staging
+from tiffin.warehouse import detail, jobs, layout, mappings, repairs, staging
 from tiffin.warehouse.layout import TableSpec
 from tiffin.warehouse.star import StoredStar
 from tiffin.warehouse.store import Cursor, Warehouse
@@ -161,6 +164,30 @@ def late_dimension_retry(spark: SparkSession, source_dir: str, cutover: datetime
     )
 
 
+def replay_repaired_rows(
+    spark: SparkSession, source_dir: str, location: str | None = None, rules: Repairs = repairs.STANDARD_REPAIRS
+) -> DataFrame:
+    """Where each rejected or waiting delivery and sale ends up once the usual slips in its payload are repaired."""
+    warehouse, specs = Warehouse(spark, location), repairs.REPAIRABLE
+    jobs.load_tables(warehouse, Sources.parquet(spark, source_dir), *specs)
+    deliveries, sales = run_together(spark, *(partial(repairs.replay, warehouse, spec, rules) for spec in specs))
+
+    def listed(spec: TableSpec, moves: DataFrame, key: str, position: str, amount: str) -> DataFrame:
+        return moves.selectExpr(
+            f"'{spec.name}' AS table_name",
+            f"string({key}) AS source_key",
+            f"{position} AS item_pos",
+            "old_state",
+            "new_state",
+            f"if(new_state = '{repairs.LOADED}', order_key, NULL) AS order_key",
+            f"if(new_state = '{repairs.LOADED}', {amount}, NULL) AS amount",
+        )
+
+    return listed(layout.DELIVERIES, deliveries, "delivery_key", "0", "tip_sum").unionByName(
+        listed(layout.SALES, sales, "event_id", "item_pos", "total_sum")
+    )
+
+
 def _load(
     spark: SparkSession, source_dir: str, location: str | None, spec: TableSpec, cutover: datetime | None = None
 ) -> Warehouse:

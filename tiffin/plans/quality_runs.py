@@ -1,7 +1,7 @@
 """Checks of incoming data against the warehouse's constraints, before any of it is loaded.
 
 Offending rows are written to quarantine tables under `location`; with `on_violation="fail"` they raise
-`ConstraintViolation` instead.
+`ConstraintViolation` instead. A quarantine keeps the rows of earlier runs, but a job reports only its own.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.functions.json_values import json_type
+from tiffin.functions.json_values import json_type, kind_for
 from tiffin.functions.money import MONEY, total
 from tiffin.operators import payloads, quality
 from tiffin.operators.joins import lookup, stack
@@ -54,7 +54,7 @@ def json_parse_strict(
     quarantine = Quarantine(spark, f"{_folder(spark, location)}/payloads")
     listed = checked.select("source_table", "position", PROBLEM, "raw_text", VIOLATIONS)
     quality.enforce(listed, on_violation, quarantine, ["source_table", "position"])
-    return quarantine.records("source_table string, position bigint, problem string, raw_text string").drop("reasons")
+    return quarantine.records(listed.drop(VIOLATIONS).schema, last_added=True).drop("reasons")
 
 
 def payload_field_drift(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,18 +76,26 @@ def conform_schema(
     on_violation: OnViolation = "quarantine",
     columns: Sequence[Field] = DELIVERY_COLUMNS,
 ) -> DataFrame:
-    """Each delivery payload as typed columns, with the names of those that could not be filled."""
+    """Each delivery payload as typed columns, with the names of those that could not be filled.
+
+    Each of `columns` is read from the field of its name. Its default, if it has one, stands in where a payload omits
+    the field, but not for a null or an unreadable value.
+    """
     folder, names = _folder(spark, location), [column.name for column in columns]
     feed = Sources.parquet(spark, source_dir).read(feeds.DELIVERY_FEED)
-    sent = [name for name in names if name in records.DELIVERY_FIELDS]
-    fields = records.delivery_fields(feed, *sent).where(F.isnull(PROBLEM))
+    kinds = {column.name: kind_for(column.type) for column in columns}
+    fields = payloads.read_fields(payloads.parse_objects(feed, "payload"), kinds)
+    for name, spark_type, _, default in columns:
+        if default is not None:
+            filled = F.when(payloads.omits(name), F.lit(default).cast(spark_type))
+            fields = fields.withColumn(name, filled.otherwise(F.col(name).try_cast(spark_type)))
     checked = cut_lineage(quality.conform(fields, columns).select("feed_offset", *names, VIOLATIONS))
 
     quarantine = Quarantine(spark, f"{folder}/rejected")
     valid = quality.enforce(checked, on_violation, quarantine, ["feed_offset"])
     conforming = write_table(valid, f"{folder}/conforming")
     faulty = F.array_sort(F.transform("reasons", lambda reason: F.substring_index(reason, ":", -1)))
-    rejected = quarantine.records(conforming.schema).withColumn("bad_fields", F.array_join(faulty, ","))
+    rejected = quarantine.records(conforming.schema, last_added=True).withColumn("bad_fields", F.concat_ws(",", faulty))
     return conforming.withColumn("bad_fields", F.lit("")).unionByName(rejected.drop("reasons"))
 
 
@@ -156,7 +164,7 @@ def check_unique(
     checked = quality.check_unique(cut_lineage(occurrences), key)
     quality.enforce(checked, on_violation, quarantine, ["check_name", "position", "item_pos"])
     return (
-        quarantine.records(occurrences.schema)
+        quarantine.records(occurrences.schema, last_added=True)
         .groupBy(*key)
         .agg(
             F.count("*").alias("copies"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.money import sum_or_zero
 from tiffin.operators.joins import stack
+from tiffin.operators.merge import REJECTED
 from tiffin.operators.quality import ConstraintViolation
 from tiffin.plans import DEFAULT_CUTOVER
 from tiffin.session import run_together
@@ -17,7 +18,6 @@ from tiffin.warehouse import jobs, layout, mappings, marts
 from tiffin.warehouse.export import export_sales
 from tiffin.warehouse.layout import COURIER_REPORT, SETTLEMENT_REPORT, TableSpec
 from tiffin.warehouse.marts import STANDARD_TARIFF, Tariff
-from tiffin.warehouse.staging import REJECTED
 from tiffin.warehouse.star import SourceStar, StoredStar
 from tiffin.warehouse.store import Warehouse
 from tiffin.workspace import new_folder

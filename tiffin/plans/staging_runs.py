@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from tiffin.functions.json_values import TEXT
 from tiffin.functions.times import literal
 from tiffin.operators.joins import stack
-from tiffin.operators.merge import INSERTED, UNCHANGED, UPDATED, last_id
+from tiffin.operators.merge import INSERTED, REJECTED, SKIPPED, UNCHANGED, UPDATED, last_id
 from tiffin.operators.payloads import parse_payloads, read_fields
 from tiffin.plans import DEFAULT_CUTOVER
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Feed, Sources
-from tiffin.sources.relational import database_sources
+from tiffin.sources.relational import BONUS_TABLES, database_sources
 from tiffin.warehouse import detail, jobs, layout, staging
-from tiffin.warehouse.staging import REJECTED, SKIPPED
 from tiffin.warehouse.store import Cursor, LoadReport, Warehouse
 
 
@@ -167,12 +166,13 @@ def stage_bonus_system(
     location: str | None = None,
     cutover: datetime = DEFAULT_CUTOVER,
     database: Mapping[str, str] | None = None,
+    tables: Mapping[Feed, str] = BONUS_TABLES,
 ) -> DataFrame:
     """The run log of the three bonus extracts: a backfill, a catch-up and a run that finds nothing new.
 
-    Given the JDBC options of a `database`, its tables of the same names are read instead of the extracts.
+    Given the JDBC options of a `database`, its `tables` are read instead of the extracts.
     """
-    sources = database_sources(spark, database) if database else Sources.parquet(spark, source_dir)
+    sources = database_sources(spark, database, tables) if database else Sources.parquet(spark, source_dir)
 
     def figures(report: LoadReport) -> dict:
         return {"rejected_rows": report.counts[REJECTED]}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.bands import band_share, banded_pay
 from tiffin.functions.money import money, total
 from tiffin.functions.times import calendar_parts, cut_to_second
-from tiffin.operators.joins import lookup, stack
+from tiffin.operators.joins import lookup, stack, with_children
 from tiffin.operators.payloads import PROBLEM
 from tiffin.operators.running import with_place
 from tiffin.sources import feeds
@@ -132,7 +132,8 @@ def settled_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def courier_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every courier with each of their loaded deliveries, or once with nulls."""
     star = SourceStar.parquet(spark, source_dir)
-    listed = lookup(star.deliveries, star.couriers, ["courier_id"], "right")
+    star.pin("couriers", "deliveries")
+    listed = with_children(star.couriers, star.deliveries, ["courier_id"])
     return listed.select("courier_key", "courier_name", "delivery_key", "order_ts")
 
 

@@ -4,11 +4,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, TimestampNTZType
 
+from tiffin.functions.dump_values import unwrapped
+from tiffin.functions.json_values import TEXT, TIME
 from tiffin.functions.times import literal
 from tiffin.operators import payloads
-from tiffin.operators.quality import VIOLATIONS, OnViolation, Quarantine, check_json, enforce, is_valid
+from tiffin.operators.batches import next_batch
+from tiffin.operators.quality import VIOLATIONS, OnViolation, Quarantine, check_json, enforce, flag, is_valid
 from tiffin.session import configure
 from tiffin.sources.feeds import CursorValue, Feed, Reader
 from tiffin.workspace import cut_lineage
@@ -23,11 +26,13 @@ _STAGED_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": _WHOLE_SECOND
 def with_document(rows: DataFrame, feed: Feed) -> DataFrame:
     """Give each row its `document` with keys sorted at every depth and nulls kept.
 
-    It is the text that the reader kept, if it did, or else made from the columns, with times cut to seconds.
+    It is made from the text that the reader kept, if it did, or else from the columns. Either way, times are cut
+    to seconds and the row's position in the feed is left out.
     """
     if DOCUMENT in rows.columns:
-        drafts = payloads.draft_canonical(payloads.parse_payloads(rows, DOCUMENT), DOCUMENT, DOCUMENT)
-        return payloads.finish_canonical(cut_lineage(drafts), DOCUMENT).select(rows.columns)
+        parsed = payloads.parse_payloads(_with_plain(rows, DOCUMENT, feed, cut_times=True), DOCUMENT)
+        drafts = payloads.draft_canonical(parsed, DOCUMENT, DOCUMENT, without=feed.position)
+        return payloads.finish_canonical(cut_lineage(drafts), DOCUMENT, without=feed.position).select(rows.columns)
     in_order = rows.to(_sorted_fields(rows.schema))
     fields = [name for name in in_order.columns if name != feed.position]
     return in_order.withColumn(DOCUMENT, F.to_json(F.struct(*fields), _STAGED_JSON))
@@ -43,35 +48,46 @@ def document_reader(
 ) -> Reader:
     """Read a folder of JSON lines into the feed's declared columns, plus each whole `document` as written.
 
-    A line that is not exactly one JSON object fails the read or goes to the quarantine. To save parsing,
-    `fields` can name the columns that are wanted besides key, cursor and position.
+    Ids and times may be plain, or wrapped as in a database dump. A line fails the read or goes to the quarantine if
+    it is not exactly one JSON object, has an edit time that cannot be read, or is new but has no key. Only lines
+    without an edit time, or with an old one, are passed over. To save parsing, `fields` can name the columns that
+    are wanted besides key, cursor and position.
     """
     schema = feed.schema() if fields is None else feed.schema(feed.position, "_id", feed.cursor, *fields)
 
-    def read(after: CursorValue) -> DataFrame:
+    def read(after: CursorValue, limit: int | None = None) -> DataFrame:
         lines = configure(spark).read.text(path).toDF("line").where(F.trim("line") != "")
-        parsed = check_json(payloads.parse_payloads(lines, "line"))
-        edited = payloads.payload_field(feed.cursor, feed.columns[feed.cursor])
-        checked = cut_lineage(parsed.where(~is_valid() | (edited > literal(after))).select("line", VIOLATIONS))
-        enforce(checked.where(~is_valid()).distinct(), on_violation, quarantine, ["line"])
-
-        typed = payloads.compute_once(checked.where(is_valid()), {"fields": F.from_json("line", schema)})
-        return typed.select("fields.*", F.col("line").alias(DOCUMENT))
+        parsed = payloads.parse_payloads(_with_plain(lines, "line", feed, cut_times=False), DOCUMENT)
+        sent = payloads.read_fields(parsed, {"_id": TEXT, feed.cursor: TEXT})
+        sent = sent.withColumn("is_new", F.expr(TIME.read(feed.cursor)) > literal(after))
+        faults = {f"unreadable:{feed.cursor}": f"{feed.cursor} IS NOT NULL AND is_new IS NULL"}
+        checked = check_json(flag(sent, {**faults, "missing:_id": "is_new AND _id IS NULL"}))
+        checked = cut_lineage(checked.where(~is_valid() | F.col("is_new")).select("line", DOCUMENT, VIOLATIONS))
+        enforce(checked.where(~is_valid()).drop(DOCUMENT).distinct(), on_violation, quarantine, ["line"])
+
+        typed = payloads.compute_once(checked.where(is_valid()), {"fields": F.from_json(DOCUMENT, schema)})
+        rows = typed.select("fields.*", F.col("line").alias(DOCUMENT))
+        rows = rows.withColumn(feed.position, F.coalesce(feed.position, F.xxhash64(DOCUMENT)))
+        return rows if limit is None else next_batch(rows, feed.cursor, limit, feed.position)
 
     return read
 
 
 def connector_reader(spark: SparkSession, feed: Feed, source_format: str, options: Mapping[str, str]) -> Reader:
-    """Read a live collection through any Spark connector, which is passed the cursor as a filter.
+    """Read a live collection through any Spark connector, which is passed the cursor and the limit.
 
     Fields that the feed does not declare are kept, and so reach the staged document. Times that carry a zone
     become wall-clock times of the session's zone, which should be UTC.
     """
 
-    def read(after: CursorValue) -> DataFrame:
+    def read(after: CursorValue, limit: int | None = None) -> DataFrame:
         collection = spark.read.format(source_format).options(**options).load()
         # Compared in the source's own type, so that the filter can be pushed down.
         documents = collection.where(F.col(feed.cursor) > literal(after).cast(collection.schema[feed.cursor].dataType))
+        if limit is not None:
+            last = documents.select(feed.cursor).orderBy(feed.cursor).limit(limit).agg(F.max(feed.cursor).alias("last"))
+            end = F.lit(last.select(F.col("last").cast("string")).first()[0]).cast(last.schema["last"].dataType)
+            documents = documents.where(F.col(feed.cursor) <= end)
         typed = {name: F.col(name).cast(feed.columns[name]) for name in ("_id", feed.cursor)}
         # A collection holds each document once, so any number that tells them apart can serve as position.
         return documents.withColumns({**typed, feed.position: F.xxhash64("_id")})
@@ -79,6 +95,18 @@ def connector_reader(spark: SparkSession, feed: Feed, source_format: str, option
     return read
 
 
+def _with_plain(rows: DataFrame, text: str, feed: Feed, cut_times: bool) -> DataFrame:
+    time_fields = _time_fields(StructType.fromDDL(feed.schema()))
+    return payloads.compute_once(rows, {DOCUMENT: unwrapped(F.col(text), time_fields, cut_times)})
+
+
+def _time_fields(data_type: DataType) -> set[str]:
+    if isinstance(data_type, StructType):
+        own = {field.name for field in data_type if isinstance(field.dataType, TimestampNTZType)}
+        return own.union(*(_time_fields(field.dataType) for field in data_type))
+    return _time_fields(data_type.elementType) if isinstance(data_type, ArrayType) else set()
+
+
 def _sorted_fields(data_type: DataType) -> DataType:
     if isinstance(data_type, StructType):
         fields = sorted(data_type, key=lambda field: field.name)

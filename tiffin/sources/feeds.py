@@ -9,22 +9,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import literal
+from tiffin.operators.batches import next_batch
 from tiffin.session import configure
-from tiffin.workspace import stored_bytes
 
 CursorValue = int | datetime
 
-# Returns at least the rows of one feed that lie above the given cursor value.
-Reader = Callable[[CursorValue], DataFrame]
+# Returns at least the rows of one feed that lie above the given cursor value. Given a limit too, it fetches no more
+# than so many pages of a paged feed, or so many of another feed's oldest rows and those tied with the last.
+Reader = Callable[[CursorValue, int | None], DataFrame]
 
 # Cursors of a warehouse that has loaded nothing yet.
 BEFORE_FIRST_ID = -1
 START_OF_HISTORY = datetime(2022, 1, 1)
 
-# Spark's usual share of a scan per task, and the least of a payload feed that is worth a task of its own.
-_SPLIT_BYTES = 128 << 20
-_PAYLOAD_BYTES_PER_TASK = 256 << 10
-_ROWS_KEPT_TOGETHER = 128
+# The items that count as one page where an extract stands in for a paged endpoint.
+PAGE_SIZE = 50
 
 
 @dataclass(frozen=True, eq=False)
@@ -101,10 +100,12 @@ class Sources:
     def parquet(cls, spark: SparkSession, folder: str) -> "Sources":
         """Extracts named `<feed>.parquet` in one folder."""
 
-        def read(feed: Feed, _: CursorValue) -> DataFrame:
-            path = f"{folder}/{feed.name}.parquet"
-            rows = spark.read.schema(feed.schema()).parquet(path)
-            return _spread(rows, feed, stored_bytes(spark, path)) if feed in (BONUS_OUTBOX, DELIVERY_FEED) else rows
+        def read(feed: Feed, after: CursorValue, limit: int | None) -> DataFrame:
+            rows = spark.read.schema(feed.schema()).parquet(f"{folder}/{feed.name}.parquet")
+            if limit is None:
+                return rows
+            unread = rows.where(F.col(feed.cursor) > literal(after))
+            return next_batch(unread, feed.cursor, limit * (PAGE_SIZE if feed in DELIVERY_SYSTEM else 1), feed.position)
 
         return cls(spark, {feed: partial(read, feed) for feed in ALL_FEEDS})
 
@@ -112,12 +113,15 @@ class Sources:
         """The same sources, with some feeds read in another way."""
         return Sources(self.spark, {**self._readers, **readers})
 
-    def read(self, feed: Feed, after: CursorValue | None = None) -> DataFrame:
-        """The rows strictly above the cursor value `after`; without one, all that a warehouse would load."""
+    def read(self, feed: Feed, after: CursorValue | None = None, limit: int | None = None) -> DataFrame:
+        """The rows strictly above the cursor value `after`; without one, all that a warehouse would load.
+
+        A `limit` goes to the source. It counts the pages of a paged feed, or else the oldest rows, plus their ties.
+        """
         if feed not in self._readers:
             raise LookupError(f"No source is configured for {feed.name}.")
         after = feed.start if after is None else after
-        return self._readers[feed](after).where(F.col(feed.cursor) > literal(after))
+        return self._readers[feed](after, limit).where(F.col(feed.cursor) > literal(after))
 
     def as_of(self, moment: datetime, only: Iterable[Feed] = ALL_FEEDS) -> "Sources":
         """The sources, or `only` some, as they stood just before `moment`: for backfills and restatements.
@@ -136,17 +140,7 @@ class Sources:
             end = self.read(feed).where(reached).agg(F.min(feed.cursor)).first()[0]
             return F.lit(True) if end is None else F.col(feed.cursor) < end
 
-        def read(feed: Feed, after: CursorValue) -> DataFrame:
-            return self.read(feed, after).where(present(feed))
+        def read(feed: Feed, after: CursorValue, limit: int | None) -> DataFrame:
+            return self.read(feed, after, limit).where(present(feed))
 
         return self.with_readers({feed: partial(read, feed) for feed in only})
-
-
-def _spread(rows: DataFrame, feed: Feed, size: int) -> DataFrame:
-    """Share out an extract that is too small to occupy every core: parsing it costs far more than shuffling it."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(size // _PAYLOAD_BYTES_PER_TASK, cores)
-    if tasks < 2 or size >= cores * _SPLIT_BYTES:
-        return rows
-    # Neighbouring rows stay together, which keeps later files small and their lookups local.
-    return rows.repartition(tasks, F.expr(f"{feed.position} div {_ROWS_KEPT_TOGETHER}"))

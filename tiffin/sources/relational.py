@@ -1,16 +1,22 @@
 """Reading a feed from a relational database over JDBC."""
 
 from collections.abc import Mapping
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.sources.feeds import BONUS_SYSTEM, Feed, Reader, Sources
+from tiffin.sources.feeds import BONUS_OUTBOX, BONUS_RANKS, BONUS_USERS, Feed, Reader, Sources
 
+# What the bonus system calls the tables of its feeds.
+BONUS_TABLES = MappingProxyType({BONUS_RANKS: "ranks", BONUS_USERS: "users", BONUS_OUTBOX: "outbox"})
 
-def database_sources(spark: SparkSession, options: Mapping[str, str]) -> Sources:
-    """The bonus system, read from a database whose tables are named after the feeds."""
-    readers = {feed: relational_reader(spark, feed, {**options, "dbtable": feed.name}) for feed in BONUS_SYSTEM}
+
+def database_sources(
+    spark: SparkSession, options: Mapping[str, str], tables: Mapping[Feed, str] = BONUS_TABLES
+) -> Sources:
+    """Some feeds, each read from its table in one database."""
+    readers = {feed: relational_reader(spark, feed, {**options, "dbtable": name}) for feed, name in tables.items()}
     return Sources(spark, readers)
 
 
@@ -24,12 +30,12 @@ def relational_reader(spark: SparkSession, feed: Feed, options: Mapping[str, str
     def load(**overrides: str | int) -> DataFrame:
         return spark.read.format("jdbc").options(**{"preferTimestampNTZ": "true", **options, **overrides}).load()
 
-    def read(after: int) -> DataFrame:
+    def read(after: int, limit: int | None = None) -> DataFrame:
         column = feed.cursor
-        bounds = (
-            f"(SELECT min({column}) AS low_id, max({column}) AS high_id"
-            f" FROM {options['dbtable']} WHERE {column} > {int(after)}) bounds"
-        )
+        unread = f"SELECT {column} FROM {options['dbtable']} WHERE {column} > {int(after)}"
+        if limit is not None:
+            unread += f" ORDER BY {column} LIMIT {int(limit)}"
+        bounds = f"(SELECT min({column}) AS low_id, max({column}) AS high_id FROM ({unread}) unread) bounds"
         low, high = load(dbtable=bounds).first()
         if high is None:
             rows = load().limit(0)

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.times import literal
 from tiffin.operators.joins import stack
 from tiffin.sources.feeds import Reader
-from tiffin.workspace import cut_lineage
+from tiffin.workspace import new_folder, unused_path
 
 # The fetching code travels to executors by value, so they need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,6 +31,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Answers the parameters of one request with the text of a JSON list, or raises.
 Endpoint = Callable[[Mapping[str, str | int]], str]
 
+# Offsets only mean something in a fixed order, in which new items come last.
+OLDEST_FIRST = {"sort_field": "date", "sort_direction": "asc"}
+
+_ITEMS = "item_offset bigint, payload string"
 _FIRST_WAVE_PAGES_PER_TASK = 16
 _WAVE_GROWTH = 8
 _ITEMS_PER_BATCH = 5_000
@@ -59,23 +64,30 @@ def read_pages(
     first_offset: int = 0,
     page_limit: int | None = None,
     connections: int = 8,
+    order: Mapping[str, str] = OLDEST_FIRST,
 ) -> DataFrame:
     """One row per item, with its `item_offset` and its JSON text as `payload`, up to the first empty page.
 
-    `window` is sent as `from` and `to`. The endpoint chooses the page size; `page_limit` ends the read
-    after that many pages of the first page's size. Fetched items are checkpointed, so using the result
-    never calls the endpoint again.
+    Every request carries `order`, and `window` as `from` and `to`. The endpoint chooses the page size. With a
+    `page_limit`, at most so many requests are made, one after the other. Fetched items are stored, so using
+    the result never calls the endpoint again.
     """
-    bounds = dict(zip(("from", "to"), (time.isoformat(" ") for time in window or ())))
-    page_size = max(len(_split_items(endpoint({**bounds, "offset": first_offset}))), 1)
-    stop = sys.maxsize if page_limit is None else first_offset + page_limit * page_size
-
-    waves, start, span = [], first_offset, page_size * _FIRST_WAVE_PAGES_PER_TASK
-    while not waves or start < stop:
-        wave_stop = min(start + span * connections, stop)
-        ranges = spark.range(start, wave_stop, span, connections)
-        fetch = partial(_fetch_ranges, endpoint, bounds, span, wave_stop)
-        waves.append(cut_lineage(ranges.mapInArrow(fetch, "item_offset bigint, payload string")))
+    terms = {**order, **dict(zip(("from", "to"), (time.isoformat(" ") for time in window or ())))}
+    folder = new_folder(spark, "pages")
+
+    def fetched(starts: DataFrame, span: int, wave_stop: int) -> DataFrame:
+        fetch, path = partial(_fetch_ranges, endpoint, terms, span, wave_stop, page_limit), unused_path(folder, "wave")
+        starts.mapInArrow(fetch, _ITEMS).write.parquet(path)
+        return spark.read.schema(_ITEMS).parquet(path)
+
+    if page_limit is not None:
+        return fetched(spark.range(first_offset, first_offset + 1, 1, 1), sys.maxsize, sys.maxsize).dropna()
+
+    page_size = max(len(_split_items(endpoint({**terms, "offset": first_offset}))), 1)
+    waves, start, stop, span = [], first_offset, sys.maxsize, page_size * _FIRST_WAVE_PAGES_PER_TASK
+    while start < stop:
+        wave_stop = start + span * connections
+        waves.append(fetched(spark.range(start, wave_stop, span, connections), span, wave_stop))
         empty_at = waves[-1].where(F.isnull("payload")).agg(F.min("item_offset")).first()[0]
         if empty_at is not None:
             stop = empty_at
@@ -86,31 +98,37 @@ def read_pages(
 def paged_reader(spark: SparkSession, endpoint: Endpoint, **options) -> Reader:
     """Read a paged feed from the offset after the cursor. `options` are those of `read_pages`."""
 
-    def read(after: int) -> DataFrame:
+    def read(after: int, limit: int | None = None) -> DataFrame:
         fetched_at = literal(datetime.now(UTC).replace(tzinfo=None))
-        items = read_pages(spark, endpoint, first_offset=after + 1, **options)
+        limited = options if limit is None else {**options, "page_limit": limit}
+        items = read_pages(spark, endpoint, first_offset=after + 1, **limited)
         return items.select(F.col("item_offset").alias("feed_offset"), fetched_at.alias("fetched_at"), "payload")
 
     return read
 
 
 def _fetch_ranges(
-    endpoint: Endpoint, bounds: Mapping[str, str], span: int, wave_stop: int, starts: Iterator[pa.RecordBatch]
+    endpoint: Endpoint,
+    terms: Mapping[str, str],
+    span: int,
+    wave_stop: int,
+    page_limit: int | None,
+    starts: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Fill each offset range, going on after short pages. An empty page gives one row with a null payload."""
-    for batch in starts:
-        for offset in batch.column(0).to_pylist():
-            stop, items = min(offset + span, wave_stop), []
-            while offset < stop:
-                page = _split_items(endpoint({**bounds, "offset": offset}))[: stop - offset]
-                if not page:
-                    page, stop = [None], offset + 1
-                items += page
-                offset += len(page)
-                if offset == stop or len(items) >= _ITEMS_PER_BATCH:
-                    offsets = pa.array(range(offset - len(items), offset), pa.int64())
-                    yield pa.record_batch({"item_offset": offsets, "payload": pa.array(items, pa.string())})
-                    items = []
+
+    def pages(offset: int, stop: int) -> Iterator[list[str | None]]:
+        while offset < stop:
+            page = _split_items(endpoint({**terms, "offset": offset}))[: stop - offset]
+            yield page or [None]
+            offset += len(page) or stop
+
+    for start in chain.from_iterable(batch.column(0).to_pylist() for batch in starts):
+        items = chain.from_iterable(islice(pages(start, min(start + span, wave_stop)), page_limit))
+        while payloads := list(islice(items, _ITEMS_PER_BATCH)):
+            offsets = pa.array(range(start, start + len(payloads)), pa.int64())
+            yield pa.record_batch({"item_offset": offsets, "payload": pa.array(payloads, pa.string())})
+            start += len(payloads)
 
 
 def _split_items(page: str) -> list[str]:

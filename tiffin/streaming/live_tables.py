@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions.money import MONEY, TOTAL
+from tiffin.functions.times import month_of
 from tiffin.operators.history import close_versions
-from tiffin.operators.joins import join_within, lookup, narrow_to, stack
-from tiffin.operators.merge import keep_newest, newest_known, replace_groups
+from tiffin.operators.joins import join_within, lookup, stack
+from tiffin.operators.merge import keep_newest, replace_groups
 from tiffin.operators.payloads import PROBLEM
 from tiffin.operators.quality import is_valid, valid_rows
 from tiffin.operators.ranking import latest_per_key
@@ -29,7 +30,7 @@ from tiffin.tables import Table
 from tiffin.warehouse import marts, records
 from tiffin.warehouse.marts import STANDARD_TARIFF, Tariff
 from tiffin.warehouse.star import Star
-from tiffin.workspace import Scratch, cut_lineage
+from tiffin.workspace import Scratch, cut_lineage, new_folder
 
 
 class LiveTable(ABC):
@@ -67,8 +68,8 @@ class LiveTable(ABC):
     def apply(self, batch: DataFrame) -> None:
         """Bring state and result up to date. Applying a batch again, even after half of it, changes nothing."""
 
-    def _table(self, name: str, key: Sequence[str], *columns: str) -> Table:
-        self._tables.append(Table(self.spark, f"{self.location}/{name}", ", ".join(columns), key))
+    def _table(self, name: str, key: Sequence[str], *columns: str, partition: str | None = None) -> Table:
+        self._tables.append(Table(self.spark, f"{self.location}/{name}", ", ".join(columns), key, partition))
         return self._tables[-1]
 
 
@@ -98,24 +99,36 @@ class PaymentWindows(LiveTable):
 
 
 class RepeatedPayments(LiveTable):
-    """The payments whose text was sent before under a smaller id. The state holds digests, not texts."""
+    """The payments whose text was sent before under a smaller id.
+
+    Spark's keyed state remembers each text's digest and one id that sent it, so a batch looks up only its own digests.
+    Just the texts that have come twice reach a table.
+    """
 
     feeds = (feeds.BONUS_OUTBOX,)
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self._seen = self._table("seen", ["digest", "event_id"], "event_id bigint, digest binary, order_key string")
+        copy = "text_id bigint, event_id bigint, order_key string"
+        self._copies = self._table("copies", ["text_id", "event_id"], copy)
         repeat = "event_id bigint, original_id bigint, order_key string, copy_no int"
         self.result = self._table("repeats", ["event_id"], repeat)
 
     def prepare(self, outbox: DataFrame) -> DataFrame:
-        return records.payments(outbox).select("event_id", records.payload_digest().alias("digest"), "order_key")
+        digest = records.payload_digest().alias("digest")
+        # The id that arrived first never changes, whereas the smallest may.
+        texts = records.payment_events(outbox).groupBy(digest)
+        texts = texts.agg(F.first("event_id").alias("text_id"), F.count("*").alias("copies")).where("copies > 1")
+        return stack([records.payments(outbox).select("event_id", digest, "order_key"), texts])
 
     def apply(self, batch: DataFrame) -> None:
-        self._seen.upsert(batch)
-        alike = self._seen.find(batch, ["digest"])
-        originals = alike.groupBy("digest").agg(F.min("event_id").alias("original_id"), F.count("*").alias("copies"))
-        repeats = lookup(alike, originals.where("copies > 1"), ["digest"]).where("event_id > original_id")
+        repeated = batch.select("digest", "text_id").dropna()
+        sent = lookup(batch.dropna(subset="event_id").drop("text_id"), repeated, ["digest"])
+        both_ids = sent.select("text_id", F.explode(F.array("event_id", "text_id")).alias("event_id"), "order_key")
+        self._copies.upsert(both_ids.distinct())
+        alike = self._copies.find(repeated, ["text_id"])
+        originals = alike.groupBy("text_id").agg(F.min("event_id").alias("original_id"))
+        repeats = lookup(alike, originals, ["text_id"]).where("event_id > original_id")
         self.result.upsert(with_place(repeats, ["original_id"], ["event_id"], "copy_no"))
 
 
@@ -200,9 +213,12 @@ class ProvisionalSettlements(LiveTable):
         self._tariff = tariff
         day = "restaurant_id string, settlement_date date"
         version = "order_key string, update_ts timestamp_ntz, read_seq bigint"
-        payment = ("event_id bigint, order_key string", *(f"{name} {TOTAL}" for name in records.SALE_AMOUNTS))
+        amounts = ("order_key string", *(f"{name} {TOTAL}" for name in records.SALE_AMOUNTS))
         self._orders = self._table("orders", ["order_key"], version, day)
-        self._payments = self._table("payments", ["order_key", "event_id"], *payment)
+        self._payments = self._table("payments", ["order_key", "event_id"], "event_id bigint", *amounts)
+        self.settled = self._table(
+            "settled", ["settlement_date", "restaurant_id", "order_key"], day, *amounts, partition="settlement_date"
+        )
         self.result = self._table(
             "settlements",
             ["restaurant_id", "settlement_date"],
@@ -228,13 +244,16 @@ class ProvisionalSettlements(LiveTable):
             partial(keep_newest, self._orders, batch.dropna(subset="read_seq"), ["update_ts", "read_seq"]),
             partial(self._payments.upsert, payments),
         )
+        # Each order of the batch leaves all the days on which it has been, and joins its present one if it is paid.
         day = self.result.key
-        versions = self._orders.find_revisions(batch, ["order_key"]).dropna(subset=day)
-        touched = cut_lineage(versions.select(*day).distinct())
-        orders = cut_lineage(self._orders.find(touched, day).select("order_key", *day))
-        paid = self._payments.find(orders, ["order_key"]).groupBy("order_key").agg(*records.amount_sums())
-        days = orders.join(paid, "order_key").groupBy(*day).agg(*marts.settlement_measures(self._tariff))
-        replace_groups(self.result, days, touched)
+        former = cut_lineage(self._orders.find_revisions(batch, ["order_key"]).select(self.settled.key).dropna())
+        paid = self._payments.find(batch, ["order_key"]).groupBy("order_key").agg(*records.amount_sums())
+        present = self._orders.find(batch, ["order_key"]).dropna(subset=day).join(paid, "order_key")
+        moves = latest_per_key(stack([present, former]), self.settled.key, ["total_sum"])
+        self.settled.upsert(moves, delete_if="total_sum IS NULL")
+
+        days = self.settled.find(former, day).groupBy(*day).agg(*marts.settlement_measures(self._tariff))
+        replace_groups(self.result, days, former.select(*day))
 
 
 class CourierPay(LiveTable):
@@ -247,13 +266,19 @@ class CourierPay(LiveTable):
         self._tariff = tariff
         orders = star.orders.join(star.order_totals, "order_id", "left").select("order_key", "total_sum")
         parents = (star.couriers.select("courier_key"), star.timestamps.select("order_ts"), orders)
-        self._parents = run_together(spark, *(partial(cut_lineage, parent) for parent in parents))
+        self._parents = run_together(spark, *(partial(_sorted_table, parent) for parent in parents))
         month = "courier_key string, settlement_year smallint, settlement_month smallint"
-        self._deliveries = self._table(
-            "deliveries",
-            ["delivery_key"],
-            f"delivery_key string, feed_offset bigint, {month}, order_key string, order_ts timestamp_ntz",
-            f"rate smallint, tip_sum {MONEY}, total_sum {TOTAL}, counts boolean",
+        delivery = (
+            "delivery_key string, feed_offset bigint, courier_key string, pay_month date, order_key string",
+            f"order_ts timestamp_ntz, rate smallint, tip_sum {MONEY}",
+        )
+        self._deliveries = self._table("deliveries", ["delivery_key"], *delivery, "is_valid boolean")
+        self.counted = self._table(
+            "counted",
+            ["pay_month", "courier_key", "delivery_key"],
+            *delivery,
+            f"total_sum {TOTAL}",
+            partition="pay_month",
         )
         self.result = self._table(
             "pay",
@@ -268,17 +293,25 @@ class CourierPay(LiveTable):
 
     def apply(self, batch: DataFrame) -> None:
         # A rejected or waiting version is stored too, so that it withdraws the one before it.
-        sent = batch.select("*", *marts.settlement_month(), is_valid().alias("counts"))
-        resolved = newest_known(self._deliveries, sent, ["feed_offset"]).drop("total_sum")
+        sent = batch.withColumns({"pay_month": month_of("order_ts"), "is_valid": is_valid()})
+        keep_newest(self._deliveries, sent, ["feed_offset"])
+        versions = cut_lineage(self._deliveries.find_revisions(batch, ["delivery_key"]))
+        former = versions.where("is_valid")
+        present = latest_per_key(versions, ["delivery_key"], ["feed_offset"]).where("is_valid")
         for parent in self._parents:
-            key = parent.columns[:1]
-            resolved = lookup(resolved, narrow_to(parent, batch, key).withColumn("known", F.lit(True)), key, "left")
-            resolved = resolved.withColumn("counts", F.col("counts") & F.isnotnull("known")).drop("known")
-        self._deliveries.upsert(resolved)
-
-        month = self.result.key
-        versions = self._deliveries.find_revisions(batch, ["delivery_key"]).where("counts")
-        touched = cut_lineage(versions.select(*month).distinct())
-        deliveries = self._deliveries.find(touched, month).where("counts")
+            present = lookup(present, parent.find(former, parent.key), parent.key)
+        moves = latest_per_key(stack([present, former.select(self.counted.key)]), self.counted.key, ["feed_offset"])
+        self.counted.upsert(moves, delete_if="feed_offset IS NULL")
+
+        deliveries = self.counted.find(former, ["pay_month", "courier_key"])
         months = marts.courier_months(deliveries, courier="courier_key", order="order_key")
-        replace_groups(self.result, months.select(*month, *marts.courier_pay(self._tariff)), touched)
+        pay = months.select(*self.result.key, *marts.courier_pay(self._tariff))
+        replace_groups(self.result, pay, former.select("courier_key", *marts.settlement_month()))
+
+
+def _sorted_table(rows: DataFrame) -> Table:
+    """Stored in the order of the first column, its key, so that a batch's lookup skips most of the files."""
+    table = Table(rows.sparkSession, new_folder(rows.sparkSession, "parent"), rows.schema, rows.columns[:1])
+    with Scratch(rows.sparkSession) as scratch:
+        table.replace(scratch.keep(rows).orderBy(*table.key))
+    return table

@@ -7,43 +7,56 @@ storing a batch costs as much as the batch, however large the table is. Nothing
 Two jobs must not write the same key of a table at the same time.
 """
 
+import math
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from tiffin.operators.joins import narrow_to, within_range_of
+from tiffin.operators.joins import among_values_of, narrow_to, within_range_of
 from tiffin.operators.ranking import latest_per_key
-from tiffin.workspace import finished_subfolders, stored_bytes
+from tiffin.workspace import entry_names, exists, stored_bytes
 
 WRITE_NO = "_write_no"
 _DELETED = "_deleted"
 
 # What a folder holds: only the schema, all rows of the table, or changes to the folders before it.
-_EMPTY, _FULL, _CHANGES = "empty", "full", "changes"
+_EMPTY, _FULL, _CHANGES, _FOLDED = "empty", "full", "changes", "folded"
 
 
 class _Folder(NamedTuple):
+    """Named `<number>-<kind>-<id>[-<note>]`. Changes folded together have the kind `folded<first number>`."""
+
     number: int
+    first_number: int
     kind: str
+    note: str
     path: str
 
 
 class Table:
-    """With a `key`, a table takes upserts and has one row per key. Without one it takes appends."""
-
-    # A smaller table is scanned faster than the range of a batch's keys is worked out.
-    worth_pruning_bytes = 32 << 20
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()):
+    """With a `key`, a table takes upserts and has one row per key. Without one it takes appends.
+
+    With a `partition`, which must be one of the key's columns, `find` opens only the files of a batch's own values.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str] = (),
+        partition: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.partition = partition
         self._schema = schema
 
     @cached_property
@@ -52,15 +65,20 @@ class Table:
 
     def last_write(self) -> int:
         """The number of the newest write; the first is 1."""
-        return max((folder.number for folder in self._folders()), default=0)
+        return next((folder.number for folder in self._newest_first()), 0)
 
     def last_clear(self) -> int:
         """The number of the write that created or last emptied the table, 0 if there was none."""
-        return max((folder.number for folder in self._folders() if folder.kind == _EMPTY), default=0)
+        clears = (folder for folder in self._listed() if folder.kind == _EMPTY and self._is_finished(folder))
+        return max((folder.number for folder in clears), default=0)
+
+    def note(self) -> str:
+        """The letters and digits that the newest write was given, and stored along with its rows. Runs no Spark job."""
+        return next((folder.note for folder in self._newest_first()), "")
 
     def is_blank(self) -> bool:
         """Whether nothing has been written since the table was created or cleared. Runs no Spark job."""
-        return not self._live_folders()
+        return next((folder.kind for folder in self._newest_first()), _EMPTY) == _EMPTY
 
     def read(self, after_write: int = 0) -> DataFrame:
         """The current rows, or only those stored by later writes than `after_write`."""
@@ -94,63 +112,78 @@ class Table:
 
     def create(self) -> None:
         """Store the schema, unless the table exists."""
-        if not self._folders():
+        if not self.last_write():
             self.clear()
 
     def clear(self) -> None:
         """Make the table empty."""
         self._write(self._scan([]), _EMPTY)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, note: str = "") -> None:
         """Make `rows` the whole contents. Until the write has succeeded, readers get the old ones."""
-        self._write(self._declared(rows), _FULL)
+        self._write(self._declared(rows), _FULL, note)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, note: str = "") -> None:
         """Add `rows` to a table without a key."""
         if self.key:
             raise ValueError(f"{self.path} has a key; use upsert.")
-        self._write(self._declared(rows), _CHANGES)
+        self._write(self._declared(rows), _CHANGES, note)
 
-    def upsert(self, rows: DataFrame, delete_if: str = "false") -> None:
+    def upsert(self, rows: DataFrame, delete_if: str = "false", note: str = "") -> None:
         """Store `rows` over those with the same key, which may not repeat.
 
         A row for which the SQL condition `delete_if` holds removes its key instead.
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key; use append.")
-        self._write(self._declared(rows, f"CASE WHEN {delete_if} THEN true END AS {_DELETED}"), _CHANGES)
+        self._write(self._declared(rows, f"CASE WHEN {delete_if} THEN true END AS {_DELETED}"), _CHANGES, note)
 
     def compact(self, min_writes: int = 16, min_share: float = 0.1) -> bool:
-        """Fold the upserts of a keyed table into one folder, so that reads have less to merge.
+        """Once there are over `min_writes` folders, fold the newer ones into one. Nothing else may write meanwhile.
 
-        Waits until there are `min_writes` of them and they weigh `min_share` of the rest, which keeps the
-        cost of rewriting in proportion to the data that came in. Nothing else may write meanwhile.
+        A folder is only rewritten if those after it weigh `min_share` of it. So the number of folders stays
+        bounded, and the cost of rewriting stays in proportion to the data that came in.
         """
         folders = self._live_folders()
-        if not self.key or len(folders) <= min_writes:
+        if len(folders) <= min_writes:
             return False
-        base, *changes = (stored_bytes(self.spark, folder.path) for folder in folders)
-        if sum(changes) < min_share * base:
+        sizes = [stored_bytes(self.spark, folder.path) for folder in folders]
+        due = (at for at in range(len(sizes) - 1) if sum(sizes[at + 1 :]) >= min_share * sizes[at])
+        if (start := next(due, None)) is None:
             return False
-        # No row changes, so the new folder shares the number of the last write. Its name sorts after that one's.
-        self._save(self._still_current(self._scan(folders), folders), folders[-1].number, _FULL)
+        rows = self._last_written(self._scan(folders[start:]), folders[start:])
+        kind = f"{_FOLDED}{folders[start].first_number}" if start else _FULL
+        # No row changes, so the new folder takes over the number and note of the last write.
+        self._save(rows if start else rows.where(F.isnull(_DELETED)), folders[-1].number, kind, folders[-1].note)
         return True
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer open, for the storage's retention policy to expire."""
-        folders = self._folders()
-        return [folder.path for folder in folders[: _start_of_contents(folders)] if folder.kind != _EMPTY]
-
-    def _folders(self) -> list[_Folder]:
-        folders = []
-        for name in finished_subfolders(self.spark, self.path):
-            number, kind, _ = name.split("-")
-            folders.append(_Folder(int(number), kind, f"{self.path}/{name}"))
-        return folders
+        finished = [folder for folder in self._listed() if folder.kind != _EMPTY and self._is_finished(folder)]
+        return sorted(folder.path for folder in set(finished) - set(self._live_folders()))
+
+    def _listed(self) -> Iterator[_Folder]:
+        for name in entry_names(self.spark, self.path):
+            if parts := re.fullmatch(r"(\d+)-([a-z]+)(\d*)-\w+-?(\w*)", name):
+                number, kind, first, note = parts.groups()
+                first_number = int(first or number) if kind in (_CHANGES, _FOLDED) else 0
+                yield _Folder(int(number), first_number, kind, note, f"{self.path}/{name}")
+
+    def _is_finished(self, folder: _Folder) -> bool:
+        return exists(self.spark, f"{folder.path}/_SUCCESS")
+
+    def _newest_first(self) -> Iterator[_Folder]:
+        """The folders that make up the table. Those that a newer one covers are not even looked into."""
+        covered_from = math.inf
+        for folder in sorted(self._listed(), key=lambda folder: (-folder.number, folder.first_number)):
+            if folder.number < covered_from and self._is_finished(folder):
+                yield folder
+                # Writers of different keys may have taken the same number.
+                if folder.kind != _CHANGES:
+                    covered_from = folder.first_number
 
     def _live_folders(self) -> list[_Folder]:
-        folders = self._folders()
-        return [folder for folder in folders[_start_of_contents(folders) :] if folder.kind != _EMPTY]
+        return [folder for folder in self._newest_first() if folder.kind != _EMPTY][::-1]
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         bookkeeping = [StructField(WRITE_NO, LongType()), StructField(_DELETED, BooleanType())]
@@ -158,40 +191,40 @@ class Table:
         if not folders:
             nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        return self.spark.read.schema(schema).parquet(*(folder.path for folder in folders))
+        # Spark would otherwise refuse partitions that lie under several folders.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", "true")
+        return reader.parquet(*(folder.path for folder in folders))
 
     def _scan_matching(self, folders: Sequence[_Folder], batch: DataFrame, on: Sequence[str]) -> DataFrame:
-        rows = self._scan(folders)
         # Ids, times and most document keys grow with time, so a batch's range leaves out most of a large table.
-        sizes = accumulate(stored_bytes(self.spark, folder.path) for folder in folders)
-        if any(size >= self.worth_pruning_bytes for size in sizes):
-            rows = rows.where(within_range_of(batch, on))
-        return narrow_to(rows, batch, on, unique=set(on) == set(self.key))
+        possible = among_values_of(batch, self.partition) if self.partition in on else within_range_of(batch, on)
+        return narrow_to(self._scan(folders).where(possible), batch, on, unique=set(on) == set(self.key))
 
     def _still_current(self, rows: DataFrame, folders: Sequence[_Folder]) -> DataFrame:
+        return self._last_written(rows, folders).where(F.isnull(_DELETED))
+
+    def _last_written(self, rows: DataFrame, folders: Sequence[_Folder]) -> DataFrame:
         """Those of the folders' `rows` that no later write replaced. Of the later writes only keys are read."""
-        if self.key and len(folders) > 1:
-            later = self._scan(folders[1:]).select(*self.key, WRITE_NO).alias("later")
-            same_key = " AND ".join(f"later.`{name}` <=> stored.`{name}`" for name in self.key)
-            replaced = F.expr(f"{same_key} AND later.{WRITE_NO} > stored.{WRITE_NO}")
-            rows = rows.alias("stored").join(later, replaced, "left_anti")
-        return rows.where(F.isnull(_DELETED))
+        if not self.key or len(folders) < 2:
+            return rows
+        later = self._scan(folders[1:]).select(*self.key, WRITE_NO).alias("later")
+        same_key = " AND ".join(f"later.`{name}` <=> stored.`{name}`" for name in self.key)
+        replaced = F.expr(f"{same_key} AND later.{WRITE_NO} > stored.{WRITE_NO}")
+        return rows.alias("stored").join(later, replaced, "left_anti")
 
     def _declared(self, rows: DataFrame, *extra: str) -> DataFrame:
         casts = (f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema)
         return rows.selectExpr(*casts, *extra)
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, note: str = "") -> None:
         number = self.last_write() + 1
-        self._save(rows.withColumn(WRITE_NO, F.expr(f"bigint({number})")), number, kind)
-
-    def _save(self, rows: DataFrame, number: int, kind: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}")
-
+        self._save(rows.withColumn(WRITE_NO, F.expr(f"bigint({number})")), number, kind, note)
 
-def _start_of_contents(folders: Sequence[_Folder]) -> int:
-    return max((index for index, folder in enumerate(folders) if folder.kind != _CHANGES), default=0)
+    def _save(self, rows: DataFrame, number: int, kind: str, note: str) -> None:
+        name = "-".join(filter(None, (f"{number:010d}", kind, uuid.uuid4().hex[:12], note)))
+        writer = (rows.hint("rebalance", self.partition) if self.partition else rows).write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{name}", partitionBy=self.partition)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

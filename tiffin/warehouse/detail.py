@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.times import literal
 from tiffin.operators.joins import lookup, stack
-from tiffin.operators.merge import OUTCOME, match, settle
+from tiffin.operators.merge import OUTCOME, REJECTED, WAITING, Batch, last_id, match, settle
 from tiffin.operators.quality import VIOLATIONS, OnViolation, is_valid, require_valid
 from tiffin.operators.ranking import latest_per_key
 from tiffin.session import labelled, run_together, side_by_side
@@ -24,12 +24,9 @@ from tiffin.tables import Table
 from tiffin.warehouse import layout
 from tiffin.warehouse.layout import TableSpec
 from tiffin.warehouse.mappings import LOADS, DetailLoad
-from tiffin.warehouse.staging import REJECTED
 from tiffin.warehouse.store import Cursor, LoadReport, Warehouse
 from tiffin.workspace import Scratch
 
-WAITING = "waiting"
-
 
 def waiting_table(warehouse: Warehouse, spec: TableSpec) -> Table:
     """The records that wait to be loaded into a table, each with the references that are `missing`."""
@@ -38,20 +35,15 @@ def waiting_table(warehouse: Warehouse, spec: TableSpec) -> Table:
     return Table(warehouse.spark, warehouse.path(spec, "_waiting"), schema, load.identity)
 
 
-def unread_rows(warehouse: Warehouse, staged: TableSpec, cursor: Cursor, include_late: bool = False) -> DataFrame:
-    """The staged rows above a cursor. Folders that the cursor has passed are not even opened.
-
-    Only streams can stage a row below the cursor's value; `include_late` takes those too.
-    """
-    rows = warehouse.table(staged).read(after_write=cursor.write_of(staged))
-    return rows if include_late else rows.where(F.col(cursor.column) > literal(cursor.value))
+def unread_rows(warehouse: Warehouse, staged: TableSpec, cursor: Cursor) -> DataFrame:
+    """The rows staged since a cursor was saved, also late ones below its value. Older folders are not opened."""
+    return warehouse.table(staged).read(after_write=cursor.write_of(staged))
 
 
 def load_table(
     warehouse: Warehouse,
     spec: TableSpec,
     on_violation: OnViolation = "quarantine",
-    include_late: bool = False,
     parent_loads: Sequence[Future] = (),
 ) -> LoadReport:
     """One run of one load: everything staged since its cursor, and the waiting records whose parents have come."""
@@ -63,7 +55,7 @@ def load_table(
             _wait_for(parent_loads)
             if not _new_writes(warehouse, spec.parents.values(), cursor):
                 return LoadReport(spec, cursor.value, cursor.value, Counter())
-        staged = unread_rows(warehouse, load.staged, cursor, include_late)
+        staged = unread_rows(warehouse, load.staged, cursor)
         counts, moved = apply_rows(warehouse, spec, staged, cursor, on_violation, parent_loads)
         warehouse.save_cursor(spec, moved._replace(writes={**moved.writes, **newly_staged}))
     return LoadReport(spec, cursor.value, moved.value, counts)
@@ -85,22 +77,21 @@ def apply_rows(
     load, table, waiting = LOADS[spec], warehouse.table(spec), waiting_table(warehouse, spec)
     with Scratch(warehouse.spark) as scratch, side_by_side(warehouse.spark) as submit:
         reached = submit(lambda: staged.agg(F.greatest(F.max(cursor.column), literal(cursor.value))).first()[0])
-        rows = load.extract(staged)
-        if load.references or load.match_versions or not table.is_blank():
-            rows = scratch.keep(rows)
+        # Lookups and the sampling of key ranges read the records again, which costs less than parsing them again.
+        rows = scratch.keep(load.extract(staged))
         _wait_for(parent_loads)
         parent_writes = _new_writes(warehouse, spec.parents.values(), cursor)
         released = None
         if not waiting.is_blank():
             released = scratch.keep(_released(warehouse, load, staged, cursor))
             rows = stack([rows, released.where("retried").drop("retried").withColumn(VIOLATIONS, F.lit(""))])
-        batch = settle(_classify(warehouse, load, rows), table, scratch)
+        batch = settle(_classify(warehouse, load, rows), spec.key, last_id(table), scratch)
 
         steps = [partial(batch.store_in, table)]
         if batch.counts[REJECTED]:
             rejected = batch.having(REJECTED).select(rows.columns)
             if on_violation == "fail":
-                require_valid(rejected)
+                require_valid(rejected, spec.name)
             steps.append(partial(warehouse.quarantine(spec).add, rejected, load.identity))
         hold = partial(_hold, waiting, batch.having(WAITING), released)
         if batch.counts[WAITING] and released is None:
@@ -112,6 +103,19 @@ def apply_rows(
     return batch.counts, Cursor(cursor.column, reached.result(), {**cursor.writes, **parent_writes})
 
 
+def judge_again(warehouse: Warehouse, spec: TableSpec, records: DataFrame, scratch: Scratch) -> Batch:
+    """Load new forms of records that were rejected or waiting, and leave each in exactly one place. No cursor moves."""
+    load, table, quarantine = LOADS[spec], warehouse.table(spec), warehouse.quarantine(spec)
+    records = scratch.keep(records)
+    batch = settle(_classify(warehouse, load, records), spec.key, last_id(table), scratch)
+    # A record reaches its new place before it leaves the old one, so a stop in between loses none.
+    batch.store_in(table)
+    quarantine.add(batch.having(REJECTED).select(records.columns), load.identity)
+    _hold(waiting_table(warehouse, spec), batch.having(WAITING), released=records)
+    quarantine.remove(records.where(is_valid()), load.identity)
+    return batch
+
+
 def _wait_for(loads: Iterable[Future]) -> None:
     for load in loads:
         load.result()
@@ -183,7 +187,6 @@ def load_detail(
     warehouse: Warehouse,
     specs: Iterable[TableSpec] = layout.DETAIL_TABLES,
     on_violation: OnViolation = "quarantine",
-    include_late: bool = False,
     extracts: Mapping[Feed, Future] | None = None,
 ) -> list[LoadReport]:
     """One run of several loads. Each waits for its parents, and for its feed if that is among running `extracts`.
@@ -194,7 +197,7 @@ def load_detail(
     def run(spec: TableSpec, parent_loads: list[Future]) -> LoadReport:
         if extract := (extracts or {}).get(LOADS[spec].feed):
             extract.result()
-        return load_table(warehouse, spec, on_violation, include_late, parent_loads)
+        return load_table(warehouse, spec, on_violation, parent_loads)
 
     loads: dict[TableSpec, Future] = {}
     with side_by_side(warehouse.spark) as submit:

@@ -1,7 +1,8 @@
 """One wide sales table for dashboards, in monthly folders.
 
-Each export of a month goes to a new folder `order_month=<first day>/export=<name>`, and the table
-`_current` then says which one counts. So a dashboard never sees half a month, and nothing is deleted.
+The export is plain Parquet with one folder `order_month=<first day>` per month. New months are written in full to a
+hidden folder and then swapped in. Nothing is deleted: the months they replace are kept under `_previous`, where
+Parquet readers do not look, so that an export can be undone until the storage's retention policy expires them.
 """
 
 from collections.abc import Sequence
@@ -13,9 +14,8 @@ from pyspark.sql import functions as F
 from tiffin.functions.money import MONEY
 from tiffin.functions.times import month_of
 from tiffin.operators.joins import lookup
-from tiffin.tables import Table
 from tiffin.warehouse.star import Star
-from tiffin.workspace import unique_name
+from tiffin.workspace import entry_names, move, unique_name
 
 _COLUMNS = {
     "event_id": "bigint",
@@ -47,32 +47,26 @@ def wide_sales(star: Star) -> DataFrame:
 def export_sales(star: Star, path: str, months: Sequence[date] = ()) -> DataFrame:
     """Export the given months, or all, and leave the others as they are. Returns the whole current export."""
     sales, export = wide_sales(star), unique_name("export")
-    spark, current = sales.sparkSession, _current_exports(sales.sparkSession, path)
+    spark, written = sales.sparkSession, f"{path}/_next/{export}"
     chosen = sales.where(F.col("order_month").isin(*months)) if months else sales
     # Rebalancing splits a large month over many tasks and gathers a small one into a single file.
-    balanced = chosen.hint("rebalance", "order_month").withColumn("export", F.lit(export))
-    balanced.write.partitionBy("order_month", "export").mode("append").parquet(path)
-
-    if months:
-        # A month that was asked for but has no sales left must lose its old export too.
-        current.upsert(spark.createDataFrame([(month, export) for month in set(months)], current.schema))
-    else:
-        written = _all_exports(spark, path).where(F.col("export") == export)
-        current.replace(written.select("order_month", "export").distinct())
+    chosen.hint("rebalance", "order_month").write.partitionBy("order_month").parquet(written)
+
+    old, new = _month_folders(spark, path), _month_folders(spark, written)
+    # A month that has no sales left loses its old folder too.
+    for folder in sorted({f"order_month={month}" for month in months} or old | new):
+        if folder in old:
+            move(spark, f"{path}/{folder}", f"{path}/_previous/{export}/{folder}")
+        if folder in new:
+            move(spark, f"{written}/{folder}", f"{path}/{folder}")
     return read_export(spark, path)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The latest complete export of every month. The folders of earlier ones are not opened."""
-    folder = F.concat_ws("/", "order_month", "export")
-    current = _current_exports(spark, path).read().agg(F.collect_list(folder)).first()[0]
-    return _all_exports(spark, path).where(folder.isin(current)).select(*_COLUMNS)
-
-
-def _current_exports(spark: SparkSession, path: str) -> Table:
-    return Table(spark, f"{path}/_current", "order_month date, export string", ["order_month"])
+    """The export with its columns in order, even if it has no months."""
+    schema = ", ".join(f"`{name}` {spark_type}" for name, spark_type in _COLUMNS.items())
+    return spark.read.schema(schema).parquet(path).select(*_COLUMNS)
 
 
-def _all_exports(spark: SparkSession, path: str) -> DataFrame:
-    schema = "".join(f"`{name}` {spark_type}, " for name, spark_type in _COLUMNS.items()) + "export string"
-    return spark.read.schema(schema).parquet(path)
+def _month_folders(spark: SparkSession, path: str) -> set[str]:
+    return {name for name in entry_names(spark, path) if name.startswith("order_month=")}

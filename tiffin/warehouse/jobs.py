@@ -30,10 +30,13 @@ def run_warehouse(
     history: marts.History = "current",
     on_violation: OnViolation = "quarantine",
 ) -> list[LoadReport]:
-    """Take whatever is new in the sources through all three layers. After a stop, just run it again."""
+    """Take whatever is new in the sources through all three layers.
+
+    After a stop, just run it again. A run that finds nothing new writes nothing.
+    """
     warehouse.set_up()
     reports = _stage_and_load(warehouse, sources, ALL_FEEDS, layout.DETAIL_TABLES, on_violation)
-    marts.refresh_reports(warehouse, tariff=tariff, history=history, on_violation=on_violation)
+    marts.refresh_outdated_reports(warehouse, tariff, history, on_violation)
     compact(warehouse)
     return reports
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions.json_values import Repairs
 from tiffin.functions.times import calendar_parts
 from tiffin.operators import history
 from tiffin.operators.joins import lookup
@@ -68,7 +69,7 @@ class DetailLoad:
 
     spec: TableSpec
     feed: Feed
-    extract: Callable[[DataFrame], DataFrame]
+    extract: Callable[..., DataFrame]
     record: tuple[Field, ...]
     identity: tuple[str, ...]
     references: tuple[Reference, ...] = ()
@@ -120,9 +121,9 @@ def _orders(staged: DataFrame) -> DataFrame:
     return records.order_records(staged_documents(staged, feeds.ORDER_DOCS, *fields))
 
 
-def _deliveries(staged: DataFrame) -> DataFrame:
+def _deliveries(staged: DataFrame, repairs: Repairs | None = None) -> DataFrame:
     items = staged.selectExpr("object_id AS delivery_id", "object_ts AS order_ts", "object_value AS payload")
-    return records.delivery_records(records.delivery_fields(items, *records.DELIVERY_DETAILS))
+    return records.delivery_records(records.delivery_fields(items, *records.DELIVERY_DETAILS, repairs=repairs))
 
 
 def _match_restaurants(warehouse: Warehouse, versions: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 Both reports are rebuilt in full, because a refund or a corrected rating can change any past period.
 """
 
+import hashlib
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.bands import Band, banded_pay
 from tiffin.functions.money import exact_mean, money, total
 from tiffin.operators.joins import lookup
-from tiffin.operators.merge import INSERTED, OUTCOME, settle
+from tiffin.operators.merge import INSERTED, OUTCOME, REJECTED, settle
 from tiffin.operators.quality import (
     OnViolation,
     check_rules,
@@ -29,7 +30,6 @@ from tiffin.session import labelled, run_together
 from tiffin.warehouse import layout
 from tiffin.warehouse.layout import TableSpec
 from tiffin.warehouse.mappings import COURIER, with_business_keys
-from tiffin.warehouse.staging import REJECTED
 from tiffin.warehouse.star import Star, StoredStar
 from tiffin.warehouse.store import Warehouse
 from tiffin.workspace import Scratch
@@ -129,22 +129,24 @@ def publishable(report: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def publish(
-    warehouse: Warehouse, spec: TableSpec, report: DataFrame, on_violation: OnViolation = "fail"
+    warehouse: Warehouse, spec: TableSpec, report: DataFrame, on_violation: OnViolation = "fail", note: str = ""
 ) -> Counter:
-    """Validate a whole report, then replace the stored one. Any failure leaves the old rows in place."""
+    """Validate a whole report, then replace the stored one and its held-back rows, leaving `note` on both.
+
+    A failure before the new report is complete leaves the old rows of both in place.
+    """
     table, quarantine = warehouse.table(spec), warehouse.quarantine(spec)
     judged = spec.check(report).withColumns(
         {"id": F.lit(None).cast("bigint"), OUTCOME: F.when(is_valid(), INSERTED).otherwise(REJECTED)}
     )
     with Scratch(warehouse.spark) as scratch:
-        batch = settle(judged.sortWithinPartitions(*spec.key), None, scratch)
+        batch = settle(judged, spec.key, 0, scratch)
         rejected = batch.having(REJECTED).drop("id")
         if on_violation == "fail" and batch.counts[REJECTED]:
-            require_valid(rejected)
+            require_valid(rejected, spec.name)
         require_unique(batch.rows, spec.key)
-        if batch.counts[REJECTED] or not quarantine.table.is_blank():
-            quarantine.replace(rejected, spec.key)
-        table.replace(batch.changes())
+        table.replace(batch.changes(), note)
+        quarantine.replace(rejected, spec.key, note)
     return batch.counts
 
 
@@ -155,6 +157,7 @@ def refresh_reports(
     history: History = "current",
     on_violation: OnViolation = "quarantine",
     specs: Sequence[TableSpec] = layout.REPORT_TABLES,
+    note: str = "",
 ) -> dict[TableSpec, Counter]:
     """Rebuild the reports side by side, so that one's failure does not hold back the other.
 
@@ -166,11 +169,26 @@ def refresh_reports(
         for_restaurants = spec is layout.SETTLEMENT_REPORT
         with labelled(warehouse.spark, f"refresh {spec.name}"):
             report = settlements(star, tariff, history) if for_restaurants else courier_payments(star, tariff)
-            return publish(warehouse, spec, report, on_violation)
+            return publish(warehouse, spec, report, on_violation, note)
 
     return dict(zip(specs, run_together(warehouse.spark, *(partial(refresh, spec) for spec in specs))))
 
 
+def refresh_outdated_reports(
+    warehouse: Warehouse,
+    tariff: Tariff = STANDARD_TARIFF,
+    history: History = "current",
+    on_violation: OnViolation = "quarantine",
+    specs: Sequence[TableSpec] = layout.REPORT_TABLES,
+) -> dict[TableSpec, Counter]:
+    """Rebuild each report unless its last complete refresh had the same detail layer and the same settings."""
+    writes = [warehouse.table(spec).last_write() for spec in layout.DETAIL_TABLES]
+    inputs = hashlib.sha256(repr((writes, tariff, history, on_violation)).encode()).hexdigest()[:16]
+    notes = {spec: {warehouse.table(spec).note(), warehouse.quarantine(spec).table.note()} for spec in specs}
+    outdated = [spec for spec in specs if notes[spec] != {inputs}]
+    return refresh_reports(warehouse, None, tariff, history, on_violation, outdated, inputs) if outdated else {}
+
+
 def payouts(warehouse: Warehouse) -> DataFrame:
     """Both stored reports as one list of what is owed to whom."""
     shared = ("orders_count", "orders_total_sum", "order_processing_fee")

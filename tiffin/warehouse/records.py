@@ -10,7 +10,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.json_values import INTEGER, LONG_INTEGER, NUMBER, TEXT, TIME, list_of, read_object
+from tiffin.functions.json_values import (
+    INTEGER,
+    LONG_INTEGER,
+    NUMBER,
+    TEXT,
+    TIME,
+    Repairs,
+    list_of,
+    read_object,
+    repaired,
+)
 from tiffin.functions.money import MONEY, line_total, sum_or_zero, total
 from tiffin.functions.times import cut_to_second, literal, seconds_between
 from tiffin.operators.payloads import PROBLEM, compute_once, parse_payloads, read_fields
@@ -188,9 +198,10 @@ def courier_records(couriers: DataFrame) -> DataFrame:
     return conform(couriers.selectExpr("_id AS courier_key", "name AS courier_name"), COURIER)
 
 
-def delivery_fields(feed: DataFrame, *names: str) -> DataFrame:
+def delivery_fields(feed: DataFrame, *names: str, repairs: Repairs | None = None) -> DataFrame:
     """Every row of the delivery feed with the named fields of its payload, and the payload's `problem`."""
-    return read_fields(parse_payloads(feed, "payload"), {name: DELIVERY_FIELDS[name] for name in names})
+    fields = repaired({name: DELIVERY_FIELDS[name] for name in names}, repairs)
+    return read_fields(parse_payloads(feed, "payload"), fields)
 
 
 def delivery_items(feed: DataFrame, *names: str) -> DataFrame:
@@ -260,23 +271,23 @@ def payment_items(outbox: DataFrame, *fields: str) -> DataFrame:
     return _explode_items(payments(outbox, *fields), fields).where(F.isnotnull("item_pos"))
 
 
-def priced_items(outbox: DataFrame, with_account: bool = False) -> DataFrame:
+def priced_items(outbox: DataFrame, with_account: bool = False, repairs: Repairs | None = None) -> DataFrame:
     """Payment items with their amounts rounded. An event without items has one row with a null `item_pos`."""
-    items = _explode_items(_read_payments(outbox, _ITEM_FIELDS, with_account), _ITEM_FIELDS)
+    items = _explode_items(_read_payments(outbox, _ITEM_FIELDS, with_account, repairs), _ITEM_FIELDS, repairs)
     # Any readable number fits fifteen digits once rounded, and Spark holds those in a plain long.
     amounts = {name: F.col(name).cast("decimal(15,2)") for name in ("price", "bonus_payment", "bonus_grant")}
     rounded = compute_once(items, {**amounts, "total_sum": line_total(F.col("quantity"), F.col("price"))})
     return rounded.withColumnsRenamed({"product_id": "product_key", "quantity": "count"})
 
 
-def checked_items(outbox: DataFrame, with_account: bool = False) -> DataFrame:
+def checked_items(outbox: DataFrame, with_account: bool = False, repairs: Repairs | None = None) -> DataFrame:
     """`priced_items` with the rules of a sale applied. The row of an event without items is never valid."""
-    return check_rules(conform(priced_items(outbox, with_account), SALE), layout.SALES.rules)
+    return check_rules(conform(priced_items(outbox, with_account, repairs), SALE), layout.SALES.rules)
 
 
-def sale_records(outbox: DataFrame) -> DataFrame:
+def sale_records(outbox: DataFrame, repairs: Repairs | None = None) -> DataFrame:
     """One record per payment item, and a rejected one per broken payload, holding its text."""
-    items = checked_items(outbox).where(F.isnotnull("item_pos") | F.isnotnull(PROBLEM))
+    items = checked_items(outbox, repairs=repairs).where(F.isnotnull("item_pos") | F.isnotnull(PROBLEM))
     return check_json(items).select(*(field.name for field in SALE), "broken_payload", VIOLATIONS)
 
 
@@ -297,21 +308,24 @@ def payment_totals(outbox: DataFrame) -> DataFrame:
     return items.groupBy("event_id", "event_ts", "order_key", "account_id").agg(*sums)
 
 
-def _read_payments(outbox: DataFrame, item_fields: Collection[str], with_account: bool = False) -> DataFrame:
+def _read_payments(
+    outbox: DataFrame, item_fields: Collection[str], with_account: bool = False, repairs: Repairs | None = None
+) -> DataFrame:
     """Taking values out of a payload costs more than parsing it, so only those asked for are taken."""
     fields = {"order_id": TEXT}
     if with_account:
         fields["user_id"] = LONG_INTEGER
     if item_fields:
         fields["product_payments"] = list_of({name: _ITEM_FIELDS[name] for name in item_fields})
-    parsed = read_fields(parse_payloads(payment_events(outbox), "event_value"), fields)
+    parsed = read_fields(parse_payloads(payment_events(outbox), "event_value"), repaired(fields, repairs))
     return parsed.withColumnsRenamed({"order_id": "order_key", "user_id": "account_id"})
 
 
-def _explode_items(parsed: DataFrame, fields: Collection[str]) -> DataFrame:
+def _explode_items(parsed: DataFrame, fields: Collection[str], repairs: Repairs | None = None) -> DataFrame:
     items = parsed.selectExpr(
         *(name for name in ("event_id", "event_ts", "order_key", "account_id", PROBLEM) if name in parsed.columns),
         f"if({PROBLEM} IS NULL, NULL, event_value) AS broken_payload",
         "posexplode_outer(product_payments) AS (item_pos, item)",
     )
-    return compute_once(items, read_object("item", {name: _ITEM_FIELDS[name] for name in fields})).drop("item")
+    kinds = repaired({name: _ITEM_FIELDS[name] for name in fields}, repairs)
+    return compute_once(items, read_object("item", kinds)).drop("item")

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import literal
-from tiffin.operators.batches import next_batch
-from tiffin.operators.merge import INSERTED, OUTCOME, Batch, match, settle, tally
+from tiffin.operators.joins import lookup
+from tiffin.operators.merge import INSERTED, OUTCOME, REJECTED, SKIPPED, Batch, last_id, match, settle, tally
 from tiffin.operators.payloads import draft_canonical, finish_canonical
 from tiffin.operators.quality import VIOLATIONS, OnViolation, is_valid, require_valid
 from tiffin.operators.ranking import latest_per_key
@@ -30,15 +30,10 @@ from tiffin.warehouse.layout import TableSpec
 from tiffin.warehouse.store import Cursor, LoadReport, Warehouse
 from tiffin.workspace import Scratch
 
-REJECTED, SKIPPED = "rejected", "skipped"
-
-# The items in one page of the delivery system.
-PAGE_SIZE = 50
-
 
 @dataclass(frozen=True)
 class StagingLoad(ABC):
-    """How one feed is staged. `batch_limit` is the number of rows that a limited run takes."""
+    """How one feed is staged. `batch_limit` is the number of rows, or of pages, that a limited run takes."""
 
     feed: Feed
     spec: TableSpec
@@ -48,6 +43,10 @@ class StagingLoad(ABC):
     def classify(self, rows: DataFrame, table: Table, scratch: Scratch) -> Batch:
         """Decide the outcome of the rows, and find how far they reach along the feed's cursor."""
 
+    def rejects(self, rows: DataFrame) -> DataFrame:
+        """The rows that `classify` would reject."""
+        return rows.limit(0)
+
     def stored_form(self, changes: DataFrame, clock: datetime) -> DataFrame:
         """The inserted and updated rows as they go into the table."""
         return changes
@@ -55,7 +54,8 @@ class StagingLoad(ABC):
     def _keep_if_newer(self, latest: DataFrame, table: Table, order: list[str], scratch: Scratch) -> Batch:
         if not table.is_blank():
             latest = scratch.keep(latest)
-        return settle(match(latest, table, table.key, "if_newer", order), table, scratch, self.feed.cursor)
+        matched = match(latest, table, table.key, "if_newer", order)
+        return settle(matched, table.key, last_id(table), scratch, self.feed.cursor)
 
 
 class _RelationalLoad(StagingLoad):
@@ -65,6 +65,9 @@ class _RelationalLoad(StagingLoad):
         outcome = F.when(is_valid(), INSERTED).otherwise(REJECTED)
         return tally(self.spec.check(rows).withColumn(OUTCOME, outcome), scratch, self.feed.cursor)
 
+    def rejects(self, rows: DataFrame) -> DataFrame:
+        return self.spec.check(rows).where(~is_valid())
+
 
 class _DocumentLoad(StagingLoad):
     """The latest version of each document is stored whole, as JSON text. None is rejected."""
@@ -90,6 +93,9 @@ class _PagedLoad(StagingLoad):
         latest = latest_per_key(items, ["object_id", F.when(dropped, F.col("feed_offset"))], ["feed_offset"])
         return self._keep_if_newer(latest, table, ["_feed_offset"], scratch)
 
+    def rejects(self, rows: DataFrame) -> DataFrame:
+        return self.read_items(rows).where(~is_valid())
+
     def stored_form(self, changes: DataFrame, clock: datetime) -> DataFrame:
         return finish_canonical(changes, "object_value", keep_points=True).withColumn("updated_at", literal(clock))
 
@@ -121,8 +127,8 @@ LOADS = {
         _DocumentLoad(feeds.USER_DOCS, layout.STG_USERS, batch_limit=10_000),
         _DocumentLoad(feeds.RESTAURANT_DOCS, layout.STG_RESTAURANTS, batch_limit=10_000),
         _DocumentLoad(feeds.ORDER_DOCS, layout.STG_ORDERS, batch_limit=10_000),
-        _PagedLoad(feeds.COURIER_FEED, layout.STG_COURIERS, 5 * PAGE_SIZE, read_items=_courier_items),
-        _PagedLoad(feeds.DELIVERY_FEED, layout.STG_DELIVERIES, 50 * PAGE_SIZE, read_items=_delivery_items),
+        _PagedLoad(feeds.COURIER_FEED, layout.STG_COURIERS, batch_limit=5, read_items=_courier_items),
+        _PagedLoad(feeds.DELIVERY_FEED, layout.STG_DELIVERIES, batch_limit=50, read_items=_delivery_items),
     )
 }
 
@@ -147,10 +153,10 @@ def land(
         if batch.counts[REJECTED]:
             rejected = batch.having(REJECTED).select(*feed.columns, VIOLATIONS)
             if on_violation == "fail":
-                require_valid(rejected)
+                require_valid(rejected, load.spec.name)
             steps.append(lambda: warehouse.quarantine(load.spec).add(rejected, [feed.position]))
         if batch.has_changes:
-            steps.append(lambda: table.upsert(load.stored_form(batch.changes(), clock)))
+            steps.append(lambda: batch.store_in(table, partial(load.stored_form, clock=clock)))
         run_together(warehouse.spark, *steps)
     return batch.counts, batch.reached
 
@@ -168,20 +174,35 @@ def stage_feed(
     clock: datetime | None = None,
     on_violation: OnViolation = "quarantine",
 ) -> LoadReport:
-    """One run of one extract: everything above its cursor, or the oldest `limit` rows and their ties."""
+    """One run of one extract: everything above its cursor, or as much as `Sources.read` gives for `limit`."""
     spec = LOADS[feed].spec
     with labelled(warehouse.spark, f"stage {feed.name}"):
         cursor = staging_cursor(warehouse, feed)
-        rows = sources.read(feed, cursor.value)
-        if limit is not None:
-            rows = next_batch(rows, feed.cursor, limit, feed.position)
-        counts, reached = land(warehouse, feed, rows, clock, on_violation)
+        counts, reached = land(warehouse, feed, sources.read(feed, cursor.value, limit), clock, on_violation)
         if reached is None:
             return LoadReport(spec, cursor.value, cursor.value, counts)
         warehouse.save_cursor(spec, cursor._replace(value=reached))
     return LoadReport(spec, cursor.value, reached, counts)
 
 
+def resync(warehouse: Warehouse, sources: Sources, feed: Feed) -> LoadReport:
+    """Compare a whole document collection with staging, and stage the latest versions that are missing or stale.
+
+    A time cursor misses documents that were written late. The next detail load takes the repaired ones like any others.
+    """
+    spec = LOADS[feed].spec
+    with labelled(warehouse.spark, f"resync {feed.name}"):
+        cursor = staging_cursor(warehouse, feed)
+        staged = warehouse.read(spec).selectExpr("object_id AS _id", "struct(update_ts, _read_seq) AS staged")
+        compared = lookup(sources.read(feed), staged, ["_id"], "left")
+        lacking = compared.where("staged IS NULL OR struct(update_ts, read_seq AS _read_seq) > staged")
+        counts, reached = land(warehouse, feed, lacking.drop("staged"))
+        furthest = max(cursor.value, reached or cursor.value)
+        if counts:
+            warehouse.save_cursor(spec, cursor._replace(value=furthest))
+    return LoadReport(spec, cursor.value, furthest, counts)
+
+
 def stage(
     warehouse: Warehouse,
     sources: Sources,

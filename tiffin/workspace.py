@@ -4,6 +4,7 @@ import re
 import tempfile
 import uuid
 from datetime import UTC, datetime
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,10 +43,28 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the subfolders into which a Spark write has been committed."""
-    files, pattern = _hadoop_path(spark, f"{folder}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in files.globStatus(pattern) or ())
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies in a folder, from one listing; none if there is no such folder."""
+    files, path = _hadoop_path(spark, folder)
+    if not files.exists(path):
+        return []
+    # Joined inside the JVM, because asking it for each name costs more than the listing.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(path))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return sorted(f",{listing}".split(f",{paths[0].getParent()}/")[1:]) if listing else []
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    files, path = _hadoop_path(spark, location)
+    return files.exists(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another, unused, path on the same file system."""
+    (files, old), (_, new) = _hadoop_path(spark, source), _hadoop_path(spark, target)
+    if files.exists(new) or not (files.mkdirs(new.getParent()) and files.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}.")
 
 
 def stored_bytes(spark: SparkSession, location: str) -> int:
@@ -76,6 +95,7 @@ class Scratch:
         files.delete(path, True)
 
 
+@lru_cache(maxsize=1024)
 def _hadoop_path(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
