@@ -50,7 +50,8 @@ def segment_customers(customers: DataFrame, folder: str, segments: int = 4, rest
     scaling = Pipeline(stages=[assembler, scaler]).fit(known)
 
     def fit(seed: int) -> KMeansModel:
-        clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=5e-3, predictionCol="segment")
+        # Spark's block solver fails on fewer distinct points than segments.
+        clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=5e-3, solver="row", predictionCol="segment")
         return clustering.fit(scaling.transform(known))
 
     fitted = run_together(points.sparkSession, *(partial(fit, seed) for seed in range(restarts)))

@@ -68,6 +68,10 @@ class _RelationalLoad(StagingLoad):
     def rejects(self, rows: DataFrame) -> DataFrame:
         return self.spec.check(rows).where(~is_valid())
 
+    def stored_form(self, changes: DataFrame, clock: datetime) -> DataFrame:
+        # As in the other tables, files hold even ranges of keys, however few connections delivered the rows.
+        return changes.orderBy("id")
+
 
 class _DocumentLoad(StagingLoad):
     """The latest version of each document is stored whole, as JSON text. None is rejected."""

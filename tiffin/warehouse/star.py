@@ -31,7 +31,7 @@ from tiffin.sources.feeds import Feed, Sources
 from tiffin.warehouse import layout, records
 from tiffin.warehouse.layout import TableSpec
 from tiffin.warehouse.store import Warehouse
-from tiffin.workspace import cut_lineage
+from tiffin.workspace import cut_lineage, written_once
 
 
 class Star:
@@ -154,9 +154,9 @@ class SourceStar(Star):
         extract = {
             layout.USERS: lambda: records.user_records(self._latest(feeds.USER_DOCS)),
             layout.RESTAURANTS: lambda: records.restaurant_records(self._latest(feeds.RESTAURANT_DOCS)),
-            layout.TIMESTAMPS: lambda: records.moment_records(self._latest(feeds.ORDER_DOCS)),
+            layout.TIMESTAMPS: lambda: records.moment_records(self._latest_orders),
             layout.PRODUCTS: lambda: records.product_records(self._latest(feeds.RESTAURANT_DOCS)),
-            layout.ORDERS: lambda: records.order_records(self._latest(feeds.ORDER_DOCS)),
+            layout.ORDERS: lambda: records.order_records(self._latest_orders),
             layout.COURIERS: lambda: records.courier_records(self._latest(feeds.COURIER_FEED)),
             layout.DELIVERIES: lambda: records.delivery_records(self._latest(feeds.DELIVERY_FEED)),
             layout.SALES: lambda: records.sale_records(self.sources.read(feeds.BONUS_OUTBOX)),
@@ -208,6 +208,12 @@ class SourceStar(Star):
     def _with_product_keys(self, items: DataFrame) -> DataFrame:
         return items.withColumn("product_key", F.col("product_id"))
 
+    @cached_property
+    def _latest_orders(self) -> DataFrame:
+        """Orders, timestamps and deliveries all start from these, which take a shuffle of the largest feed."""
+        fields = ("_id", "final_status", "date", "user", "restaurant", "statuses")
+        return written_once(self._latest(feeds.ORDER_DOCS).select(*fields), "latest-orders")
+
     def _latest(self, feed: Feed) -> DataFrame:
         rows = self.sources.read(feed)
         if feed is feeds.COURIER_FEED:

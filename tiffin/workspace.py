@@ -43,6 +43,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_once(rows: DataFrame, purpose: str) -> DataFrame:
+    """As `cut_lineage`, but into Parquet, from which each later use reads only the columns that it needs."""
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what lies in a folder, from one listing; none if there is no such folder."""
     files, path = _hadoop_path(spark, folder)
