@@ -1,6 +1,6 @@
 """Byte-level byte-pair encoding and decoding by a table of ranks, on padded matrices.
 
-The distinct pieces of a batch are bucketed by length. In every round, each row of a bucket's matrix merges its leftmost
+The distinct pieces of a batch are bucketed by length. In every step, each row of a bucket's matrix merges its leftmost
 pair of lowest rank, found in a hash table, and the matrix is compacted by a column and by its finished rows.
 """
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.session import configure
-from tiffin.workspace import new_folder
+from tiffin.workspace import written_once
 
 # A task's working arrays are a multiple of its batch, so this bounds its memory, whatever the texts' lengths.
 BATCH_BYTES = 4 << 20
@@ -34,10 +34,8 @@ def stored_steps(spark: SparkSession) -> Iterator[None]:
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to the shared folder and read them back. They outlive executors, and Spark knows their size."""
-    path = new_folder(rows.sparkSession, purpose)
     with stored_steps(rows.sparkSession):
-        rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return written_once(rows, purpose)
 
 
 def text_or_empty(text: str) -> Column:

@@ -131,7 +131,7 @@ class KneserNey:
         """Count every whole text. Null is the empty text, and repeated rows count repeatedly.
 
         The 255 languages with the most documents get a model each; any others share one with the null language. So
-        the driver holds at most 256 vocabularies of `vocabulary_size` words, and `head_entries` entries.
+        at most 256 vocabularies of `vocabulary_size` words, and `head_entries` entries, are collected and broadcast.
         """
         if order < 1 or _FIRST_WORD + vocabulary_size > 1 << _TOKEN_BITS // order:
             raise ValueError(f"{order} tokens out of {vocabulary_size} do not fit into {_TOKEN_BITS} bits.")

@@ -8,18 +8,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tiffin.llm.frames import store
 from tiffin.llm.vantage_tree import VantageTree
-from tiffin.operators.joins import lookup
 
 # The vector components that a task holds for a shard, and for a block of queries: 8 MB each.
 SHARD_VALUES = 1 << 20
 RELAXATION = 4.0
 
-_INDEX = (
-    "dimension int, shard long, ids array<long>, vectors array<double>, vantages array<long>, radii array<double>"
-)
+_INDEX = "dimension int, shard long, ids array<long>, vectors array<double>, vantages array<long>, radii array<double>"
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 def build_index(
@@ -66,23 +65,24 @@ def search(
         raise ValueError("k and relaxation must be at least 1.")
 
     def best_in_shard(key: tuple, shard: pa.Table, block: pa.Table) -> pa.Table:
+        if not (len(shard) and len(block)):
+            return _FOUND.empty_table()
         dimension, query_ids = key[0].as_py(), block["id"].to_numpy()
         ids, vantages, radii = (shard[name][0].values.to_numpy() for name in ("ids", "vantages", "radii"))
         tree = VantageTree(ids, _matrix(shard["vectors"], dimension), vantages, radii)
         found = tree.search(query_ids, _matrix(block["vector"], dimension), k, relaxation)
         held = np.nonzero(np.isfinite(found.scores))
-        return pa.table({"query_id": query_ids[held[0]], "vec_id": found.ids[held], "score": found.scores[held]})
+        return pa.table([query_ids[held[0]], found.ids[held], found.scores[held]], schema=_FOUND)
 
     def copied_to(rows: DataFrame, others: DataFrame, part: str) -> DataFrame:
-        parts = others.groupBy("dimension").agg(F.collect_set(part).alias(part))
-        return lookup(rows, parts, ["dimension"]).withColumn(part, F.explode(part))
+        return rows.withColumn(part, F.explode(F.sequence(F.lit(0), _per_dimension(others, F.max(part)))))
 
     blocks = store(_dealt(_usable(queries, vec_id, vector), block_values, "block"), "vector-queries")
     task = ("dimension", "shard", "block")
     sides = (copied_to(index, blocks, "block"), copied_to(blocks, index, "shard"))
     # Renaming gives the columns of the two sides, which share their sources, identities of their own.
     shards, probes = (side.toDF(*side.columns).groupBy(*task) for side in sides)
-    found = shards.cogroup(probes).applyInArrow(best_in_shard, "query_id long, vec_id long, score double")
+    found = shards.cogroup(probes).applyInArrow(best_in_shard, from_arrow_schema(_FOUND))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -99,8 +99,13 @@ def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
 def _dealt(vectors: DataFrame, values: int, part: str) -> DataFrame:
     """Deal the distinct rows of each dimension over as many parts as they need. Short vectors count as 32 values."""
     needed = F.ceil(F.sum(F.greatest("dimension", F.lit(32))) / values)
-    sized = lookup(vectors.distinct(), vectors.groupBy("dimension").agg(needed.alias(part)), ["dimension"])
-    return sized.withColumn(part, F.pmod(F.xxhash64("id", "vector"), part))
+    return vectors.distinct().withColumn(part, F.pmod(F.xxhash64("id", "vector"), _per_dimension(vectors, needed)))
+
+
+def _per_dimension(rows: DataFrame, aggregate: Column) -> Column:
+    """The aggregate over those of `rows` that have a row's `dimension`. A table has few lengths, usually one."""
+    figures = rows.groupBy("dimension").agg(aggregate).collect()
+    return F.create_map(*(F.lit(value) for row in figures for value in row)).cast("map<int, long>")[F.col("dimension")]
 
 
 def _matrix(lists: pa.ChunkedArray, dimension: int) -> np.ndarray:
