@@ -29,6 +29,7 @@ BLOCK_BYTES = 3 << 20
 _BLOCK_TEXTS = 1024
 
 _ENVOYS_PER_BLOCK = 32
+_SIEVE_WORDS = 1 << 21
 
 
 def find_groups(
@@ -122,7 +123,8 @@ def _verified(
     """The `root` of each `node` that is linked to a smaller one."""
     homes = members.groupBy("node").agg(F.min("pivot").alias("home"))
     weight = F.greatest(F.octet_length("text") / block_bytes, F.lit(1 / _BLOCK_TEXTS))
-    candidates = scratch.keep(lookup(texts, homes, ["node"]).dropDuplicates(["node"]).withColumn("weight", weight))
+    candidates = lookup(_sifted(texts, members), homes, ["node"]).dropDuplicates(["node"])
+    candidates = scratch.keep(candidates.withColumn("weight", weight))
 
     def links(tiles: DataFrame) -> DataFrame:
         return compare(tiles.join(candidates.select("node", "text"), "node").select("tile", "node", "text"))
@@ -133,6 +135,14 @@ def _verified(
     return roots if later.isEmpty() else connected_components(roots.union(later))
 
 
+def _sifted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts with a wanted `node` and few others, found without a shuffle by a bitmap of fixed size."""
+    word = F.pmod(F.shiftright("node", 6), F.lit(_SIEVE_WORDS))
+    bit = F.expr("shiftleft(1L, int(node & 63))")
+    sieve = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return texts.join(F.broadcast(sieve), (F.col("word") == word) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
+
+
 def _labelled(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
