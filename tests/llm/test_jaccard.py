@@ -32,7 +32,8 @@ def brute_force_groups(texts: list, percent: int = 80, width: int = 5) -> list[s
 def assert_groups_are_exact(rows: list, percent: int = 80, width: int = 5) -> None:
     for row, group in zip(rows, brute_force_groups([row.text for row in rows], percent, width)):
         first = min((rows[member].doc_id for member in group if rows[member].doc_id is not None), default=None)
-        assert (row.n_shingles, row.component_id, row.component_size) == (len(shingles(row.text, width)), first, len(group))
+        assert (row.component_id, row.component_size) == (first, len(group))
+        assert row.n_shingles == len(shingles(row.text, width))
 
 
 def edited(text: str, edits: int, draw: random.Random) -> str:
@@ -64,6 +65,20 @@ def test_groups_equal_those_of_comparing_all_pairs(scattered, block_bytes):
     assert_groups_are_exact(rows)
 
 
+def test_links_equal_those_of_comparing_all_pairs(spark):
+    links = jaccard.find_links(odd_documents(spark, related_texts()), block_bytes=40_000)
+    rows = links.members.collect()
+    sets, expected = {row.text_id: shingles(row.text) for row in rows}, {}
+    for one, other in combinations(sorted(sets), 2):
+        shared = len(sets[one] & sets[other])
+        if shared and 100 * shared >= 80 * (union := len(sets[one]) + len(sets[other]) - shared):
+            expected[one, other] = shared / union
+    assert sorted(links.pairs.collect()) == [(*pair, similarity) for pair, similarity in expected.items()]
+    linked = {*expected, *((other, one) for one, other in expected), *((one, one) for one in sets if sets[one])}
+    for row in rows:
+        assert row.n_links == sum((row.text_id, other.text_id) in linked for other in rows if other is not row)
+
+
 def test_dense_sets_of_single_words_under_another_scheme(spark):
     draw = random.Random(7)
     texts = [" ".join(draw.sample([f"w{n}" for n in range(40)], draw.randint(1, 16))) for _ in range(500)]
@@ -92,9 +107,8 @@ def test_sets_on_the_threshold_share_a_signature_that_neither_can_spare(scheme):
 def test_exactly_one_row_of_each_group_stays(spark):
     docs = odd_documents(spark, related_texts()[:150] + [prose(902, 60)])
     docs = with_clashing_columns(docs.union(docs.where("doc_id IS NULL")), "size", "first")
-    rows, kept = docs.collect(), jaccard.keep_one_per_group(docs)
-    groups = {frozenset(group) for group in brute_force_groups([row.text for row in rows])}
-    firsts = [min((rows[at] for at in group), key=lambda row: (row.doc_id is None, row.doc_id or 0)) for group in groups]
+    rows, kept = docs.orderBy(docs.doc_id.asc_nulls_last()).collect(), jaccard.keep_one_per_group(docs)
+    firsts = [rows[at] for at in set(map(min, brute_force_groups([row.text for row in rows])))]
     assert kept.columns == docs.columns and Counter(kept.collect()) == Counter(firsts)
 
 

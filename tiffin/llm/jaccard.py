@@ -1,35 +1,30 @@
-"""An exact self-join on the Jaccard similarity of word shingles, reported as groups of near duplicates.
+"""An exact self-join on the Jaccard similarity of word shingles: groups of near duplicates, or their links.
 
-PartEnum signatures put every two similar texts into a common neighbourhood. Texts are then compared exactly in tiles of
-bounded size, and a tile returns one link per text, never its pairs. A first round compares each text in about one tile,
-which connects nearly all of even the largest group. A second round settles the neighbourhoods that still span several
-groups, and does not compare the largest group with itself again. So only texts that resemble each other without being
-linked cost quadratic work, and that is spread over many tiles.
+`signature_join` puts every two similar texts into a common neighbourhood by their PartEnum signatures, and
+`verification` compares them. Copies of one text count as one throughout, and get their results by a join at the end.
 """
 
-from collections.abc import Callable
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.frames import attach, spare_name, store, stored_steps, text_or_empty
+from tiffin.llm.frames import attach, spare_name, store, stored_steps, text_or_empty, with_fields
 from tiffin.llm.partenum import PartEnum
-from tiffin.llm.shingles import ShingleSets
 from tiffin.llm.signature_join import neighbourhoods
-from tiffin.operators.components import connected_components
+from tiffin.llm.verification import BLOCK_BYTES, Verification, with_roots
 from tiffin.operators.joins import lookup
 from tiffin.workspace import Scratch
 
 SHINGLE_WORDS = 5
 SCHEME = PartEnum(percent=80)
 
-# A tile holds one or two blocks of about this much text, and of at most about this many texts.
-BLOCK_BYTES = 3 << 20
-_BLOCK_TEXTS = 1024
 
-_ENVOYS_PER_BLOCK = 32
-_SIEVE_WORDS = 1 << 21
+class Links(NamedTuple):
+    """The `pairs` of similar texts, and the `members`: the documents, with the text that each one has."""
+
+    pairs: DataFrame
+    members: DataFrame
 
 
 def find_groups(
@@ -51,16 +46,8 @@ def find_groups(
     by 64-bit hashes.
     """
     groups = _groups(docs, scheme, width, text, doc_id, block_bytes)
-    columns = {"n_shingles": F.col("size"), "component_id": F.col("first.id"), "component_size": F.col("rows")}
-    own_id = spare_name(docs, "id")
-    grouped = attach(
-        docs.withColumn(own_id, F.col(doc_id)),
-        _node(text),
-        groups.select("key", *(value.alias(name) for name, value in columns.items())),
-    )
-    alone = {"component_id": F.col(own_id), "component_size": F.lit(1)}
-    is_empty = F.col("n_shingles") == 0
-    return grouped.withColumns({name: F.when(is_empty, alone[name]).otherwise(F.col(name)) for name in alone}).drop(own_id)
+    groups = groups.selectExpr("key", "size AS n_shingles", "first.id AS component_id", "rows AS component_size")
+    return _per_row(docs, text, groups, component_id=F.col(doc_id), component_size=F.lit(1))
 
 
 def keep_one_per_group(
@@ -87,104 +74,61 @@ def keep_one_per_group(
     return chosen(groups.where(~ties)).union(chosen(groups.where(ties)).dropDuplicates([group])).drop(group)
 
 
+def find_links(
+    docs: DataFrame,
+    scheme: PartEnum = SCHEME,
+    width: int = SHINGLE_WORDS,
+    text: str = "text",
+    doc_id: str = "doc_id",
+    block_bytes: int = BLOCK_BYTES,
+) -> Links:
+    """Every link that `find_groups` follows, with odd rows treated as there, but without expanding copies into pairs.
+
+    `pairs` has `text_id`, `other_text_id` and `jaccard` for each two different texts that are linked. `members` is
+    `docs` with `text_id`, `n_shingles` and `n_links`, the number of other rows to which a row is linked. A group of n
+    near copies has up to n squared pairs; use `find_groups` unless they are needed.
+    """
+    texts = _texts(docs, text)
+    with stored_steps(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
+        sizes, members = neighbourhoods(texts, scheme, width, scratch)
+        pairs = store(Verification(texts, members, scheme.percent, width, block_bytes, scratch).links(), "links")
+        nodes = scratch.keep(texts.groupBy("node").count().join(sizes, "node"))
+        ends = pairs.select("node", "other").union(pairs.select("other", "node"))
+        reached = lookup(ends, nodes, ["node"]).groupBy(F.col("other").alias("node")).agg(F.sum("count").alias("rows"))
+        counted = nodes.join(reached, "node", "left").selectExpr(
+            "node AS key", "node AS text_id", "size AS n_shingles", "count - 1 + zeroifnull(rows) AS n_links"
+        )
+        members = _per_row(docs, text, store(counted, "link-counts"), n_links=F.lit(0))
+    return Links(pairs.toDF("text_id", "other_text_id", "jaccard"), members)
+
+
 def _node(text: str) -> Column:
     return F.xxhash64(text_or_empty(text))
 
 
+def _texts(docs: DataFrame, text: str) -> DataFrame:
+    return docs.select(_node(text).alias("node"), text_or_empty(text).alias("text"))
+
+
 def _groups(docs: DataFrame, scheme: PartEnum, width: int, text: str, doc_id: str, block_bytes: int) -> DataFrame:
     """For each distinct text, as `key`: its set's `size`, and the `first` id and number of `rows` of its group."""
-    texts = docs.select(_node(text).alias("node"), text_or_empty(text).alias("text"))
+    texts = _texts(docs, text)
     with stored_steps(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
         sizes, members = neighbourhoods(texts, scheme, width, scratch)
-        roots = _verified(texts, members, _comparison(scheme.percent, width), block_bytes, scratch)
+        roots = Verification(texts, members, scheme.percent, width, block_bytes, scratch).roots()
 
         ids = docs.groupBy(_node(text).alias("node"), F.col(doc_id).alias("id")).agg(F.count("*").alias("rows"))
         ids = ids.withColumn("first", F.struct(F.isnull("id").alias("is_null"), "id", "node", "rows"))
         totals = (F.min("first").alias("first"), F.sum("rows").alias("rows"))
-        nodes = scratch.keep(_labelled(ids.groupBy("node").agg(*totals).join(sizes, "node"), roots))
+        nodes = scratch.keep(with_roots(ids.groupBy("node").agg(*totals).join(sizes, "node"), roots))
         groups = lookup(nodes.drop("first", "rows"), nodes.groupBy("root").agg(*totals), ["root"])
         return store(groups.select(F.col("node").alias("key"), "size", "first", "rows"), "near-duplicates")
 
 
-def _comparison(percent: int, width: int) -> Callable[[DataFrame], DataFrame]:
-    """A function from rows of `tile`, `node` and `text` to links that span the groups within each tile."""
-
-    def links(tile: pa.Table) -> pa.Table:
-        nodes = tile["node"].to_numpy()
-        firsts = nodes[ShingleSets.of(tile["text"].combine_chunks(), width).groups(percent)] if len(nodes) > 1 else nodes
-        return pa.table({"node": nodes, "root": firsts}).filter(nodes != firsts)
-
-    return lambda tiled: tiled.groupBy("tile").applyInArrow(lambda tile: links(tile.sort_by("node")), "node long, root long")
-
-
-def _verified(
-    texts: DataFrame, members: DataFrame, compare: Callable[[DataFrame], DataFrame], block_bytes: int, scratch: Scratch
-) -> DataFrame:
-    """The `root` of each `node` that is linked to a smaller one."""
-    homes = members.groupBy("node").agg(F.min("pivot").alias("home"))
-    weight = F.greatest(F.octet_length("text") / block_bytes, F.lit(1 / _BLOCK_TEXTS))
-    candidates = lookup(_sifted(texts, members), homes, ["node"]).dropDuplicates(["node"])
-    candidates = scratch.keep(candidates.withColumn("weight", weight))
-
-    def links(tiles: DataFrame) -> DataFrame:
-        return compare(tiles.join(candidates.select("node", "text"), "node").select("tile", "node", "text"))
-
-    residents, envoys = _first_tiles(candidates.drop("text"), members, scratch)
-    roots = connected_components(links(residents.select("tile", "node").unionByName(envoys)))
-    later = scratch.keep(links(_remaining_tiles(_labelled(residents, roots), members, scratch)))
-    return roots if later.isEmpty() else connected_components(roots.union(later))
-
-
-def _sifted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The texts with a wanted `node` and few others, found without a shuffle by a bitmap of fixed size."""
-    word = F.pmod(F.shiftright("node", 6), F.lit(_SIEVE_WORDS))
-    bit = F.expr("shiftleft(1L, int(node & 63))")
-    sieve = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    return texts.join(F.broadcast(sieve), (F.col("word") == word) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
-
-
-def _labelled(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-
-
-def _first_tiles(candidates: DataFrame, members: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Each text resides in one block of its first neighbourhood.
-
-    Where that takes several blocks, each also receives some envoys from all over the neighbourhood, which tie it to
-    the other blocks and to texts that reside elsewhere.
-    """
-
-    def tile(draw: int) -> Column:
-        return F.struct("home", F.pmod(F.xxhash64(F.lit(draw), "node"), "blocks").alias("block")).alias("tile")
-
-    homes = candidates.groupBy("home").agg(F.ceil(F.sum("weight")).alias("blocks"), F.count("*").alias("residents"))
-    residents = lookup(candidates, homes, ["home"]).select(tile(0), "node", "weight")
-    visitors = lookup(members.withColumnRenamed("pivot", "home"), homes.where("blocks > 1"), ["home"])
-    envoys = visitors.where(F.pmod(F.xxhash64("home", "node"), "residents") < _ENVOYS_PER_BLOCK * F.col("blocks"))
-    return scratch.keep(residents), envoys.select(tile(1), "node")
-
-
-def _remaining_tiles(residents: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
-    """Tiles that bring together all texts of a neighbourhood that are neither in one group nor were in one tile.
-
-    A neighbourhood's host is the largest group in it, and those with one host are handled together. Texts outside the
-    host fill the first blocks, and each of these blocks makes a tile with every other block.
-    """
-    residents = lookup(residents, residents.groupBy("root").agg(F.count("*").alias("group_size")), ["root"])
-    members = scratch.keep(members.join(residents, "node"))
-    hosts = members.groupBy("pivot").agg(
-        F.max(F.struct("group_size", "root"))["root"].alias("host"),
-        ((F.min("root") != F.max("root")) & (F.min("tile") != F.max("tile"))).alias("is_open"),
-    )
-    hosted = lookup(members, hosts.where("is_open"), ["pivot"])
-    hosted = scratch.keep(hosted.select("host", "node", "weight", F.expr("root != host AS is_guest")).distinct())
-    blocks = hosted.groupBy("host").agg(
-        F.expr("ceil(sum(weight) FILTER (WHERE is_guest)) AS guest_blocks"),
-        F.expr("ceil(sum(weight) FILTER (WHERE NOT is_guest)) AS host_blocks"),
-    )
-    draw, guest_blocks = F.xxhash64("node"), F.col("guest_blocks")
-    own = F.when(F.col("is_guest"), F.pmod(draw, guest_blocks)).otherwise(guest_blocks + F.pmod(draw, "host_blocks"))
-    met = guest_blocks + F.when(F.col("is_guest"), F.col("host_blocks")).otherwise(0)
-    paired = lookup(hosted, blocks, ["host"]).withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
-    tile = F.struct("host", F.least(own, F.col("other")).alias("low"), F.greatest(own, F.col("other")).alias("high"))
-    return paired.where(F.col("other") != own).select(tile.alias("tile"), "node")
+def _per_row(docs: DataFrame, text: str, results: DataFrame, **without_words: Column) -> DataFrame:
+    """Give each row the results of its text. Texts without words are not even linked with their copies."""
+    name = spare_name(docs, "found")
+    found, fields = F.col(name), results.drop("key").columns
+    alone = F.struct(*(without_words.get(field, found[field]).alias(field) for field in fields))
+    joined = attach(docs, _node(text), results.select("key", F.struct(*fields).alias(name)))
+    return with_fields(joined, F.when(found["n_shingles"] == 0, alone).otherwise(found)).drop(name)

@@ -57,9 +57,13 @@ class ShingleSets:
             overlaps += (holds @ holds.T).astype(np.int32)
         return overlaps
 
+    def are_similar(self, overlaps: np.ndarray, percent: int) -> np.ndarray:
+        """Whether each two different sets have at least `percent` Jaccard similarity, in exact integers."""
+        return overlaps * np.int64(100 + percent) >= np.add.outer(percent * self.sizes, percent * self.sizes)
+
     def groups(self, percent: int) -> np.ndarray:
         """For each non-empty set, the first one that it reaches by steps of at least `percent` Jaccard similarity."""
-        linked = self.overlaps() * np.int64(100 + percent) >= np.add.outer(percent * self.sizes, percent * self.sizes)
+        linked = self.are_similar(self.overlaps(), percent)
         firsts = np.full(len(self.sizes), -1)
         for first in range(len(self.sizes)):
             reached = [first] if firsts[first] < 0 else []

@@ -31,6 +31,8 @@ SHARD_BYTES = 8 << 20
 # Crowded signatures are looked for in one text of so many. They only decide where work is done, not its result.
 _PROBED_ONE_IN = 16
 
+_REMEMBERED_TEXTS = 1 << 19
+
 # A text is in `count` buckets with this pivot and crowding, under its own band's partitioning or the one `below`.
 # A row without a pivot gives the text's `size` instead, and as a negative count the buckets that it can spare.
 _TALLIES = pa.schema(
@@ -74,9 +76,11 @@ def neighbourhoods(texts: DataFrame, scheme: PartEnum, width: int, scratch: Scra
 
 
 def _distinct_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, ShingleSets]]:
-    """A task passes on a text once, however many copies of it it reads."""
+    """A task leaves out the copies of texts that it has recently passed on. Others only multiply all their tallies."""
     seen = set()
     for batch in batches:
+        if len(seen) > _REMEMBERED_TEXTS:
+            seen.clear()
         new = {node: row for row, node in enumerate(batch["node"].to_pylist()) if node not in seen}
         seen.update(new)
         if new:
@@ -104,7 +108,8 @@ def _routed(nodes: np.ndarray, sets: ShingleSets, scheme: PartEnum, crowded: Hea
     for below in (False, True):
         found = scheme.signatures(sets, below)
         sides = np.full(len(nodes), below)
-        yield pa.table({"shard": nodes % shards, "node": nodes, "below": sides, "count": -found.spare, "size": sets.sizes})
+        spares = {"node": nodes, "below": sides, "count": -found.spare, "size": sets.sizes}
+        yield pa.table({"shard": nodes % shards, **spares})
         is_crowded, counts, pivots = crowded.find(found.values)
         rows = found.rows[is_crowded]
         known = _tallied(nodes[rows], sides[rows], counts[is_crowded], pivots[is_crowded])
