@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # The rewrite travels to executors by value, so they need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LONG_OR_EXPONENT_NUMBER = r"[:,\[]\s*+-?[0-9.]{1,36}+[0-9.eE]"
+_LONG_OR_EXPONENT_NUMBER = r"[:,\[]\s*+-?[0-9.]{1,36}+[0-9.eE]"
 _ZERO_FRACTION = r"[:,\[]\s*+-?[0-9]++\.0++(?=\s*+[,}\]])"
 _SURROGATE_ESCAPE = r"\\u[dD][89a-fA-F]"
 _ASTRAL_KEY = r'[\x{10000}-\x{10FFFF}][^"\\\x{10000}-\x{10FFFF}]*+(?:\\|"\s*+:)'
@@ -49,7 +49,7 @@ def with_points_released(printed: Column) -> Column:
 def needs_exact_rewrite(text: Column, held: Column | None = None) -> Column:
     """Whether a variant of this text, or of its form with points `held`, might print it with another value."""
     # Separate patterns behind cheap guards are several times faster than one alternation.
-    risky = (text if held is None else F.coalesce(held, text)).rlike(LONG_OR_EXPONENT_NUMBER)
+    risky = (text if held is None else F.coalesce(held, text)).rlike(_LONG_OR_EXPONENT_NUMBER)
     risky |= text.contains("\\u") & text.rlike(_SURROGATE_ESCAPE)
     risky |= (F.octet_length(text) > F.length(text)) & text.rlike(_ASTRAL_KEY)
     return risky if held is None else risky | (F.isnotnull(held) & text.contains(_POINT_HOLDER))

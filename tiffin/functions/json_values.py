@@ -12,16 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, LongType, NumericType, TimestampNTZType
 
-from tiffin.functions.canonical import LONG_OR_EXPONENT_NUMBER
-
 # JSON's own number notation, and a wall-clock time with up to six fraction digits.
 _INTEGER = r"\A-?(?:0|[1-9][0-9]*)\z"
 _PLAIN_NUMBER = r"\A-?(?:0|[1-9][0-9]{0,11})(?:\.[0-9]+)?\z"
 _EXPONENT_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?[eE][+-]?[0-9]{1,4}\z"
 _TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?\z"
 
-# A key or name sent as a bare number with a fraction.
-_NUMERIC_NAME = r'":(?<=id":|name":)\s*+-?[0-9]++\.'
+# A field with a bare number that is very long or has an exponent, or a key or name with one that has a fraction.
+_FRAGILE_NUMBER = r':(?=\s*+-?[0-9])(?:\s*+-?[0-9.]{1,36}+[0-9.eE]|(?<=id":|name":)\s*+-?[0-9]++\.)'
 # Everything from the previous match up to the next number that is no short integer and lies in no string.
 _UP_TO_FRAGILE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|-?[0-9]{1,18}+(?![0-9.eE])|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
 
@@ -72,8 +70,7 @@ def with_fragile_numbers_quoted(text: Column) -> Column:
 
     Exponents and very long numbers would pass through a double, and a key sent as 1.50 would become 1.5.
     """
-    is_fragile = text.rlike(LONG_OR_EXPONENT_NUMBER) | text.rlike(_NUMERIC_NAME)
-    return F.when(is_fragile, F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, '$1"$2"'))
+    return F.when(text.rlike(_FRAGILE_NUMBER), F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, '$1"$2"'))
 
 
 def repaired(fields: Mapping[str, Kind], repairs: Repairs | None) -> dict[str, Kind]:
