@@ -1,5 +1,7 @@
+import multiprocessing
 import os
 from collections.abc import Iterator
+from multiprocessing.pool import AsyncResult
 
 import pytest
 from pyspark.sql import SparkSession
@@ -7,8 +9,7 @@ from pyspark.sql import SparkSession
 from tiffin.session import build_session, configure
 
 
-@pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def start_session() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
@@ -19,6 +20,12 @@ def spark() -> Iterator[SparkSession]:
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark() -> Iterator[SparkSession]:
+    session = start_session()
     yield session
     session.stop()
 
@@ -38,3 +45,23 @@ def data_dir() -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder that holds the extracts sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
+
+
+def _is_comparison(item: pytest.Item) -> bool:
+    return item.originalname == "test_job_matches_its_definition"
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=_is_comparison)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def comparisons(request, tmp_path_factory) -> Iterator[AsyncResult | None]:
+    """The selected comparisons with SQL. They run in a process of their own beside the other tests, and report last."""
+    cases = list(filter(_is_comparison, request.session.items))
+    if not cases:
+        yield None
+        return
+    jobs, folder = [case.callspec.params["job"] for case in cases], tmp_path_factory.mktemp("extract")
+    with multiprocessing.get_context("spawn").Pool(1) as process:
+        yield process.apply_async(cases[0].module.failures_of, (jobs, request.getfixturevalue("data_dir"), folder))

@@ -1,13 +1,15 @@
 """Every job that has a SQL definition returns exactly its rows, on a small extract with odd rows added."""
 
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+import traceback
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests.collisions import with_colliding_rows
 from tests.comparison import assert_matches_sql
+from tests.conftest import start_session
 from tests.extracts import Extract, with_odd_rows
 from tiffin.catalog import PACKAGES, all_jobs
 from tiffin.definitions import definition, has_definition
@@ -15,25 +17,25 @@ from tiffin.definitions import definition, has_definition
 JOBS = [job for job in all_jobs().values() if has_definition(job)]
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir, tmp_path_factory) -> Iterator[dict[Callable, Future]]:
-    """The selected comparisons, started a few at a time because each small job leaves most cores idle."""
-    extract = with_colliding_rows(with_odd_rows(Extract(f"{data_dir}/sf0.001")))
-    source_dir = extract.write(tmp_path_factory.mktemp("extract"))
-    cases = (item for item in request.session.items if item.function is test_job_matches_its_definition)
-    selected = [case.callspec.params["job"] for case in cases]
+def failures_of(jobs: list[Callable], data_dir: str, folder: Path) -> dict[Callable, str]:
+    """How each job's comparison fails, if it does. A few run at a time, because a small job leaves most cores idle."""
 
-    def compare(job: Callable) -> None:
-        assert_matches_sql(job(spark, source_dir), source_dir, definition(job))
+    def failure(job: Callable) -> str:
+        try:
+            assert_matches_sql(job(spark, source_dir), source_dir, definition(job))
+        except Exception:
+            return traceback.format_exc()
+        return ""
 
-    pool = ThreadPoolExecutor(5)
-    yield {job: pool.submit(compare, job) for job in selected}
-    pool.shutdown(cancel_futures=True)
+    with start_session() as spark, ThreadPoolExecutor(3) as pool:
+        source_dir = with_colliding_rows(with_odd_rows(Extract(f"{data_dir}/sf0.001"))).write(folder)
+        return dict(zip(jobs, pool.map(failure, jobs)))
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_job_matches_its_definition(job, comparisons):
-    comparisons[job].result()
+    if failure := comparisons.get(timeout=3600)[job]:
+        pytest.fail(failure, pytrace=False)
 
 
 def test_every_definition_has_a_job():
