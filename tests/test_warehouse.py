@@ -275,7 +275,7 @@ def test_stops_and_failures_lose_and_double_nothing(spark, tmp_path, monkeypatch
     extract.order("o7", "u1", "r1", "CLOSED", "2024-02-04")
     jobs.load_tables(warehouse, extract.sources(spark, tmp_path / "second"), layout.ORDERS)
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
-        broken.setattr(Table, "append", lambda *_: 1 / 0)
+        broken.setattr(Table, "append", lambda *_, **__: 1 / 0)
         detail.load_table(warehouse, layout.SALES)
     assert sizes() == [6, 1, 1]
     # This time the retried sale is stored, but the load fails before taking it off the waiting table.
