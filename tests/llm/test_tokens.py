@@ -48,6 +48,14 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary, librar
         assert row.decoded == (row.text or "").encode()
 
 
+def test_both_directions_at_once_give_the_same_in_one_python_step(spark, vocabulary, capsys):
+    docs = odd_documents(spark)
+    both = byte_bpe.encode_and_decode(docs, vocabulary)
+    both.explain()
+    assert capsys.readouterr().out.count("round_trip(") == 1
+    assert both.collect() == byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary).collect()
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_ranks_in_any_order_merge_like_the_librarys(seed):
     draw = random.Random(seed)

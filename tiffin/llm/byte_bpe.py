@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.frames import prepare, text_or_empty
+from tiffin.llm.frames import prepare, text_or_empty, with_fields
 from tiffin.llm.words import as_lists, offsets, scramble
 
 # How byte-level vocabularies customarily cut a text into the pieces that are encoded separately.
@@ -188,3 +188,15 @@ def decode(rows: DataFrame, vocabulary: ByteBpe, ids: str = "token_ids") -> Data
         return map(vocabulary.decode, batches)
 
     return rows.withColumn("decoded", decoded(ids))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: ByteBpe, text: str = "text") -> DataFrame:
+    """`encode` and then `decode`, but with one Python process per task instead of two."""
+    prepare(docs.sparkSession)
+
+    @F.arrow_udf("struct<token_ids array<int>, decoded binary>")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in map(vocabulary.encode, batches):
+            yield pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["token_ids", "decoded"])
+
+    return with_fields(docs, round_trip(text_or_empty(text)))
