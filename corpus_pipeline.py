@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's `token_ids` and `n_tokens`, and whether they decode to its text. A null text has no tokens."""
     vocabulary = byte_bpe.ByteBpe.load(vocabulary_file(ENCODING_VOCABULARY))
-    coded = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
+    coded = byte_bpe.encode_and_decode(docs, vocabulary)
     round_trips = F.col("decoded") == text_or_empty("text").cast("binary")
     return coded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trips": round_trips}).drop("decoded")
 
