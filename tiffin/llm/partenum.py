@@ -21,11 +21,14 @@ class Signatures:
     """The `values` of all sets' signatures, the `rows` of their sets, and each set's number of `spare` ones.
 
     Put all signatures in any one order: similar sets still share one if each set leaves out its last `spare`.
+    Equal signatures come from sets with equal `bands`, and have equal `positions`, which rise from 0 to 1 in each set.
     """
 
     values: np.ndarray
     rows: np.ndarray
     spare: np.ndarray
+    bands: np.ndarray
+    positions: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -68,8 +71,14 @@ class PartEnum:
         spare = slots - self._spoilt(sizes, largest_partner) - 1 - np.bincount(rows[is_empty], minlength=len(sizes))
         # Unrelated sets share empty projections, so these come last in the order and are the first to be spared.
         kept = ~is_empty | np.repeat(spare < 0, slots)
-        values = scramble(projections + np.repeat(scramble(bands), slots) + places(slots))
-        return Signatures(values[kept], rows[kept], np.maximum(spare, 0))
+        numbers = places(slots)
+        values = scramble(projections + np.repeat(scramble(bands), slots) + numbers)
+        positions = (numbers + (values >> 44 & 0xFFFFF) / (1 << 20)) / np.repeat(slots, slots)
+        return Signatures(values[kept], rows[kept], np.maximum(spare, 0), bands, positions[kept])
+
+    def band_count(self) -> int:
+        """The number of size bands."""
+        return len(self._band_tops())
 
     def _subsets(self) -> list[tuple[int, ...]]:
         return list(combinations(range(self.parts), self.parts - self.omitted))

@@ -6,7 +6,8 @@ those. Each text then leaves its most crowded buckets, as far as the scheme can
 neighbourhoods of texts that have only a common passage in common.
 
 A corpus has about as many signatures as words, and nearly all occur once. So they are shuffled in arrays, one per batch
-and shard. Signatures that would crowd a shard are found beforehand and answered where they arise.
+and shard. A shard is a stretch of one band's positions, so a text sends many signatures to each of a few shards.
+Signatures that would crowd a shard are found beforehand and answered where they arise.
 """
 
 from collections.abc import Iterator
@@ -21,14 +22,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tiffin.llm.hash_arrays import Head
 from tiffin.llm.partenum import PartEnum
 from tiffin.llm.shingles import ShingleSets
-from tiffin.llm.words import as_lists, run_starts
+from tiffin.llm.words import as_lists, offsets, run_starts
 from tiffin.operators.joins import lookup
 from tiffin.workspace import Scratch
 
-# The amount of text whose signatures one task matches at a time.
-SHARD_BYTES = 8 << 20
+# The number of signatures that one task matches at a time.
+SHARD_SIGNATURES = 1_600_000
 
-# Crowded signatures are looked for in one text of so many. They only decide where work is done, not its result.
+# Crowded signatures and bands are looked for in one text of so many. They decide where work is done, not its result.
 _PROBED_ONE_IN = 16
 
 _REMEMBERED_TEXTS = 1 << 19
@@ -55,10 +56,9 @@ def neighbourhoods(texts: DataFrame, scheme: PartEnum, width: int, scratch: Scra
 
     Any two similar sets are together under at least one pivot.
     """
-    spark = texts.sparkSession
-    volume = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    shards = max(volume // SHARD_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    crowded = Head(scratch.keep(_crowded(texts, scheme, width)), ["count", "pivot"])
+    probed = scratch.keep(texts.where(F.pmod("node", F.lit(_PROBED_ONE_IN)) == 0))
+    shards = _shards_per_band(probed, scheme, width)
+    crowded = Head(scratch.keep(_crowded(probed, scheme, width)), ["count", "pivot"])
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for nodes, sets in _distinct_sets(batches, width):
@@ -87,7 +87,23 @@ def _distinct_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tu
             yield np.array(list(new)), ShingleSets.of(batch["text"].take(list(new.values())), width)
 
 
-def _crowded(texts: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
+def _shards_per_band(probed: DataFrame, scheme: PartEnum, width: int) -> np.ndarray:
+    """Enough for no shard to be too large, and for every shuffle partition to get some."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sets in _distinct_sets(batches, width):
+            for found in (scheme.signatures(sets, below) for below in (False, True)):
+                counts = np.bincount(found.bands[found.rows])
+                yield pa.record_batch({"band": np.arange(len(counts)), "count": counts * _PROBED_ONE_IN})
+
+    volumes = np.ones(scheme.band_count())
+    for band, volume in probed.mapInArrow(count, "band long, count long").groupBy("band").sum("count").collect():
+        volumes[band] += volume
+    partitions = int(probed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return np.ceil(volumes / min(SHARD_SIGNATURES, volumes.sum() / partitions)).astype(int)
+
+
+def _crowded(probed: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
     """The signatures that repeat even within a batch of probed texts, with an estimated `count` and a `pivot`."""
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,14 +113,15 @@ def _crowded(texts: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
             buckets = held.group_by("hash", use_threads=False).aggregate([("node", "count"), ("node", "min")])
             yield from buckets.filter(pc.greater(buckets["node_count"], 1)).to_batches()
 
-    probed = texts.where(F.pmod("node", F.lit(_PROBED_ONE_IN)) == 0)
     buckets = probed.mapInArrow(repeated, "hash long, node_count long, node_min long").groupBy("hash")
     return buckets.agg((F.sum("node_count") * _PROBED_ONE_IN).alias("count"), F.min("node_min").alias("pivot"))
 
 
-def _routed(nodes: np.ndarray, sets: ShingleSets, scheme: PartEnum, crowded: Head, shards: int) -> Iterator[pa.Table]:
+def _routed(
+    nodes: np.ndarray, sets: ShingleSets, scheme: PartEnum, crowded: Head, shards_per_band: np.ndarray
+) -> Iterator[pa.Table]:
     """A batch's signatures by shard, and the tallies that are known already, which pass through any shard."""
-    values, holders = [], []
+    first_shards, shards, routes = offsets(shards_per_band), shards_per_band.sum(), []
     for below in (False, True):
         found = scheme.signatures(sets, below)
         sides = np.full(len(nodes), below)
@@ -114,16 +131,19 @@ def _routed(nodes: np.ndarray, sets: ShingleSets, scheme: PartEnum, crowded: Hea
         rows = found.rows[is_crowded]
         known = _tallied(nodes[rows], sides[rows], counts[is_crowded], pivots[is_crowded])
         yield known.append_column("shard", [(known["node"].to_numpy() * 3 + known["pivot"].to_numpy()) % shards])
-        values.append(found.values[~is_crowded] & -2 | below)
-        holders.append(nodes[found.rows[~is_crowded]])
 
-    # Within its shard, 31 more bits tell a signature from nearly all others; a mistake only adds a candidate.
-    values, holders = np.concatenate(values), np.concatenate(holders)
-    targets = ((values.view(np.uint64) >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
+        rows = found.rows[~is_crowded]
+        bands = found.bands[rows]
+        targets = first_shards[bands] + (found.positions[~is_crowded] * shards_per_band[bands]).astype(int)
+        # Within its shard, 31 bits tell a signature from nearly all others; a mistake only adds a candidate.
+        values = (found.values[~is_crowded] & -2 | below).astype(np.int32)
+        routes.append((targets.astype(np.min_scalar_type(shards)), values, nodes[rows]))
+
+    targets, values, holders = map(np.concatenate, zip(*routes))
     order = np.argsort(targets, kind="stable")
     firsts = np.flatnonzero(run_starts(targets[order]))
     counts = np.diff(firsts, append=len(order))
-    packed = {"signatures": as_lists(values.astype(np.int32)[order], counts), "nodes": as_lists(holders[order], counts)}
+    packed = {"signatures": as_lists(values[order], counts), "nodes": as_lists(holders[order], counts)}
     yield pa.table({"shard": targets[order[firsts]].astype(np.int64), **packed})
 
 
