@@ -62,7 +62,7 @@ class Verification:
         """The members' texts, each with the first of its neighbourhoods as `home`, and its `weight` in bytes."""
         homes = self.members.groupBy("node").agg(F.min("pivot").alias("home"))
         weight = F.greatest(F.octet_length("text"), F.lit(self.block_bytes // _BLOCK_TEXTS))
-        candidates = lookup(_sifted(self.texts, self.members), homes, ["node"]).dropDuplicates(["node"])
+        candidates = _sifted(self.texts, self.members).dropDuplicates(["node"]).join(homes, "node")
         return self.scratch.keep(candidates.withColumn("weight", weight))
 
     @cached_property
