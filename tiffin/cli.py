@@ -4,7 +4,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +13,7 @@ from tiffin.session import build_session
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Sources
 from tiffin.streaming import layers
-from tiffin.warehouse import detail, jobs, marts, repairs, staging
+from tiffin.warehouse import detail, erasure, jobs, marts, repairs, staging
 from tiffin.warehouse.export import export_sales
 from tiffin.warehouse.star import StoredStar
 from tiffin.warehouse.store import LoadReport, Warehouse
@@ -85,6 +85,9 @@ def _run_on_warehouse(warehouse: Warehouse, options: Namespace) -> None:
             warehouse.spark.streams.awaitAnyTermination()
         case "export":
             export_sales(StoredStar(warehouse), options.to, options.month)
+        case "erase":
+            erased = erasure.erase_dormant(warehouse, options.dormant_since, options.to)
+            print(json.dumps({"continue_at": erased.location, "expire": warehouse.location}))
         case "audit":
             jobs.audit_detail(warehouse).show(truncate=False)
             jobs.rejections(warehouse).orderBy("table_name", "reason").show(1_000, truncate=False)
@@ -134,6 +137,7 @@ def _parser() -> ArgumentParser:
     run = command("run", "stage, load, report and compact in one go")
     stream = command("stream", "keep all layers current from landed files")
     export = command("export", "write the wide sales table in monthly folders")
+    erase = command("erase", "write the warehouse anew without the personal data of dormant users")
     command("audit", "show stored, waiting, dangling and rejected rows")
     compact = command("compact", "compact tables that are due, and list the folders that can be expired")
     command("jobs", "list the ready-made jobs", on_warehouse=False)
@@ -170,6 +174,8 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--once", action="store_true", help="stop when all landed files are processed")
     export.add_argument("--to", required=True, help="folder of the export")
     export.add_argument("--month", type=_month, nargs="*", default=(), help="as YYYY-MM; all if left out")
+    erase.add_argument("--to", required=True, help="new folder of the warehouse")
+    erase.add_argument("--dormant-since", required=True, type=datetime.fromisoformat, help="as YYYY-MM-DD")
     compact.add_argument("--force", action="store_true", help="also compact the tables that are not due yet")
     job.add_argument("name", choices=catalog.all_jobs(), metavar="name", help="as listed by the command jobs")
     job.add_argument("--to", help="new folder for the result; without it the first rows are shown")

@@ -10,7 +10,7 @@ Two jobs must not write the same key of a table at the same time.
 import math
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
@@ -157,6 +157,17 @@ class Table:
         self._save(rows if start else rows.where(F.isnull(_DELETED)), folders[-1].number, kind, folders[-1].note)
         return True
 
+    def copy_to(self, target: "Table", change: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Fill a new table with the current rows only, in the form that `change` gives them, with all their columns.
+
+        The rows keep their write numbers and the table its note, so readers and loads can resume on the copy.
+        """
+        if folders := self._live_folders():
+            rows = self._still_current(self._scan(folders), folders)
+            target._save(change(rows) if change else rows, folders[-1].number, _FULL, folders[-1].note)
+        elif number := self.last_write():
+            target._save(self._scan([]), number, _EMPTY, "")
+
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer open, for the storage's retention policy to expire."""
         finished = [folder for folder in self._listed() if folder.kind != _EMPTY and self._is_finished(folder)]

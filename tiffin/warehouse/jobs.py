@@ -85,13 +85,13 @@ def rejections(warehouse: Warehouse) -> DataFrame:
 def compact(warehouse: Warehouse, specs: Iterable[TableSpec] = layout.ALL_TABLES, force: bool = False) -> None:
     """Compact the tables and side tables that are due, or with `force` all. Their loads must not run meanwhile."""
     thresholds = {"min_writes": 1, "min_share": 0} if force else {}
-    for table in _with_side_tables(warehouse, specs):
+    for table in with_side_tables(warehouse, specs):
         table.compact(**thresholds)
 
 
 def superseded_folders(warehouse: Warehouse) -> list[str]:
     """The folders that can be expired once the readers running now have finished."""
-    tables = _with_side_tables(warehouse, layout.ALL_TABLES)
+    tables = with_side_tables(warehouse, layout.ALL_TABLES)
     return [folder for table in tables for folder in table.superseded_folders()]
 
 
@@ -100,12 +100,13 @@ def reset(warehouse: Warehouse) -> None:
     # Cursors go first: if the reset stops halfway, loads then repeat rows instead of skipping them.
     cursors = layout.CURSORS.values()
     run_together(warehouse.spark, *(warehouse.table(spec).clear for spec in cursors))
-    tables = _with_side_tables(warehouse, layout.ALL_TABLES)
+    tables = with_side_tables(warehouse, layout.ALL_TABLES)
     run_together(warehouse.spark, *(table.clear for table in tables if not table.is_blank()))
     warehouse.set_up()
 
 
-def _with_side_tables(warehouse: Warehouse, specs: Iterable[TableSpec]) -> Iterator[Table]:
+def with_side_tables(warehouse: Warehouse, specs: Iterable[TableSpec]) -> Iterator[Table]:
+    """The given tables, each followed by those of its rejected and waiting rows."""
     for spec in specs:
         yield warehouse.table(spec)
         yield warehouse.quarantine(spec).table

@@ -87,9 +87,13 @@ class Scratch:
         self.spark = spark
         self._folder = new_folder(spark, "scratch")
 
+    def path(self, purpose: str) -> str:
+        """An unused path in the folder."""
+        return unused_path(self._folder, purpose)
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and read them back, so that every reader sees the same rows and their true size."""
-        path = unused_path(self._folder, "rows")
+        path = self.path("rows")
         # Dictionaries take longer to build than they save on files that live for one step.
         rows.write.option("parquet.enable.dictionary", "false").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
