@@ -18,7 +18,7 @@ from tiffin.models.abuse import bonus_abuse_detection
 from tiffin.models.cancellation import cancellation_risk_model
 from tiffin.models.delivery_time import delivery_time_model
 from tiffin.models.demand import restaurant_demand_forecast
-from tiffin.models.recommendations import restaurant_recommendations
+from tiffin.models.recommendations import ranked_lists, recommend, restaurant_recommendations, tastes
 from tiffin.models.segments import MEASURES, customer_segments, segment_customers
 from tiffin.session import run_together
 from tiffin.sources import feeds
@@ -142,6 +142,13 @@ def test_scaling_and_centres_are_saved_even_without_distinct_customers(spark, tm
     assert list(tmp_path.glob("model-*/stages/*KMeans*"))
 
 
+def test_a_guest_who_has_tried_nearly_everything_is_offered_the_rest(spark):
+    orders = [("guest", f"r{n:02}") for n in range(20)] + [(f"u{n}", f"r{n:02}") for n in range(30)]
+    visits = tastes(spark.createDataFrame(orders, "user_key string, restaurant_key string"))
+    offers = recommend(visits, ranked_lists(visits), ranks_at_once=4).where("user_key = 'guest'").orderBy("place")
+    assert [row.restaurant_key for row in offers.collect()] == ["r20", "r21", "r22", "r23", "r24"]
+
+
 def test_recommendations_are_new_and_beat_popularity(spark, data_dir, tmp_path):
     source_dir = f"{data_dir}/sf0.01"
     orders = truth(source_dir, "SELECT user_key, restaurant_key, date < DATE '2024-04-01' FROM closed_orders")

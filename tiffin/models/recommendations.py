@@ -52,11 +52,17 @@ def ranked_lists(visits: DataFrame) -> DataFrame:
     return with_place(scored, ["list"], ["descending_score", "restaurant_key"], "rank").drop("descending_score")
 
 
-def recommend(visits: DataFrame, lists: DataFrame, places: int = 5) -> DataFrame:
-    """Each customer's best `places` restaurants among those they have not tried."""
+def recommend(visits: DataFrame, lists: DataFrame, places: int = 5, ranks_at_once: int = 1024) -> DataFrame:
+    """Each customer's best `places` restaurants among those they have not tried.
+
+    A guest account may have tried nearly all, so the ranks to consult are spread over tasks, `ranks_at_once` at a time.
+    """
     customers = visits.groupBy("user_key", "list").agg(F.count("*").alias("tried"))
     consulted = customers.withColumn("list", F.explode(F.array("list", F.lit(EVERYONE))))
-    wanted = consulted.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("tried") + places)))
+    first, last = F.col("first"), F.col("tried") + places
+    stretches = consulted.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(ranks_at_once))))
+    ranks = F.sequence(first, F.least(first + ranks_at_once - 1, last))
+    wanted = stretches.repartition("user_key", "first").withColumn("rank", F.explode(ranks))
     offers = lookup(wanted, lists, ["list", "rank"]).groupBy(*_VISIT).agg(F.max("score").alias("score"))
     untried = offers.join(visits, _VISIT, "left_anti")
     best = top_per_group(untried, ["user_key"], [F.desc("score"), "restaurant_key"], places, "place")
