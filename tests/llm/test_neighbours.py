@@ -1,7 +1,9 @@
 import math
+from itertools import chain, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import sql_rows, with_clashing_columns
 from tiffin.llm import jobs, neighbours
@@ -37,6 +39,17 @@ def test_a_relaxation_of_one_is_exact_search(scattered):
     assert sum(shards) == 1000 and max(shards) < 300
 
 
+@pytest.mark.parametrize("shards, blocks", [(12, 3), (3, 7), (1, 2)])
+def test_each_shard_meets_each_block_once_in_waves_of_bounded_size(spark, shards, blocks):
+    def meetings(wave: int) -> list:
+        met = neighbours.partners(F.col("id"), F.lit(blocks), wave, waves=3)
+        return spark.range(shards).select("id", F.explode(met)).collect()
+
+    waves = [meetings(wave) for wave in range(3)]
+    assert sorted(chain(*waves)) == list(product(range(shards), range(blocks)))
+    assert max(map(len, waves)) <= max(shards, blocks)
+
+
 def test_relaxing_prunes_more_within_its_guarantee():
     random = np.random.default_rng(5)
     vectors, queries = random.normal(size=(4000, 6)), random.normal(size=(100, 6))

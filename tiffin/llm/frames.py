@@ -1,13 +1,13 @@
 """DataFrame plumbing that the corpus operators share."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.session import configure
-from tiffin.workspace import written_once
+from tiffin.workspace import new_folder, written_once
 
 # A task's working arrays are a multiple of its batch, so this bounds its memory, whatever the texts' lengths.
 BATCH_BYTES = 4 << 20
@@ -38,6 +38,16 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
         return written_once(rows, purpose)
 
 
+def store_in_turn(parts: Iterable[DataFrame], purpose: str, rows_per_file: int = 0) -> DataFrame:
+    """`store` the union of one or more frames, one job at a time, so that their shuffle files do not add up."""
+    folder = None
+    for number, part in enumerate(parts):
+        folder = folder or new_folder(part.sparkSession, purpose)
+        with stored_steps(part.sparkSession):
+            part.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/{number}")
+    return part.sparkSession.read.schema(part.schema).option("recursiveFileLookup", "true").parquet(folder)
+
+
 def text_or_empty(text: str) -> Column:
     """A text column with null as the empty text, and U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col(text).cast("string"), F.lit("")))

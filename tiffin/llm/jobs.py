@@ -85,7 +85,7 @@ def nearest_vectors(spark: SparkSession, source_dir: str, relaxation: float = ne
 def encoding_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document: its number of tokens, and digests of the ids and of the decoded bytes."""
     vocabulary = byte_bpe.ByteBpe.load(vocabulary_file(ENCODING_VOCABULARY, tokenizer_dir))
-    return byte_bpe.decode(byte_bpe.encode(read_table(spark, source_dir), vocabulary), vocabulary).select(
+    return byte_bpe.encode_and_decode(read_table(spark, source_dir), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -2,21 +2,27 @@
 
 Vectors are dealt over shards by hash, so neither a dense cluster nor a much-copied vector can overload one. Queries
 are dealt over blocks likewise. A task searches one shard for one block, and Spark keeps each query's best.
+
+Bringing all shards to all blocks at once would fill the disks with copies. So they meet in waves, like the teams of a
+league. A wave shuffles about twice the larger side, stores its best results and frees its files.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tiffin.llm.frames import store
+from tiffin.llm.frames import store, store_in_turn
 from tiffin.llm.vantage_tree import VantageTree
 
 # The vector components that a task holds for a shard, and for a block of queries: 8 MB each.
 SHARD_VALUES = 1 << 20
 RELAXATION = 4.0
 
+# Parquet would otherwise buffer a hundred rows before it first looks at their size.
+_TREES_PER_FILE = 4
+
 _INDEX = "dimension int, shard long, ids array<long>, vectors array<double>, vantages array<long>, radii array<double>"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -42,7 +48,8 @@ def build_index(
         return pa.table({"dimension": [key[0]], "shard": [key[1]], **arrays})
 
     sharded = _dealt(_usable(rows, vec_id, vector), shard_values, "shard")
-    return store(sharded.groupBy("dimension", "shard").applyInArrow(tree, _INDEX), "vector-index")
+    trees = sharded.groupBy("dimension", "shard").applyInArrow(tree, _INDEX)
+    return store_in_turn([trees], "vector-index", rows_per_file=_TREES_PER_FILE)
 
 
 def search(
@@ -74,15 +81,29 @@ def search(
         held = np.nonzero(np.isfinite(found.scores))
         return pa.table([query_ids[held[0]], found.ids[held], found.scores[held]], schema=_FOUND)
 
-    def copied_to(rows: DataFrame, others: DataFrame, part: str) -> DataFrame:
-        return rows.withColumn(part, F.explode(F.sequence(F.lit(0), _per_dimension(others, F.max(part)))))
-
     blocks = store(_dealt(_usable(queries, vec_id, vector), block_values, "block"), "vector-queries")
-    task = ("dimension", "shard", "block")
-    sides = (copied_to(index, blocks, "block"), copied_to(blocks, index, "shard"))
-    # Renaming gives the columns of the two sides, which share their sources, identities of their own.
-    shards, probes = (side.toDF(*side.columns).groupBy(*task) for side in sides)
-    found = shards.cogroup(probes).applyInArrow(best_in_shard, from_arrow_schema(_FOUND))
+    n_shards, n_blocks = _per_dimension(index, F.max("shard") + 1), _per_dimension(blocks, F.max("block") + 1)
+    waves = max((min(n_shards[length], n_blocks[length]) for length in n_shards.keys() & n_blocks.keys()), default=1)
+
+    def best_of(wave: int) -> DataFrame:
+        def paired(rows: DataFrame, own: str, other: str, others: dict[int, int]) -> GroupedData:
+            rows = rows.withColumn(other, F.explode(partners(F.col(own), _of_dimension(others), wave, waves)))
+            # Renaming gives the columns of the two sides, which share their sources, identities of their own.
+            return rows.toDF(*rows.columns).groupBy("dimension", "shard", "block")
+
+        tasks = paired(index, "shard", "block", n_blocks).cogroup(paired(blocks, "block", "shard", n_shards))
+        return _best(tasks.applyInArrow(best_in_shard, from_arrow_schema(_FOUND)), k)
+
+    return _best(store_in_turn(map(best_of, range(waves)), "neighbours"), k)
+
+
+def partners(own: Column, others: Column, wave: int, waves: int) -> Column:
+    """Those of the `others` parts that part number `own` meets in a wave. Over all waves, each pair meets once."""
+    first = F.pmod(wave - own, F.lit(waves))
+    return F.when(first < others, F.sequence(first, others - 1, F.lit(waves)))
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -98,14 +119,18 @@ def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
 
 def _dealt(vectors: DataFrame, values: int, part: str) -> DataFrame:
     """Deal the distinct rows of each dimension over as many parts as they need. Short vectors count as 32 values."""
-    needed = F.ceil(F.sum(F.greatest("dimension", F.lit(32))) / values)
-    return vectors.distinct().withColumn(part, F.pmod(F.xxhash64("id", "vector"), _per_dimension(vectors, needed)))
+    needed = _per_dimension(vectors, F.ceil(F.sum(F.greatest("dimension", F.lit(32))) / values))
+    return vectors.distinct().withColumn(part, F.pmod(F.xxhash64("id", "vector"), _of_dimension(needed)))
+
+
+def _per_dimension(rows: DataFrame, aggregate: Column) -> dict[int, int]:
+    """The aggregate for each length of vector. A table has few lengths, usually one."""
+    return dict(rows.groupBy("dimension").agg(aggregate).collect())
 
 
-def _per_dimension(rows: DataFrame, aggregate: Column) -> Column:
-    """The aggregate over those of `rows` that have a row's `dimension`. A table has few lengths, usually one."""
-    figures = rows.groupBy("dimension").agg(aggregate).collect()
-    return F.create_map(*(F.lit(value) for row in figures for value in row)).cast("map<int, long>")[F.col("dimension")]
+def _of_dimension(figures: dict[int, int]) -> Column:
+    pairs = (F.lit(value) for pair in figures.items() for value in pair)
+    return F.create_map(*pairs).cast("map<int, long>")[F.col("dimension")]
 
 
 def _matrix(lists: pa.ChunkedArray, dimension: int) -> np.ndarray:
