@@ -1,15 +1,22 @@
 """From raw documents to training tokens: filter, deduplicate, redact, mix and encode.
 
 Each stage takes a session, its predecessor's documents and the folder of the source tables. Its result is stored as
-Parquet in the shared folder before the next one starts, so a lost executor costs at most a part of one stage.
+Parquet before the next one starts, so a lost executor costs at most a part of one stage, and a stopped run one stage.
+
+Command line: `python corpus_pipeline.py --tables <folder> --to <folder> [--stages <folder>]`.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm import byte_bpe, jaccard, mixing, pii, quality
-from tiffin.llm.frames import store, text_or_empty
+from tiffin.llm.frames import store_unless_done, text_or_empty
 from tiffin.llm.jobs import ENCODING_VOCABULARY, MIX, read_table, vocabulary_file
+from tiffin.session import build_session, labelled
+from tiffin.workspace import new_folder
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,13 +56,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages. Extra columns pass through, and no documents give no rows."""
-    docs = read_table(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFrame:
+    """Take the folder's documents through all stages. Extra columns pass through, and no documents give no rows.
+
+    The stages are stored under `location`, by default a new place in the shared folder. Given that of an earlier run
+    over the same files, a run goes on after its last finished stage. So take a new one after changing a stage.
+    """
+    docs, location = read_table(spark, sf_dir), location or new_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        with labelled(spark, name):
+            docs = store_unless_done(lambda kept: stage(spark, kept, sf_dir), docs, f"{location}/{name}")
     return docs
 
 
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run all stages, in the given session or in a new one."""
+    parser = ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--tables", required=True, help="folder with documents as Parquet")
+    parser.add_argument("--to", required=True, help="new folder for the result")
+    parser.add_argument("--stages", help="shared folder for the stages' results; name it again to resume a stopped run")
+    options = parser.parse_args(arguments)
+    run(spark or build_session(), options.tables, options.stages).write.parquet(options.to)
+
+
 def _remeasured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()

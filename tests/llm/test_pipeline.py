@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.corpora import documents, keeps_extra_columns, odd_documents, prose, with_clashing_columns
 
@@ -33,3 +36,45 @@ def test_each_stage_takes_odd_rows_on_its_own(spark):
     for name, stage in corpus_pipeline.STAGES:
         result = stage(spark, docs, "unused")
         assert result.dtypes[: len(docs.columns)] == docs.dtypes and result.collect(), name
+
+
+@pytest.fixture
+def marking_stages(monkeypatch) -> tuple[list[str], set[str]]:
+    """Three stages that append their names to the texts. Gives the names of those started, and of those to fail."""
+    started, failing = [], set()
+
+    def marking(name: str):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            mark = F.raise_error(F.lit("stopped")).cast("string") if name in failing else F.lit(name)
+            return docs.withColumn("text", F.concat("text", mark))
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(marking, "abc")))
+    return started, failing
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, marking_stages):
+    started, failing = marking_stages
+    with_clashing_columns(documents(spark, ["x", "y"]), "_metadata").write.parquet(f"{tmp_path}/documents.parquet")
+    command = ["--tables", str(tmp_path), "--to", f"{tmp_path}/result", "--stages", f"{tmp_path}/stages"]
+    failing.add("b")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(command, spark)
+    failing.clear()
+    corpus_pipeline.main(command, spark)
+
+    assert started == ["a", "b", "b", "c"]
+    assert sorted(row.text for row in spark.read.parquet(f"{tmp_path}/result").collect()) == ["xabc", "yabc"]
+
+
+def test_stored_stages_are_used_only_for_the_same_files(spark, tmp_path, marking_stages):
+    def texts() -> list[str]:
+        return sorted(row.text for row in corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages").collect())
+
+    started, _ = marking_stages
+    documents(spark, ["x"]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert texts() == texts() == ["xabc"] and len(started) == 3
+    documents(spark, ["y"]).write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    assert texts() == ["xabc", "yabc"] and len(started) == 6

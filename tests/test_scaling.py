@@ -55,6 +55,12 @@ def test_no_python_no_product_and_no_single_task(spark, data_dir, plan, job):
     assert not re.search("EvalPython|Cartesian|NestedLoop|SinglePartition", plan(job(spark, f"{data_dir}/sf0.1")))
 
 
+def test_no_menu_passes_through_the_window_of_its_restaurant(spark, data_dir, plan):
+    steps = plan(pricing.menu_changes(spark, f"{data_dir}/sf0.001"))
+    inputs = re.findall(r"\) Window\nInput (.*)", steps)
+    assert inputs and all("digest#" in columns and "menu#" not in columns for columns in inputs)
+
+
 @pytest.fixture(scope="module")
 def session(spark):
     """A session in which a few thousand rows make a hot key."""

@@ -14,7 +14,7 @@ from tiffin.sources import feeds
 from tiffin.sources.feeds import Sources
 from tiffin.warehouse import records
 from tiffin.warehouse.star import SourceStar, Star
-from tiffin.workspace import cut_lineage
+from tiffin.workspace import cut_lineage, written_once
 
 
 def charged_against_menu(outbox: DataFrame, restaurant_versions: DataFrame) -> DataFrame:
@@ -44,14 +44,13 @@ def menu_change_log(restaurant_versions: DataFrame) -> DataFrame:
 
     versions = records.versions_by_time(restaurant_versions).where(F.isnotnull("menu"))
     menus = versions.select("_id", "update_ts", F.transform("menu", key_and_price))
-    menus = menus.toDF("restaurant_key", "changed_at", "new")
-    paired = with_neighbour(menus, ["restaurant_key"], "changed_at", F.col("new"), "old")
-    listed = paired.where("old != new").select(
-        "restaurant_key", "changed_at", F.size("old").alias("old_size"), F.posexplode(F.concat("old", "new"))
-    )
+    digest = F.sha2(F.to_json("menu"), 256)
+    menus = written_once(menus.toDF("restaurant_key", "at", "menu").withColumn("digest", digest), "menus")
+    listed = menus.join(_compared_menus(menus), ["restaurant_key", "at"])
+    listed = listed.select("restaurant_key", "changed_at", "is_old", F.posexplode("menu"))
 
     # Of a product listed twice the last entry counts.
-    listing, is_old = F.struct("pos", "col.price"), F.col("pos") < F.col("old_size")
+    listing, is_old = F.struct("pos", "col.price"), F.col("is_old")
     products = listed.groupBy("restaurant_key", "changed_at", F.col("col.key").alias("product_key")).agg(
         F.max(F.when(is_old, listing)).alias("old"), F.max(F.when(~is_old, listing)).alias("new")
     )
@@ -65,6 +64,14 @@ def menu_change_log(restaurant_versions: DataFrame) -> DataFrame:
     return changes.dropna(subset=["product_key", "change"]).drop("old", "new")
 
 
+def _compared_menus(menus: DataFrame) -> DataFrame:
+    """For each edit, the times of its old and new menu. Only digests pass through a busy restaurant's window."""
+    versions = menus.select("restaurant_key", F.col("at").alias("changed_at"), "digest")
+    paired = with_neighbour(versions, ["restaurant_key"], "changed_at", F.struct("changed_at", "digest"), "old")
+    sides = "stack(2, old.changed_at, true, changed_at, false) AS (at, is_old)"
+    return paired.where("old.digest != digest").selectExpr("restaurant_key", "changed_at", sides)
+
+
 def menu_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """A change log of all menus, derived from their successive snapshots."""
     return menu_change_log(Sources.parquet(spark, source_dir).read(feeds.RESTAURANT_DOCS))

@@ -1,13 +1,13 @@
 """DataFrame plumbing that the corpus operators share."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.session import configure
-from tiffin.workspace import new_folder, written_once
+from tiffin.workspace import entry_names, exists, new_folder, unused_path, written_once
 
 # A task's working arrays are a multiple of its batch, so this bounds its memory, whatever the texts' lengths.
 BATCH_BYTES = 4 << 20
@@ -48,6 +48,28 @@ def store_in_turn(parts: Iterable[DataFrame], purpose: str, rows_per_file: int =
     return part.sparkSession.read.schema(part.schema).option("recursiveFileLookup", "true").parquet(folder)
 
 
+def store_unless_done(step: Callable[[DataFrame], DataFrame], rows: DataFrame, folder: str) -> DataFrame:
+    """Store what `step` makes of rows read from files, unless `folder` holds a finished result for those very files.
+
+    Each attempt writes to a place of its own, so what an interrupted one left is neither read nor removed.
+    """
+    spark, attempts = rows.sparkSession, f"{folder}/{_files_digest(rows)}"
+    for attempt in entry_names(spark, attempts):
+        if exists(spark, f"{attempts}/{attempt}/_SUCCESS"):
+            return spark.read.parquet(f"{attempts}/{attempt}")
+    result, path = step(rows), unused_path(attempts, "attempt")
+    with stored_steps(spark):
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
+def _files_digest(rows: DataFrame) -> str:
+    """Changes whenever a file with rows is added, removed or rewritten. No column is read for it."""
+    file = rows.metadataColumn("_metadata")
+    version = F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"])
+    return rows.select(version.alias("version")).distinct().agg(F.hex(F.zeroifnull(F.bit_xor("version")))).first()[0]
+
+
 def text_or_empty(text: str) -> Column:
     """A text column with null as the empty text, and U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col(text).cast("string"), F.lit("")))
