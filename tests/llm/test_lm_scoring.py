@@ -87,6 +87,16 @@ def test_the_model_learns_word_order(spark):
     assert shuffled.score < ordered.base_score < 2 * ordered.score
 
 
+def test_a_saved_model_scores_as_the_original_and_is_never_overwritten(spark, tmp_path):
+    docs = documents(spark, [prose(0, 100), prose(50, 60, "de"), None])
+    model = lm_scoring.fit(documents(spark, [prose(seed, 100) for seed in range(20)]), side=6, context=2, width=8)
+    model.save(f"{tmp_path}/model")
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        model.save(f"{tmp_path}/model")
+    loaded = lm_scoring.LanguageModel.load(spark, f"{tmp_path}/model")
+    assert sorted(lm_scoring.score(docs, loaded).collect()) == sorted(lm_scoring.score(docs, model).collect())
+
+
 def test_without_training_rows_or_rows_to_score(spark):
     model = lm_scoring.fit(documents(spark, []), side=4)
     row = lm_scoring.score(documents(spark, ["a b"]), model).first()

@@ -106,6 +106,17 @@ def test_each_language_rejects_above_and_below_its_own_band(spark):
     assert Counter(row.text for row in kept.collect()) == Counter([*english, *german, english[0], german[0]])
 
 
+@pytest.mark.parametrize("texts", [20, 0])
+def test_a_saved_model_scores_as_the_original(spark, tmp_path, texts):
+    def scores(model: KneserNey) -> dict:
+        scored = model.scorer.score(Words.of(pa.array([prose(0, 100), prose(50, 60, "de"), ""])), np.array([1, 0, 1]))
+        return {"languages": model.languages, "entries": set(model.entries.collect()), **pa.table(scored).to_pydict()}
+
+    model = KneserNey.fit(documents(spark, [prose(seed, 100) for seed in range(texts)]), order=2, vocabulary_size=30)
+    model.save(f"{tmp_path}/model")
+    assert scores(KneserNey.load(spark.newSession(), f"{tmp_path}/model")) == scores(model)
+
+
 def test_no_rows_give_no_rows(spark):
     assert quality.assess(documents(spark, [])).collect() == []
 

@@ -10,11 +10,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.llm.frames import store, stored_steps, text_or_empty
 from tiffin.llm.hash_arrays import HEAD_ENTRIES, Head, find
+from tiffin.llm.saved_arrays import load_arrays, save_arrays
 from tiffin.llm.words import Words, as_lists, count_words, earlier, offsets, totals
 from tiffin.operators.joins import lookup, stack
 from tiffin.workspace import Scratch
@@ -86,6 +87,11 @@ class HeadScorer:
 
     COLUMNS = "log_probability double, tail array<long>"
 
+    @classmethod
+    def of(cls, alphabet: Alphabet, entries: DataFrame, head_entries: int) -> "HeadScorer":
+        """Broadcast at most `head_entries` of a model's entries."""
+        return cls(alphabet, Head(entries, ["mass", "total"], head_entries))
+
     def score(self, words: Words, languages: np.ndarray) -> dict:
         """Per text: the log10 probability of the n-grams that the head settles, and the hashes of the others.
 
@@ -142,7 +148,30 @@ class KneserNey:
             alphabet = _alphabet(count_words(texts), order, vocabulary_size)
             grams = scratch.keep(_all_orders(scratch.keep(_count_grams(texts, alphabet)), alphabet))
             entries = store(_discounted(grams, alphabet), "ngram-model")
-        return cls(languages, entries, HeadScorer(alphabet, Head(entries, ["mass", "total"], head_entries)))
+        return cls(languages, entries, HeadScorer.of(alphabet, entries, head_entries))
+
+    def save(self, location: str) -> None:
+        """Write the model to a new folder, so that one counted on trusted texts can judge later crawls.
+
+        The alphabet is written last, so a model whose saving was interrupted cannot be loaded.
+        """
+        alphabet = self.scorer.alphabet
+        self.entries.write.parquet(f"{location}/entries")
+        save_arrays(
+            self.entries.sparkSession,
+            f"{location}/alphabet",
+            languages=pa.array(self.languages, pa.string()),
+            sizes=[alphabet.order, alphabet.vocabulary_size],
+            hashes=alphabet.word_hashes,
+            tokens=alphabet.word_tokens,
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str, head_entries: int = HEAD_ENTRIES) -> "KneserNey":
+        """A saved model, which scores as the original did. Its entries stay in the folder."""
+        saved, entries = load_arrays(spark, f"{location}/alphabet"), spark.read.parquet(f"{location}/entries")
+        alphabet = Alphabet(*saved["sizes"].to_pylist(), saved["hashes"].to_numpy(), saved["tokens"].to_numpy())
+        return cls(saved["languages"].to_pylist(), entries, HeadScorer.of(alphabet, entries, head_entries))
 
     def language(self, lang: str) -> Column:
         """The number of the model for each row's language."""

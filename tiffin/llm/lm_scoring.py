@@ -13,12 +13,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.frames import attach, row_key, store, stored_steps, text_or_empty
 from tiffin.llm.hash_arrays import HEAD_ENTRIES, Head
 from tiffin.llm.log_bilinear import LogBilinear
+from tiffin.llm.saved_arrays import load_arrays, save_arrays
 from tiffin.llm.words import Words, as_lists, count_words, hashed, offsets, totals
 from tiffin.operators.joins import lookup
 from tiffin.workspace import Scratch
@@ -58,6 +59,32 @@ class LanguageModel:
     units: Units
     network: LogBilinear
 
+    def save(self, location: str) -> None:
+        """Write the model to a new folder, so that scores of later jobs can be compared with earlier ones.
+
+        The network is written last, so a model whose saving was interrupted cannot be loaded.
+        """
+        network = self.network
+        self.vocabulary.write.parquet(f"{location}/vocabulary")
+        save_arrays(
+            self.vocabulary.sparkSession,
+            f"{location}/network",
+            counts=[self.texts, self.tokens, self.distinct_tokens],
+            sizes=[len(network.prior), network.context, network.width],
+            prior=network.prior.ravel(),
+            weights=network.weights,
+            **vars(self.units),
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "LanguageModel":
+        """A saved model, which scores as the original did. Its vocabulary stays in the folder."""
+        saved = load_arrays(spark, f"{location}/network")
+        side, context, width = saved["sizes"].to_pylist()
+        units = Units(saved["frequent"], saved["of_slot"].to_numpy(), saved["masses"].to_numpy())
+        network = LogBilinear(saved["prior"].to_numpy().reshape(side, -1), context, width, saved["weights"].to_numpy())
+        return cls(spark.read.parquet(f"{location}/vocabulary"), *saved["counts"].to_pylist(), units, network)
+
 
 def fit(
     docs: DataFrame,
