@@ -5,14 +5,14 @@ interval join finds a complementary part close by in the same scope: an identifi
 the endpoint that it opens. Only positions are shuffled, never a text or a secret.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.frames import attach, row_key, store, text_or_empty
-from tiffin.llm.spans import let, matches, running
+from tiffin.llm.frames import attach, row_key, spare_name, store, text_or_empty
+from tiffin.llm.spans import let, masked, matches, running
 
 REACH = 300
 
@@ -121,6 +121,27 @@ def find_secrets(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", re
     Null and empty texts have no findings. Every row is kept. Rows with null or repeated ids are judged by their own
     text alone, and repeated rows get equal findings.
     """
+    return _with_findings(docs, "secrets", text, doc_id, reach)
+
+
+def redact(
+    docs: DataFrame,
+    roles: Sequence[str] = ("identifier", "secret"),
+    text: str = "text",
+    doc_id: str = "doc_id",
+    reach: int = REACH,
+) -> DataFrame:
+    """Replace each finding of `find_secrets` that has one of the `roles` by its kind, as in `[URL_PASSWORD]`.
+
+    Weak candidates without a partner are no findings, and stay. So do null texts, every row and all other columns.
+    """
+    found = spare_name(docs, "found")
+    chosen = F.filter(found, lambda finding: finding["role"].isin(*roles))
+    redacted = let(chosen, lambda spans: masked(F.make_valid_utf8(F.col(text)), spans))
+    return _with_findings(docs, found, text, doc_id, reach).withColumn(text, redacted).drop(found)
+
+
+def _with_findings(docs: DataFrame, name: str, text: str, doc_id: str, reach: int) -> DataFrame:
     if reach < 1:
         raise ValueError("reach must be at least 1.")
     key = row_key(doc_id, text)
@@ -130,8 +151,8 @@ def find_secrets(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", re
     linked = parts.join(_partners(parts, reach), ["key", "kind", "start"], "left")
     finding = F.struct("start", "end", "kind", "role", "strong", F.coalesce("partners", F.array()).alias("partners"))
     reported = linked.where(F.col("strong") | F.isnotnull("partners"))
-    findings = reported.groupBy("key").agg(F.sort_array(F.collect_list(finding)).alias("secrets"))
-    return attach(docs, key, findings).withColumn("secrets", F.coalesce("secrets", F.array()))
+    findings = reported.groupBy("key").agg(F.sort_array(F.collect_list(finding)).alias(name))
+    return attach(docs, key, findings).withColumn(name, F.coalesce(name, F.array()))
 
 
 def _candidates(text: Column) -> Column:
