@@ -12,6 +12,7 @@ from tests.llm.corpora import documents, keeps_extra_columns, odd_documents, pro
 from tiffin.llm import jobs, quality
 from tiffin.llm.kneser_ney import KneserNey
 from tiffin.llm.words import Words
+from tiffin.operators.joins import stack
 
 
 def plain_counts(text: str | None) -> tuple:
@@ -106,6 +107,19 @@ def test_each_language_rejects_above_and_below_its_own_band(spark):
     assert Counter(row.text for row in kept.collect()) == Counter([*english, *german, english[0], german[0]])
 
 
+def test_a_large_group_of_copies_weighs_as_one_text(spark):
+    # The menu is junk made up for the test.
+    menu = " | ".join(f"item{number}" for number in range(400))
+    texts = [*(prose(seed, 300, "de") for seed in range(60)), menu]
+    added = {"alone": [], "copied": [texts[0]] * 30, "nearly copied": [f"{menu} | more{n}" for n in range(30)]}
+    docs = stack(documents(spark, texts + copies, lang) for lang, copies in added.items())
+    rows = quality.assess(docs).collect()
+    bands = {row.lang: (row.min_perplexity, row.max_perplexity) for row in rows}
+    assert bands["copied"] == pytest.approx(bands["alone"])
+    assert bands["nearly copied"] == pytest.approx(bands["alone"], rel=0.02)
+    assert len(rows) == docs.count() and all(row.kept != row.text.startswith(menu) for row in rows)
+
+
 @pytest.mark.parametrize("texts", [20, 0])
 def test_a_saved_model_scores_as_the_original(spark, tmp_path, texts):
     def scores(model: KneserNey) -> dict:

@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm.frames import store, stored_steps, text_or_empty
+from tiffin.llm.copies import distinct_texts, one_per_group
+from tiffin.llm.frames import store, stored_steps
 from tiffin.llm.hash_arrays import HEAD_ENTRIES, Head, find
 from tiffin.llm.saved_arrays import load_arrays, save_arrays
 from tiffin.llm.words import Words, as_lists, count_words, earlier, offsets, totals
@@ -134,17 +135,30 @@ class KneserNey:
         vocabulary_size: int = VOCABULARY_SIZE,
         head_entries: int = HEAD_ENTRIES,
     ) -> "KneserNey":
-        """Count every whole text. Null is the empty text, and repeated rows count repeatedly.
+        """Count one whole text of each group of copies and near copies in a language. Null is the empty text.
 
-        The 255 languages with the most documents get a model each; any others share one with the null language. So
+        The 255 languages with the most groups get a model each; any others share one with the null language. So
         at most 256 vocabularies of `vocabulary_size` words, and `head_entries` entries, are collected and broadcast.
         """
+        with stored_steps(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
+            texts = one_per_group(distinct_texts(docs, text, lang, scratch))
+            return cls.counted_on(texts, order, vocabulary_size, head_entries)
+
+    @classmethod
+    def counted_on(
+        cls,
+        docs: DataFrame,
+        order: int = ORDER,
+        vocabulary_size: int = VOCABULARY_SIZE,
+        head_entries: int = HEAD_ENTRIES,
+    ) -> "KneserNey":
+        """As `fit`, for rows of a `lang` and a `text` that is not null, whose copies have already been left out."""
         if order < 1 or _FIRST_WORD + vocabulary_size > 1 << _TOKEN_BITS // order:
             raise ValueError(f"{order} tokens out of {vocabulary_size} do not fit into {_TOKEN_BITS} bits.")
         with stored_steps(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
-            named = docs.select(F.col(lang).cast("string").alias("lang")).dropna().groupBy("lang").count()
+            named = docs.select("lang").dropna().groupBy("lang").count()
             languages = [row.lang for row in named.orderBy(F.desc("count"), "lang").take(_MAX_LANGUAGES)]
-            texts = docs.select(_numbered(languages, lang).alias("group"), text_or_empty(text).alias("text"))
+            texts = docs.select(_numbered(languages, "lang").alias("group"), "text")
             alphabet = _alphabet(count_words(texts), order, vocabulary_size)
             grams = scratch.keep(_all_orders(scratch.keep(_count_grams(texts, alphabet)), alphabet))
             entries = store(_discounted(grams, alphabet), "ngram-model")

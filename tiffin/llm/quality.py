@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.frames import attach, row_key, spare_name, store, stored_steps, text_or_empty
+from tiffin.llm.copies import distinct_texts, one_per_group, text_key
+from tiffin.llm.frames import attach, spare_name, store, stored_steps
 from tiffin.llm.kneser_ney import KneserNey
 from tiffin.llm.words import Words, owners, run_starts, scramble, totals
 from tiffin.workspace import Scratch
@@ -36,7 +37,6 @@ def assess(
     band_width: float = BAND_WIDTH,
     text: str = "text",
     lang: str = "lang",
-    doc_id: str = "doc_id",
 ) -> DataFrame:
     """Add the measures of each whole text and the verdict `kept`, in place of any columns of the same names.
 
@@ -46,11 +46,11 @@ def assess(
     if they lie between them, ends included. Without a `model`, one is fitted to all of `docs`.
 
     Null and empty texts have no words and fail. A null language is a language of its own; one whose texts all fail has
-    no band. Every row is returned and judged by its own text and language, whatever its id. Repeated rows get equal
-    verdicts, and count once towards the bands.
+    no band. Every row is returned and judged by its own text and language, whatever its id. Copies get equal verdicts.
+    A group of copies and near copies counts as one text, both in the model and towards the bands.
     """
-    verdicts = _verdicts(docs, model, band_width, text, lang, doc_id)
-    return attach(docs, row_key(doc_id, text_or_empty(text), lang), verdicts)
+    verdicts = _verdicts(docs, model, band_width, text, lang)
+    return attach(docs, text_key(text, lang), verdicts)
 
 
 def keep_good(
@@ -59,47 +59,48 @@ def keep_good(
     band_width: float = BAND_WIDTH,
     text: str = "text",
     lang: str = "lang",
-    doc_id: str = "doc_id",
 ) -> DataFrame:
     """The rows that `assess` keeps, with their own columns only."""
     mark = spare_name(docs, "kept")
-    kept = _verdicts(docs, model, band_width, text, lang, doc_id).where("kept").select("key", F.col("kept").alias(mark))
-    return attach(docs, row_key(doc_id, text_or_empty(text), lang), kept, "inner").drop(mark)
+    kept = _verdicts(docs, model, band_width, text, lang).where("kept").select("key", F.col("kept").alias(mark))
+    return attach(docs, text_key(text, lang), kept, "inner").drop(mark)
 
 
-def _verdicts(
-    docs: DataFrame, model: KneserNey | None, band_width: float, text: str, lang: str, doc_id: str
-) -> DataFrame:
-    model = model or KneserNey.fit(docs, text, lang)
+def _verdicts(docs: DataFrame, model: KneserNey | None, band_width: float, text: str, lang: str) -> DataFrame:
+    with stored_steps(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
+        texts = distinct_texts(docs, text, lang, scratch)
+        measured = store(_measured(texts, model or KneserNey.counted_on(one_per_group(texts)), scratch), "quality")
+
+    # One row for each of the model's at most 256 languages.
+    banded = measured.join(F.broadcast(_bands(measured.where("NOT base_failed"), band_width)), "language", "left")
+    kept = ~F.col("base_failed") & F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
+    return banded.select("key", *_COUNTS, "base_failed", kept.alias("kept"), banded.colRegex("`.*perplexity`"))
+
+
+def _measured(texts: DataFrame, model: KneserNey, scratch: Scratch) -> DataFrame:
     scorer = model.scorer
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = Words.of(batch["text"])
             measures = _counts(batch["text"], words) | scorer.score(words, batch["language"].to_numpy())
-            yield pa.record_batch({"key": batch["key"], "language": batch["language"], **measures})
+            yield pa.record_batch({name: batch[name] for name in ("key", "group", "language")} | measures)
 
-    key = row_key(doc_id, text_or_empty(text), lang).alias("key")
-    texts = docs.select(key, model.language(lang).alias("language"), text_or_empty(text).alias("text"))
+    texts = texts.select("key", "group", model.language("lang").alias("language"), "text")
     columns = [texts.drop("text").schema.toDDL(), *(f"{name} long" for name in _COUNTS), scorer.COLUMNS]
-    with stored_steps(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
-        measured = model.with_tails(scratch.keep(texts.mapInArrow(measure, ", ".join(columns)).dropDuplicates(["key"])))
-        words = F.col("n_words")
-        failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * words)
-        perplexity = F.pow(F.lit(10), -F.col("log_probability") / (words + 1))
-        measured = store(measured.withColumns({"base_failed": failed, "perplexity": perplexity}), "quality")
-
-    # One row for each of the model's at most 256 languages.
-    banded = measured.join(F.broadcast(_bands(measured.where("NOT base_failed"), band_width)), "language", "left")
-    kept = ~F.col("base_failed") & F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
-    return banded.select("key", *_COUNTS, "base_failed", kept.alias("kept"), banded.colRegex("`.*perplexity`"))
+    measured = model.with_tails(scratch.keep(texts.mapInArrow(measure, ", ".join(columns))))
+    words = F.col("n_words")
+    failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * words)
+    perplexity = F.pow(F.lit(10), -F.col("log_probability") / (words + 1))
+    return measured.withColumns({"base_failed": failed, "perplexity": perplexity})
 
 
 def _bands(measured: DataFrame, width: float) -> DataFrame:
+    groups = measured.groupBy("language", "group").agg(F.min_by("perplexity", "key").alias("perplexity"))
     # Rounding leaves a few thousand distinct values, so the quartiles of any number of rows are exact and cheap.
     quartiles = F.percentile(F.round(F.log10("perplexity"), 3), [0.25, 0.75])
     margin = F.greatest((quartiles[1] - quartiles[0]) * width, F.lit(math.log10(MIN_BAND_FACTOR)))
-    return measured.groupBy("language").agg(
+    return groups.groupBy("language").agg(
         F.pow(F.lit(10), quartiles[0] - margin).alias("min_perplexity"),
         F.pow(F.lit(10), quartiles[1] + margin).alias("max_perplexity"),
     )
