@@ -39,6 +39,14 @@ def test_a_relaxation_of_one_is_exact_search(scattered):
     assert sum(shards) == 1000 and max(shards) < 300
 
 
+def test_by_default_no_neighbour_is_missed_among_vectors_of_low_rank(spark):
+    random = np.random.default_rng(6)
+    vectors = list(enumerate((random.normal(size=(2000, 8)) @ random.normal(size=(8, 64))).tolist()))
+    rows = spark.createDataFrame(vectors, VECTORS)
+    found = sorted(neighbours.search(neighbours.build_index(rows), rows.where("vec_id % 50 = 0"), 5).collect())
+    assert [row[:3] for row in found] == [row[:3] for row in brute_force(vectors, vectors[::50], 5)]
+
+
 @pytest.mark.parametrize("shards, blocks", [(12, 3), (3, 7), (1, 2)])
 def test_each_shard_meets_each_block_once_in_waves_of_bounded_size(spark, shards, blocks):
     def meetings(wave: int) -> list:

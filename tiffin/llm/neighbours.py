@@ -18,7 +18,9 @@ from tiffin.llm.vantage_tree import VantageTree
 
 # The vector components that a task holds for a shard, and for a block of queries: 8 MB each.
 SHARD_VALUES = 1 << 20
-RELAXATION = 4.0
+
+# Exact search. How many neighbours a larger factor loses depends on the vectors, so that is for the caller to choose.
+RELAXATION = 1.0
 
 # Parquet would otherwise buffer a hundred rows before it first looks at their size.
 _TREES_PER_FILE = 4
