@@ -1,18 +1,19 @@
 """Secrets in texts, including credentials that come in several parts.
 
-A user name, a host or a random-looking string means little alone. Such weak candidates are reported only if an
-interval join finds a complementary part close by in the same scope: an identifier with its secret, or a secret with
-the endpoint that it opens. Only positions are shuffled, never a text or a secret.
+A user name, a host or a random-looking string means little alone. Such weak candidates are reported only if there is a
+complementary part anywhere in the same scope: an identifier with its secret, or a secret with the endpoint that it
+opens. Only positions are shuffled, never a text or a secret.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.llm.frames import attach, row_key, spare_name, store, text_or_empty
 from tiffin.llm.spans import let, masked, matches, running
+from tiffin.operators.joins import stack
 
 REACH = 300
 
@@ -90,7 +91,7 @@ PARTS = (
         needs=":=",
     ),
     Part("url_password", "secret", r"(?<=:)(?<=://[\w.%-]{1,64}:)[^\s/@]++(?=@)", _has_real_value, needs="@"),
-    Part("bare_key", "secret", r"(?<![\w+/-])[\w+/-]{24,128}+(?![\w+/-])={0,2}", _looks_random),
+    Part("bare_key", "secret", r"(?<![\w+/-])[\w+/-]{24,}+(?![\w+/-])={0,2}", _looks_random),
     Part(
         "endpoint",
         "endpoint",
@@ -116,7 +117,8 @@ def find_secrets(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", re
     """Add `secrets`, the findings in each whole text by position, in place of any column of that name.
 
     A finding has `start`, `end`, `kind`, `role`, `strong`, and as `partners` the complementary parts that lie in its
-    scope with at most `reach` characters between them. Each kind is matched on its own, leftmost first.
+    scope with at most `reach` characters between them, and the nearest there of each complementary kind however far
+    away. So `reach` does not change what is found. Each kind is matched on its own, leftmost first.
 
     Null and empty texts have no findings. Every row is kept. Rows with null or repeated ids are judged by their own
     text alone, and repeated rows get equal findings.
@@ -176,19 +178,39 @@ def _candidates(text: Column) -> Column:
 
 
 def _partners(parts: DataFrame, reach: int) -> DataFrame:
+    """Each part's complements in its scope: all within `reach`, and the nearest of each kind at any distance."""
+    complements = F.create_map(*(F.lit(value) for part in PARTS for value in (part.kind, _complements_of(part.kind))))
+    seeking = parts.withColumn("wanted", F.explode(complements[F.col("kind")]))
+    partner = F.struct("start", "end", "kind").alias("partner")
+    offered = parts.select("key", "scope", F.col("kind").alias("wanted"), partner)
+    links = stack([_within_reach(seeking, offered, reach), _nearest(seeking, offered)])
+    return links.groupBy("key", "kind", "start").agg(F.sort_array(F.collect_set("partner")).alias("partners"))
+
+
+def _within_reach(seeking: DataFrame, offered: DataFrame, reach: int) -> DataFrame:
     """The interval join. Parts meet only in stretches of `reach` characters, each of which can hold but a few."""
 
-    def stretches(margin: int) -> Column:
-        first, last = F.floor((F.col("start") - margin) / reach), F.floor((F.col("end") + margin) / reach)
-        return F.explode(F.sequence(first, last)).alias("stretch")
+    def in_stretches(parts: DataFrame, start: Column, end: Column) -> DataFrame:
+        return parts.withColumn("stretch", F.explode(F.sequence(F.floor(start / reach), F.floor(end / reach))))
 
-    complements = F.create_map(*(F.lit(value) for part in PARTS for value in (part.kind, _complements_of(part.kind))))
-    seeking = parts.withColumn("wanted", F.explode(complements[F.col("kind")])).select("*", stretches(reach))
-    partner = F.struct("start", "end", "kind").alias("partner")
-    offered = parts.select("key", "scope", F.col("kind").alias("wanted"), partner, stretches(0))
-    gap = F.greatest(F.col("partner.start") - F.col("end"), F.col("start") - F.col("partner.end"))
-    close = seeking.join(offered, ["key", "scope", "wanted", "stretch"]).where(gap <= reach)
-    return close.groupBy("key", "kind", "start").agg(F.sort_array(F.collect_set("partner")).alias("partners"))
+    seeking = in_stretches(seeking, F.col("start") - reach, F.col("end") + reach)
+    offered = in_stretches(offered, F.col("partner.start"), F.col("partner.end"))
+    return seeking.join(offered, ["key", "scope", "wanted", "stretch"]).where(_gap() <= reach)
+
+
+def _nearest(seeking: DataFrame, offered: DataFrame) -> DataFrame:
+    """Parts of one kind do not overlap, so the nearest is the last one before a part or the first one after it."""
+    scope = Window.partitionBy("key", "scope", "wanted")
+    sides = (F.last("partner", ignorenulls=True).over(scope.orderBy(order("start"))) for order in (F.asc, F.desc))
+    both = stack([seeking, offered.withColumn("start", F.col("partner.start"))])
+    beside = both.withColumn("sides", F.array(*sides)).where(F.isnotnull("kind"))
+    pairs = beside.withColumn("partner", F.explode(F.array_compact("sides")))
+    nearest = F.min_by("partner", F.struct(_gap(), "partner.start")).alias("partner")
+    return pairs.groupBy("key", "scope", "wanted", "kind", "start").agg(nearest)
+
+
+def _gap() -> Column:
+    return F.greatest(F.col("partner.start") - F.col("end"), F.col("start") - F.col("partner.end"))
 
 
 def _complements_of(kind: str) -> list[str]:
