@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,9 +12,12 @@ import pytest
 
 from tests.llm.corpora import documents, keeps_extra_columns, odd_documents, prose, sql_rows, with_clashing_columns
 from tiffin.llm import jobs, quality
+from tiffin.llm.copies import distinct_texts
+from tiffin.llm.held_out import word_perplexities
 from tiffin.llm.kneser_ney import KneserNey
 from tiffin.llm.words import Words
 from tiffin.operators.joins import stack
+from tiffin.workspace import Scratch
 
 
 def plain_counts(text: str | None) -> tuple:
@@ -120,6 +125,36 @@ def test_a_large_group_of_copies_weighs_as_one_text(spark):
     assert len(rows) == docs.count() and all(row.kept != row.text.startswith(menu) for row in rows)
 
 
+def test_gibberish_and_other_languages_are_rejected_even_if_they_look_like_prose(spark):
+    # The junk is made up for the test: prose whose longer words are replaced by random letters, and mislabelled prose.
+    draw = random.Random(11)
+
+    def garbled(text: str) -> str:
+        return re.sub("[a-z]{5,}", lambda word: "".join(draw.choices(string.ascii_lowercase, k=len(word[0]))), text)
+
+    clean = [prose(seed, 300) for seed in range(150)]
+    junk = [*(garbled(prose(seed, 300)) for seed in range(200, 205)), *(prose(seed, 300, "de") for seed in range(2))]
+    near_copies = [f"{junk[0]} {word}" for word in ("th", "an", "er", "on", "re", "ed")]
+    assert {row.text for row in quality.keep_good(documents(spark, clean + junk + near_copies)).collect()} == set(clean)
+
+
+def test_word_perplexities_equal_the_textbooks_without_a_texts_own_group(spark):
+    texts = [*(prose(seed, 200) for seed in range(30)), *(f"{prose(0, 200)} end{n}" for n in range(6)), "", "one"]
+    with Scratch(spark) as scratch:
+        docs = documents(spark, texts * 2).union(documents(spark, [prose(0, 60, "de")], None))
+        distinct = distinct_texts(docs, "text", "lang", scratch)
+        rows = distinct.where("lang = 'en'").collect()
+        found = {row.key: row.word_perplexity for row in word_perplexities(distinct, scratch).collect()}
+    assert len(rows) == len(texts) and len({row.group for row in rows}) == len(texts) - 6
+    for half in (0, 1):
+        counted = [[*row.text.split(), "</s>"] for row in rows if row.key == row.group and row.group % 2 != half]
+        textbook = TextbookModel(counted, 2**64)
+        for row in (row for row in rows if row.group % 2 == half):
+            logs = [math.log(textbook.probability(gram)) for gram in textbook.grams([*row.text.split(), "</s>"])]
+            assert found.pop(row.key) == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-9)
+    assert list(found.values()) == pytest.approx([2**64])
+
+
 @pytest.mark.parametrize("texts", [20, 0])
 def test_a_saved_model_scores_as_the_original(spark, tmp_path, texts):
     def scores(model: KneserNey) -> dict:

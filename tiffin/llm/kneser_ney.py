@@ -252,17 +252,26 @@ def _all_orders(top: DataFrame, alphabet: Alphabet) -> DataFrame:
     return stack(orders)
 
 
-def _discounted(grams: DataFrame, alphabet: Alphabet) -> DataFrame:
-    """The model's entries. Counts too sparse to estimate the three discounts get 0.5, 1 and 1.5."""
-    grams = grams.withColumn("language", F.shiftright("hash", _TOKEN_BITS))
-    times = {count: F.count_if(F.col("adjusted") == count) for count in (1, 2, 3, 4)}
+def estimated_discounts(count: str) -> Column:
+    """The three `discounts`, as an aggregate over one order's n-grams. Counts too sparse for it get 0.5, 1 and 1.5."""
+    times = {k: F.count_if(F.col(count) == k) for k in (1, 2, 3, 4)}
     ratio = F.try_divide(times[1], times[1] + 2 * times[2])
     estimated = F.array(*(k - (k + 1) * ratio * F.try_divide(times[k + 1], times[k]) for k in (1, 2, 3)))
     usable = (F.least(*times.values()) > 0) & (F.array_min(estimated) > 0)
-    discounts = F.when(usable, estimated).otherwise(F.lit([0.5, 1.0, 1.5])).alias("discounts")
+    return F.when(usable, estimated).otherwise(F.lit([0.5, 1.0, 1.5])).alias("discounts")
+
+
+def discount_of(count: str) -> Column:
+    """The one of a row's `discounts` that applies to its count."""
+    return F.element_at("discounts", F.least(count, F.lit(3)).cast("int"))
+
+
+def _discounted(grams: DataFrame, alphabet: Alphabet) -> DataFrame:
+    """The model's entries."""
+    grams = grams.withColumn("language", F.shiftright("hash", _TOKEN_BITS))
+    discounts, discount = estimated_discounts("adjusted"), discount_of("adjusted")
     # One row per order for each of at most 256 languages.
     grams = grams.join(F.broadcast(grams.groupBy("language", "n").agg(discounts)), ["language", "n"])
-    discount = F.element_at("discounts", F.least("adjusted", F.lit(3)).cast("int"))
     masks = F.array(*(F.lit(alphabet.masks(n)[1]).cast("long") for n in range(1, alphabet.order + 1)))
     contexts = grams.groupBy("n", F.col("hash").bitwiseAND(F.element_at(masks, F.col("n"))).alias("hash")).agg(
         F.sum("count").alias("count"), F.sum(discount).alias("mass"), F.sum("adjusted").cast("double").alias("total")

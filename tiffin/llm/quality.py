@@ -3,6 +3,9 @@
 Too high a perplexity means words in an order that the language does not have. Too low a one means text more uniform
 than prose, such as menus, shouting and runs of codes. The bands follow each language's own quartiles instead of cutting
 off a fixed share, so a clean corpus loses next to nothing.
+
+Gibberish and text in another language can have the form of prose. So a second perplexity is taken over all words. It
+has only an upper limit, because a sound text that shares passages with others gets a very low one.
 """
 
 import math
@@ -16,8 +19,10 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.copies import distinct_texts, one_per_group, text_key
 from tiffin.llm.frames import attach, spare_name, store, stored_steps
+from tiffin.llm.held_out import word_perplexities
 from tiffin.llm.kneser_ney import KneserNey
 from tiffin.llm.words import Words, owners, run_starts, scramble, totals
+from tiffin.operators.joins import lookup
 from tiffin.workspace import Scratch
 
 MIN_WORDS = 50
@@ -45,9 +50,12 @@ def assess(
     are too short or mostly repeats. The others set their language's `min_perplexity` and `max_perplexity`, and are kept
     if they lie between them, ends included. Without a `model`, one is fitted to all of `docs`.
 
+    A kept text's `word_perplexity` is also at most `max_word_perplexity`. It comes from a model of all words in the
+    other half of its language's texts in `docs`, and the limit from the quartiles of the texts which that model scores.
+
     Null and empty texts have no words and fail. A null language is a language of its own; one whose texts all fail has
     no band. Every row is returned and judged by its own text and language, whatever its id. Copies get equal verdicts.
-    A group of copies and near copies counts as one text, both in the model and towards the bands.
+    A group of copies and near copies counts as one text, both in the models and towards the bands.
     """
     verdicts = _verdicts(docs, model, band_width, text, lang)
     return attach(docs, text_key(text, lang), verdicts)
@@ -69,11 +77,16 @@ def keep_good(
 def _verdicts(docs: DataFrame, model: KneserNey | None, band_width: float, text: str, lang: str) -> DataFrame:
     with stored_steps(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
         texts = distinct_texts(docs, text, lang, scratch)
-        measured = store(_measured(texts, model or KneserNey.counted_on(one_per_group(texts)), scratch), "quality")
+        measured = _measured(texts, model or KneserNey.counted_on(one_per_group(texts)), scratch)
+        measured = store(measured.join(word_perplexities(texts, scratch), "key"), "quality")
 
+    passed = measured.where("NOT base_failed")
+    limits = store(_bands(passed, "word_perplexity", "model", band_width).drop("min_word_perplexity"), "word-limits")
     # One row for each of the model's at most 256 languages.
-    banded = measured.join(F.broadcast(_bands(measured.where("NOT base_failed"), band_width)), "language", "left")
-    kept = ~F.col("base_failed") & F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
+    banded = measured.join(F.broadcast(_bands(passed, "perplexity", "language", band_width)), "language", "left")
+    banded = lookup(banded, limits, ["model"], "left")
+    in_band = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
+    kept = ~F.col("base_failed") & in_band & (F.col("word_perplexity") <= F.col("max_word_perplexity"))
     return banded.select("key", *_COUNTS, "base_failed", kept.alias("kept"), banded.colRegex("`.*perplexity`"))
 
 
@@ -95,14 +108,14 @@ def _measured(texts: DataFrame, model: KneserNey, scratch: Scratch) -> DataFrame
     return measured.withColumns({"base_failed": failed, "perplexity": perplexity})
 
 
-def _bands(measured: DataFrame, width: float) -> DataFrame:
-    groups = measured.groupBy("language", "group").agg(F.min_by("perplexity", "key").alias("perplexity"))
+def _bands(measured: DataFrame, measure: str, model: str, width: float) -> DataFrame:
+    groups = measured.groupBy(model, "group").agg(F.min_by(measure, "key").alias("perplexity"))
     # Rounding leaves a few thousand distinct values, so the quartiles of any number of rows are exact and cheap.
     quartiles = F.percentile(F.round(F.log10("perplexity"), 3), [0.25, 0.75])
     margin = F.greatest((quartiles[1] - quartiles[0]) * width, F.lit(math.log10(MIN_BAND_FACTOR)))
-    return groups.groupBy("language").agg(
-        F.pow(F.lit(10), quartiles[0] - margin).alias("min_perplexity"),
-        F.pow(F.lit(10), quartiles[1] + margin).alias("max_perplexity"),
+    return groups.groupBy(model).agg(
+        F.pow(F.lit(10), quartiles[0] - margin).alias(f"min_{measure}"),
+        F.pow(F.lit(10), quartiles[1] + margin).alias(f"max_{measure}"),
     )
 
 
