@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, keeps_extra_columns, odd_documents, prose, sql_rows, with_clashing_columns
-from tiffin.llm import jobs, quality
+from tiffin.llm import block_sums, jobs, quality
 from tiffin.llm.copies import distinct_texts
 from tiffin.llm.held_out import word_perplexities
 from tiffin.llm.kneser_ney import KneserNey
@@ -138,6 +138,14 @@ def test_gibberish_and_other_languages_are_rejected_even_if_they_look_like_prose
     assert {row.text for row in quality.keep_good(documents(spark, clean + junk + near_copies)).collect()} == set(clean)
 
 
+def test_languages_share_no_counts_even_of_words_that_name_them(spark):
+    rows = [(0, "es", "de", 0), (1, "de", "es", 1), (2, "de", "ja", 2), (3, "de", "so", 3)]
+    distinct = spark.createDataFrame(rows, "key long, lang string, text string, group long").coalesce(1)
+    with Scratch(spark) as scratch:
+        found = {row.key: row.word_perplexity for row in word_perplexities(distinct, scratch).collect()}
+    assert found[1] == pytest.approx(found[3], rel=1e-9)
+
+
 def test_word_perplexities_equal_the_textbooks_without_a_texts_own_group(spark):
     texts = [*(prose(seed, 200) for seed in range(30)), *(f"{prose(0, 200)} end{n}" for n in range(6)), "", "one"]
     with Scratch(spark) as scratch:
@@ -155,6 +163,21 @@ def test_word_perplexities_equal_the_textbooks_without_a_texts_own_group(spark):
     assert list(found.values()) == pytest.approx([2**64])
 
 
+def test_word_perplexities_equal_the_textbooks_over_several_turns_and_shards(spark, monkeypatch):
+    monkeypatch.setattr(block_sums, "SHARD_HASHES", 500)
+    texts = [*(prose(seed, 200) for seed in range(30)), "a b " * 400, "b a " * 300, "", "one"]
+    rows = [(key, "en", text, key) for key, text in enumerate(texts)]
+    distinct = spark.createDataFrame(rows, "key long, lang string, text string, group long").coalesce(3)
+    with Scratch(spark) as scratch:
+        found = word_perplexities(distinct, scratch, turn_bytes=len("".join(texts)) - 1).collect()
+    textbooks = [TextbookModel([[*text.split(), "</s>"] for text in texts[half::2]], 2**64) for half in (1, 0)]
+    assert sorted(row.key for row in found) == list(range(len(texts)))
+    for row in found:
+        textbook = textbooks[row.key % 2]
+        logs = [math.log(textbook.probability(gram)) for gram in textbook.grams([*texts[row.key].split(), "</s>"])]
+        assert row.word_perplexity == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-9)
+
+
 @pytest.mark.parametrize("texts", [20, 0])
 def test_a_saved_model_scores_as_the_original(spark, tmp_path, texts):
     def scores(model: KneserNey) -> dict:

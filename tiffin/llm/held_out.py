@@ -2,80 +2,199 @@
 
 A model of all words learns its own texts by heart. So each language's groups of copies are dealt into two halves, and
 each half is scored by the model of the other. No word or n-gram is left out; they are identified by 64-bit hashes.
-Most trigrams are rare, so the counts are joined rather than broadcast.
+
+Texts are split once, into blocks of one language and half. From trigrams down to words, `block_sums` then adds up the
+blocks' counts and tells each those of the other half. The block that owns an n-gram counts it towards the next lower
+order. A large corpus takes each step in turns, so that only a part of its shuffle is on disk at any time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.copies import one_per_group
-from tiffin.llm.kneser_ney import discount_of, estimated_discounts
-from tiffin.llm.words import Words, earlier, offsets
-from tiffin.operators.joins import lookup
-from tiffin.workspace import Scratch
-
-_START, _END = 1, 2
-_TRIGRAM = ("first", "second", "word")
+from tiffin.llm.block_sums import group_numbers, grouped, received, summed
+from tiffin.llm.kneser_ney import discounts_from
+from tiffin.llm.words import Words, offsets, run_starts, scramble
+from tiffin.operators.joins import lookup, stack
+from tiffin.workspace import Parts, Scratch
 
 # The vocabulary is open, so every hash is a possible word. If all unseen words were one outcome, each would be as
 # likely as a rare known word, and gibberish would cost next to nothing.
 OUTCOMES = 2.0**64
 
+# A step takes one turn for so much text. Every turn reads all blocks, so beyond `MAX_TURNS` the turns grow instead.
+TURN_BYTES = 64 << 20
+MAX_TURNS = 8
 
-def word_perplexities(texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """For the `key` of each of the `distinct_texts`: its `word_perplexity`, and the `model` that scored it.
-
-    A word that a model has not seen gets only its share of what discounting frees. A model without texts gives every
-    text the perplexity `OUTCOMES`.
-    """
-    half = F.col("group").bitwiseAND(1)
-    counts = _trigrams(one_per_group(texts), half).withColumn("weight", F.lit(1))
-    scored = _trigrams(texts, 1 - half).withColumns({"settled": F.lit(0.0), "open": F.lit(1.0)})
-    for gram in (_TRIGRAM, _TRIGRAM[1:], _TRIGRAM[2:]):
-        counts = scratch.keep(counts.groupBy("model", *gram).agg(F.sum("weight").alias("adjusted")))
-        models = scratch.keep(counts.groupBy("model").agg(estimated_discounts("adjusted")))
-        scored = scratch.keep(_interpolated(scored, lookup(counts, models, ["model"]), gram))
-        # Lower orders count distinct predecessors, but a bigram that opens a text has none and keeps its plain count.
-        opens = F.col("second") == _START if gram == _TRIGRAM else F.lit(False)
-        counts = counts.withColumn("weight", F.when(opens, F.col("adjusted")).otherwise(1))
+# The first two words of every block. Each text is padded with two starts and an end.
+_START, _END = 0, 1
+_MULTIPLIER = 0x9E3779B97F4A7C15
 
-    probability = F.col("settled") + F.col("open") / OUTCOMES
-    perplexity = F.pow(F.lit(10), -F.avg(F.log10(probability))).alias("word_perplexity")
-    return scored.groupBy("key", "model").agg(perplexity)
+# A block is counted by its `model` and scored by its `scorer`. `weights` is what each position adds to the next order.
+_BLOCK = (
+    "block long, model long, scorer long, half long, positions long, keys array<long>, "
+    "words binary, codes binary, weights binary, trigrams binary, bigrams binary"
+)
+_SUMS = {3: "trigrams", 2: "bigrams"}
 
 
-def _trigrams(texts: DataFrame, half: Column) -> DataFrame:
-    """The trigram that ends at each word and at each text's end, with the text's `key` and the `model` of a half."""
+def word_perplexities(texts: DataFrame, scratch: Scratch, turn_bytes: int = TURN_BYTES) -> DataFrame:
+    """For the `key` of each of the `distinct_texts`: its `word_perplexity`, and the `model` that scored it.
 
+    A word that a model has not seen gets only its share of what discounting frees. A model without texts gives every
+    text the perplexity `OUTCOMES`. `turn_bytes` changes the need for disk, but not the result.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    turns = min(MAX_TURNS, size // turn_bytes + 1)
+    new_parts = partial(Parts, scratch, F.pmod("block", F.lit(turns)))
+    blocks, models, scores = new_parts(), [], []
+    blocks.add(_blocks(texts))
+    positions = blocks.read().agg(F.sum("positions")).first()[0] or 0
+    for n in (3, 2, 1):
+        answers, informed = new_parts(), new_parts()
+        # A block has far fewer distinct words than pairs of them.
+        ranges = turns if n > 1 else -(-turns // 2)
+        for turn in range(ranges):
+            counted = blocks.read().drop("keys", *_SUMS.values())
+            answers.add(summed(counted, partial(_counts, n), positions, turn, ranges))
+        models.append(scratch.keep(_models(answers.read(), n)))
+        for own, told in zip(blocks.drain(turns), answers.drain(turns), strict=True):
+            told = told.select("block", "shard", "small", "large").groupBy("block")
+            if n > 1:
+                informed.add(own.groupBy("block").cogroup(told).applyInArrow(_informing(n), _BLOCK))
+                continue
+            scorers = own.select("block", "scorer")
+            for order in models:
+                scorers = lookup(scorers, order, ["scorer"], "left")
+            paired = own.join(scorers.drop("scorer"), "block").groupBy("block").cogroup(told)
+            scores.append(scratch.keep(paired.applyInArrow(_scored, "key long, model long, word_perplexity double")))
+        blocks = informed
+    return stack(scores)
+
+
+def _blocks(texts: DataFrame) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = Words.of(batch["text"])
-            tokens, counts = np.insert(words.hashes()[words.codes], offsets(words.counts)[1:], _END), words.counts + 1
-            owners = {name: np.repeat(batch[name].to_numpy(), counts) for name in ("key", "model")}
-            trigrams = (earlier(tokens, counts, back, _START) for back in (2, 1, 0))
-            yield pa.record_batch(owners | dict(zip(_TRIGRAM, trigrams)))
-
-    texts = texts.select("key", F.xxhash64("lang", half).alias("model"), "text")
-    return texts.mapInArrow(split, ", ".join(f"{name} long" for name in ("key", "model", *_TRIGRAM)))
-
-
-def _interpolated(scored: DataFrame, counts: DataFrame, gram: tuple[str, ...]) -> DataFrame:
-    """Add one order's part to each `settled` probability, and leave `open` the weight of the lower orders."""
-    whole, context = F.xxhash64("model", *gram), F.xxhash64("model", *gram[:-1])
-    grams = counts.select(whole.alias("hash"), (F.col("adjusted") - discount_of("adjusted")).alias("kept"))
-    contexts = counts.groupBy(context.alias("hash")).agg(
-        F.sum(discount_of("adjusted")).alias("freed"), F.sum("adjusted").alias("total")
-    )
-    for hashed, entries in ((whole, grams), (context, contexts)):
-        scored = lookup(scored.withColumn("hash", hashed), entries, ["hash"], "left")
-    return scored.selectExpr(
+            starts = np.flatnonzero(run_starts(batch["model"].to_numpy()))
+            for start, end in zip(starts, [*starts[1:], len(batch)]):
+                yield _block(batch[start:end])
+
+    half = F.col("group").bitwiseAND(1)
+    named = texts.select(
         "key",
-        "model",
-        *gram[1:],
-        "settled + open * coalesce(kept / total, 0) AS settled",
-        "open * coalesce(freed / total, 1) AS open",
+        "text",
+        (F.col("key") == F.col("group")).alias("counted"),
+        half.alias("half"),
+        F.xxhash64("lang").alias("language"),
+        F.xxhash64("lang", half).alias("model"),
+        F.xxhash64("lang", 1 - half).alias("scorer"),
+    )
+    return named.sortWithinPartitions("model").mapInArrow(split, _BLOCK)
+
+
+def _block(texts: pa.RecordBatch) -> pa.RecordBatch:
+    words = Words.of(texts["text"])
+    bounds = offsets(words.counts + 3)
+    codes = np.full(bounds[-1], -1, np.int32)
+    codes[bounds[:-1]], codes[bounds[:-1] + 1], codes[bounds[1:] - 1] = _START, _START, _END
+    codes[codes < 0] = words.codes + 2
+    # Words are scrambled first, or the Spanish word "de" and the German word "es" would have one hash.
+    hashes = scramble(scramble(np.concatenate([[_START, _END], words.hashes()])) ^ texts["language"][0].as_py())
+    counted = np.repeat(texts["counted"].to_numpy(zero_copy_only=False), words.counts + 3) & (codes != _START)
+    return pa.record_batch(
+        {
+            "block": texts["key"][:1],
+            **{name: texts[name][:1] for name in ("model", "scorer", "half")},
+            "positions": [len(codes)],
+            "keys": [texts["key"].to_numpy()],
+            "words": [hashes.tobytes()],
+            "codes": [_compressed(codes)],
+            "weights": [_compressed(counted.view(np.uint8))],
+            **{name: [b""] for name in _SUMS.values()},
+        }
     )
+
+
+def _grams(block: dict, codes: np.ndarray, n: int) -> np.ndarray:
+    """The hash of the n-gram that ends at each position, with the block's half as its lowest bit."""
+    hashes = tokens = np.frombuffer(block["words"], np.uint64).take(codes)
+    for _ in range(1, n):
+        hashes = np.roll(hashes, 1)
+        hashes *= _MULTIPLIER
+        hashes += tokens
+    hashes |= 1
+    hashes ^= 1 - block["half"]
+    return hashes
+
+
+def _counts(n: int, block: dict, is_wanted: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each wanted n-gram's adjusted count. Below trigrams, also how many words follow it once, twice, more, in all."""
+    codes, weights = _expanded(block["codes"]), _expanded(block["weights"])
+    grams = _grams(block, codes, n)
+    at = np.flatnonzero(is_wanted(grams))
+    own = weights[at].astype(np.int64)
+    if n == 3:
+        return grams[at], own[None]
+    # Lower orders count distinct predecessors, but a bigram that opens a text has none and keeps its plain count.
+    adjusted = np.where((codes[at - 1] == _START) & (n == 2), own, own > 0)
+    following = weights.take(at + 1, mode="wrap").astype(np.int64)
+    return grams[at], np.stack([adjusted, following == 1, following == 2, following > 2, following])
+
+
+def _models(answers: DataFrame, n: int) -> DataFrame:
+    """For each model, as `scorer`: one order's discounts, and its n-grams counted once, twice, more and in all."""
+    times = dict(enumerate(map(F.sum, ("once", "twice", "thrice", "four_times")), start=1))
+    tallies = F.array(times[1], times[2], F.sum("ever") - times[1] - times[2], F.sum("total"))
+    order = F.struct(discounts_from(times), tallies.alias("tallies"))
+    return answers.groupBy(F.col("model").alias("scorer")).agg(order.alias(f"order{n}"))
+
+
+def _informing(n: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Gives a block the other half's sums for its n-grams, and as weights the counts of those that it owns."""
+
+    def inform(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        (block,) = rows.to_pylist()
+        order, firsts = grouped(_grams(block, _expanded(block["codes"]), n))
+        weights = np.zeros(len(order), np.int64)
+        weights[order[firsts]], sums = received(answers, len(firsts))
+        return pa.Table.from_pylist([block | {"weights": _compressed(weights), _SUMS[n]: _compressed(sums)}])
+
+    return inform
+
+
+def _scored(rows: pa.Table, answers: pa.Table) -> pa.Table:
+    (block,) = rows.to_pylist()
+    codes = _expanded(block["codes"])
+    probability = np.full(len(codes), 1 / OUTCOMES)
+    for n in (1, 2, 3) if block["order1"] else ():
+        order, firsts = grouped(_grams(block, codes, n))
+        grams, discounts = group_numbers(order, firsts), np.array([0, *block[f"order{n}"]["discounts"]])
+        sums = _expanded(block[_SUMS[n]]).reshape(-1, len(firsts)) if n > 1 else received(answers, len(firsts))[1]
+        if n == 1:
+            followers, contexts = np.array(block["order1"]["tallies"])[:, None], 0
+        kept, freed = sums[0] - discounts[np.minimum(sums[0], 3)], (discounts[1:, None] * followers[:3]).sum(axis=0)
+        total = followers[3][contexts]
+        np.divide(kept[grams] + freed[contexts] * probability, total, out=probability, where=total > 0)
+        followers, contexts = sums[1:], np.roll(grams, 1)
+
+    starts = np.flatnonzero(codes == _START)[::2]
+    logs = np.add.reduceat(np.where(codes == _START, 0, np.log10(probability)), starts)
+    perplexities = 10 ** (-logs / (np.diff(starts, append=len(codes)) - 2))
+    return pa.table({"key": block["keys"], "model": [block["scorer"]] * len(starts), "word_perplexity": perplexities})
+
+
+def _compressed(values: np.ndarray) -> bytes:
+    """Integers that are not negative, as their width and then one plane of bytes after another."""
+    narrow = values.astype(np.min_scalar_type(values.max()), order="C").ravel()
+    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
+    return bytes([narrow.itemsize]) + zstandard.compress(np.ascontiguousarray(planes), 1)
+
+
+def _expanded(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    return np.stack(list(planes), axis=1).view(f"u{packed[0]}").ravel()

@@ -254,7 +254,11 @@ def _all_orders(top: DataFrame, alphabet: Alphabet) -> DataFrame:
 
 def estimated_discounts(count: str) -> Column:
     """The three `discounts`, as an aggregate over one order's n-grams. Counts too sparse for it get 0.5, 1 and 1.5."""
-    times = {k: F.count_if(F.col(count) == k) for k in (1, 2, 3, 4)}
+    return discounts_from({k: F.count_if(F.col(count) == k) for k in (1, 2, 3, 4)})
+
+
+def discounts_from(times: dict[int, Column]) -> Column:
+    """As `estimated_discounts`, from the numbers of n-grams that were counted 1 to 4 `times`."""
     ratio = F.try_divide(times[1], times[1] + 2 * times[2])
     estimated = F.array(*(k - (k + 1) * ratio * F.try_divide(times[k + 1], times[k]) for k in (1, 2, 3)))
     usable = (F.least(*times.values()) > 0) & (F.array_min(estimated) > 0)
