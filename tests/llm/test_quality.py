@@ -178,6 +178,15 @@ def test_word_perplexities_equal_the_textbooks_over_several_turns_and_shards(spa
         assert row.word_perplexity == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-9)
 
 
+def test_only_texts_with_copies_are_stored_again(spark):
+    texts = [prose(seed, 100) for seed in range(20)]
+    with Scratch(spark) as scratch:
+        distinct = distinct_texts(documents(spark, [*texts, texts[0]]), "text", "lang", scratch)
+        assert sorted(row.text for row in distinct.collect()) == sorted(texts)
+        stored = spark.read.schema("text string").parquet(*distinct.inputFiles()).dropna()
+        assert [row.text for row in stored.collect()] == texts[:1]
+
+
 @pytest.mark.parametrize("texts", [20, 0])
 def test_a_saved_model_scores_as_the_original(spark, tmp_path, texts):
     def scores(model: KneserNey) -> dict:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm import jaccard
-from tiffin.llm.frames import text_or_empty
+from tiffin.llm.frames import sifted, text_or_empty
 from tiffin.operators.joins import lookup
 from tiffin.workspace import Scratch
 
@@ -18,13 +18,17 @@ def distinct_texts(docs: DataFrame, text: str, lang: str, scratch: Scratch) -> D
     """Each `text` once per `lang`, with its `key` and its `group`: the smallest key among its near copies there.
 
     Near copies are those of `jaccard.find_groups`. The text whose key names a group stands for it in counts.
+    Only texts with copies or near copies are shuffled and stored. The others are read from `docs` at each use.
     """
     columns = {"key": text_key(text, lang), "lang": F.col(lang).cast("string"), "text": text_or_empty(text)}
     texts = docs.select(*(column.alias(name) for name, column in columns.items()))
     family = F.xxhash64("component_id", "lang").alias("family")
-    members = scratch.keep(jaccard.find_groups(texts, doc_id="key").select("key", family).distinct())
+    members = scratch.keep(jaccard.find_groups(texts, doc_id="key").groupBy("key", family).count())
     groups = lookup(members, members.groupBy("family").agg(F.min("key").alias("group")), ["family"])
-    return scratch.keep(texts.dropDuplicates(["key"]).join(groups.drop("family"), "key"))
+    groups = scratch.keep(groups.drop("family"))
+    copied = scratch.keep(groups.where("count > 1 OR key != group").select("key"))
+    grouped = scratch.keep(sifted(texts, copied, "key").dropDuplicates(["key"]).join(groups.drop("count"), "key"))
+    return sifted(texts, copied, "key", "left_anti").withColumn("group", F.col("key")).unionByName(grouped)
 
 
 def one_per_group(texts: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tiffin.llm.frames import sifted
 from tiffin.llm.shingles import ShingleSets
 from tiffin.operators.components import connected_components
 from tiffin.operators.joins import lookup
@@ -24,7 +25,6 @@ BLOCK_BYTES = 3 << 20
 _BLOCK_TEXTS = 1024
 
 _ENVOYS_PER_BLOCK = 32
-_SIEVE_WORDS = 1 << 21
 
 
 @dataclass
@@ -62,7 +62,7 @@ class Verification:
         """The members' texts, each with the first of its neighbourhoods as `home`, and its `weight` in bytes."""
         homes = self.members.groupBy("node").agg(F.min("pivot").alias("home"))
         weight = F.greatest(F.octet_length("text"), F.lit(self.block_bytes // _BLOCK_TEXTS))
-        candidates = _sifted(self.texts, self.members).dropDuplicates(["node"]).join(homes, "node")
+        candidates = sifted(self.texts, self.members, "node").dropDuplicates(["node"]).join(homes, "node")
         return self.scratch.keep(candidates.withColumn("weight", weight))
 
     @cached_property
@@ -140,11 +140,3 @@ def _sets(tile: pa.Table, width: int) -> tuple[np.ndarray, ShingleSets]:
 
 def _block(draw: int) -> Column:
     return F.struct("home", F.pmod(F.xxhash64(F.lit(draw), "node"), "blocks").alias("block")).alias("tile")
-
-
-def _sifted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The texts with a wanted `node` and few others, found without a shuffle by a bitmap of fixed size."""
-    word = F.pmod(F.shiftright("node", 6), F.lit(_SIEVE_WORDS))
-    bit = F.expr("shiftleft(1L, int(node & 63))")
-    sieve = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    return texts.join(F.broadcast(sieve), (F.col("word") == word) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
