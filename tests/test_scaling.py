@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from tests.extracts import at
 from tiffin.analytics import audits, finance, pricing
 from tiffin.operators.joins import lookup, with_children
+from tiffin.plans.quality_runs import json_canonical
 from tiffin.session import configure
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Sources
 from tiffin.tables import Table
 from tiffin.warehouse import layout, records
 from tiffin.warehouse.star import SourceStar
+from tiffin.workspace import stored_bytes
 
 
 @pytest.fixture
@@ -103,3 +105,16 @@ def test_a_table_is_only_read_within_the_range_of_a_batch(spark, tmp_path, plan)
     assert "GreaterThanOrEqual(id,90), LessThanOrEqual(id,95)" in plan(found)
     assert sorted(found.collect()) == [(90,), (95,)]
     assert table.find(spark.range(0), ["id"]).isEmpty()
+
+
+@pytest.fixture
+def outgrown(spark, data_dir):
+    """A session whose limit for broadcasts is a twentieth of the smallest extract's delivery feed."""
+    session = configure(spark.newSession())
+    feed_bytes = stored_bytes(spark, f"{data_dir}/sf0.001/delivery_feed.parquet")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", feed_bytes // 20)
+    return session
+
+
+def test_the_payloads_of_a_large_feed_are_not_broadcast(outgrown, data_dir, plan):
+    assert "Broadcast" not in plan(json_canonical(outgrown, f"{data_dir}/sf0.001"))
