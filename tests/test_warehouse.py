@@ -348,3 +348,12 @@ def test_exporting_a_month_again_replaces_only_that_month(spark, tmp_path):
     export_sales(SourceStar(Extract().sources(spark, tmp_path / "none")), str(export), [date(2024, 2, 1)])
     assert spark.read.parquet(str(export)).groupBy("order_month").count().collect() == [(date(2024, 1, 1), 4)]
     assert set(export.glob("order_month=*/*")) == january
+
+
+def test_a_strict_load_refuses_a_bad_record_before_it_shuffles_any(spark, tmp_path, monkeypatch):
+    warehouse, extract = Warehouse(spark), Extract()
+    extract.user("u1", "Anna", None, "2024-03-01")
+    staging.stage_feed(warehouse, extract.sources(spark, tmp_path), feeds.USER_DOCS)
+    monkeypatch.setattr(detail, "settle", lambda *_: pytest.fail("The batch was shuffled."))
+    with pytest.raises(ConstraintViolation):
+        detail.load_table(warehouse, layout.USERS, "fail")
