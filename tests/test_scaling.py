@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.extracts import at
 from tiffin.analytics import audits, finance, pricing
+from tiffin.operators.effects import ridge_effects
 from tiffin.operators.joins import lookup, with_children
 from tiffin.plans.quality_runs import json_canonical
 from tiffin.session import configure
@@ -118,3 +119,22 @@ def outgrown(spark, data_dir):
 
 def test_the_payloads_of_a_large_feed_are_not_broadcast(outgrown, data_dir, plan):
     assert "Broadcast" not in plan(json_canonical(outgrown, f"{data_dir}/sf0.001"))
+
+
+def test_the_deliveries_of_a_large_feed_are_not_broadcast_to_their_orders(outgrown, data_dir, plan):
+    deliveries = SourceStar.parquet(outgrown, f"{data_dir}/sf0.001").accepted(layout.DELIVERIES)
+    orders = outgrown.range(10**6).selectExpr("string(id) AS order_key")
+    assert "Broadcast" not in plan(lookup(deliveries, orders, ["order_key"]))
+
+
+def test_no_step_of_the_ridge_solver_broadcasts_a_vector(spark, plan, monkeypatch):
+    steps, keep = [], Scratch.keep
+
+    def watched(scratch: Scratch, rows: DataFrame) -> DataFrame:
+        steps.append(plan(rows))
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", watched)
+    cells = spark.sql("SELECT 1 AS who, 1 AS whom, 2 AS n, 6D AS excess")
+    assert ridge_effects(cells, "who", "whom", penalty=2.0).first().effect == pytest.approx(1)
+    assert steps[2:] and not any("Broadcast" in step for step in steps[2:])

@@ -52,11 +52,15 @@ def ridge_effects(
 
 
 def _with_correction(state: DataFrame, cells: DataFrame, factor: str, control: str) -> DataFrame:
-    """Add the preconditioned residual and its product with the reduced normal matrix."""
+    """Add the preconditioned residual and its product with the reduced normal matrix.
+
+    The vectors are shuffled, because a broadcast would take each through the application's own process at every step.
+    """
     state = state.withColumn("correction", F.expr("residual / diagonal"))
-    spread = lookup(cells, state.select(factor, "correction"), [factor])
+    spread = lookup(cells, state.select(factor, "correction").hint("shuffle_hash"), [factor])
     absorbed = spread.groupBy(control).agg(F.sum(F.expr("share * correction")).alias("absorbed"))
-    echo = lookup(cells, absorbed, [control]).groupBy(factor).agg(F.sum(F.expr("n * absorbed")).alias("echo"))
+    returned = lookup(cells, absorbed.hint("shuffle_hash"), [control])
+    echo = returned.groupBy(factor).agg(F.sum(F.expr("n * absorbed")).alias("echo")).hint("shuffle_hash")
     return state.join(echo, factor).withColumn("correction_image", F.expr("weight * correction - echo")).drop("echo")
 
 
