@@ -17,7 +17,7 @@ from tiffin.sources.feeds import Sources
 from tiffin.tables import Table
 from tiffin.warehouse import layout, records
 from tiffin.warehouse.star import SourceStar
-from tiffin.workspace import stored_bytes
+from tiffin.workspace import Scratch, stored_bytes
 
 
 @pytest.fixture
@@ -138,3 +138,13 @@ def test_no_step_of_the_ridge_solver_broadcasts_a_vector(spark, plan, monkeypatc
     cells = spark.sql("SELECT 1 AS who, 1 AS whom, 2 AS n, 6D AS excess")
     assert ridge_effects(cells, "who", "whom", penalty=2.0).first().effect == pytest.approx(1)
     assert steps[2:] and not any("Broadcast" in step for step in steps[2:])
+
+
+def test_tables_and_scratch_files_are_much_smaller_than_plain_parquet(spark, tmp_path):
+    rows = spark.range(20_000, numPartitions=1).selectExpr("id", "to_json(struct(id, md5(string(id)))) AS document")
+    rows.write.parquet(f"{tmp_path}/plain")
+    table = Table(spark, f"{tmp_path}/table", rows.schema)
+    table.append(rows)
+    with Scratch(spark) as scratch:
+        sizes = [stored_bytes(spark, *stored.inputFiles()) for stored in (table.read(), scratch.keep(rows))]
+    assert max(sizes) < 0.7 * stored_bytes(spark, f"{tmp_path}/plain")
