@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.extracts import at
+from tests.extracts import at, six_orders
 from tiffin.analytics import audits, finance, pricing
 from tiffin.operators.effects import ridge_effects
 from tiffin.operators.joins import lookup, with_children
@@ -15,8 +15,9 @@ from tiffin.session import configure
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Sources
 from tiffin.tables import Table
-from tiffin.warehouse import layout, records
+from tiffin.warehouse import layout, records, staging
 from tiffin.warehouse.star import SourceStar
+from tiffin.warehouse.store import Warehouse
 from tiffin.workspace import Scratch, stored_bytes
 
 
@@ -148,3 +149,13 @@ def test_tables_and_scratch_files_are_much_smaller_than_plain_parquet(spark, tmp
     with Scratch(spark) as scratch:
         sizes = [stored_bytes(spark, *stored.inputFiles()) for stored in (table.read(), scratch.keep(rows))]
     assert max(sizes) < 0.7 * stored_bytes(spark, f"{tmp_path}/plain")
+
+
+def test_later_documents_meet_the_stored_ones_without_a_shuffle_of_their_own(scattered, tmp_path, plan, monkeypatch):
+    warehouse, users = Warehouse(scattered), six_orders().sources(scattered, tmp_path).read(feeds.USER_DOCS)
+    staging.land(warehouse, feeds.USER_DOCS, users)
+    monkeypatch.setattr(staging, "settle", lambda matched, *_: plan(matched))
+    with Scratch(scattered) as scratch:
+        steps = staging.LOADS[feeds.USER_DOCS].classify(users, warehouse.table(layout.STG_USERS), scratch)
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", steps)
+    assert shuffled and not any("object_value#" in columns for columns in shuffled)
