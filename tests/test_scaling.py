@@ -159,3 +159,8 @@ def test_later_documents_meet_the_stored_ones_without_a_shuffle_of_their_own(sca
         steps = staging.LOADS[feeds.USER_DOCS].classify(users, warehouse.table(layout.STG_USERS), scratch)
     shuffled = re.findall(r"\) Exchange\nInput (.*)", steps)
     assert shuffled and not any("object_value#" in columns for columns in shuffled)
+
+
+def test_a_lookup_shuffles_only_the_columns_that_it_was_given(session, plan):
+    steps = plan(lookup(session.range(90, numPartitions=2), session.range(9, numPartitions=2), ["id"]))
+    assert re.findall(r"\) Exchange\nInput \[(\d+)\]", steps) == ["1", "1"]
