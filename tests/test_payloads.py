@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.extracts import Extract, at
-from tiffin.functions import json_values
+from tiffin.functions import dump_values, json_values
 from tiffin.functions.money import line_total
 from tiffin.operators.payloads import parse_payloads, read_fields
 from tiffin.plans.quality_runs import json_canonical
@@ -172,3 +172,20 @@ def test_staged_payloads_keep_their_whole_value(spark, tmp_path, data_dir):
     for row in staged:
         assert exact(row.object_value) == exact(sent[row.feed_offset])
         assert_keys_sorted(row.object_value)
+
+
+@pytest.mark.parametrize("cut_times", [False, True])
+def test_common_dates_are_unwrapped_as_if_parsed_but_without_it(spark, monkeypatch, cut_times):
+    def unwrapped(times: list[str], beside: str = "null") -> list:
+        texts = [(f'{{"a": [{{ "$date" : "{time}" }}], "at": {beside}}}',) for time in times]
+        plain = dump_values.unwrapped(F.col("text"), ["at"], cut_times)
+        return [json.loads(row[0])["a"] for row in spark.createDataFrame(texts, "text string").select(plain).collect()]
+
+    fractions = ("", ".0", ".000000", ".5", ".120", ".000001", ".123456", ".100000000")
+    common = [f"2024-{day}T23:59:50{fraction}Z" for day in ("01-31", "02-28", "04-30") for fraction in fractions]
+    rare = [f"{day}T00:00:00Z" for day in ("2023-02-29", "2024-02-29", "2024-04-31", "2024-13-01")]
+    rare += [f"2024-01-01T{time}" for time in ("24:00:00Z", "00:00:00+03:00", "00:00:00.1234567Z", "00:00:00.Z")]
+    parsed = unwrapped(common + rare, beside='"2024-01-01 00:00:00"')
+    assert unwrapped(common + rare) == parsed
+    monkeypatch.setattr(dump_values, "_in_utc", F.raise_error)
+    assert unwrapped(common) == parsed[: len(common)]
