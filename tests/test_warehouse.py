@@ -357,3 +357,17 @@ def test_a_strict_load_refuses_a_bad_record_before_it_shuffles_any(spark, tmp_pa
     monkeypatch.setattr(detail, "settle", lambda *_: pytest.fail("The batch was shuffled."))
     with pytest.raises(ConstraintViolation):
         detail.load_table(warehouse, layout.USERS, "fail")
+
+
+def test_only_records_that_are_set_aside_take_their_business_keys_along(spark, tmp_path, monkeypatch):
+    warehouse, extract, settle, carried = Warehouse(spark), Extract(), detail.settle, []
+    extract.user("u1", "Anna", "anna", "2024-03-01")
+    extract.user("u2", "Boris", None, "2024-03-01")
+
+    def watched(judged, *arguments):
+        carried.extend(as_text(judged.collect(), "user_id", "user_key"))
+        return settle(judged, *arguments)
+
+    monkeypatch.setattr(detail, "settle", watched)
+    jobs.load_tables(warehouse, extract.sources(spark, tmp_path), layout.USERS)
+    assert carried == ["u1 None", "u2 u2"]
