@@ -164,3 +164,8 @@ def test_later_documents_meet_the_stored_ones_without_a_shuffle_of_their_own(sca
 def test_a_lookup_shuffles_only_the_columns_that_it_was_given(session, plan):
     steps = plan(lookup(session.range(90, numPartitions=2), session.range(9, numPartitions=2), ["id"]))
     assert re.findall(r"\) Exchange\nInput \[(\d+)\]", steps) == ["1", "1"]
+
+
+def test_events_are_staged_without_a_shuffle(sources, plan):
+    events = sources.read(feeds.BONUS_OUTBOX)
+    assert "Exchange" not in plan(staging.LOADS[feeds.BONUS_OUTBOX].stored_form(events, at("2024-03-01")))
