@@ -10,6 +10,7 @@ from tests.extracts import at, six_orders
 from tiffin.analytics import audits, finance, pricing
 from tiffin.operators.effects import ridge_effects
 from tiffin.operators.joins import lookup, with_children
+from tiffin.operators.merge import INSERTED, OUTCOME, settle_latest
 from tiffin.plans.quality_runs import json_canonical
 from tiffin.session import configure
 from tiffin.sources import feeds
@@ -169,3 +170,40 @@ def test_a_lookup_shuffles_only_the_columns_that_it_was_given(session, plan):
 def test_events_are_staged_without_a_shuffle(sources, plan):
     events = sources.read(feeds.BONUS_OUTBOX)
     assert "Exchange" not in plan(staging.LOADS[feeds.BONUS_OUTBOX].stored_form(events, at("2024-03-01")))
+
+
+@pytest.fixture
+def kept_steps(plan, monkeypatch) -> list[str]:
+    """The plans of all that is written to scratch folders."""
+    steps, keep = [], Scratch.keep
+
+    def watched(scratch: Scratch, rows: DataFrame) -> DataFrame:
+        steps.append(plan(rows))
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", watched)
+    return steps
+
+
+@pytest.mark.parametrize("feed", [feeds.ORDER_DOCS, feeds.DELIVERY_FEED], ids=lambda feed: feed.name)
+def test_a_first_load_picks_and_numbers_its_rows_in_one_shuffle(scattered, data_dir, kept_steps, feed):
+    warehouse = Warehouse(scattered)
+    staging.land(warehouse, feed, Sources.parquet(scattered, f"{data_dir}/sf0.01").read(feed))
+    assert "".join(kept_steps).count(") Exchange\n") == 1
+    keys, ids = zip(*sorted(warehouse.read(staging.LOADS[feed].spec).select("object_id", "id").collect()))
+    assert list(ids) == list(range(1, len(set(keys)) + 1))
+
+
+@pytest.mark.parametrize(
+    ("key", "latest"),
+    [("greatest(id, 29999)", range(29_999, 90_000)), ("id div 5", range(4, 90_000, 5))],
+    ids=["one key", "all keys"],
+)
+def test_many_versions_are_reduced_before_they_are_dealt_into_ranges(scattered, kept_steps, key, latest):
+    versions = scattered.range(90_000, numPartitions=4).selectExpr(
+        f"{key} AS k", "id AS version", "bigint(NULL) AS id", f"'{INSERTED}' AS {OUTCOME}"
+    )
+    with Scratch(scattered) as scratch:
+        batch = settle_latest(versions, ["k"], ["version"], 0, scratch)
+        assert sorted(batch.changes().select("id", "version").collect()) == list(enumerate(latest, start=1))
+    assert kept_steps[0].index("row_number(), 1, Partial") < kept_steps[0].index(") Exchange\n")
