@@ -187,6 +187,33 @@ def test_only_texts_with_copies_are_stored_again(spark):
         assert [row.text for row in stored.collect()] == texts[:1]
 
 
+def test_distinct_texts_are_read_only_to_be_sized_and_split(spark, monkeypatch):
+    texts, reads = [prose(seed, 100) for seed in range(20)], spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    def watched(docs, *_):
+        distinct = docs.selectExpr("xxhash64(text, lang) AS key", "lang", "text").selectExpr("*", "key AS group")
+        return distinct.coalesce(1).mapInArrow(counting, distinct.schema)
+
+    monkeypatch.setattr(quality, "distinct_texts", watched)
+    assert len(quality.assess(documents(spark, texts)).where("kept IS NOT NULL").collect()) == len(texts)
+    assert reads.value == 2 * len(texts)
+
+
+def test_a_vocabulary_from_many_shards_has_the_most_frequent_words_with_ties_by_spelling(spark, monkeypatch):
+    monkeypatch.setattr("tiffin.llm.word_blocks.SHARD_BYTES", 500)
+    texts = [*(prose(seed, 40) for seed in range(12)), "é z Z " * 9, ""]
+    alphabet = KneserNey.counted_on(documents(spark, texts), vocabulary_size=70).scorer.alphabet
+    times = Counter(" ".join(texts).split())
+    ranked = sorted(times, key=lambda word: (-times[word], word))[:70]
+    tokens = alphabet.tokens(Words.of(pa.array([" ".join(ranked)])), np.array([1]))
+    assert tokens[:-1].tolist() == list(alphabet.outcomes[-70:])
+
+
 @pytest.mark.parametrize("texts", [20, 0])
 def test_a_saved_model_scores_as_the_original(spark, tmp_path, texts):
     def scores(model: KneserNey) -> dict:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tiffin.llm.words import as_lists, offsets, run_starts
+from tiffin.llm.words import as_binary, as_lists, offsets, run_starts
 
 # The number of hashes that one task sums at a time.
 SHARD_HASHES = 1_000_000
@@ -46,7 +46,7 @@ def summed(blocks: DataFrame, count: Counting, hashes: int, turn: int, turns: in
                 starts = np.flatnonzero(run_starts(targets))
                 sizes = np.diff(starts, append=len(keys))
                 names = {name: np.full(len(starts), block[name]) for name in ("block", "model")}
-                sent = {"shard": targets[starts], **_packed(counts.T, sizes), "keys": _as_binary(keys, sizes)}
+                sent = {"shard": targets[starts], **_packed(counts.T, sizes), "keys": as_binary(keys, sizes)}
                 yield pa.record_batch(names | sent)
 
     routed = blocks.mapInArrow(route, f"{_PACKED}, keys binary")
@@ -101,7 +101,7 @@ def _packed(counts: np.ndarray, sizes: np.ndarray) -> dict[str, pa.Array]:
     values, sizes = counts.ravel(), sizes * counts.shape[1]
     large = np.flatnonzero(values >= _LARGE)
     return {
-        "small": _as_binary(np.minimum(values, _LARGE).astype(np.uint8), sizes),
+        "small": as_binary(np.minimum(values, _LARGE).astype(np.uint8), sizes),
         "large": as_lists(values[large].astype(np.int64), np.diff(np.searchsorted(large, offsets(sizes)))),
     }
 
@@ -111,8 +111,3 @@ def _unpacked(rows: pa.Table) -> np.ndarray:
     values = small.astype(np.int64)
     values[small == _LARGE] = rows["large"].combine_chunks().flatten().to_numpy()
     return values
-
-
-def _as_binary(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    ends = pa.array(offsets(sizes) * values.itemsize, pa.int32())
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, ends.buffers()[1], pa.py_buffer(values)])

@@ -13,13 +13,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.block_sums import group_numbers, grouped, received, summed
 from tiffin.llm.kneser_ney import discounts_from
-from tiffin.llm.words import Words, offsets, run_starts, scramble
+from tiffin.llm.word_blocks import START, TURN_BYTES, WordBlocks, compressed, expanded, padded_codes
+from tiffin.llm.words import scramble
 from tiffin.operators.joins import lookup, stack
 from tiffin.workspace import Parts, Scratch
 
@@ -27,17 +27,16 @@ from tiffin.workspace import Parts, Scratch
 # likely as a rare known word, and gibberish would cost next to nothing.
 OUTCOMES = 2.0**64
 
-# A step takes one turn for so much text. Every turn reads all blocks, so beyond `MAX_TURNS` the turns grow instead.
-TURN_BYTES = 64 << 20
-MAX_TURNS = 8
+# How pressed each order is for disk while it is summed, and while the blocks are told its sums. Blocks grow with each
+# order and leave less room, but a block has far fewer distinct words than pairs of them.
+_SUMMING_NEED = {3: 0.6, 2: 1.0, 1: 0.4}
+_TELLING_NEED = {2: 1.6, 1: 1.0}
 
-# The first two words of every block. Each text is padded with two starts and an end.
-_START, _END = 0, 1
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 # A block is counted by its `model` and scored by its `scorer`. `weights` is what each position adds to the next order.
 _BLOCK = (
-    "block long, model long, scorer long, half long, positions long, keys array<long>, "
+    "block long, model long, scorer long, half long, language long, keys array<long>, "
     "words binary, codes binary, weights binary, trigrams binary, bigrams binary"
 )
 _SUMS = {3: "trigrams", 2: "bigrams"}
@@ -49,80 +48,62 @@ def word_perplexities(texts: DataFrame, scratch: Scratch, turn_bytes: int = TURN
     A word that a model has not seen gets only its share of what discounting frees. A model without texts gives every
     text the perplexity `OUTCOMES`. `turn_bytes` changes the need for disk, but not the result.
     """
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    turns = min(MAX_TURNS, size // turn_bytes + 1)
-    new_parts = partial(Parts, scratch, F.pmod("block", F.lit(turns)))
-    blocks, models, scores = new_parts(), [], []
-    blocks.add(_blocks(texts))
+    return block_perplexities(WordBlocks(texts, scratch, turn_bytes=turn_bytes), scratch)
+
+
+def block_perplexities(corpus: WordBlocks, scratch: Scratch) -> DataFrame:
+    """As `word_perplexities`, for texts that are split already. Their blocks are used up."""
+
+    def new_parts(count: int) -> Parts:
+        return Parts(scratch, F.pmod("block", F.lit(count)))
+
+    corpus.drop_spellings()
+    blocks, parts, models, scores = corpus.parts, corpus.part_count, [], []
     positions = blocks.read().agg(F.sum("positions")).first()[0] or 0
     for n in (3, 2, 1):
-        answers, informed = new_parts(), new_parts()
-        # A block has far fewer distinct words than pairs of them.
-        ranges = turns if n > 1 else -(-turns // 2)
+        ranges, next_parts = corpus.turns(_SUMMING_NEED[n]), corpus.turns(_TELLING_NEED.get(n - 1, 0))
+        answers, informed = new_parts(parts), new_parts(next_parts)
         for turn in range(ranges):
-            counted = blocks.read().drop("keys", *_SUMS.values())
-            answers.add(summed(counted, partial(_counts, n), positions, turn, ranges))
-        models.append(scratch.keep(_models(answers.read(), n)))
-        for own, told in zip(blocks.drain(turns), answers.drain(turns), strict=True):
-            told = told.select("block", "shard", "small", "large").groupBy("block")
+            counted = _with_models(blocks.read()).drop("keys", *_SUMS.values()).coalesce(corpus.tasks)
+            answers.add(summed(counted, partial(_counts, n), positions, turn, ranges).coalesce(corpus.tasks))
+        models.append(scratch.keep(_models(answers.read().coalesce(corpus.tasks), n).coalesce(corpus.tasks)))
+        if n == 1:
+            firsts = (F.first(name, ignorenulls=True).alias(name) for name in ("order1", "order2", "order3"))
+            orders = scratch.keep(stack(models).groupBy("scorer").agg(*firsts).coalesce(corpus.tasks))
+        for own, told in zip(map(_with_models, blocks.drain(parts)), answers.drain(parts), strict=True):
+            told = told.select("block", "shard", "small", "large").coalesce(corpus.tasks).groupBy("block")
             if n > 1:
-                informed.add(own.groupBy("block").cogroup(told).applyInArrow(_informing(n), _BLOCK))
+                paired = own.groupBy("block").cogroup(told)
+                informed.add(paired.applyInArrow(_informing(n), _BLOCK).coalesce(corpus.tasks))
                 continue
-            scorers = own.select("block", "scorer")
-            for order in models:
-                scorers = lookup(scorers, order, ["scorer"], "left")
+            scorers = lookup(own.select("block", "scorer"), orders, ["scorer"], "left")
             paired = own.join(scorers.drop("scorer"), "block").groupBy("block").cogroup(told)
-            scores.append(scratch.keep(paired.applyInArrow(_scored, "key long, model long, word_perplexity double")))
-        blocks = informed
+            scored = paired.applyInArrow(_scored, "key long, model long, word_perplexity double")
+            scores.append(scratch.keep(scored.coalesce(corpus.tasks)))
+        blocks, parts = informed, next_parts
     return stack(scores)
 
 
-def _blocks(texts: DataFrame) -> DataFrame:
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            starts = np.flatnonzero(run_starts(batch["model"].to_numpy()))
-            for start, end in zip(starts, [*starts[1:], len(batch)]):
-                yield _block(batch[start:end])
-
-    half = F.col("group").bitwiseAND(1)
-    named = texts.select(
-        "key",
-        "text",
-        (F.col("key") == F.col("group")).alias("counted"),
-        half.alias("half"),
+def _with_models(blocks: DataFrame) -> DataFrame:
+    """Blocks with the columns of `_BLOCK`, which those that have been told no sums yet lack."""
+    if "model" in blocks.columns:
+        return blocks
+    return blocks.select(
+        "block",
+        F.xxhash64("lang", "half").alias("model"),
+        F.xxhash64("lang", 1 - F.col("half")).alias("scorer"),
+        "half",
         F.xxhash64("lang").alias("language"),
-        F.xxhash64("lang", half).alias("model"),
-        F.xxhash64("lang", 1 - half).alias("scorer"),
-    )
-    return named.sortWithinPartitions("model").mapInArrow(split, _BLOCK)
-
-
-def _block(texts: pa.RecordBatch) -> pa.RecordBatch:
-    words = Words.of(texts["text"])
-    bounds = offsets(words.counts + 3)
-    codes = np.full(bounds[-1], -1, np.int32)
-    codes[bounds[:-1]], codes[bounds[:-1] + 1], codes[bounds[1:] - 1] = _START, _START, _END
-    codes[codes < 0] = words.codes + 2
-    # Words are scrambled first, or the Spanish word "de" and the German word "es" would have one hash.
-    hashes = scramble(scramble(np.concatenate([[_START, _END], words.hashes()])) ^ texts["language"][0].as_py())
-    counted = np.repeat(texts["counted"].to_numpy(zero_copy_only=False), words.counts + 3) & (codes != _START)
-    return pa.record_batch(
-        {
-            "block": texts["key"][:1],
-            **{name: texts[name][:1] for name in ("model", "scorer", "half")},
-            "positions": [len(codes)],
-            "keys": [texts["key"].to_numpy()],
-            "words": [hashes.tobytes()],
-            "codes": [_compressed(codes)],
-            "weights": [_compressed(counted.view(np.uint8))],
-            **{name: [b""] for name in _SUMS.values()},
-        }
+        *("keys", "words", "codes", "weights"),
+        *(F.lit(b"").alias(name) for name in _SUMS.values()),
     )
 
 
 def _grams(block: dict, codes: np.ndarray, n: int) -> np.ndarray:
     """The hash of the n-gram that ends at each position, with the block's half as its lowest bit."""
-    hashes = tokens = np.frombuffer(block["words"], np.uint64).take(codes)
+    # Words are scrambled first, or the Spanish word "de" and the German word "es" would have one hash.
+    words = scramble(scramble(np.frombuffer(block["words"], np.int64)) ^ block["language"])
+    hashes = tokens = words.view(np.uint64).take(codes)
     for _ in range(1, n):
         hashes = np.roll(hashes, 1)
         hashes *= _MULTIPLIER
@@ -133,17 +114,20 @@ def _grams(block: dict, codes: np.ndarray, n: int) -> np.ndarray:
 
 
 def _counts(n: int, block: dict, is_wanted: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Each wanted n-gram's adjusted count. Below trigrams, also how many words follow it once, twice, more, in all."""
-    codes, weights = _expanded(block["codes"]), _expanded(block["weights"])
+    """Each wanted n-gram's adjusted count.
+
+    Below trigrams, also how many words follow it once, twice and more, and how often they do so beyond three times.
+    """
+    codes, weights = padded_codes(block), expanded(block["weights"])
     grams = _grams(block, codes, n)
     at = np.flatnonzero(is_wanted(grams))
     own = weights[at].astype(np.int64)
     if n == 3:
         return grams[at], own[None]
     # Lower orders count distinct predecessors, but a bigram that opens a text has none and keeps its plain count.
-    adjusted = np.where((codes[at - 1] == _START) & (n == 2), own, own > 0)
+    adjusted = np.where((codes[at - 1] == START) & (n == 2), own, own > 0)
     following = weights.take(at + 1, mode="wrap").astype(np.int64)
-    return grams[at], np.stack([adjusted, following == 1, following == 2, following > 2, following])
+    return grams[at], np.stack([adjusted, following == 1, following == 2, following > 2, np.maximum(following - 3, 0)])
 
 
 def _models(answers: DataFrame, n: int) -> DataFrame:
@@ -159,42 +143,32 @@ def _informing(n: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
 
     def inform(rows: pa.Table, answers: pa.Table) -> pa.Table:
         (block,) = rows.to_pylist()
-        order, firsts = grouped(_grams(block, _expanded(block["codes"]), n))
+        order, firsts = grouped(_grams(block, padded_codes(block), n))
         weights = np.zeros(len(order), np.int64)
         weights[order[firsts]], sums = received(answers, len(firsts))
-        return pa.Table.from_pylist([block | {"weights": _compressed(weights), _SUMS[n]: _compressed(sums)}])
+        return pa.Table.from_pylist([block | {"weights": compressed(weights), _SUMS[n]: compressed(sums)}])
 
     return inform
 
 
 def _scored(rows: pa.Table, answers: pa.Table) -> pa.Table:
     (block,) = rows.to_pylist()
-    codes = _expanded(block["codes"])
+    codes = padded_codes(block)
     probability = np.full(len(codes), 1 / OUTCOMES)
     for n in (1, 2, 3) if block["order1"] else ():
         order, firsts = grouped(_grams(block, codes, n))
         grams, discounts = group_numbers(order, firsts), np.array([0, *block[f"order{n}"]["discounts"]])
-        sums = _expanded(block[_SUMS[n]]).reshape(-1, len(firsts)) if n > 1 else received(answers, len(firsts))[1]
+        sums = expanded(block[_SUMS[n]]).reshape(-1, len(firsts)) if n > 1 else received(answers, len(firsts))[1]
         if n == 1:
             followers, contexts = np.array(block["order1"]["tallies"])[:, None], 0
         kept, freed = sums[0] - discounts[np.minimum(sums[0], 3)], (discounts[1:, None] * followers[:3]).sum(axis=0)
         total = followers[3][contexts]
         np.divide(kept[grams] + freed[contexts] * probability, total, out=probability, where=total > 0)
-        followers, contexts = sums[1:], np.roll(grams, 1)
+        if n < 3:
+            followers, contexts = sums[1:].astype(np.int64), np.roll(grams, 1)
+            followers[3] += followers[0] + 2 * followers[1] + 3 * followers[2]
 
-    starts = np.flatnonzero(codes == _START)[::2]
-    logs = np.add.reduceat(np.where(codes == _START, 0, np.log10(probability)), starts)
+    starts = np.flatnonzero(codes == START)[::2]
+    logs = np.add.reduceat(np.where(codes == START, 0, np.log10(probability)), starts)
     perplexities = 10 ** (-logs / (np.diff(starts, append=len(codes)) - 2))
     return pa.table({"key": block["keys"], "model": [block["scorer"]] * len(starts), "word_perplexity": perplexities})
-
-
-def _compressed(values: np.ndarray) -> bytes:
-    """Integers that are not negative, as their width and then one plane of bytes after another."""
-    narrow = values.astype(np.min_scalar_type(values.max()), order="C").ravel()
-    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
-    return bytes([narrow.itemsize]) + zstandard.compress(np.ascontiguousarray(planes), 1)
-
-
-def _expanded(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    return np.stack(list(planes), axis=1).view(f"u{packed[0]}").ravel()

@@ -9,15 +9,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm.copies import distinct_texts, one_per_group
+from tiffin.llm.copies import distinct_texts, one_per_group, text_key
 from tiffin.llm.frames import store, stored_steps
 from tiffin.llm.hash_arrays import HEAD_ENTRIES, Head, find
 from tiffin.llm.saved_arrays import load_arrays, save_arrays
-from tiffin.llm.words import Words, as_lists, count_words, earlier, offsets, totals
+from tiffin.llm.shapes import SHAPES
+from tiffin.llm.word_blocks import BlockWords, WordBlocks, each_block, frequent_words
+from tiffin.llm.words import Words, as_lists, earlier, offsets, totals
 from tiffin.operators.joins import lookup, stack
 from tiffin.workspace import Scratch
 
@@ -26,18 +27,15 @@ ORDER = 3
 # With many more words, a model learns much-copied texts by heart. That is safe only if it scores other texts.
 VOCABULARY_SIZE = 100
 
-# A shape is the first of these spellings that a word has, the first of these endings, and a band of lengths.
-_SPELLINGS = (r"\pN", r"^\P{Ll}*\p{Lu}\P{Ll}*$", r"\p{Lu}", r"\pL")
-_ENDINGS = (r"[\pL\pN]$", r"[\pL\pN][,;:]$", r"[\pL\pN][.!?]$")
-_LENGTHS = (3, 6, 10, 20)
-_SHAPES = (len(_SPELLINGS) + 1) * (len(_ENDINGS) + 1) * (len(_LENGTHS) + 1)
-
 # Token 0 marks the positions that a shorter n-gram or a context leaves open.
 _START, _END, _FIRST_SHAPE = 1, 2, 3
-_FIRST_WORD = _FIRST_SHAPE + _SHAPES
+_FIRST_WORD = _FIRST_SHAPE + SHAPES
 _TOKEN_BITS = 55
 _MAX_LANGUAGES = 255
 
+# A task adds up about so many n-grams before it hands over their counts.
+_GRAMS_AT_ONCE = 2_000_000
+
 
 @dataclass
 class Alphabet:
@@ -63,14 +61,19 @@ class Alphabet:
         gram = -1 << _TOKEN_BITS | (1 << n * self.bits) - 1
         return gram, gram & -1 << self.bits
 
-    def tokens(self, words: Words, languages: np.ndarray) -> np.ndarray:
+    def tokens(self, words: Words | BlockWords, languages: np.ndarray) -> np.ndarray:
         """The tokens of all texts: one per word, and one for each text's end."""
-        keys = words.hashes()[words.codes] ^ np.repeat(languages, words.counts)
+        # Texts of one language need only their distinct words looked up.
+        if len(np.unique(languages)) == 1:
+            keys, shapes, codes = words.hashes() ^ languages[0], words.shapes(), words.codes
+        else:
+            keys = words.hashes()[words.codes] ^ np.repeat(languages, words.counts)
+            shapes, codes = words.shapes()[words.codes], slice(None)
         is_frequent, tokens = find(keys, self.word_hashes, self.word_tokens)
-        tokens = np.where(is_frequent, tokens, _FIRST_SHAPE + _shapes(words.distinct)[words.codes])
-        return np.insert(tokens.astype(np.int64), offsets(words.counts)[1:], _END)
+        tokens = np.where(is_frequent, tokens, _FIRST_SHAPE + shapes).astype(np.int64)[codes]
+        return np.insert(tokens, offsets(words.counts)[1:], _END)
 
-    def grams(self, words: Words, languages: np.ndarray) -> np.ndarray:
+    def grams(self, words: Words | BlockWords, languages: np.ndarray) -> np.ndarray:
         """The hash of the n-gram that ends at each token."""
         tokens, counts = self.tokens(words, languages), words.counts + 1
         hashes = np.repeat(languages, counts) << _TOKEN_BITS | tokens
@@ -93,25 +96,31 @@ class HeadScorer:
         """Broadcast at most `head_entries` of a model's entries."""
         return cls(alphabet, Head(entries, ["mass", "total"], head_entries))
 
-    def score(self, words: Words, languages: np.ndarray) -> dict:
+    def score(self, words: Words | BlockWords, languages: np.ndarray) -> dict:
         """Per text: the log10 probability of the n-grams that the head settles, and the hashes of the others.
 
         An n-gram's suffixes and contexts are at least as frequent as it is, so the head holds them if it holds it.
         """
         hashes, counts = self.alphabet.grams(words, languages), words.counts + 1
-        distinct, codes = np.unique(hashes, return_inverse=True)
-        probability = np.full(len(distinct), 1 / len(self.alphabet.outcomes))
-        for n in range(1, self.alphabet.order + 1):
-            gram, context = self.alphabet.masks(n)
-            settled, kept, _ = self.head.find(distinct & gram)
-            seen, freed, total = self.head.find(distinct & context)
-            np.divide(kept + freed * probability, total, out=probability, where=seen)
+        distinct, codes = _distinct(hashes)
+        settled, probability = self._probabilities(distinct, self.alphabet.order)
         unsettled = ~settled[codes]
         return {
             "log_probability": totals(np.where(settled, np.log10(probability), 0)[codes], counts),
             "tail": as_lists(hashes[unsettled], totals(unsettled, counts).astype(int)),
         }
 
+    def _probabilities(self, grams: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Whether the head holds each n-gram, and its probability. A suffix that several share is looked up once."""
+        if n == 1:
+            probability = np.full(len(grams), 1 / len(self.alphabet.outcomes))
+        else:
+            suffixes, codes = _distinct(grams & self.alphabet.masks(n - 1)[0])
+            probability = self._probabilities(suffixes, n - 1)[1][codes]
+        settled, kept, _ = self.head.find(grams)
+        seen, freed, total = self.head.find(grams & self.alphabet.masks(n)[1])
+        return settled, np.divide(kept + freed * probability, total, out=probability, where=seen)
+
 
 @dataclass
 class KneserNey:
@@ -153,14 +162,32 @@ class KneserNey:
         head_entries: int = HEAD_ENTRIES,
     ) -> "KneserNey":
         """As `fit`, for rows of a `lang` and a `text` that is not null, whose copies have already been left out."""
+        texts = docs.withColumns(dict.fromkeys(("key", "group"), text_key("text", "lang")))
+        with stored_steps(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
+            blocks = WordBlocks(texts.withColumn("lang", F.col("lang").cast("string")), scratch)
+            return cls.counted_in(blocks, order, vocabulary_size, head_entries)
+
+    @classmethod
+    def counted_in(
+        cls,
+        blocks: WordBlocks,
+        order: int = ORDER,
+        vocabulary_size: int = VOCABULARY_SIZE,
+        head_entries: int = HEAD_ENTRIES,
+    ) -> "KneserNey":
+        """As `fit`, for texts that are split already and still have their spellings."""
         if order < 1 or _FIRST_WORD + vocabulary_size > 1 << _TOKEN_BITS // order:
             raise ValueError(f"{order} tokens out of {vocabulary_size} do not fit into {_TOKEN_BITS} bits.")
-        with stored_steps(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
-            named = docs.select("lang").dropna().groupBy("lang").count()
+        rows = blocks.read()
+        with stored_steps(rows.sparkSession), Scratch(rows.sparkSession) as scratch:
+            named = rows.where("lang IS NOT NULL AND counted_texts > 0").groupBy("lang")
+            named = named.agg(F.sum("counted_texts").alias("count"))
             languages = [row.lang for row in named.orderBy(F.desc("count"), "lang").take(_MAX_LANGUAGES)]
-            texts = docs.select(_numbered(languages, "lang").alias("group"), "text")
-            alphabet = _alphabet(count_words(texts), order, vocabulary_size)
-            grams = scratch.keep(_all_orders(scratch.keep(_count_grams(texts, alphabet)), alphabet))
+            group = _numbered(languages, "lang").alias("group")
+            words = frequent_words(blocks.spellings().select("*", group), vocabulary_size)
+            alphabet = _alphabet(words, order, vocabulary_size)
+            counts = scratch.keep(_count_grams(rows.select("*", group), alphabet))
+            grams = scratch.keep(_all_orders(counts, alphabet))
             entries = store(_discounted(grams, alphabet), "ngram-model")
         return cls(languages, entries, HeadScorer.of(alphabet, entries, head_entries))
 
@@ -216,12 +243,11 @@ def _numbered(languages: list[str], lang: str) -> Column:
     return F.zeroifnull(F.array_position(F.lit(languages).cast("array<string>"), F.col(lang).cast("string")))
 
 
-def _shapes(words: pa.Array) -> np.ndarray:
-    shapes = np.searchsorted(_LENGTHS, pc.utf8_length(words).to_numpy())
-    for patterns in (_SPELLINGS, _ENDINGS):
-        fits = [pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False) for pattern in patterns]
-        shapes = shapes * (len(patterns) + 1) + np.select(fits, range(len(patterns)), len(patterns))
-    return shapes
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, and the place of each hash among them. Only the distinct ones are sorted."""
+    coded = pa.array(hashes).dictionary_encode()
+    distinct, places = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, places.take(coded.indices.to_numpy())
 
 
 def _alphabet(word_counts: DataFrame, order: int, vocabulary_size: int) -> Alphabet:
@@ -231,13 +257,25 @@ def _alphabet(word_counts: DataFrame, order: int, vocabulary_size: int) -> Alpha
     return Alphabet(order, vocabulary_size, frequent["hash"].to_numpy(), frequent["place"].to_numpy() + _FIRST_WORD - 1)
 
 
-def _count_grams(texts: DataFrame, alphabet: Alphabet) -> DataFrame:
+def _count_grams(blocks: DataFrame, alphabet: Alphabet) -> DataFrame:
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        grams = []
+        for block in each_block(batches):
+            words, counted = BlockWords.of(block), np.equal(block["keys"], block["groups"])
+            hashes = alphabet.grams(words, np.full(len(counted), block["group"]))
+            grams.append(hashes[np.repeat(counted, words.counts + 1)])
+            if sum(map(len, grams)) >= _GRAMS_AT_ONCE:
+                yield np.concatenate(grams)
+                grams.clear()
+        if grams:
+            yield np.concatenate(grams)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = alphabet.grams(Words.of(batch["text"]), batch["group"].to_numpy())
+        for hashes in gathered(batches):
             yield pa.record_batch(list(np.unique(hashes, return_counts=True)), names=["hash", "count"])
 
-    return texts.mapInArrow(count, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
+    blocks = blocks.select("group", "keys", "groups", "words", "shapes", "codes")
+    return blocks.mapInArrow(count, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
 
 
 def _all_orders(top: DataFrame, alphabet: Alphabet) -> DataFrame:

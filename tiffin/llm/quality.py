@@ -17,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.copies import distinct_texts, one_per_group, text_key
+from tiffin.llm.copies import distinct_texts, text_key
 from tiffin.llm.frames import attach, spare_name, store, stored_steps
-from tiffin.llm.held_out import word_perplexities
+from tiffin.llm.held_out import block_perplexities
 from tiffin.llm.kneser_ney import KneserNey
+from tiffin.llm.word_blocks import BlockWords, WordBlocks, each_block
 from tiffin.llm.words import Words, owners, run_starts, scramble, totals
 from tiffin.operators.joins import lookup
 from tiffin.workspace import Scratch
@@ -76,9 +77,12 @@ def keep_good(
 
 def _verdicts(docs: DataFrame, model: KneserNey | None, band_width: float, text: str, lang: str) -> DataFrame:
     with stored_steps(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
-        texts = distinct_texts(docs, text, lang, scratch)
-        measured = _measured(texts, model or KneserNey.counted_on(one_per_group(texts)), scratch)
-        measured = store(measured.join(word_perplexities(texts, scratch), "key"), "quality")
+        # The texts that have copies give up their space before the counting of all words needs it.
+        with Scratch(docs.sparkSession) as copies:
+            blocks = WordBlocks(distinct_texts(docs, text, lang, copies), scratch, _counts)
+        with Scratch(docs.sparkSession) as tails:
+            measured = scratch.keep(_measured(blocks, model or KneserNey.counted_in(blocks), tails))
+        measured = store(measured.join(block_perplexities(blocks, scratch), "key"), "quality")
 
     passed = measured.where("NOT base_failed")
     limits = store(_bands(passed, "word_perplexity", "model", band_width).drop("min_word_perplexity"), "word-limits")
@@ -90,18 +94,20 @@ def _verdicts(docs: DataFrame, model: KneserNey | None, band_width: float, text:
     return banded.select("key", *_COUNTS, "base_failed", kept.alias("kept"), banded.colRegex("`.*perplexity`"))
 
 
-def _measured(texts: DataFrame, model: KneserNey, scratch: Scratch) -> DataFrame:
+def _measured(blocks: WordBlocks, model: KneserNey, scratch: Scratch) -> DataFrame:
     scorer = model.scorer
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = Words.of(batch["text"])
-            measures = _counts(batch["text"], words) | scorer.score(words, batch["language"].to_numpy())
-            yield pa.record_batch({name: batch[name] for name in ("key", "group", "language")} | measures)
-
-    texts = texts.select("key", "group", model.language("lang").alias("language"), "text")
-    columns = [texts.drop("text").schema.toDDL(), *(f"{name} long" for name in _COUNTS), scorer.COLUMNS]
-    measured = model.with_tails(scratch.keep(texts.mapInArrow(measure, ", ".join(columns))))
+        for block in each_block(batches):
+            languages = np.full(len(block["keys"]), block["language"])
+            names = {"key": block["keys"], "group": block["groups"], "language": languages}
+            counts = dict(zip(_COUNTS, np.reshape(block["measures"], (len(_COUNTS), -1))))
+            yield pa.record_batch(names | counts | scorer.score(BlockWords.of(block), languages))
+
+    language = model.language("lang").alias("language")
+    rows = blocks.read().select("keys", "groups", language, "measures", "words", "shapes", "codes")
+    columns = [*(f"{name} long" for name in ("key", "group", "language", *_COUNTS)), scorer.COLUMNS]
+    measured = model.with_tails(scratch.keep(rows.mapInArrow(measure, ", ".join(columns))))
     words = F.col("n_words")
     failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * words)
     perplexity = F.pow(F.lit(10), -F.col("log_probability") / (words + 1))
@@ -119,17 +125,18 @@ def _bands(measured: DataFrame, measure: str, model: str, width: float) -> DataF
     )
 
 
-def _counts(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
+def _counts(texts: pa.Array, words: Words) -> np.ndarray:
     def summed(per_word: np.ndarray) -> np.ndarray:
         return totals(per_word, words.counts).astype(np.int64)
 
-    return {
+    counts = {
         "n_words": words.counts,
         "word_chars": summed(pc.utf8_length(words.distinct).to_numpy()[words.codes]),
         "n_symbols": summed(pc.count_substring_regex(words.distinct, SYMBOLS).to_numpy()[words.codes]),
         "n_dup_lines": np.fromiter(map(_repeated_lines, texts.cast(pa.large_binary()).to_pylist()), np.int64),
         "n_repeat_words": summed(_in_repeated_runs(words)),
     }
+    return np.stack([counts[name] for name in _COUNTS])
 
 
 def _repeated_lines(text: bytes) -> int:

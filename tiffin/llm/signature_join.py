@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tiffin.llm.hash_arrays import Head
 from tiffin.llm.partenum import PartEnum
 from tiffin.llm.shingles import ShingleSets
-from tiffin.llm.words import as_lists, offsets, run_starts
+from tiffin.llm.words import as_binary, offsets, run_starts
 from tiffin.operators.joins import lookup
 from tiffin.workspace import Scratch
 
@@ -46,9 +46,7 @@ _TALLIES = pa.schema(
         "size": pa.int64(),
     }
 )
-_ROUTED = pa.schema(
-    [("shard", pa.int64()), *_TALLIES, ("signatures", pa.list_(pa.int32())), ("nodes", pa.list_(pa.int64()))]
-)
+_ROUTED = pa.schema([("shard", pa.int64()), *_TALLIES, ("signatures", pa.binary()), ("nodes", pa.binary())])
 
 
 def neighbourhoods(texts: DataFrame, scheme: PartEnum, width: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
@@ -143,13 +141,14 @@ def _routed(
     order = np.argsort(targets, kind="stable")
     firsts = np.flatnonzero(run_starts(targets[order]))
     counts = np.diff(firsts, append=len(order))
-    packed = {"signatures": as_lists(values[order], counts), "nodes": as_lists(holders[order], counts)}
+    packed = {"signatures": as_binary(values[order], counts), "nodes": as_binary(holders[order], counts)}
     yield pa.table({"shard": targets[order[firsts]].astype(np.int64), **packed})
 
 
 def _match(shard: pa.Table) -> pa.Table:
     """The tallies of the shard's buckets that hold different texts."""
-    signatures, nodes = (shard[name].combine_chunks().flatten().to_numpy() for name in ("signatures", "nodes"))
+    signatures, nodes = (b"".join(shard[name].drop_null().to_pylist()) for name in ("signatures", "nodes"))
+    signatures, nodes = np.frombuffer(signatures, np.int32), np.frombuffer(nodes, np.int64)
     ordered = np.sort(signatures.astype(np.int64) << 32 | np.arange(len(nodes)))
     is_first = run_starts(ordered >> 33)
     ordered = ordered[~(is_first & np.roll(is_first, -1))]

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import repeat
 
 import numpy as np
@@ -11,6 +12,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.llm.shapes import shapes_of
+
 WHITE_SPACE = r"\x20\x09-\x0D"
 
 # The seed of Spark's `xxhash64`, so that a word has the same hash in a task as in a table.
@@ -36,6 +39,14 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """The hash of each distinct word."""
+        return self._hashes
+
+    def shapes(self) -> np.ndarray:
+        """The shape of each distinct word."""
+        return shapes_of(self.distinct)
+
+    @cached_property
+    def _hashes(self) -> np.ndarray:
         return hashed(self.distinct)
 
 
@@ -85,6 +96,12 @@ def as_lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets(counts), pa.int32()), pa.array(values))
 
 
+def as_binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The bytes of each run, which Spark copies at once instead of element by element."""
+    ends = pa.array(offsets(counts) * values.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, ends.buffers()[1], pa.py_buffer(values)])
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of the bits of 64-bit integers: the finaliser of SplitMix64."""
     bits = values.view(np.uint64)
