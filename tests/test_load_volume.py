@@ -1,7 +1,12 @@
 """What loads carry through their shuffles and write on the way."""
 
+from contextlib import suppress
+
 from tests.extracts import six_orders
-from tiffin.warehouse import detail, jobs, layout
+from tiffin.operators.merge import OUTCOME, UNCHANGED
+from tiffin.plans.detail_runs import Stopped, StopsBeforeCursor
+from tiffin.sources import feeds
+from tiffin.warehouse import detail, jobs, layout, staging
 from tiffin.warehouse.store import Warehouse
 
 
@@ -28,3 +33,21 @@ def test_a_first_load_carries_no_found_keys_through_later_lookups_yet_waiting_re
     assert waiting(layout.DELIVERIES, "courier_key", "missing") == [("c2", ["order"])]
     assert waiting(layout.SALES, "product_key", "missing") == [("p1", ["order"]), ("p9", ["order", "product"])]
     assert carried == {"user": {None}, "courier": {None}, "product": {None, "p9"}}
+
+
+def test_sales_that_are_replayed_after_a_stop_are_counted_without_their_values(spark, tmp_path, monkeypatch):
+    warehouse, sources, settle, carried = Warehouse(spark), six_orders().sources(spark, tmp_path), detail.settle, []
+    jobs.load_tables(warehouse, sources, layout.ORDERS, layout.PRODUCTS)
+    staging.stage_feed(warehouse, sources, feeds.BONUS_OUTBOX)
+    with suppress(Stopped):
+        detail.load_table(StopsBeforeCursor(spark, warehouse.location), layout.SALES)
+    stored = sorted(warehouse.read(layout.SALES).collect())
+
+    def watched(judged, *arguments):
+        carried.extend(judged.select(OUTCOME, "id", "order_id", "total_sum").collect())
+        return settle(judged, *arguments)
+
+    monkeypatch.setattr(detail, "settle", watched)
+    assert detail.load_table(warehouse, layout.SALES).counts == {UNCHANGED: 6}
+    assert sorted(warehouse.read(layout.SALES).collect()) == stored
+    assert carried == [(UNCHANGED, None, None, None)] * 6
