@@ -6,8 +6,11 @@ from tests.extracts import six_orders
 from tiffin.operators.merge import OUTCOME, UNCHANGED
 from tiffin.plans.detail_runs import Stopped, StopsBeforeCursor
 from tiffin.sources import feeds
+from tiffin.sources.feeds import Sources
+from tiffin.streaming.backfills import backfill
 from tiffin.warehouse import detail, jobs, layout, staging
 from tiffin.warehouse.store import Warehouse
+from tiffin.workspace import stored_bytes
 
 
 def test_a_first_load_carries_no_found_keys_through_later_lookups_yet_waiting_records_keep_them(
@@ -51,3 +54,11 @@ def test_sales_that_are_replayed_after_a_stop_are_counted_without_their_values(s
     assert detail.load_table(warehouse, layout.SALES).counts == {UNCHANGED: 6}
     assert sorted(warehouse.read(layout.SALES).collect()) == stored
     assert carried == [(UNCHANGED, None, None, None)] * 6
+
+
+def test_landed_events_are_much_smaller_than_plain_parquet(spark, data_dir, tmp_path):
+    sources, feed = Sources.parquet(spark, f"{data_dir}/sf0.1"), feeds.BONUS_OUTBOX
+    sources.read(feed).write.parquet(f"{tmp_path}/plain")
+    backfill(sources, [feed], str(tmp_path), lambda _: None)
+    assert spark.read.parquet(f"{tmp_path}/landing/{feed.name}").count() == sources.read(feed).count()
+    assert stored_bytes(spark, f"{tmp_path}/landing") < 0.7 * stored_bytes(spark, f"{tmp_path}/plain")
