@@ -5,7 +5,9 @@ shuffled in arrays instead, one per block and shard. A shard is a range of hashe
 frequent one crowds no shard, and it gets the sums back in the order that it sent, without the hashes.
 """
 
-from collections.abc import Callable, Iterator
+import gc
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,8 @@ _LARGE = 255
 _PACKED = "block long, model long, shard long, small binary, large array<long>"
 _TALLIES = ("once", "twice", "thrice", "four_times", "ever", "total")
 
-# For a block and a test of which hashes are wanted: those hashes, and a row of values for each kind of count.
-Counting = Callable[[dict, Callable[[np.ndarray], np.ndarray]], tuple[np.ndarray, np.ndarray]]
+# For a block and the wanted values of a hash's highest byte: those hashes, and their values for each kind of count.
+Counting = Callable[[dict, range], tuple[np.ndarray, Sequence[np.ndarray]]]
 
 
 def summed(blocks: DataFrame, count: Counting, hashes: int, turn: int, turns: int) -> DataFrame:
@@ -34,19 +36,20 @@ def summed(blocks: DataFrame, count: Counting, hashes: int, turn: int, turns: in
     how many are `once` to `four_times` or `ever` above 0, and their `total`.
     """
     shards = max(1, -(-hashes // (SHARD_HASHES * turns)))
-    low, high = (-(-(end << 64) // turns) for end in (turn, turn + 1))
+    wanted = range(256 * turn // turns, 256 * (turn + 1) // turns)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _freeze_loaded_objects()
         for block in (block for batch in batches for block in batch.to_pylist()):
-            keys, counts = count(block, lambda keys: keys - low <= high - low - 1)
+            keys, counts = count(block, wanted)
             if len(keys):
                 order, firsts = grouped(keys)
-                keys, counts = keys[order[firsts]], np.add.reduceat(counts.take(order, axis=1), firsts, axis=1)
+                keys, counts = keys.take(order.take(firsts)), np.stack(_sums(counts, order, firsts), axis=1)
                 targets = ((keys >> 32) * (shards * turns) >> 32).astype(np.int64) + turn
                 starts = np.flatnonzero(run_starts(targets))
                 sizes = np.diff(starts, append=len(keys))
                 names = {name: np.full(len(starts), block[name]) for name in ("block", "model")}
-                sent = {"shard": targets[starts], **_packed(counts.T, sizes), "keys": as_binary(keys, sizes)}
+                sent = {"shard": targets[starts], **_packed(counts, sizes), "keys": as_binary(keys, sizes)}
                 yield pa.record_batch(names | sent)
 
     routed = blocks.mapInArrow(route, f"{_PACKED}, keys binary")
@@ -61,34 +64,84 @@ def received(answers: pa.Table, distinct: int) -> tuple[np.ndarray, np.ndarray]:
 
 def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts unsigned hashes, and where each distinct one starts in it."""
-    # Sorting the high bits with the position beside them is much faster than `argsort`, and leaves it next to nothing.
-    bits = len(keys).bit_length()
-    order = np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64)).view(np.int64) & (1 << bits) - 1
-    ordered = keys[order]
+    marked, bits = _sorted_marks(keys)
+    marked &= (1 << bits) - 1
+    order = marked.view(np.int64)
+    ordered = keys.take(order)
     if (ordered[1:] < ordered[:-1]).any():
-        order = order[np.argsort(ordered, kind="stable")]
-        ordered = keys[order]
+        corrected = np.argsort(ordered, kind="stable")
+        order, ordered = order.take(corrected), ordered.take(corrected)
     return order, np.flatnonzero(run_starts(ordered))
 
 
 def group_numbers(order: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """For hashes that were `grouped`: the place of each among the distinct ones."""
-    numbers = np.empty(len(order), np.int64)
-    numbers[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(order)))
+    numbers, steps = np.empty(len(order), np.int64), np.zeros(len(order), np.int64)
+    steps[firsts[1:]] = 1
+    numbers[order] = np.cumsum(steps, out=steps)
     return numbers
 
 
+@cache
+def _freeze_loaded_objects() -> None:
+    """A Python worker collects garbage after each of the many short tasks. This spares it the imported libraries."""
+    gc.collect()
+    gc.freeze()
+
+
+def _sorted_marks(keys: np.ndarray) -> tuple[np.ndarray, int]:
+    """The hashes with their positions in place of their lowest bits, sorted, and the number of those bits."""
+    # Sorting the high bits with the position beside them is much faster than `argsort`, and leaves it next to nothing.
+    bits = len(keys).bit_length()
+    marked = keys & np.uint64((1 << 64) - (1 << bits))
+    marked |= np.arange(len(keys), dtype=np.uint64)
+    marked.sort()
+    return marked, bits
+
+
+def _not_alone(keys: np.ndarray) -> np.ndarray:
+    """The positions of all hashes that repeat or have their partner among the `keys`, and of very few others."""
+    marked, bits = _sorted_marks(keys)
+    close = np.zeros(len(keys) + 1, bool)
+    close[1:-1] = marked[1:] ^ marked[:-1] < 1 << bits
+    return marked.take(np.flatnonzero(close[1:] | close[:-1])).view(np.int64) & (1 << bits) - 1
+
+
+def _sums(counts: Sequence[np.ndarray], order: np.ndarray, firsts: np.ndarray) -> list[np.ndarray]:
+    """For each kind of count of hashes that were `grouped`: the sum for each distinct hash, in the narrowest type."""
+    is_repeat = np.ones(len(order), bool)
+    is_repeat[firsts] = False
+    repeats, sums = np.flatnonzero(is_repeat), []
+    first, later, numbers = order.take(firsts), order.take(repeats), repeats - np.arange(1, len(repeats) + 1)
+    for values in counts:
+        of_kind = values.take(first).astype(np.int64)
+        np.add.at(of_kind, numbers, values.take(later).astype(np.int64))
+        sums.append(of_kind.astype(np.min_scalar_type(of_kind.max(initial=0))))
+    return sums
+
+
 def _answer(shard: pa.Table) -> pa.Table:
     sent = shard["keys"].to_pylist()
     keys, sizes = np.frombuffer(b"".join(sent), np.uint64), np.fromiter(map(len, sent), np.int64) // 8
-    order, firsts = grouped(keys)
-    owners = order[firsts]
-    sums = np.add.reduceat(_unpacked(shard).reshape(len(keys), -1).take(order, axis=0), firsts)
-    lower = np.flatnonzero(~run_starts(keys[owners] >> 1)) - 1
-    answers = np.zeros((len(sums), 1 + sums.shape[1]), np.min_scalar_type(sums.max()))
-    answers[lower, 1:], answers[lower + 1, 1:] = sums[lower + 1], sums[lower]
-    answers = answers.take(group_numbers(order, firsts), axis=0)
-    answers[owners, 0] = sums[:, 0]
+    # Most hashes are alone. Their blocks own them, and get back what they sent.
+    counts, shared = _unpacked(shard).reshape(len(keys), -1).T, _not_alone(keys)
+    order, firsts = grouped(keys.take(shared))
+    order = shared.take(order)
+    owners, sums = order.take(firsts), _sums(counts, order, firsts)
+    answers = np.zeros((1 + len(sums), len(keys)), np.result_type(counts, *sums))
+    answers[0] = counts[0]
+    answers[0, shared] = 0
+    answers[0, owners] = sums[0]
+
+    lower = np.flatnonzero(~run_starts(keys.take(owners) >> 1)) - 1
+    partners = np.full(len(owners), -1)
+    partners[lower], partners[lower + 1] = lower + 1, lower
+    partners = np.repeat(partners, np.diff(firsts, append=len(order)))
+    paired = np.flatnonzero(partners >= 0)
+    asking, partners = order.take(paired), partners.take(paired)
+    for told, of_kind in zip(answers[1:], sums):
+        told[asking] = of_kind.take(partners)
+    answers = np.stack(list(answers), axis=1)
 
     owned, starts = answers[:, 0].copy(), offsets(sizes)[:-1]
     tallied = (*(owned == times for times in (1, 2, 3, 4)), owned > 0, owned)
@@ -108,6 +161,7 @@ def _packed(counts: np.ndarray, sizes: np.ndarray) -> dict[str, pa.Array]:
 
 def _unpacked(rows: pa.Table) -> np.ndarray:
     small = np.frombuffer(b"".join(rows["small"].to_pylist()), np.uint8)
-    values = small.astype(np.int64)
-    values[small == _LARGE] = rows["large"].combine_chunks().flatten().to_numpy()
+    large = rows["large"].combine_chunks().flatten().to_numpy()
+    values = small.astype(np.min_scalar_type(large.max(initial=0)))
+    values[small == _LARGE] = large
     return values

@@ -5,6 +5,7 @@ Callers join the remaining lookups to the table. The head's size therefore chang
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -34,6 +35,19 @@ class Head:
         """Whether each hash is in the head, and then its value in each column, which is 0 if it is not."""
         return find(hashes, *self._arrays.value)
 
+    def matches(self, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The places of the hashes that are in the head, and then their values. Faster than `find` if they are few."""
+        possible = np.flatnonzero(self._endings.take(hashes & len(self._endings) - 1))
+        found, *columns = self.find(hashes[possible])
+        return possible[found], *(column[found] for column in columns)
+
+    @cached_property
+    def _endings(self) -> np.ndarray:
+        """Whether a hash in the head has these lowest bits, which holds for one number in eight at most."""
+        endings = np.zeros(8 << self.size.bit_length(), bool)
+        endings[self._arrays.value[0] & len(endings) - 1] = True
+        return endings
+
 
 def find(wanted: np.ndarray, hashes: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
     """Whether each wanted hash is among the sorted `hashes`, and then its value in each column, or 0."""

@@ -8,7 +8,7 @@ blocks' counts and tells each those of the other half. The block that owns an n-
 order. A large corpus takes each step in turns, so that only a part of its shuffle is on disk at any time.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.block_sums import group_numbers, grouped, received, summed
+from tiffin.llm.frames import setting
 from tiffin.llm.kneser_ney import discounts_from
 from tiffin.llm.word_blocks import START, TURN_BYTES, WordBlocks, compressed, expanded, padded_codes
 from tiffin.llm.words import scramble
@@ -32,9 +33,13 @@ OUTCOMES = 2.0**64
 _SUMMING_NEED = {3: 0.6, 2: 1.0, 1: 0.4}
 _TELLING_NEED = {2: 1.6, 1: 1.0}
 
+# A block is one row of up to a few megabytes. Spark would gather thousands of rows in a buffer that it keeps copying.
+_BLOCKS_READ_AT_ONCE = 2
+
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
-# A block is counted by its `model` and scored by its `scorer`. `weights` is what each position adds to the next order.
+# A block is counted by its `model` and scored by its `scorer`. `weights` is what each position adds to the next order;
+# when only words are left, it is what each distinct word adds.
 _BLOCK = (
     "block long, model long, scorer long, half long, language long, keys array<long>, "
     "words binary, codes binary, weights binary, trigrams binary, bigrams binary"
@@ -53,7 +58,11 @@ def word_perplexities(texts: DataFrame, scratch: Scratch, turn_bytes: int = TURN
 
 def block_perplexities(corpus: WordBlocks, scratch: Scratch) -> DataFrame:
     """As `word_perplexities`, for texts that are split already. Their blocks are used up."""
+    with setting(scratch.spark, "spark.sql.parquet.columnarReaderBatchSize", str(_BLOCKS_READ_AT_ONCE)):
+        return _stored_perplexities(corpus, scratch)
+
 
+def _stored_perplexities(corpus: WordBlocks, scratch: Scratch) -> DataFrame:
     def new_parts(count: int) -> Parts:
         return Parts(scratch, F.pmod("block", F.lit(count)))
 
@@ -65,6 +74,7 @@ def block_perplexities(corpus: WordBlocks, scratch: Scratch) -> DataFrame:
         answers, informed = new_parts(parts), new_parts(next_parts)
         for turn in range(ranges):
             counted = _with_models(blocks.read()).drop("keys", *_SUMS.values()).coalesce(corpus.tasks)
+            counted = counted if n > 1 else counted.drop("codes")
             answers.add(summed(counted, partial(_counts, n), positions, turn, ranges).coalesce(corpus.tasks))
         models.append(scratch.keep(_models(answers.read().coalesce(corpus.tasks), n).coalesce(corpus.tasks)))
         if n == 1:
@@ -99,35 +109,85 @@ def _with_models(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _grams(block: dict, codes: np.ndarray, n: int) -> np.ndarray:
-    """The hash of the n-gram that ends at each position, with the block's half as its lowest bit."""
-    # Words are scrambled first, or the Spanish word "de" and the German word "es" would have one hash.
-    words = scramble(scramble(np.frombuffer(block["words"], np.int64)) ^ block["language"])
-    hashes = tokens = words.view(np.uint64).take(codes)
+def _word_hashes(block: dict) -> np.ndarray:
+    """The hash of each of the block's words within its language."""
+    # Words are multiplied first, or the Spanish word "de" and the German word "es" would have one hash.
+    words = (np.frombuffer(block["words"], np.uint64) * _MULTIPLIER).view(np.int64)
+    return scramble(words ^ block["language"]).view(np.uint64)
+
+
+def _rolled(tokens: np.ndarray, n: int, multiplier: int) -> np.ndarray:
+    """The polynomial of the n tokens that end at each position. The last tokens precede the first."""
+    hashes = tokens
     for _ in range(1, n):
-        hashes = np.roll(hashes, 1)
-        hashes *= _MULTIPLIER
+        shorter, hashes = hashes, np.empty_like(tokens)
+        np.multiply(shorter[:-1], multiplier, out=hashes[1:])
+        np.multiply(shorter[-1:], multiplier, out=hashes[:1])
         hashes += tokens
+    return hashes
+
+
+def _highest_bytes(words: np.ndarray, codes: np.ndarray, n: int) -> np.ndarray:
+    """The highest byte of each n-gram's hash. It is worked out apart, so that a turn hashes only its own n-grams."""
+    return _rolled((words >> 56).astype(np.uint8).take(codes), n, _MULTIPLIER & 0xFF)
+
+
+def _finished(block: dict, hashes: np.ndarray, highest_bytes: np.ndarray) -> np.ndarray:
+    """Give the hashes these highest bytes, and the block's half as their lowest bit."""
     hashes |= 1
     hashes ^= 1 - block["half"]
+    hashes = hashes.astype("<u8", copy=False)
+    hashes.view(np.uint8)[7::8] = highest_bytes
     return hashes
 
 
-def _counts(n: int, block: dict, is_wanted: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Each wanted n-gram's adjusted count.
+def _unigrams(block: dict) -> np.ndarray:
+    return _word_hashes(block) >> 1 << 1 | block["half"]
+
+
+def _grams(block: dict, codes: np.ndarray, n: int) -> np.ndarray:
+    """The hash of the n-gram that ends at each position. For n = 1, that of each distinct word instead."""
+    if n == 1:
+        return _unigrams(block)
+    words = _word_hashes(block)
+    return _finished(block, _rolled(words.take(codes), n, _MULTIPLIER), _highest_bytes(words, codes, n))
+
+
+def _places_of(highest_bytes: np.ndarray, wanted: range) -> np.ndarray:
+    return np.flatnonzero((highest_bytes >= wanted[0]) & (highest_bytes <= wanted[-1]))
+
+
+def _counts(n: int, block: dict, wanted: range) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The adjusted count of each n-gram whose hash has a `wanted` highest byte.
 
     Below trigrams, also how many words follow it once, twice and more, and how often they do so beyond three times.
     """
-    codes, weights = padded_codes(block), expanded(block["weights"])
-    grams = _grams(block, codes, n)
-    at = np.flatnonzero(is_wanted(grams))
-    own = weights[at].astype(np.int64)
+    if n == 1:
+        words = _unigrams(block)
+        at = _places_of(words >> 56, wanted)
+        return words.take(at), [counts.take(at) for counts in expanded(block["weights"]).reshape(-1, len(words))]
+    words, codes, weights = _word_hashes(block), padded_codes(block), expanded(block["weights"])
+    highest_bytes = _highest_bytes(words, codes, n)
+    at = _places_of(highest_bytes, wanted)
+    own, grams = weights.take(at), words.take(codes.take(at - (n - 1)))
+    for back in reversed(range(n - 1)):
+        grams *= _MULTIPLIER
+        grams += words.take(codes.take(at - back))
+    grams = _finished(block, grams, highest_bytes.take(at))
     if n == 3:
-        return grams[at], own[None]
+        return grams, [own]
     # Lower orders count distinct predecessors, but a bigram that opens a text has none and keeps its plain count.
-    adjusted = np.where((codes[at - 1] == START) & (n == 2), own, own > 0)
-    following = weights.take(at + 1, mode="wrap").astype(np.int64)
-    return grams[at], np.stack([adjusted, following == 1, following == 2, following > 2, np.maximum(following - 3, 0)])
+    adjusted, following = np.where(codes.take(at - 1) == START, own, own > 0), np.roll(weights, -1).take(at)
+    return grams, [adjusted, following == 1, following == 2, following > 2, np.maximum(following, 3) - 3]
+
+
+def _word_counts(codes: np.ndarray, weights: np.ndarray, words: int) -> np.ndarray:
+    """The `_counts` of all of a block's distinct words, from the weights of its bigrams."""
+    following = np.roll(weights, -1)
+    kinds = 4 * codes + np.minimum(following, 3).astype(np.uint8)
+    followers, many = np.bincount(kinds, minlength=4 * words).reshape(-1, 4).T[1:], np.flatnonzero(following > 3)
+    adjusted = np.bincount(codes.take(np.flatnonzero(weights > 0)), minlength=words)
+    return np.stack([adjusted, *followers, np.bincount(codes[many], following[many] - 3, words).astype(np.int64)])
 
 
 def _models(answers: DataFrame, n: int) -> DataFrame:
@@ -143,9 +203,13 @@ def _informing(n: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
 
     def inform(rows: pa.Table, answers: pa.Table) -> pa.Table:
         (block,) = rows.to_pylist()
-        order, firsts = grouped(_grams(block, padded_codes(block), n))
-        weights = np.zeros(len(order), np.int64)
-        weights[order[firsts]], sums = received(answers, len(firsts))
+        codes = padded_codes(block)
+        order, firsts = grouped(_grams(block, codes, n))
+        owned, sums = received(answers, len(firsts))
+        weights = np.zeros(len(order), owned.dtype)
+        weights[order.take(firsts)] = owned
+        if n == 2:
+            weights = _word_counts(codes, weights, len(block["words"]) // 8)
         return pa.Table.from_pylist([block | {"weights": compressed(weights), _SUMS[n]: compressed(sums)}])
 
     return inform
@@ -160,12 +224,16 @@ def _scored(rows: pa.Table, answers: pa.Table) -> pa.Table:
         grams, discounts = group_numbers(order, firsts), np.array([0, *block[f"order{n}"]["discounts"]])
         sums = expanded(block[_SUMS[n]]).reshape(-1, len(firsts)) if n > 1 else received(answers, len(firsts))[1]
         if n == 1:
-            followers, contexts = np.array(block["order1"]["tallies"])[:, None], 0
-        kept, freed = sums[0] - discounts[np.minimum(sums[0], 3)], (discounts[1:, None] * followers[:3]).sum(axis=0)
-        total = followers[3][contexts]
-        np.divide(kept[grams] + freed[contexts] * probability, total, out=probability, where=total > 0)
+            grams, followers, contexts = grams.take(codes), np.array(block["order1"]["tallies"])[:, None], 0
+        kept = sums[0] - discounts.take(np.minimum(sums[0], 3).astype(np.intp))
+        freed = sum(map(np.multiply, discounts[1:], followers))
+        # A context that the model has not seen leaves everything to the lower order.
+        unseen = followers[3] == 0
+        probability *= (freed + unseen).take(contexts)
+        probability += kept.take(grams)
+        probability /= (followers[3] + unseen).take(contexts)
         if n < 3:
-            followers, contexts = sums[1:].astype(np.int64), np.roll(grams, 1)
+            followers, contexts = sums[1:].astype(np.float64, order="C"), np.roll(grams, 1)
             followers[3] += followers[0] + 2 * followers[1] + 3 * followers[2]
 
     starts = np.flatnonzero(codes == START)[::2]

@@ -18,7 +18,7 @@ from tiffin.llm.hash_arrays import HEAD_ENTRIES, Head, find
 from tiffin.llm.saved_arrays import load_arrays, save_arrays
 from tiffin.llm.shapes import SHAPES
 from tiffin.llm.word_blocks import BlockWords, WordBlocks, each_block, frequent_words
-from tiffin.llm.words import Words, as_lists, earlier, offsets, totals
+from tiffin.llm.words import Words, as_lists, earlier, offsets, run_starts, totals
 from tiffin.operators.joins import lookup, stack
 from tiffin.workspace import Scratch
 
@@ -104,7 +104,7 @@ class HeadScorer:
         hashes, counts = self.alphabet.grams(words, languages), words.counts + 1
         distinct, codes = _distinct(hashes)
         settled, probability = self._probabilities(distinct, self.alphabet.order)
-        unsettled = ~settled[codes]
+        unsettled = ~settled.take(codes)
         return {
             "log_probability": totals(np.where(settled, np.log10(probability), 0)[codes], counts),
             "tail": as_lists(hashes[unsettled], totals(unsettled, counts).astype(int)),
@@ -271,8 +271,16 @@ def _count_grams(blocks: DataFrame, alphabet: Alphabet) -> DataFrame:
             yield np.concatenate(grams)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes in gathered(batches):
-            yield pa.record_batch(list(np.unique(hashes, return_counts=True)), names=["hash", "count"])
+        hashes = counts = np.zeros(0, np.int64)
+        for grams in gathered(batches):
+            if len(hashes) >= _GRAMS_AT_ONCE:
+                yield pa.record_batch({"hash": hashes, "count": counts})
+                hashes, counts = hashes[:0], counts[:0]
+            hashes, counts = map(np.concatenate, zip((hashes, counts), np.unique(grams, return_counts=True)))
+            order = np.argsort(hashes, kind="stable")
+            firsts = np.flatnonzero(run_starts(hashes[order]))
+            hashes, counts = hashes[order[firsts]], np.add.reduceat(counts[order], firsts)
+        yield pa.record_batch({"hash": hashes, "count": counts})
 
     blocks = blocks.select("group", "keys", "groups", "words", "shapes", "codes")
     return blocks.mapInArrow(count, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))

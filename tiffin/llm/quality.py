@@ -17,18 +17,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.llm.block_sums import grouped
 from tiffin.llm.copies import distinct_texts, text_key
 from tiffin.llm.frames import attach, spare_name, store, stored_steps
 from tiffin.llm.held_out import block_perplexities
 from tiffin.llm.kneser_ney import KneserNey
 from tiffin.llm.word_blocks import BlockWords, WordBlocks, each_block
-from tiffin.llm.words import Words, owners, run_starts, scramble, totals
+from tiffin.llm.words import Words, owners, scramble, totals
 from tiffin.operators.joins import lookup
 from tiffin.workspace import Scratch
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-SYMBOLS = "[#*$%&|<>]"
+SYMBOLS = b"#*$%&|<>"
 
 # A band reaches this many interquartile ranges of log perplexity beyond the quartiles, and at least this factor.
 BAND_WIDTH = 3.0
@@ -129,11 +130,12 @@ def _counts(texts: pa.Array, words: Words) -> np.ndarray:
     def summed(per_word: np.ndarray) -> np.ndarray:
         return totals(per_word, words.counts).astype(np.int64)
 
+    encoded = texts.cast(pa.large_binary()).to_pylist()
     counts = {
         "n_words": words.counts,
-        "word_chars": summed(pc.utf8_length(words.distinct).to_numpy()[words.codes]),
-        "n_symbols": summed(pc.count_substring_regex(words.distinct, SYMBOLS).to_numpy()[words.codes]),
-        "n_dup_lines": np.fromiter(map(_repeated_lines, texts.cast(pa.large_binary()).to_pylist()), np.int64),
+        "word_chars": summed(pc.utf8_length(words.distinct).to_numpy().take(words.codes)),
+        "n_symbols": np.fromiter((len(text) - len(text.translate(None, SYMBOLS)) for text in encoded), np.int64),
+        "n_dup_lines": np.fromiter(map(_repeated_lines, encoded), np.int64),
         "n_repeat_words": summed(_in_repeated_runs(words)),
     }
     return np.stack([counts[name] for name in _COUNTS])
@@ -149,8 +151,9 @@ def _in_repeated_runs(words: Words) -> np.ndarray:
     texts, codes = owners(words.counts).astype(np.int64), words.codes.astype(np.int64)
     starts = np.flatnonzero(texts[:-2] == texts[2:])
     runs = (scramble(texts << 32 | codes)[:-2] ^ (codes[1:-1] << 32 | codes[2:]))[starts]
-    order = np.argsort(runs)
-    is_new = run_starts(runs[order])
+    order, firsts = grouped(scramble(runs).view(np.uint64))
+    is_new = np.zeros(len(order), bool)
+    is_new[firsts] = True
     repeated = starts[order[~is_new | ~np.roll(is_new, -1)]]
     covered = np.zeros(len(codes), bool)
     covered[repeated[:, None] + np.arange(3)] = True

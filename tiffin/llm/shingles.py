@@ -1,11 +1,13 @@
 """The sets of word shingles of a batch of texts, and their exact comparison."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tiffin.llm.words import Words, earlier, offsets, owners, places, run_starts, scramble
+from tiffin.llm.words import earlier, offsets, owners, places, run_starts, scramble, word_hashes
 
 # Shingles that more texts than this share are compared by matrix products, so many columns at a time.
 _FEW_TEXTS = 16
@@ -22,18 +24,19 @@ class ShingleSets:
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> "ShingleSets":
         """Each text's distinct runs of `width` words, with A-Z in lower case; or all its words as one, if fewer."""
-        words = Words.of(texts, lower=True)
-        shingles = hashes = words.hashes()[words.codes]
+        hashes, words = word_hashes(pc.ascii_lower(texts))
+        shingles = hashes.copy()
         for back in range(1, width):
-            shingles = shingles * 0x2545F4914F6CDD1D + earlier(hashes, words.counts, back, 0)
-        incomplete = np.clip(words.counts, 1, width) - 1
-        counts = words.counts - incomplete
-        shingles = scramble(shingles[places(words.counts) >= np.repeat(incomplete, words.counts)])
-        for of_text in np.split(shingles, offsets(counts)[1:-1]):
-            of_text.sort()
-        rows = owners(counts)
-        distinct = run_starts(shingles, rows)
-        return cls(shingles[distinct], np.bincount(rows[distinct], minlength=len(texts)))
+            shingles *= 0x2545F4914F6CDD1D
+            shingles += earlier(hashes, words, back, 0)
+        incomplete = np.clip(words, 1, width) - 1
+        shingles = scramble(np.delete(shingles, np.repeat(offsets(words)[:-1], incomplete) + places(incomplete)))
+        bounds = offsets(words - incomplete)
+        for start, end in pairwise(bounds.tolist()):
+            shingles[start:end].sort()
+        distinct = run_starts(shingles)
+        distinct[bounds[:-1][words > 0]] = True
+        return cls(shingles[distinct], np.diff(bounds - np.searchsorted(np.flatnonzero(~distinct), bounds)))
 
     def overlaps(self) -> np.ndarray:
         """The number of elements that each two different sets share."""

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tiffin.llm.hash_arrays import Head
 from tiffin.llm.partenum import PartEnum
 from tiffin.llm.shingles import ShingleSets
-from tiffin.llm.words import as_binary, offsets, run_starts
+from tiffin.llm.words import as_binary, as_lists, offsets, run_starts
 from tiffin.operators.joins import lookup
 from tiffin.workspace import Scratch
 
@@ -46,7 +46,10 @@ _TALLIES = pa.schema(
         "size": pa.int64(),
     }
 )
-_ROUTED = pa.schema([("shard", pa.int64()), *_TALLIES, ("signatures", pa.binary()), ("nodes", pa.binary())])
+
+# Each of the `nodes` holds as many of the `signatures` as its entry in `runs` says.
+_ARRAYS = {"signatures": np.int32, "nodes": np.int64, "runs": np.int32}
+_ROUTED = pa.schema([("shard", pa.int64()), *_TALLIES, *((name, pa.binary()) for name in _ARRAYS)])
 
 
 def neighbourhoods(texts: DataFrame, scheme: PartEnum, width: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
@@ -125,31 +128,39 @@ def _routed(
         sides = np.full(len(nodes), below)
         spares = {"node": nodes, "below": sides, "count": -found.spare, "size": sets.sizes}
         yield pa.table({"shard": nodes % shards, **spares})
-        is_crowded, counts, pivots = crowded.find(found.values)
-        rows = found.rows[is_crowded]
-        known = _tallied(nodes[rows], sides[rows], counts[is_crowded], pivots[is_crowded])
+        at, counts, pivots = crowded.matches(found.values)
+        known = _tallied(nodes[found.rows[at]], sides[found.rows[at]], counts, pivots)
         yield known.append_column("shard", [(known["node"].to_numpy() * 3 + known["pivot"].to_numpy()) % shards])
 
-        rows = found.rows[~is_crowded]
-        bands = found.bands[rows]
-        targets = first_shards[bands] + (found.positions[~is_crowded] * shards_per_band[bands]).astype(int)
+        held = np.diff(np.searchsorted(found.rows, np.arange(len(nodes) + 1, dtype=found.rows.dtype)))
+        stretches = (found.positions * np.repeat(shards_per_band[found.bands].astype(float), held)).astype(np.int32)
         # Within its shard, 31 bits tell a signature from nearly all others; a mistake only adds a candidate.
-        values = (found.values[~is_crowded] & -2 | below).astype(np.int32)
-        routes.append((targets.astype(np.min_scalar_type(shards)), values, nodes[rows]))
-
-    targets, values, holders = map(np.concatenate, zip(*routes))
-    order = np.argsort(targets, kind="stable")
+        values = found.values.astype(np.int32) & -2 | below
+        rows, stretches, values = (np.delete(column, at) for column in (found.rows, stretches, values))
+        starts = np.flatnonzero(run_starts(rows, stretches))
+        targets = first_shards[found.bands[rows[starts]]] + stretches[starts]
+        routes.append((targets, nodes[rows[starts]], np.diff(starts, append=len(rows)), values))
+
+    targets, holders, runs, values = map(np.concatenate, zip(*routes))
+    order = np.argsort(targets.astype(np.min_scalar_type(shards)), kind="stable")
     firsts = np.flatnonzero(run_starts(targets[order]))
-    counts = np.diff(firsts, append=len(order))
-    packed = {"signatures": as_binary(values[order], counts), "nodes": as_binary(holders[order], counts)}
-    yield pa.table({"shard": targets[order[firsts]].astype(np.int64), **packed})
+    counts, values = np.diff(firsts, append=len(order)), as_lists(values, runs).take(order).flatten().to_numpy()
+    packed = {
+        "signatures": as_binary(values, np.add.reduceat(runs[order], firsts)),
+        "nodes": as_binary(holders[order], counts),
+        "runs": as_binary(runs[order].astype(np.int32), counts),
+    }
+    yield pa.table({"shard": targets[order[firsts]], **packed})
 
 
 def _match(shard: pa.Table) -> pa.Table:
     """The tallies of the shard's buckets that hold different texts."""
-    signatures, nodes = (b"".join(shard[name].drop_null().to_pylist()) for name in ("signatures", "nodes"))
-    signatures, nodes = np.frombuffer(signatures, np.int32), np.frombuffer(nodes, np.int64)
-    ordered = np.sort(signatures.astype(np.int64) << 32 | np.arange(len(nodes)))
+    arrays = (np.frombuffer(b"".join(shard[name].drop_null().to_pylist()), kind) for name, kind in _ARRAYS.items())
+    signatures, holders, runs = arrays
+    nodes, ordered = np.repeat(holders, runs), signatures.astype(np.int64)
+    ordered <<= 32
+    ordered |= np.arange(len(nodes))
+    ordered.sort()
     is_first = run_starts(ordered >> 33)
     ordered = ordered[~(is_first & np.roll(is_first, -1))]
     nodes, firsts = nodes[ordered & 0xFFFFFFFF], np.flatnonzero(run_starts(ordered >> 33))

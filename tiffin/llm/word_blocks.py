@@ -144,7 +144,11 @@ def compressed(values: np.ndarray) -> bytes:
 def expanded(packed: bytes) -> np.ndarray:
     """The integers that were `compressed`."""
     planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    return np.stack(list(planes), axis=1).view(f"u{packed[0]}").ravel()
+    values = planes[-1].astype(f"u{packed[0]}")
+    for plane in planes[-2::-1]:
+        values <<= 8
+        values |= plane
+    return values
 
 
 def _split(texts: DataFrame, measure: Measuring | None, shards: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import repeat
 
 import numpy as np
@@ -19,6 +19,10 @@ WHITE_SPACE = r"\x20\x09-\x0D"
 # The seed of Spark's `xxhash64`, so that a word has the same hash in a task as in a table.
 _SPARK_SEED = 42
 
+# `word_hashes` reads words up to this length eight bytes at a time, all at once. Longer ones are hashed one by one.
+_SHORT_BYTES = 32
+_LOW_BYTES = np.array([(1 << 8 * length) - 1 for length in range(9)], np.uint64).view(np.int64)
+
 
 @dataclass
 class Words:
@@ -31,11 +35,10 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array, lower: bool = False) -> "Words":
         """Split texts that are not null. `lower` folds A-Z only."""
-        parts = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
-        is_word = pc.not_equal(pc.binary_length(parts.flatten()), 0)
-        coded = parts.flatten().filter(is_word).dictionary_encode()
-        rows = pc.list_parent_indices(parts).filter(is_word).to_numpy()
-        return cls(coded.dictionary, coded.indices.to_numpy(), np.bincount(rows, minlength=len(texts)))
+        data, _, lengths, counts = _located(pc.ascii_lower(texts) if lower else texts)
+        buffers = [None, pa.py_buffer(offsets(lengths)), pa.py_buffer(data.translate(None, b" \t\n\v\f\r"))]
+        coded = pa.Array.from_buffers(pa.large_string(), len(lengths), buffers).cast(texts.type).dictionary_encode()
+        return cls(coded.dictionary, coded.indices.to_numpy(), counts)
 
     def hashes(self) -> np.ndarray:
         """The hash of each distinct word."""
@@ -56,6 +59,37 @@ def hashed(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, spellings, repeat(_SPARK_SEED)), np.uint64).view(np.int64)
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word in order, and each text's number of words. Faster than `Words`, but not `hashed`."""
+    data, starts, lengths, counts = _located(texts)
+    eight_from = np.ndarray(len(data), "<i8", data + bytes(8), strides=1)
+    hashes = scramble((eight_from[starts] & _LOW_BYTES.take(lengths, mode="clip")) + lengths * 0x5851F42D4C957F2D)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_BYTES, 8):
+        left = lengths[longer] - done
+        piece = eight_from[starts[longer] + done] & _LOW_BYTES.take(left, mode="clip")
+        hashes[longer] = scramble(hashes[longer] ^ piece)
+        longer = longer[left > 8]
+    spans = zip(starts[longer].tolist(), lengths[longer].tolist())
+    hashes[longer] = hashed(pa.array([data[start : start + length] for start, length in spans], pa.large_binary()))
+    return hashes, counts
+
+
+def _located(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, each word's start and length in them, and each text's number of words."""
+    texts = texts.cast(pa.large_binary())
+    _, ends, content = texts.buffers()
+    bounds = np.frombuffer(ends, np.int64, len(texts) + 1, 8 * texts.offset) if len(texts) else np.zeros(1, np.int64)
+    data, bounds = bytes(memoryview(content or b"")[bounds[0] : bounds[-1]]), bounds - bounds[0]
+    values = np.frombuffer(data, np.uint8)
+    in_word = np.zeros(len(data) + 2, bool)
+    np.logical_and(values != 0x20, values - 0x09 > 0x0D - 0x09, out=in_word[1:-1])
+    goes_on = in_word[:-1] & in_word[1:]
+    goes_on[bounds] = False
+    starts = np.flatnonzero(in_word[1:] ^ goes_on)
+    return data, starts, np.flatnonzero(in_word[:-1] ^ goes_on) - starts, np.diff(np.searchsorted(starts, bounds))
+
+
 def owners(counts: np.ndarray) -> np.ndarray:
     """For consecutive runs of the given lengths: the run to which each element belongs."""
     return np.repeat(np.arange(len(counts), dtype=np.int32), counts)
@@ -81,13 +115,15 @@ def earlier(values: np.ndarray, counts: np.ndarray, back: int, fill: int) -> np.
 
 def totals(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The sum of each run, as a float; 0 for an empty one."""
-    return np.bincount(owners(counts), values, len(counts)).astype(np.float64)
+    sums, filled = np.zeros(len(counts)), counts > 0
+    sums[filled] = np.add.reduceat(values, offsets(counts)[:-1][filled], dtype=np.float64)
+    return sums
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Whether each position differs from the one before it in any of the columns."""
     starts = np.ones(len(columns[0]), bool)
-    starts[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    starts[1:] = reduce(np.logical_or, (column[1:] != column[:-1] for column in columns))
     return starts
 
 
