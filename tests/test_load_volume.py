@@ -2,13 +2,17 @@
 
 from contextlib import suppress
 
+import pytest
+
 from tests.extracts import six_orders
+from tiffin import tables
+from tiffin.operators import joins
 from tiffin.operators.merge import OUTCOME, UNCHANGED
 from tiffin.plans.detail_runs import Stopped, StopsBeforeCursor
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Sources
 from tiffin.streaming.backfills import backfill
-from tiffin.warehouse import detail, jobs, layout, staging
+from tiffin.warehouse import detail, jobs, layout, repairs, staging
 from tiffin.warehouse.store import Warehouse
 from tiffin.workspace import stored_bytes
 
@@ -62,3 +66,33 @@ def test_landed_events_are_much_smaller_than_plain_parquet(spark, data_dir, tmp_
     backfill(sources, [feed], str(tmp_path), lambda _: None)
     assert spark.read.parquet(f"{tmp_path}/landing/{feed.name}").count() == sources.read(feed).count()
     assert stored_bytes(spark, f"{tmp_path}/landing") < 0.7 * stored_bytes(spark, f"{tmp_path}/plain")
+
+
+def test_a_replay_joins_only_the_stored_rows_that_it_asks_for(spark, tmp_path, monkeypatch):
+    warehouse, extract, joined = Warehouse(spark), six_orders(), []
+    # The misspelt order key is made up for the test.
+    extract.payment(" O1", "2024-02-04 10:00:00", ("p1", 1, 100, 0, 0))
+    extract.payment("o2", "2024-02-04 11:00:00", ("p2", 1, 100, 0, 0))
+    extract.payment("o9", "2024-02-04 12:00:00", ("p3", 1, 100, 0, 0))
+    jobs.load_tables(warehouse, extract.sources(spark, tmp_path), layout.SALES)
+
+    def watched(stored, *arguments, **options):
+        joined.append(stored.count())
+        return joins.narrow_to(stored, *arguments, **options)
+
+    monkeypatch.setattr(tables, "narrow_to", watched)
+    moves = repairs.replay(warehouse, layout.SALES).select("order_key", "old_state", "new_state")
+    assert sorted(moves.collect()) == [("o1", "waiting", "loaded"), ("o9", "waiting", "waiting")]
+    payloads, products, orders, sales = joined
+    assert (payloads, orders, products, sales) == (2, 1, 2, 0)
+
+
+@pytest.mark.parametrize("words", [1, 64, 1 << 18])
+def test_a_sparse_batch_finds_exactly_its_rows_however_full_the_filter(spark, tmp_path, monkeypatch, words):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", words)
+    table = tables.Table(spark, str(tmp_path), "id bigint, version int", ["id"])
+    table.upsert(spark.range(5_000).selectExpr("id", "1 AS version"))
+    table.upsert(spark.range(15).selectExpr("id", "2 AS version"), delete_if="id = 14")
+    batch = spark.range(1_000).selectExpr("int(nullif(id % 500, 0) * 7) AS id")
+    found = table.find(batch, ["id"], sparse=True)
+    assert sorted(found.collect()) == [(7, 2), *((key, 1) for key in range(21, 3_500, 7))]

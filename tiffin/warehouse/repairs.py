@@ -61,7 +61,9 @@ def replay(warehouse: Warehouse, spec: TableSpec, rules: Repairs = STANDARD_REPA
     states = stack([waiting.withColumn("old_state", F.lit(WAITING)), rejected.withColumn("old_state", F.lit(REJECTED))])
     with Scratch(warehouse.spark) as scratch:
         taken = scratch.keep(latest_per_key(states, identity, ["old_state"]))
-        staged = warehouse.table(load.staged).find(taken.select(identity[0]).toDF(*load.staged.key), load.staged.key)
+        # Records are set aside throughout the history, so no range of keys narrows the search for their payloads.
+        wanted = taken.select(identity[0]).toDF(*load.staged.key)
+        staged = warehouse.table(load.staged).find(wanted, load.staged.key, sparse=True)
         records = load.extract(staged, rules).join(taken, identity, "left_semi")
         judged = detail.judge_again(warehouse, spec, records, scratch).rows.join(taken, identity)
         state = F.when(F.col(OUTCOME).isin(REJECTED, WAITING), F.col(OUTCOME)).otherwise(LOADED).alias("new_state")
