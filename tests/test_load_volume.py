@@ -1,14 +1,15 @@
 """What loads carry through their shuffles and write on the way."""
 
+import re
 from contextlib import suppress
 
 import pytest
 
-from tests.extracts import six_orders
+from tests.extracts import at, six_orders
 from tiffin import tables
 from tiffin.operators import joins
 from tiffin.operators.merge import OUTCOME, UNCHANGED
-from tiffin.plans.detail_runs import Stopped, StopsBeforeCursor
+from tiffin.plans.detail_runs import Stopped, StopsBeforeCursor, dm_deliveries
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Sources
 from tiffin.streaming.backfills import backfill
@@ -17,6 +18,18 @@ from tiffin.warehouse.store import Warehouse
 from tiffin.workspace import stored_bytes
 
 
+@pytest.fixture
+def shuffles(capsys):
+    """The names of the columns in each shuffle of a frame."""
+
+    def planned(rows) -> list[set[str]]:
+        rows.explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+        return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+    return planned
+
+
 def test_a_first_load_carries_no_found_keys_through_later_lookups_yet_waiting_records_keep_them(
     spark, tmp_path, monkeypatch
 ):
@@ -96,3 +109,26 @@ def test_a_sparse_batch_finds_exactly_its_rows_however_full_the_filter(spark, tm
     batch = spark.range(1_000).selectExpr("int(nullif(id % 500, 0) * 7) AS id")
     found = table.find(batch, ["id"], sparse=True)
     assert sorted(found.collect()) == [(7, 2), *((key, 1) for key in range(21, 3_500, 7))]
+
+
+def test_deliveries_take_no_order_key_to_the_lookups_of_their_times(scattered, tmp_path, monkeypatch, shuffles):
+    extract, location, carried = six_orders(), f"{tmp_path}/warehouse", set()
+    extract.delivery("d7", "o1", "c2", "2024-02-04 10:00:00")
+
+    def watched(rows, parent, on, how):
+        if on == ["order_ts"] and "delivery_key" in rows.columns:
+            carried.update(key for (key,) in rows.select("order_key").collect())
+        return joins.lookup(rows, parent, on, how)
+
+    monkeypatch.setattr(detail, "lookup", watched)
+    deliveries = dm_deliveries(scattered, extract.write(tmp_path), location)
+    waiting = detail.waiting_table(Warehouse(scattered, location), layout.DELIVERIES).read()
+    assert waiting.select("order_key", "courier_key", "missing").collect() == [("o1", "c2", ["timestamp"])]
+    assert carried == {None}
+    own = {"id", "origin_id", "tip_sum", "rate"}
+    assert [columns - own for columns in shuffles(deliveries) if own <= columns] == [
+        {"timestamp_id", "courier_id", "order_id"},
+        {"order_ts", "courier_id", "order_id"},
+        {"order_ts", "courier_key", "order_id"},
+    ]
+    assert min(deliveries.collect()) == (1, "d1", "o1", "c1", at("2024-01-10 12:00:00"), 10, 4)
