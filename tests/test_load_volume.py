@@ -8,14 +8,14 @@ import pytest
 from tests.extracts import at, six_orders
 from tiffin import tables
 from tiffin.operators import joins
-from tiffin.operators.merge import OUTCOME, UNCHANGED
+from tiffin.operators.merge import INSERTED, OUTCOME, REJECTED, UNCHANGED
 from tiffin.plans.detail_runs import Stopped, StopsBeforeCursor, dm_deliveries
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Sources
 from tiffin.streaming.backfills import backfill
 from tiffin.warehouse import detail, jobs, layout, repairs, staging
 from tiffin.warehouse.store import Warehouse
-from tiffin.workspace import stored_bytes
+from tiffin.workspace import Scratch, stored_bytes
 
 
 @pytest.fixture
@@ -132,3 +132,22 @@ def test_deliveries_take_no_order_key_to_the_lookups_of_their_times(scattered, t
         {"order_ts", "courier_key", "order_id"},
     ]
     assert min(deliveries.collect()) == (1, "d1", "o1", "c1", at("2024-01-10 12:00:00"), 10, 4)
+
+
+@pytest.mark.parametrize(("live", "copies"), [(False, 0), (True, 1)], ids=["extract", "live source"])
+def test_events_are_copied_before_staging_only_if_their_source_can_change(spark, tmp_path, monkeypatch, live, copies):
+    warehouse, extract, feed, keep, kept = Warehouse(spark), six_orders(), feeds.BONUS_OUTBOX, Scratch.keep, []
+    extract.event(None, "2024-02-04 10:00:00")
+    files = extract.sources(spark, tmp_path)
+    sources = files.with_readers({feed: lambda *bounds: files.read(feed, *bounds)}) if live else files
+
+    def watched(scratch, rows):
+        kept.append(rows)
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", watched)
+    report = staging.stage_feed(warehouse, sources.as_of(at("2024-03-01")), feed)
+    assert (report.counts, report.after) == ({INSERTED: 6, REJECTED: 1}, 7)
+    assert sorted(event.id for event in warehouse.read(layout.STG_EVENTS).collect()) == [1, 2, 3, 4, 5, 6]
+    assert warehouse.quarantine(layout.STG_EVENTS).read().count() == 1
+    assert len(kept) == copies
