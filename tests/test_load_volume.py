@@ -13,7 +13,8 @@ from tiffin.plans.detail_runs import Stopped, StopsBeforeCursor, dm_deliveries
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Sources
 from tiffin.streaming.backfills import backfill
-from tiffin.warehouse import detail, jobs, layout, repairs, staging
+from tiffin.warehouse import detail, jobs, layout, marts, repairs, staging
+from tiffin.warehouse.star import StoredStar
 from tiffin.warehouse.store import Warehouse
 from tiffin.workspace import Scratch, stored_bytes
 
@@ -151,3 +152,15 @@ def test_events_are_copied_before_staging_only_if_their_source_can_change(spark,
     assert sorted(event.id for event in warehouse.read(layout.STG_EVENTS).collect()) == [1, 2, 3, 4, 5, 6]
     assert warehouse.quarantine(layout.STG_EVENTS).read().count() == 1
     assert len(kept) == copies
+
+
+def test_settlements_meet_their_restaurants_once_after_the_orders_are_added_up(spark, scattered, tmp_path, shuffles):
+    warehouse = Warehouse(spark)
+    jobs.load_tables(warehouse, six_orders().sources(spark, tmp_path), layout.SALES)
+    days = marts.settlements(StoredStar(Warehouse(scattered, warehouse.location)))
+    assert sum("restaurant_key" in columns for columns in shuffles(days)) == 1
+    assert sorted(days.select("restaurant_id", "restaurant_name", "orders_count", "orders_total_sum").collect()) == [
+        ("r1", "Пицца", 2, 951.5),
+        ("r2", "Sushi", 1, 2000),
+        ("r2", "Sushi", 1, 3000),
+    ]
